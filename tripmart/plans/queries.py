@@ -50,6 +50,17 @@ def rerun_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_reissues
 
 
+def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each model to SQL as a view or a stored table, and list them with their rows."""
+    from tripmart.models.star import MODELS, SOURCE
+    data = Dataset(spark, data_dir)
+    tables = {SOURCE: data.landed}
+    for name, model in MODELS.items():
+        tables[name] = model.build(tables)
+    rows = [(n, "table" if m.is_mart else "view", tables[n].count()) for n, m in MODELS.items()]
+    return local_frame(spark, rows, schema(table_name=TEXT, kind=TEXT, row_count=LONG))
+
+
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the star schema before and after the reissues, and report every table."""
     data = Dataset(spark, data_dir)

@@ -46,6 +46,19 @@ def month_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.month_trim(Dataset(spark, data_dir).published)
 
 
+def partition_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those rows, tagged with the month that they are stored under."""
+    return landing.partition_tag(month_trim(spark, data_dir))
+
+
+def land_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each reissued file as the partition of its month, and read those partitions back."""
+    data = Dataset(spark, data_dir)
+    zone = landing.landing_zone(spark, data.output("landing"))
+    landing.land_months(data.reissued, zone)
+    return zone.read()
+
+
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every published month and read the whole landing zone back."""
     return _land_everything(spark, data_dir).read()

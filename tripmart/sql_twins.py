@@ -9,28 +9,26 @@ from functools import cache
 from pathlib import Path
 
 
-@cache
-def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
-
-
-def has_twin(name: str) -> bool:
-    return name in _statements()
-
-
 def twin(name: str) -> str:
     """The named statement, complete with everything that it selects from."""
     return standalone(f"SELECT * FROM {name}")
 
 
+def twin_over(name: str, files: str) -> str:
+    """The named statement with the table or statement `files` standing in for `raw_trips`."""
+    return (
+        f"WITH stand_in AS ({twin(files)})\n"
+        f"SELECT * FROM (WITH raw_trips AS (FROM stand_in) SELECT * FROM ({twin(name)}))"
+    )
+
+
 def standalone(statement: str) -> str:
     """Prefix a statement with the named statements that it needs, in a usable order."""
     needed: dict[str, str] = {}
 
     def collect(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if has_twin(name) and name not in needed:
+            if name in _statements() and name not in needed:
                 collect(_statements()[name])
                 needed[name] = _statements()[name]
 
@@ -38,3 +36,9 @@ def standalone(statement: str) -> str:
     parts = {**needed, "result": statement}
     definitions = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM result"
+
+
+@cache
+def _statements() -> dict[str, str]:
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
