@@ -70,7 +70,7 @@ def station_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-day with the rainfall at the nearest reporting weather site."""
     data = Dataset(spark, data_dir)
     readings, sites = data.table("weather_readings"), data.table("weather_sites")
-    return weather.station_daily_weather(data.fact, data.stations, readings, sites)
+    return weather.station_daily_weather(data.fact, data.station_positions, readings, sites)
 
 
 def approx_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:

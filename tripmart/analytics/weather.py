@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.geo import haversine_m, is_position
+from tripmart.functions.geo import haversine_sql, is_position
 from tripmart.functions.sql import named
 from tripmart.models.daily import STATION_DAY, daily_ridership, net_flow
 from tripmart.models.stations import station_places
@@ -48,20 +48,30 @@ def daily_weather_demand(fact: DataFrame, readings: DataFrame) -> DataFrame:
 def station_daily_weather(
     fact: DataFrame, stations: DataFrame, readings: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    """Each active station-day with the rainfall at the nearest site that reported that day."""
-    columns = [*STATION_DAY, "trips_started", "trips_ended"]
+    """Each active station-day with the rainfall at the nearest site that reported that day.
+
+    A day's handful of reports travel as one list, so station-days are not multiplied by sites.
+    """
     places = station_places(stations).withColumnRenamed("place_id", "station_key")
-    station_days = net_flow(fact).where(f"station_key != '{UNKNOWN}'").join(places, "station_key", "left")
+    station_days = lookup(net_flow(fact).where(f"station_key != '{UNKNOWN}'"), places, "station_key")
     rainfall = (
         site_weather(readings)
         .where("prcp_mm IS NOT NULL")
         .join(sites.where(is_position("latitude", "longitude")), "site_id")
-        .selectExpr("date_day AS trip_date", "site_id", "latitude", "longitude", "prcp_mm")
+        .groupBy(F.expr("date_day AS trip_date"))
+        .agg(F.expr("collect_list(struct(site_id, latitude, longitude, prcp_mm)) AS reports"))
     )
-    distance = haversine_m("place_lat", "place_lng", "latitude", "longitude").alias("distance_m")
+    distance = haversine_sql("place_lat", "place_lng", "site.latitude", "site.longitude")
+    offer = f"struct({distance} AS distance_m, site.site_id AS site_id, site.prcp_mm AS prcp_mm)"
     return (
         lookup(station_days, rainfall, "trip_date", where="place_lat IS NOT NULL")
-        .groupBy(*columns)
-        .agg(F.min(F.struct(distance, "site_id", "prcp_mm")).alias("nearest"))
-        .select(*columns, "nearest.site_id", "nearest.distance_m", "nearest.prcp_mm")
+        .withColumn("nearest", F.expr(f"array_min(transform(reports, site -> {offer}))"))
+        .select(
+            *STATION_DAY,
+            "trips_started",
+            "trips_ended",
+            "nearest.site_id",
+            "nearest.distance_m",
+            "nearest.prcp_mm",
+        )
     )

@@ -19,6 +19,7 @@ class Dataset:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """An input table, read with its declared schema."""
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def output(self, name: str) -> str:
@@ -81,3 +82,7 @@ class Dataset:
     @cached_property
     def station_labels(self) -> DataFrame:
         return stations.station_labels(self.observations)
+
+    @cached_property
+    def station_positions(self) -> DataFrame:
+        return stations.station_positions(self.observations)

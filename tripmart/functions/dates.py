@@ -32,9 +32,14 @@ def try_parse_month(text: Column) -> Column:
     return F.when(key.rlike(rf"\A{_MONTH_KEY}\z"), key)
 
 
+def month_number(moment: str) -> Column:
+    """`YYYYMM` of a date or time as a number, which is much cheaper per row than text."""
+    return F.expr(f"year({moment}) * 100 + month({moment})")
+
+
 def month_key(moment: str) -> Column:
     """`YYYYMM` of a date or time."""
-    return F.expr(f"lpad(string(year({moment}) * 100 + month({moment})), 6, '0')")
+    return F.lpad(month_number(moment).cast("string"), 6, "0")
 
 
 def month_label(key: Column) -> Column:

@@ -13,13 +13,16 @@ def is_position(lat: str, lng: str) -> Column:
 
 def haversine_m(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     """The great-circle distance in metres, or null unless both ends are positions."""
+    are_positions = is_position(lat1, lng1) & is_position(lat2, lng2)
+    return F.when(are_positions, F.expr(haversine_sql(lat1, lng1, lat2, lng2)))
+
+
+def haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    """SQL for the great-circle distance in metres between two places known to be positions."""
     north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
     east = f"pow(sin(radians({lng2} - {lng1}) / 2), 2)"
     half_chord = f"sqrt(least({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}, 1))"
-    return F.when(
-        is_position(lat1, lng1) & is_position(lat2, lng2),
-        F.expr(f"{2 * EARTH_RADIUS_M} * asin({half_chord})"),
-    )
+    return f"{2 * EARTH_RADIUS_M} * asin({half_chord})"
 
 
 def cartesian(lat: str, lng: str) -> dict[str, Column]:

@@ -22,3 +22,13 @@ def trim_spaces(column: str) -> Column:
 def trimmed_or_null(column: str) -> Column:
     """The trimmed text, or null if nothing is left of it."""
     return F.nullif(trim_spaces(column), F.lit(""))
+
+
+def without_carriage_return(line: str) -> Column:
+    """A line that was split at LF, without the CR of a CRLF ending."""
+    return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+
+
+def plain_path(uri: str) -> Column:
+    """A file's URI with its percent escapes undone. A plus sign stays a plus sign."""
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")

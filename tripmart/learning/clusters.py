@@ -1,15 +1,13 @@
 """Kinds of stations by their daily rhythm."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.trips import KNOWN_START
 from tripmart.operators.checkpoints import checkpoint, measure
+from tripmart.session import side_by_side
 
 _STATIONS_PER_TASK = 50_000
 
@@ -47,14 +45,10 @@ def station_usage_clusters(
         .sortWithinPartitions("station_key")
         .withColumn("features", array_to_vector("profile"))
     )
-
-    @inheritable_thread_target(fact.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed).fit(stations)
-
-    with ThreadPoolExecutor(starts) as pool:
-        models = list(pool.map(fit, range(starts)))
-    assigned = min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(stations)
+    seeded = [KMeans(k=k, seed=seed) for seed in range(starts)]
+    models = side_by_side(fact.sparkSession, lambda means: means.fit(stations), seeded)
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    assigned = best.transform(stations)
     lowest_keys = assigned.groupBy("prediction").agg(F.min("station_key")).collect()
     in_order = F.lit([label for label, _ in sorted(lowest_keys, key=lambda row: row[1])])
     cluster = (F.array_position(in_order, F.col("prediction")) - 1).cast("int")

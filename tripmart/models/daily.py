@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import named, sums
-from tripmart.models.trips import CENTIMINUTES
+from tripmart.models.trips import CENTIMINUTES, STATION_KEYS
 from tripmart.operators.rows import stack
 from tripmart.operators.series import fill_idle_days
 
 STATION_DAY = ("station_key", "trip_date")
+# The columns of the fact that the counters read.
+COUNTED_COLUMNS = (
+    *STATION_KEYS,
+    "trip_date",
+    "rider_type",
+    "bike_type",
+    "duration_seconds",
+    "is_valid_duration",
+)
 
 # What a trip adds to each counter of its start station and of its end station.
 _COUNTERS = {
@@ -39,7 +48,7 @@ _MEASURES = {
 
 def daily_counters(fact: DataFrame) -> DataFrame:
     """Additive counters per station and day. An arrival counts on the day its trip began."""
-    ends = stack(fact, ["trip_date"], station_key=("start_station_key", "end_station_key"), **_COUNTERS)
+    ends = stack(fact, ["trip_date"], station_key=list(STATION_KEYS), **_COUNTERS)
     return ends.groupBy(*STATION_DAY).agg(*sums(_COUNTERS))
 
 

@@ -17,6 +17,8 @@ SOURCE = "landing"
 
 
 class Model(NamedTuple):
+    """A model's function, the tables that it takes, and whether it is stored or a view."""
+
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     is_mart: bool
@@ -25,7 +27,7 @@ class Model(NamedTuple):
         return self.function(*[tables[name] for name in self.inputs])
 
 
-# In build order. Marts are stored; the other models are views.
+# In build order.
 MODELS = {
     "stg_trips": Model(stg_trips, (SOURCE,), is_mart=False),
     "int_station_observations": Model(int_station_observations, ("stg_trips",), is_mart=False),
@@ -34,7 +36,10 @@ MODELS = {
     "dim_date": Model(dim_date, ("fct_trips",), is_mart=True),
     "agg_daily_station": Model(agg_daily_station, ("fct_trips", "dim_station"), is_mart=True),
 }
+VIEWS = tuple(name for name, model in MODELS.items() if not model.is_mart)
 MARTS = tuple(name for name, model in MODELS.items() if model.is_mart)
+# The marts of one layer do not depend on each other, so they are built and tested together.
+MART_LAYERS = (("dim_station", "fct_trips"), ("dim_date", "agg_daily_station"))
 
 
 def trip_star_join(fact: DataFrame, stations: DataFrame) -> DataFrame:
@@ -42,7 +47,8 @@ def trip_star_join(fact: DataFrame, stations: DataFrame) -> DataFrame:
 
     Calendar attributes follow from the date alone, so they are computed rather than joined.
     """
-    labels = measure(one_row_per_key(stations).select("station_id", "station_name", "station_group"))
+    keyed = one_row_per_key(stations)
+    labels = measure(keyed.select("station_id", "station_name", "station_group"))
     trips, station_columns = calendar_attributes(fact, "trip_date"), []
     for end in ("start", "end"):
         role = [f"{end}_station_{part}" for part in ("key", "name", "group")]

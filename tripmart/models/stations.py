@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.geo import is_position
 from tripmart.functions.sql import first_match
-from tripmart.operators.checkpoints import measure
+from tripmart.operators.checkpoints import Measured, measure
 from tripmart.operators.ordered import quantiles_of_tallies
-from tripmart.operators.rows import require_present, stack, union_all
+from tripmart.operators.rows import require_present, stack
 from tripmart.schemas import UNKNOWN
 
 # Station groups by the prefix of the id; the last one takes all other ids.
@@ -23,11 +23,6 @@ _UNKNOWN_MEMBER = {
     "observation_count": "0L",
     "station_group": "'unknown'",
 }
-# The name with the highest tally `n`; ties go to the lowest name.
-_USUAL_NAME = (
-    "min_by(station_name, struct(-n, station_name)) FILTER (WHERE station_name IS NOT NULL)"
-    " AS station_name"
-)
 
 
 def stack_endpoints(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -51,26 +46,9 @@ def station_profile(observations: DataFrame, by: Sequence[str] = ("station_id",)
     Trips report where the bike was, not the dock, hence the median. All three attributes are
     tallied in one scan and shuffled by value, so the busiest station is spread like any other.
     """
-    values = stack(
-        require_present(observations, ["lat", "lng"]),
-        by,
-        axis=["'lat'", "'lng'", "NULL"],
-        degrees=["lat", "lng", "NULL"],
-        station_name=["NULL", "NULL", "station_name"],
-    )
-    tallies = measure(values.groupBy(*values.columns).agg(F.expr("count(*) AS n")))
-    coordinates = tallies.bounding(tallies.df.where("axis IS NOT NULL").drop("station_name"))
-    medians = quantiles_of_tallies(coordinates, [*by, "axis"], "degrees", {"degrees": 0.5})
-    return (
-        union_all([tallies.df.where("axis IS NULL"), medians])
-        .groupBy(*by)
-        .agg(
-            F.expr(_USUAL_NAME),
-            F.expr("max(degrees) FILTER (WHERE axis = 'lat') AS latitude"),
-            F.expr("max(degrees) FILTER (WHERE axis = 'lng') AS longitude"),
-            F.expr("max(n) FILTER (WHERE axis = 'lat') AS observation_count"),
-        )
-    )
+    tallies = measure(_tallies(observations, by, "station_name", "lat", "lng"))
+    names = _usual_names(tallies.df.where("lat IS NULL AND lng IS NULL"), by)
+    return names.join(_median_positions(tallies, by), list(by))
 
 
 def station_group(stations: DataFrame) -> DataFrame:
@@ -92,16 +70,17 @@ def dim_station(observations: DataFrame) -> DataFrame:
 
 def station_labels(observations: DataFrame) -> DataFrame:
     """The id, name and group columns of `dim_station`, without the cost of its medians."""
-    names = (
-        require_present(observations, ["lat", "lng"])
-        .groupBy("station_id", "station_name")
-        .agg(F.expr("count(*) AS n"))
-        .groupBy("station_id")
-        .agg(F.expr(_USUAL_NAME))
-    )
+    by = ["station_id"]
+    names = _usual_names(_tallies(observations, by, "station_name"), by)
     return add_unknown_member(station_group(names))
 
 
+def station_positions(observations: DataFrame) -> DataFrame:
+    """The id and position columns of `dim_station`, without the cost of reading any name."""
+    by = ["station_id"]
+    return _median_positions(measure(_tallies(observations, by, "lat", "lng")), by)
+
+
 def station_places(stations: DataFrame) -> DataFrame:
     """The stations with a usable position, as `place_id`, `place_lat` and `place_lng`."""
     return stations.where(is_position("latitude", "longitude")).selectExpr(
@@ -112,3 +91,33 @@ def station_places(stations: DataFrame) -> DataFrame:
 def one_row_per_key(labelled: DataFrame, key: str = "station_id") -> DataFrame:
     """Should a real station be called `UNKNOWN`, leave that key to the sentinel alone."""
     return labelled.where(f"{key} != '{UNKNOWN}' OR station_group = 'unknown'")
+
+
+def _tallies(observations: DataFrame, by: Sequence[str], *attributes: str) -> DataFrame:
+    """How often (`n`) the placed sightings show each value of an attribute; the others are null."""
+    return (
+        require_present(observations, ["lat", "lng"])
+        .groupingSets([[*by, attribute] for attribute in attributes], *by, *attributes)
+        .agg(F.expr("count(*) AS n"))
+    )
+
+
+def _usual_names(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The name with the highest tally; ties go to the lowest name."""
+    usual = "min_by(station_name, struct(-n, station_name)) FILTER (WHERE station_name IS NOT NULL)"
+    return tallies.groupBy(*by).agg(F.expr(f"{usual} AS station_name"))
+
+
+def _median_positions(tallies: Measured, by: Sequence[str]) -> DataFrame:
+    coordinates = tallies.df.where("lat IS NOT NULL OR lng IS NOT NULL").selectExpr(
+        *by, "lat IS NOT NULL AS is_lat", "coalesce(lat, lng) AS degrees", "n"
+    )
+    return (
+        quantiles_of_tallies(tallies.bounding(coordinates), [*by, "is_lat"], "degrees", {"mid": 0.5})
+        .groupBy(*by)
+        .agg(
+            F.expr("max(mid) FILTER (WHERE is_lat) AS latitude"),
+            F.expr("max(mid) FILTER (WHERE NOT is_lat) AS longitude"),
+            F.expr("max(n) AS observation_count"),
+        )
+    )

@@ -30,4 +30,4 @@ def travel_time_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike transfers that undo each day's net flows over a nearly minimal distance."""
     data = Dataset(spark, data_dir)
-    return rebalancing.rebalancing_moves(data.fact, data.stations)
+    return rebalancing.rebalancing_moves(data.fact, data.station_positions)

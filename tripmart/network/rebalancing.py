@@ -1,9 +1,8 @@
 """Bike transfers that undo each day's net flows over a short total distance.
 
 A day is a transportation problem. It is cut into balanced blocks of nearby stations, each small
-enough for one task to solve exactly. If a day needs several blocks, its transfers are regrouped
-along shifted borders and solved again until that stops paying. Every pass keeps the plan
-feasible and can only shorten it.
+enough for one task. If a day needs several blocks, its transfers are regrouped along shifted
+borders and solved again until that stops paying. The plan is feasible after every pass.
 """
 
 from itertools import count
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.geo import cartesian, haversine_m, z_order
 from tripmart.models.stations import station_places
 from tripmart.models.trips import STATION_KEYS
-from tripmart.network.transport import cheapest_transport
+from tripmart.network.transport import short_transport
 from tripmart.operators.checkpoints import Measured, checkpoint_observing, measure
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordered import running_totals
@@ -24,7 +23,7 @@ from tripmart.operators.rows import stack, union_all
 from tripmart.session import task_count
 
 _MOVE_KEYS = ("trip_date", "from_station", "to_station")
-_MOVES = "trip_date date, is_optimal boolean, from_station string, to_station string, bikes bigint"
+_MOVES = "trip_date date, is_whole_day boolean, from_station string, to_station string, bikes bigint"
 # Another pass follows while the last one saved at least this share of the distance.
 _WORTH_A_PASS = 0.03
 # In degrees. Multiples of an irrational number move the borders of cells of every size.
@@ -34,20 +33,20 @@ _BORDER_SHIFT = 0.6180339887
 def rebalancing_moves(fact: DataFrame, stations: DataFrame, block_size: int = 512) -> DataFrame:
     """Per day, the `bikes` to take `from_station` `to_station`, and their `distance_m`.
 
-    No task sees more than twice `block_size` stations. A day with no more is solved optimally.
+    No block holds more than twice `block_size` stations. A day with no more needs one pass.
     """
     places = measure(station_places(stations))
     blocks = _first_blocks(_surpluses(fact, places), places, block_size)
     settled, last_effort = [], float("inf")
     for attempt in count(1):
         moves, seen = checkpoint_observing(
-            _solve(blocks, places), in_loop=True, effort="sum(IF(is_optimal, 0, bikes * distance_m))"
+            _solve(blocks, places), in_loop=True, effort="sum(IF(is_whole_day, 0, bikes * distance_m))"
         )
         if not seen["effort"] or seen["effort"] > (1 - _WORTH_A_PASS) * last_effort:
             break
         last_effort = seen["effort"]
-        settled.append(moves.df.where("is_optimal"))
-        blocks = _regroup(moves.df.where("NOT is_optimal"), attempt * _BORDER_SHIFT % 90, block_size)
+        settled.append(moves.df.where("is_whole_day"))
+        blocks = _regroup(moves.df.where("NOT is_whole_day"), attempt * _BORDER_SHIFT % 90, block_size)
     plan = union_all([*settled, moves.df]).groupBy(*_MOVE_KEYS)
     return plan.agg(F.expr("sum(bikes) AS bikes"), F.expr("max(distance_m) AS distance_m"))
 
@@ -81,14 +80,14 @@ def _first_blocks(surpluses: DataFrame, places: Measured, block_size: int) -> Da
     return (
         lined_up.selectExpr(
             "*",
-            f"stations_total <= {2 * block_size} AS is_optimal",
+            f"stations_total <= {2 * block_size} AS is_whole_day",
             "IF(spare > 0, spare_before, wanted_before) AS first",
             "spare + wanted AS bikes",
         )
-        .withColumn("width", F.expr(f"IF(is_optimal, spare_total, {block_size})"))
+        .withColumn("width", F.expr(f"IF(is_whole_day, spare_total, {block_size})"))
         .withColumn("block", F.expr("explode(sequence(first DIV width, (first + bikes - 1) DIV width))"))
         .selectExpr(
-            "trip_date", "block", "is_optimal", "place_id", f"IF(spare > 0, 1, -1) * ({in_block}) AS surplus"
+            "trip_date", "block", "is_whole_day", "place_id", f"IF(spare > 0, 1, -1) * ({in_block}) AS surplus"
         )
     )
 
@@ -99,9 +98,9 @@ def _regroup(moves: DataFrame, shift: float, block_size: int) -> DataFrame:
     located = moves.select(*_MOVE_KEYS, "bikes", midpoint.alias("position"), F.expr("1 AS moves"))
     lined_up = running_totals(located, ["trip_date"], ["position", *_MOVE_KEYS[1:], "bikes"], ["moves"])
     numbered = lined_up.selectExpr(
-        "*", f"moves_before DIV {block_size} AS block", f"moves_total <= {block_size} AS is_optimal"
+        "*", f"moves_before DIV {block_size} AS block", f"moves_total <= {block_size} AS is_whole_day"
     )
-    keep = ["trip_date", "block", "is_optimal"]
+    keep = ["trip_date", "block", "is_whole_day"]
     return stack(numbered, keep, place_id=_MOVE_KEYS[1:], surplus=["bikes", "-bikes"])
 
 
@@ -123,7 +122,7 @@ def _solve(blocks: DataFrame, places: Measured) -> DataFrame:
 
 def _solve_block(block: pa.Table) -> pa.Table:
     stations = (
-        block.group_by(["trip_date", "is_optimal", "place_id", *"xyz"], use_threads=False)
+        block.group_by(["trip_date", "is_whole_day", "place_id", *"xyz"], use_threads=False)
         .aggregate([("surplus", "sum")])
         .sort_by("place_id")
     )
@@ -131,12 +130,12 @@ def _solve_block(block: pa.Table) -> pa.Table:
     givers, takers = stations.filter(surplus > 0), stations.filter(surplus < 0)
     gaps = [np.subtract.outer(givers[axis].to_numpy(), takers[axis].to_numpy()) for axis in "xyz"]
     metres = np.sqrt(sum(gap * gap for gap in gaps))
-    bikes = cheapest_transport(metres, surplus[surplus > 0], -surplus[surplus < 0])
+    bikes = short_transport(metres, surplus[surplus > 0], -surplus[surplus < 0])
     giver, taker = bikes.nonzero()
     return pa.table(
         {
             "trip_date": givers["trip_date"].take(giver),
-            "is_optimal": givers["is_optimal"].take(giver),
+            "is_whole_day": givers["is_whole_day"].take(giver),
             "from_station": givers["place_id"].take(giver),
             "to_station": takers["place_id"].take(taker),
             "bikes": bikes[giver, taker],

@@ -1,53 +1,44 @@
-"""The exact solution of one small transportation problem, by successive shortest paths."""
+"""One small transportation problem, solved by Sinkhorn scaling (Cuturi, 2013) and rounding.
 
-import numpy as np
+The plan always moves exactly the given bikes. Its length is typically within a few percent of
+the least possible, and the work is a few hundred matrix products whatever the layout.
+"""
 
+import numpy as np
 
-def cheapest_transport(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """How much each giver (row) sends to each taker (column). Supply and demand must balance."""
-    sent = np.zeros(cost.shape, np.int64)
-    open_demand, price = demand.copy(), np.zeros(len(demand))
-    for giver, spare in enumerate(supply.tolist()):
-        while spare:
-            givers, takers = _cheapest_chain(cost, sent, price, open_demand, giver)
-            # Along the chain, each giver serves its new taker instead of the next one.
-            given_up = (givers[:-1], takers[1:])
-            amount = min(spare, open_demand[takers[0]], *sent[given_up].tolist())
-            sent[givers, takers] += amount
-            sent[given_up] -= amount
-            open_demand[takers[0]] -= amount
-            spare -= amount
-    return sent
+_SCALINGS_PER_STEP = 30
+# Sharpening ends when the plan tells apart distances this share of a mean move, or a millimetre.
+_FINEST_SHARE, _FINEST_M = 0.01, 0.001
+# A pair is worth rounding up to a whole bike from this fraction of one.
+_WORTH_A_BIKE = 0.2
 
 
-def _cheapest_chain(
-    cost: np.ndarray, sent: np.ndarray, price: np.ndarray, open_demand: np.ndarray, start: int
-) -> tuple[list[int], list[int]]:
-    """The givers and takers on the cheapest way from `start` to open demand, last step first.
+def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """How many bikes each giver (row) sends to each taker (column). The totals must balance."""
+    sent, spare, wanted = np.zeros(metres.shape, np.int64), supply.copy(), demand.copy()
+    while spare.any():
+        givers, takers = spare.nonzero()[0], wanted.nonzero()[0]
+        plan = _fractional_plan(metres[np.ix_(givers, takers)], spare[givers], wanted[takers])
+        rows, columns = (plan >= _WORTH_A_BIKE * min(plan.max(), 1)).nonzero()
+        pairs = zip(plan[rows, columns].tolist(), givers[rows].tolist(), takers[columns].tolist())
+        for amount, giver, taker in sorted(pairs, reverse=True):
+            bikes = min(max(round(amount), 1), spare[giver], wanted[taker])
+            sent[giver, taker] += bikes
+            spare[giver] -= bikes
+            wanted[taker] -= bikes
+    return sent
 
-    This is Dijkstra's search. It raises the `price` of the full takers that it passes, which
-    keeps every later detour's extra cost from being negative.
-    """
-    distance = cost[start] + price
-    served_by = np.full(len(price), start)
-    displaced_from = {start: -1}
-    passed, closed = {}, np.zeros(len(price))
-    while not open_demand[taker := int(distance.argmin())]:
-        passed[taker] = distance[taker]
-        distance[taker] = closed[taker] = np.inf
-        for giver in sent[:, taker].nonzero()[0].tolist():
-            if giver not in displaced_from:
-                displaced_from[giver] = taker
-                offers = cost[giver] + price
-                offers += closed + (passed[taker] - offers[taker])
-                served_by[offers < distance] = giver
-                np.minimum(distance, offers, out=distance)
-    for full_taker, reached_at in passed.items():
-        price[full_taker] += distance[taker] - reached_at
 
-    givers, takers = [], []
-    while taker >= 0:
-        givers.append(int(served_by[taker]))
-        takers.append(taker)
-        taker = displaced_from[givers[-1]]
-    return givers, takers
+def _fractional_plan(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Start from a plan that hardly minds distance. Squaring it halves its `blur` each time."""
+    blur = metres.max() + _FINEST_M
+    plan = np.exp(-metres / blur)
+    while True:
+        pull = np.ones(len(demand))
+        for _ in range(_SCALINGS_PER_STEP):
+            push = supply / (plan @ pull)
+            pull = demand / (push @ plan)
+        plan *= np.outer(push, pull)
+        if blur <= max(_FINEST_SHARE * np.vdot(plan, metres) / supply.sum(), _FINEST_M):
+            return plan
+        plan, blur = np.maximum(plan * plan, 1e-100), blur / 2

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.checkpoints import Measured, measure
+from tripmart.operators.checkpoints import Measured, checkpoint, measure
 from tripmart.session import GROUP_ROWS, limit, task_count
 
 # The heaviest keys are salted. Any further key holds under 0.01% of the rows and joins unsalted.
 _SALTED_KEYS = 10_000
+# Hot keys are spotted in a draw that meets a key at the row limit about this often.
+_DRAWS_PER_HOT_KEY = 100
 
 
 def lookup(
@@ -31,7 +33,7 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, F.broadcast(table.df), keys, how, where)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
     # Salting by input partition also spreads identical rows, and is the same on a retry.
     salted = _join(rows, hot, keys, "left").withColumn(
         "_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)")
@@ -53,17 +55,38 @@ def missing_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> Da
     return distinct_keys(child, keys).join(distinct_keys(parent, keys), list(keys), "anti")
 
 
+def split_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `df` into rows proven to be alone in their `keys`, and rows still to be compared.
+
+    Repeats are normally rare, and only 8-byte hashes are shuffled to find them. If too many
+    hashes repeat to be broadcast, all rows are left to be compared.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    shared = measure(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    if not shared.fits_broadcast:
+        return df.where("false"), df
+    alone, suspects = (lookup(hashed, shared, "_hash", how) for how in ("anti", "semi"))
+    return alone.drop("_hash"), suspects.drop("_hash")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the `_salts` each one needs."""
+    """The keys with more rows than one task should take, and the `_salts` each one needs.
+
+    The estimate decides only where a row is joined, never whether it is.
+    """
     spark = rows.sparkSession
-    salts = f"int(least(ceil(count(*) / {limit(spark, GROUP_ROWS)}), {task_count(spark)}))"
+    most_rows = limit(spark, GROUP_ROWS)
+    draws = min(_DRAWS_PER_HOT_KEY, most_rows)
     return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"{salts} AS _salts"), F.expr("count(*) AS _rows"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_rows"), *keys)
+        rows.select(*keys)
+        .sample(draws / most_rows, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr("count(*) AS _draws"))
+        .where(f"_draws > {draws}")
+        .orderBy(F.desc("_draws"))
         .limit(_SALTED_KEYS)
-        .drop("_rows")
+        .withColumn("_salts", F.expr(f"int(least(ceil(_draws / {draws}), {task_count(spark)}))"))
+        .drop("_draws")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.checkpoints import Measured, checkpoint, measure
+from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import lookup
 from tripmart.session import GROUP_ROWS, limit
 
@@ -18,32 +18,21 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each weight `w`, `w_before` (sum over the group's earlier rows) and `w_total`.
 
-    `order` must tell the rows of a group apart. A window would sort each group in one task,
-    so it is used only while the largest group is within the row limit. Beyond that the table
-    is cut into ordered slices, and only the slices' subtotals meet in one place.
+    `order` must tell the rows of a group apart. A window sorts each group in one task, so it
+    is used only for groups within the row limit. Larger ones are cut into ordered slices, and
+    only the slices' subtotals meet in one place.
     """
     table = measure(table)
     most_rows = limit(table.df.sparkSession, GROUP_ROWS)
-    oversized = table.df.groupBy(*by).agg(F.expr("count(*) AS _rows")).where(f"_rows > {most_rows}")
-    if table.rows <= most_rows or oversized.isEmpty():
-        return _window_totals(table.df, by, order, weights)
-
-    # Range bounds are sampled, so the slices are pinned before they are read twice.
-    sliced = checkpoint(
-        table.df.repartitionByRange(table.rows // most_rows + 1, *by, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
-    slice_keys = [*by, "_slice"]
-    subtotals = sliced.groupBy(*slice_keys).agg(*[F.sum(w).alias(f"_{w}") for w in weights])
-    offsets = _window_totals(subtotals, by, ["_slice"], [f"_{w}" for w in weights])
-    within = _window_totals(sliced, slice_keys, order, weights)
-    return (
-        lookup(within, offsets, slice_keys)
-        .withColumns({f"{w}_before": F.expr(f"{w}_before + _{w}_before") for w in weights})
-        .withColumns({f"{w}_total": F.col(f"_{w}_total") for w in weights})
-        .select(*within.columns)
-    )
+    if table.rows > most_rows:
+        sizes = table.df.groupBy(*by).agg(F.expr("count(*) AS _size"))
+        large, seen = checkpoint_observing(sizes.where(f"_size > {most_rows}"), rows="sum(_size)")
+        if large.rows:
+            slices = seen["rows"] // most_rows + 1
+            usual = _window_totals(lookup(table.df, large, by, "anti"), by, order, weights)
+            sliced = _sliced_totals(lookup(table.df, large, by, "semi"), by, order, weights, slices)
+            return usual.unionByName(sliced)
+    return _window_totals(table.df, by, order, weights)
 
 
 def ranked(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -53,28 +42,20 @@ def ranked(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name
 
 
 def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    also: Sequence[Column] = (),
+    df: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """Per group, the count `n` of non-null values and one interpolated quantile per fraction."""
     tallies = df.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) AS n"))
-    return quantiles_of_tallies(tallies, by, value, fractions, also)
+    return quantiles_of_tallies(tallies, by, value, fractions)
 
 
 def quantiles_of_tallies(
-    tallies: DataFrame | Measured,
-    by: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    also: Sequence[Column] = (),
+    tallies: DataFrame | Measured, by: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """`exact_quantiles` from rows that say how often (`n`) a group holds each `value`.
 
     Spark's own `percentile` keeps all of a group's distinct values in one buffer. Here the
-    wanted ranks are found by running totals instead. `also` adds aggregates of the tallies.
+    wanted ranks are found by running totals instead.
     """
     neighbours, interpolated = [], {}
     for name, fraction in fractions.items():
@@ -89,7 +70,7 @@ def quantiles_of_tallies(
     return (
         running_totals(tallies, by, [value], ["n"])
         .groupBy(*by)
-        .agg(F.expr("sum(n) AS n"), *neighbours, *also)
+        .agg(F.expr("sum(n) AS n"), *neighbours)
         .withColumns(interpolated)
         .drop(*[f"_{side}_{name}" for name in fractions for side in ("floor", "ceil")])
     )
@@ -106,3 +87,26 @@ def _window_totals(
         totals[f"{weight}_before"] = F.sum(weight).over(so_far) - F.col(weight)
         totals[f"{weight}_total"] = F.sum(weight).over(whole)
     return df.withColumns(totals)
+
+
+def _sliced_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    weights: Sequence[str],
+    slices: int,
+) -> DataFrame:
+    # Range bounds differ from run to run, so the slices are pinned before they are read twice.
+    sliced = checkpoint(
+        df.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    slice_keys = [*by, "_slice"]
+    subtotals = sliced.groupBy(*slice_keys).agg(*[F.sum(w).alias(f"_{w}") for w in weights])
+    offsets = _window_totals(subtotals, by, ["_slice"], [f"_{w}" for w in weights])
+    within = _window_totals(sliced, slice_keys, order, weights)
+    return (
+        lookup(within, offsets, slice_keys)
+        .withColumns({f"{w}_before": F.expr(f"{w}_before + _{w}_before") for w in weights})
+        .withColumns({f"{w}_total": F.col(f"_{w}_total") for w in weights})
+        .select(*within.columns)
+    )

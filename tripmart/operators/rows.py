@@ -26,16 +26,22 @@ def require_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sentinel_keys(df: DataFrame, keys: Mapping[str, str], sentinel: str) -> DataFrame:
     """Add each key as a copy of its nullable source column, with `sentinel` for null."""
-    return df.withColumns({key: F.coalesce(column, F.lit(sentinel)) for key, column in keys.items()})
+    return df.withColumns({key: F.ifnull(source, F.lit(sentinel)) for key, source in keys.items()})
 
 
 def stack(df: DataFrame, keep: Sequence[str], **columns: Sequence[str]) -> DataFrame:
-    """Turn each row into several in one scan: row i takes every column's i-th SQL expression."""
-    rows = (
-        "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in zip(columns, values)) + ")"
-        for values in zip(*columns.values(), strict=True)
-    )
-    return df.selectExpr(*keep, f"inline(array({', '.join(rows)}))")
+    """Turn each row into several in one scan: row i takes every column's i-th SQL expression.
+
+    Unlike with Spark's own `stack`, a column that nothing uses is still pruned from the scan.
+    """
+    (last,) = {len(choices) - 1 for choices in columns.values()}
+
+    def pick(choices: Sequence[str]) -> str:
+        cases = " ".join(f"WHEN {nth} THEN {sql}" for nth, sql in enumerate(choices[:last]))
+        return f"CASE _nth {cases} ELSE {choices[last]} END" if last else choices[0]
+
+    copies = df.selectExpr("*", f"explode(sequence(0, {last})) AS _nth")
+    return copies.selectExpr(*keep, *[f"{pick(columns[name])} AS {name}" for name in columns])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

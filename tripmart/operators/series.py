@@ -54,20 +54,21 @@ def balance_extremes(
 ) -> DataFrame:
     """Per group, the `lowest` and `highest` running sum of `change`, and the summed `counters`.
 
-    Events of one instant apply together. Each minute is reduced on its own to its net change
-    and its extremes, and the minutes are then chained, so a busy group is never sorted whole.
+    Events of one instant apply together. Each quarter of an hour is reduced on its own to its
+    net change and its extremes, and those are then chained, so a busy group is never sorted whole.
     """
     totals = sums([change, *counters])
-    within_minute = Window.partitionBy(*by, "_minute").orderBy(instant)
-    across_minutes = Window.partitionBy(*by).orderBy("_minute")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    within_quarter = Window.partitionBy(*by, "_quarter").orderBy(instant).rowsBetween(*so_far)
+    across_quarters = Window.partitionBy(*by).orderBy("_quarter").rowsBetween(*so_far)
     return (
         events.groupBy(*by, instant)
         .agg(*totals)
-        .withColumn("_minute", F.expr(f"unix_timestamp({instant}) DIV 60"))
-        .withColumn("_balance", F.sum(change).over(within_minute))
-        .groupBy(*by, "_minute")
+        .withColumn("_quarter", F.expr(f"unix_timestamp({instant}) DIV 900"))
+        .withColumn("_balance", F.sum(change).over(within_quarter))
+        .groupBy(*by, "_quarter")
         .agg(*totals, F.expr("min(_balance) AS _low"), F.expr("max(_balance) AS _high"))
-        .withColumn("_opening", F.sum(change).over(across_minutes) - F.col(change))
+        .withColumn("_opening", F.sum(change).over(across_quarters) - F.col(change))
         .groupBy(*by)
         .agg(
             *sums(counters),

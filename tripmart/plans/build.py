@@ -1,15 +1,17 @@
 """Build and test the star schema, and publish it only if every test passes."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripmart.models.star import MODELS, SOURCE
+from tripmart.models.star import MART_LAYERS, MARTS, MODELS, SOURCE, VIEWS
 from tripmart.operators.rows import union_all
-from tripmart.quality.checks import control_total
+from tripmart.quality.checks import row_counts
 from tripmart.quality.suite import Tables, run_checks
-from tripmart.sources.tables import Warehouse, as_view
+from tripmart.session import side_by_side
+from tripmart.sources.tables import StagedTable, Warehouse, as_view
 
 log = logging.getLogger(__name__)
 
@@ -24,51 +26,98 @@ class TableReport(NamedTuple):
 
 
 class BuildReport(NamedTuple):
+    """The tables of a build in the order in which they were made, and whether it went live."""
+
     tables: list[TableReport]
     published: bool
 
 
-def gated_build(landed: DataFrame, warehouse: Warehouse, label: str | int | None = None) -> BuildReport:
-    """Build the models in order from the landed trips, testing each one as it is stored.
+class Draft(dict):
+    """The tables of one build by name. Its marts stay out of consumers' sight until `publish`."""
 
-    Whatever depends on a failed table is skipped. The four marts are written out of sight and
-    published in one step under `label`, so consumers keep the last good build until then.
-    """
+    def __init__(self, landed: DataFrame, warehouse: Warehouse):
+        super().__init__(source_and_views(landed))
+        self._warehouse = warehouse
+        self._marts: dict[str, StagedTable] = {}
+
+    def __missing__(self, name: str) -> DataFrame:
+        """A mart that was skipped is computed on the fly if another table's test needs it."""
+        return MODELS[name].build(self)
+
+    def store(self, layer: Sequence[str]) -> None:
+        """Build and write marts that do not depend on each other."""
+
+        def stage(name: str) -> StagedTable:
+            return self._warehouse.stage(MODELS[name].build(self))
+
+        for name, mart in zip(layer, side_by_side(self._warehouse.spark, stage, layer)):
+            self._marts[name], self[name] = mart, mart.rows
+
+    def publish(self, label: str | int | None = None) -> None:
+        """Replace the published marts with the stored ones, all in one step."""
+        self._warehouse.publish_tables(self._marts, build=label)
+
+
+def source_and_views(landed: DataFrame) -> dict[str, DataFrame]:
+    """The landed trips and the models that are not stored, which are offered to SQL as views."""
     tables = {SOURCE: landed}
-    reports = {SOURCE: _audit(SOURCE, tables)}
-    marts = {}
-    for name, model in MODELS.items():
-        if any(reports[parent].status != "passed" for parent in model.inputs):
-            reports[name] = TableReport(name, "skipped")
-            continue
-        if model.is_mart:
-            marts[name], tables[name] = warehouse.stage(model.build(tables))
-        else:
-            tables[name] = as_view(model.build(tables), name)
-        reports[name] = _audit(name, tables)
+    for name in VIEWS:
+        tables[name] = as_view(MODELS[name].build(tables), name)
+    return tables
+
+
+def materialize(landed: DataFrame, warehouse: Warehouse) -> Draft:
+    """Build every model, whatever its faults, without testing or publishing anything."""
+    draft = Draft(landed, warehouse)
+    for layer in MART_LAYERS:
+        draft.store(layer)
+    return draft
+
+
+def gated_build(
+    landed: DataFrame, warehouse: Warehouse, label: str | int | None = None
+) -> BuildReport:
+    """Build the models layer by layer from the landed trips, testing each mart as it is stored.
+
+    Whatever depends on a failed table is skipped. The four marts are published in one step under
+    `label`, and only if all tests pass, so consumers keep the last good build until then.
+    """
+    draft, reports = Draft(landed, warehouse), {}
+    for layer in ((SOURCE, *VIEWS), *MART_LAYERS):
+        due = [name for name in layer if not _is_blocked(name, reports)]
+        draft.store([name for name in due if name in MARTS])
+        audits = _audit(due, draft) if due else {}
+        for name in layer:
+            is_blocked = _is_blocked(name, reports)
+            reports[name] = TableReport(name, "skipped") if is_blocked else audits[name]
+            log.info("%s", reports[name])
 
     passed = all(report.status == "passed" for report in reports.values())
     if passed:
-        warehouse.publish(marts, {"build": label})
+        draft.publish(label)
     return BuildReport(list(reports.values()), passed)
 
 
 def published_models(landed: DataFrame, warehouse: Warehouse) -> Tables:
     """The source, the views over it and the marts of one published build, all offered to SQL."""
     version = warehouse.current()
-    tables = {SOURCE: landed}
-    for name, model in MODELS.items():
-        df = warehouse.read(name, version) if model.is_mart else model.build(tables)
-        tables[name] = as_view(df, name)
-    return tables
-
-
-def _audit(name: str, tables: Tables) -> TableReport:
-    """Count and test one table in a single action."""
-    failures = run_checks(tables, [name]).where("NOT passed").select("check_name")
-    rows = union_all([failures, control_total(tables[name], "row_count")]).collect()
-    failed = tuple(sorted(row.check_name for row in rows if row.check_name))
-    (row_count,) = [row.row_count for row in rows if not row.check_name]
-    report = TableReport(name, "failed" if failed else "passed", failed, row_count)
-    log.info("%s", report)
-    return report
+    marts = {name: as_view(warehouse.read(name, version), name) for name in MARTS}
+    return source_and_views(landed) | marts
+
+
+def _is_blocked(name: str, reports: Mapping[str, TableReport]) -> bool:
+    inputs = MODELS[name].inputs if name in MODELS else ()
+    return any(reports[parent].status != "passed" for parent in inputs if parent in reports)
+
+
+def _audit(names: Sequence[str], tables: Tables) -> dict[str, TableReport]:
+    """Count and test the tables in a single action, in which equal shuffles are shared."""
+    failures = run_checks(tables, names).where("NOT passed").select("table_name", "check_name")
+    rows = union_all([failures, row_counts({name: tables[name] for name in names})]).collect()
+    counts = {row.table_name: row.row_count for row in rows if not row.check_name}
+    reports = {}
+    for name in names:
+        failed = sorted(row.check_name for row in rows if row.check_name and row.table_name == name)
+        status = "failed" if failed else "passed"
+        reports[name] = TableReport(name, status, tuple(failed), counts[name])
+    return reports

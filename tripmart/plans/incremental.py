@@ -22,7 +22,7 @@ from tripmart.quality.checks import (
     check_row_reconciliation,
     check_total_reconciliation,
 )
-from tripmart.sources.tables import MonthlyTable, Version, Warehouse, distinct_months
+from tripmart.sources.tables import MonthlyTable, Warehouse, distinct_months
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def refresh_fact(fact: MonthlyTable, landed: DataFrame, months: Iterable[str]) -
     """Rebuild the given months of the fact, publishing them only if it then matches `landed`."""
     months = [parse_month(month) for month in months]
     changes = fact.stage(_fact_of(landed, months), months)
-    draft = Version(folders={**fact.current().folders, **changes})
+    draft = fact.current().replacing(changes)
     if drift := check_row_reconciliation(landed, fact.read(version=draft)).first():
         raise ReconciliationError(f"other months than {months} are out of date: {drift}")
     fact.publish(changes)

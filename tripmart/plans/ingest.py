@@ -5,7 +5,8 @@ one pass. Only then is it decided which months to publish, so a faulty one stops
 """
 
 import logging
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from tripmart.functions.dates import parse_month, try_parse_month
 from tripmart.schemas import LONG, TEXT, TRIP_TYPES, schema
 from tripmart.session import local_frame
 from tripmart.sources.archives import archive_month, list_archives, zip_csv_scan
-from tripmart.sources.files import file_frame
+from tripmart.sources.files import StoredFile
 from tripmart.sources.landing import partition_tag, starts_in_month
 from tripmart.sources.tables import Folders, MonthlyTable, distinct_months
 
@@ -44,22 +45,29 @@ class MonthReport(NamedTuple):
     problem: str | None = None
 
 
-REPORT_SCHEMA = schema(**dict(zip(MonthReport._fields, (TEXT, TEXT, LONG, LONG, LONG, LONG, TEXT))))
+REPORT_SCHEMA = schema(
+    month=TEXT,
+    status=TEXT,
+    archives=LONG,
+    rows_read=LONG,
+    rows_landed=LONG,
+    rows_outside_month=LONG,
+    problem=TEXT,
+)
 
 
-def unpack(archives: DataFrame, landing: MonthlyTable) -> tuple[Folders, DataFrame]:
+def unpack(archives: Sequence[StoredFile], landing: MonthlyTable) -> tuple[Folders, DataFrame]:
     """Write the archives' records beside the landing zone, sorted by their `fate`.
 
     Returns the folders of the `landed` rows by month, ready to be published, and all records
     as written, among them the `stray` and `rejected` ones, which stay there for diagnosis.
     """
-    fate = (
-        F.when(F.isnotnull("problem"), "rejected").when(starts_in_month(), "landed").otherwise("stray")
+    fate = F.when(F.isnotnull("problem"), "rejected").when(starts_in_month(), "landed")
+    records = zip_csv_scan(landing.spark, archives).withColumns(
+        {"fate": fate.otherwise("stray"), "month": F.col("file_month")}
     )
-    records = zip_csv_scan(archives).withColumns({"fate": fate, "month": F.col("file_month")})
     load = landing.write(partition_tag(records), "fate", "month")
-    written = landing.spark.read.schema(_UNPACKED).parquet(f"{landing.root}/{load}")
-    return landing.month_folders(f"{load}/fate=landed"), written
+    return landing.partitions(f"{load}/fate=landed", "month"), landing.scan([load], _UNPACKED)
 
 
 def stage_months(
@@ -70,32 +78,24 @@ def stage_months(
     Returns the folders of the months that may be published, and one report per month in
     ascending order.
     """
-    by_month: dict[str, dict[str, str]] = {}
     wanted = None if months is None else {parse_month(month) for month in months}
-    for path, uri in list_archives(landing.spark, source).items():
-        if wanted is None or archive_month(path) in wanted:
-            by_month.setdefault(archive_month(path), {})[path] = uri
-
-    absent = (wanted or set()) - by_month.keys()
-    reports = [MonthReport(month, "not_published", problem="no archive") for month in absent]
-    if not by_month:
-        return {}, sorted(reports)
-
-    files = {path: uri for archives in by_month.values() for path, uri in archives.items()}
-    folders, records = unpack(file_frame(landing.spark, files), landing)
-    audit = records.groupBy("partition_month").agg(
-        F.expr("count(*)"), F.expr("count_if(fate = 'landed')"), F.expr(FIRST_PROBLEM)
-    )
-    figures = {month: rest for month, *rest in audit.collect()}
-    for month, archives in by_month.items():
-        read, landed, problem = figures.get(month, (0, 0, None))
-        if problem:
-            reports.append(MonthReport(month, "failed", len(archives), problem=problem))
-        else:
-            reports.append(MonthReport(month, "landed", len(archives), read, landed, read - landed))
-        log.info("%s", reports[-1])
+    archives = [
+        archive
+        for archive in list_archives(landing.spark, source)
+        if wanted is None or archive_month(archive) in wanted
+    ]
+    folders, figures = {}, {}
+    if archives:
+        folders, records = unpack(archives, landing)
+        figures = {month: rest for month, *rest in _audit(records).collect()}
+
+    delivered = Counter(map(archive_month, archives))
+    reports = [
+        _report(month, delivered[month], *figures.get(month, (0, 0, None)))
+        for month in sorted(wanted or delivered)
+    ]
     sound = [report.month for report in reports if report.status == "landed"]
-    return {month: folders.get(month, []) for month in sound}, sorted(reports)
+    return {month: folders.get(month, []) for month in sound}, reports
 
 
 def backfill_months(
@@ -130,3 +130,23 @@ def ingest_requests(requests: DataFrame, source: str, landing: MonthlyTable) ->
     return requests.join(reports, "month", "left").selectExpr(
         "request_id", "month", "coalesce(status, 'invalid_month') AS status", "rows_landed"
     )
+
+
+def _audit(records: DataFrame) -> DataFrame:
+    """Per month: the records read, those landed, and the first problem."""
+    # Sound records shrink to a count per archive before the costlier minimum of text is taken.
+    alike = records.groupBy("partition_month", "fate", "archive_name", "problem", "place").count()
+    return alike.groupBy("partition_month").agg(
+        F.expr("sum(count)"), F.expr("sum(IF(fate = 'landed', count, 0))"), F.expr(FIRST_PROBLEM)
+    )
+
+
+def _report(month: str, archives: int, read: int, landed: int, problem: str | None) -> MonthReport:
+    if not archives:
+        report = MonthReport(month, "not_published", problem="no archive")
+    elif problem:
+        report = MonthReport(month, "failed", archives, problem=problem)
+    else:
+        report = MonthReport(month, "landed", archives, read, landed, read - landed)
+    log.info("%s", report)
+    return report

@@ -1,16 +1,18 @@
-"""Named end-to-end jobs. Each takes a session and a folder of tables, and starts from empty storage."""
+"""Named end-to-end jobs. Each takes a session and a folder of tables, and uses empty storage."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.dataset import Dataset
 from tripmart.models.daily import agg_daily_station
 from tripmart.models.staging import stg_trips
-from tripmart.models.star import MARTS
-from tripmart.models.stations import dim_station, int_station_observations
+from tripmart.models.star import MARTS, MODELS
+from tripmart.models.stations import dim_station, int_station_observations, station_labels
 from tripmart.models.trips import fct_trips
 from tripmart.plans import build, incremental, ingest, refresh
+from tripmart.quality.checks import row_counts
 from tripmart.schemas import FLAG, INT, LONG, TEXT, schema
 from tripmart.session import local_frame
 from tripmart.sources.landing import land_months, landed_rows, landing_zone, partition_scan
@@ -33,7 +35,8 @@ def ingest_month(spark: SparkSession, data_dir: str, month: str = "2024-01") ->
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every month that has archives in one run, and audit each."""
     data = Dataset(spark, data_dir)
-    reports = ingest.backfill_months(data.archive_folder, landing_zone(spark, data.output("landing")))
+    landing = landing_zone(spark, data.output("landing"))
+    reports = ingest.backfill_months(data.archive_folder, landing)
     return local_frame(spark, reports, ingest.REPORT_SCHEMA).drop("problem")
 
 
@@ -52,13 +55,12 @@ def rerun_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each model to SQL as a view or a stored table, and list them with their rows."""
-    from tripmart.models.star import MODELS, SOURCE
     data = Dataset(spark, data_dir)
-    tables = {SOURCE: data.landed}
-    for name, model in MODELS.items():
-        tables[name] = model.build(tables)
-    rows = [(n, "table" if m.is_mart else "view", tables[n].count()) for n, m in MODELS.items()]
-    return local_frame(spark, rows, schema(table_name=TEXT, kind=TEXT, row_count=LONG))
+    warehouse = Warehouse(spark, data.output("marts"))
+    build.materialize(data.landed, warehouse).publish()
+    tables = build.published_models(data.landed, warehouse)
+    kind = F.when(F.col("table_name").isin(*MARTS), "table").otherwise("view").alias("kind")
+    return row_counts({name: tables[name] for name in MODELS}).select("table_name", kind, "row_count")
 
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,24 +73,23 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, status, failed, row_count in report.tables:
             failures = None if failed is None else len(failed)
             rows.append((attempt, name, status, failures, row_count, report.published))
-    columns = schema(
-        attempt=INT, table_name=TEXT, status=TEXT, failed_checks=LONG, row_count=LONG, published=FLAG
-    )
-    return local_frame(spark, rows, columns)
+    columns = dict(table_name=TEXT, status=TEXT, failed_checks=LONG, row_count=LONG)
+    return local_frame(spark, rows, schema(attempt=INT, **columns, published=FLAG))
 
 
 def failed_build_keeps_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build from the reissued files, then from the first ones again, and show what consumers see."""
+    """Build from the reissued files, then from the first ones again; show what consumers see."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, data.output("marts"))
     for number, landed in enumerate(reversed(_land_then_reissue(data)), start=1):
         build.gated_build(landed, warehouse, number)
     seen = warehouse.current()
-    rows = [
-        (mart, seen.notes.get("build"), warehouse.read(mart, seen).count() if seen.number else None)
-        for mart in MARTS
-    ]
-    return local_frame(spark, rows, schema(table_name=TEXT, published_build=INT, row_count=LONG))
+    if not seen.folders:
+        columns = schema(table_name=TEXT, published_build=INT, row_count=LONG)
+        return local_frame(spark, [(mart, None, None) for mart in MARTS], columns)
+    counts = row_counts({mart: warehouse.read(mart, seen) for mart in MARTS})
+    published_build = F.lit(seen.notes["build"]).alias("published_build")
+    return counts.select("table_name", published_build, "row_count")
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     if warehouse.current().number:
         return warehouse.read("agg_daily_station")
     nothing = stg_trips(landing.read(months=[]))
-    return agg_daily_station(fct_trips(nothing), dim_station(int_station_observations(nothing)))
+    return agg_daily_station(fct_trips(nothing), station_labels(int_station_observations(nothing)))
 
 
 def incremental_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

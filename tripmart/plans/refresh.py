@@ -13,6 +13,8 @@ from tripmart.sources.tables import MonthlyTable, Warehouse
 
 
 class RefreshReport(NamedTuple):
+    """Each month's ingest, stored partition and gate verdict, and the builds by last month."""
+
     ingested: list[MonthReport]
     partitions: list[Row]
     gate: list[Row]
@@ -39,15 +41,23 @@ def monthly_refresh(
     land or to pass the gate triggers no build, and the marts come from the last build that
     passes its tests. As only that build matters, builds are tried from the last month
     backwards, and a sound backfill costs one build however many months it covers.
+
+    The months are published last, whatever the tests say. A run that stops before that leaves
+    the landing zone as it was, so its restart tries the same builds and ends in the same marts.
     """
-    folders, ingested = stage_months(source, landing, [months] if isinstance(months, str) else months)
-    landed_through = {month: landing.publish({month: folders[month]}) for month in sorted(folders)}
-    partitions = partition_manifest(landing, list(folders)).collect()
-    gate = check_partition(landing, folders).collect()
+    wanted = [months] if isinstance(months, str) else months
+    folders, ingested = stage_months(source, landing, wanted)
+    before = landing.current()
+    gate = sorted(check_partition(landing, folders, before.replacing(folders)).collect())
 
     builds = {}
-    for month in sorted((verdict.month for verdict in gate if verdict.passed), reverse=True):
-        builds[month] = gated_build(landing.read(version=landed_through[month]), warehouse, month)
-        if builds[month].published:
+    for last in [verdict.month for verdict in reversed(gate) if verdict.passed]:
+        so_far = before.replacing({month: folders[month] for month in folders if month <= last})
+        builds[last] = gated_build(landing.read(version=so_far), warehouse, last)
+        if builds[last].published:
             break
-    return RefreshReport(ingested, sorted(partitions), sorted(gate), builds)
+
+    if folders:
+        landing.publish(folders)
+    partitions = sorted(partition_manifest(landing, folders).collect())
+    return RefreshReport(ingested, partitions, gate, builds)

@@ -127,6 +127,12 @@ def stack_violations(results: Mapping[str, DataFrame], label: str = "reason") ->
     return union_all(df.withColumn(label, F.lit(name)) for name, df in results.items())
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each table by `table_name`."""
+    totals = {name: control_total(df, "row_count") for name, df in tables.items()}
+    return stack_violations(totals, "table_name")
+
+
 def check_date_coverage(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Trip dates that the calendar lacks, and calendar rows not followed by the very next day."""
     trip_days = fact.selectExpr("trip_date AS offending_date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import month_key
-from tripmart.functions.sql import first_match, sums
+from tripmart.functions.sql import first_match, named
 from tripmart.functions.text import trim_spaces
 from tripmart.operators.checkpoints import checkpoint
 from tripmart.operators.joins import distinct_keys, lookup
@@ -15,17 +15,18 @@ from tripmart.sources.landing import month_trim, starts_in_month
 
 def ingest_audit(published: DataFrame) -> DataFrame:
     """Account for every row of each file: landed, too early, too late or without a start."""
+    fates = {
+        "rows_read": "true",
+        "rows_landed": "started_in = file_month",
+        "rows_outside_month": "started_in IS DISTINCT FROM file_month",
+        "rows_before": "started_in < file_month",
+        "rows_after": "started_in > file_month",
+        "rows_null_start": "started_in IS NULL",
+    }
     return (
         published.withColumn("started_in", month_key("started_at"))
         .groupBy("file_month")
-        .agg(
-            F.expr("count(*) AS rows_read"),
-            F.expr("count_if(started_in = file_month) AS rows_landed"),
-            F.expr("count_if(started_in IS DISTINCT FROM file_month) AS rows_outside_month"),
-            F.expr("count_if(started_in < file_month) AS rows_before"),
-            F.expr("count_if(started_in > file_month) AS rows_after"),
-            F.expr("count_if(started_in IS NULL) AS rows_null_start"),
-        )
+        .agg(*named({fate: f"count_if({condition})" for fate, condition in fates.items()}))
     )
 
 
@@ -75,18 +76,28 @@ def source_column_profile(published: DataFrame) -> DataFrame:
 
 
 def reissue_diff(first: DataFrame, reissued: DataFrame, months: list[str]) -> DataFrame:
-    """The rides that the reissue of `months` adds, removes or changes. Repeats count."""
-    in_months = F.col("file_month").isin(months)
-    old = month_trim(first.where(in_months)).selectExpr("*", "1 AS old_rows", "0 AS new_rows")
-    new = month_trim(reissued.where(in_months)).selectExpr("*", "0 AS old_rows", "1 AS new_rows")
-    totals = sums(["old_rows", "new_rows"])
+    """The rides that the reissue of `months` adds, removes or changes. Repeats count.
+
+    Rows travel as 64-bit fingerprints, summed per ride and side. Only a ride's own two sums are
+    ever compared, so the chance of missing its change is 2^-64 however many rides there are.
+    """
+    values = [part for column in TRIP_COLUMNS for part in (f"isnull({column})", column)]
+    fingerprint = f"CAST(xxhash64({', '.join(values)}) AS DECIMAL(20))"
+
+    def side(published: DataFrame, sign: int) -> DataFrame:
+        rows = month_trim(published.where(F.col("file_month").isin(months)))
+        return rows.selectExpr("file_month", "ride_id", f"{fingerprint} AS print", f"{sign} AS sign")
+
     change = first_match({"added": "old_rows = 0", "removed": "new_rows = 0", "changed": "true"})
     return (
-        old.unionByName(new)
-        .groupBy("file_month", *TRIP_COLUMNS)
-        .agg(*totals)
+        side(first, -1)
+        .unionByName(side(reissued, 1))
         .groupBy("file_month", "ride_id")
-        .agg(F.expr("any(old_rows != new_rows) AS differs"), *totals)
-        .where("differs")
+        .agg(
+            F.expr("count_if(sign < 0) AS old_rows"),
+            F.expr("count_if(sign > 0) AS new_rows"),
+            F.expr("sum(IF(sign < 0, -print, print)) AS imbalance"),
+        )
+        .where("old_rows != new_rows OR imbalance != 0")
         .select("file_month", "ride_id", change.alias("change"), "old_rows", "new_rows")
     )

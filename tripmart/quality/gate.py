@@ -4,28 +4,31 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.dates import month_key
+from tripmart.functions.dates import month_number
 from tripmart.functions.sql import first_match, sums
 from tripmart.schemas import LONG, TEXT, schema
 from tripmart.session import local_frame
 from tripmart.sources.landing import stored_files
-from tripmart.sources.tables import MonthlyTable
+from tripmart.sources.tables import MonthlyTable, Version
 
 
-def check_partition(landing: MonthlyTable, months: Iterable[str]) -> DataFrame:
+def check_partition(
+    landing: MonthlyTable, months: Iterable[str], version: Version | None = None
+) -> DataFrame:
     """One verdict per `YYYYMM` month: it must be stored, hold rows, and hold only its own.
 
     Rows are judged by the folder that they lie in, whatever they are tagged with.
     """
-    months, landed = list(months), landing.current().folders
+    months, version = list(months), version or landing.current()
     asked = local_frame(
         landing.spark,
-        [(month, 0, 0) if month in landed else (month, None, None) for month in months],
+        [(month, 0, 0) if month in version.folders else (month, None, None) for month in months],
         schema(month=TEXT, row_count=LONG, rows_outside_month=LONG),
     )
-    stored = stored_files(landing, months, month_key("started_at").alias("started_in")).selectExpr(
-        "month", "row_count", "IF(started_in != month, row_count, 0) AS rows_outside_month"
-    )
+    started_in = month_number("started_at").alias("started_in")
+    outside = "IF(lpad(started_in, 6, '0') != month, row_count, 0) AS rows_outside_month"
+    files = stored_files(landing.read(months, version), started_in)
+    stored = files.selectExpr("month", "row_count", outside)
     reason = first_match(
         {
             "missing partition": "row_count IS NULL",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.geo import haversine_m
-from tripmart.functions.sql import first_match
+from tripmart.functions.geo import haversine_m, is_position
+from tripmart.functions.sql import first_match, named
 from tripmart.models.daily import daily_counters, daily_ridership
 from tripmart.models.staging import DEFECT_FLAGS
-from tripmart.operators.checkpoints import checkpoint
+from tripmart.operators.checkpoints import checkpoint, measure
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordered import exact_quantiles
 from tripmart.operators.rows import stack
@@ -35,15 +35,13 @@ def daily_volume_alerts(fact: DataFrame, baseline_days: int = 28) -> DataFrame:
     sent_ahead = daily_ridership(fact).selectExpr(
         "date_day", "trips", f"explode(sequence(0, {baseline_days})) AS age"
     )
-    alert = first_match({"low": "trips < baseline / 2", "high": "trips > baseline * 2", "none": "true"})
+    baseline = f"IF(count(*) > {baseline_days}, median(trips) FILTER (WHERE age > 0), NULL)"
+    alerts = {"low": "trips < baseline / 2", "high": "trips > baseline * 2", "none": "true"}
     return (
         sent_ahead.groupBy(F.expr("date_add(date_day, age) AS date_day"))
-        .agg(
-            F.expr("max(trips) FILTER (WHERE age = 0) AS trips"),
-            F.expr(f"IF(count(*) > {baseline_days}, median(IF(age > 0, trips, NULL)), NULL) AS baseline"),
-        )
+        .agg(*named({"trips": "max(trips) FILTER (WHERE age = 0)", "baseline": baseline}))
         .where("trips IS NOT NULL")
-        .withColumn("alert", alert)
+        .withColumn("alert", first_match(alerts))
     )
 
 
@@ -73,22 +71,51 @@ def station_name_collisions(observations: DataFrame) -> DataFrame:
 def station_coordinate_drift(
     observations: DataFrame, stations: DataFrame, far_m: float = 100.0
 ) -> DataFrame:
-    """How far the reported positions scatter around each station's median position."""
+    """How far the reported positions scatter around each station's median position.
+
+    Nearly all distances differ, so ranking them would shuffle every sighting. A first pass finds
+    the narrow band that holds the 95th percentile. Moving all other distances to the edges of
+    that band leaves the percentile exactly as it is, and only a few distinct values to rank.
+    """
     centres = stations.where("latitude IS NOT NULL").select("station_id", "latitude", "longitude")
-    distances = lookup(observations, centres, "station_id", "inner").withColumn(
-        "metres", haversine_m("latitude", "longitude", "lat", "lng")
+    metres = haversine_m("latitude", "longitude", "lat", "lng").alias("metres")
+    distances = (
+        lookup(observations.where(is_position("lat", "lng")), centres, "station_id", "inner")
+        .where(is_position("latitude", "longitude"))
+        .select("station_id", metres)
+    )
+    scatter = measure(_scatter(distances, far_m, 0.95))
+    banded = lookup(distances, scatter, "station_id", "inner").withColumn(
+        "metres", F.expr("least(greatest(metres, band_from), band_to)")
+    )
+    percentiles = exact_quantiles(banded, ["station_id"], "metres", {"p95_m": 0.95})
+    return scatter.df.join(percentiles, "station_id").select(
+        "station_id", "observations", "far_observations", "mean_m", "p95_m", "max_m"
     )
-    summary = exact_quantiles(
-        distances,
-        ["station_id"],
-        "metres",
-        {"p95_m": 0.95},
-        also=[
-            F.expr(f"sum(IF(metres > {far_m}, n, 0)) AS far_observations"),
-            F.expr("sum(metres * n) / sum(n) AS mean_m"),
-            F.expr("max(metres) AS max_m"),
-        ],
+
+
+def _scatter(distances: DataFrame, far_m: float, fraction: float) -> DataFrame:
+    """Each station's figures, and a band of distances that is sure to hold the quantile."""
+    # Each ring is 9% wider than the one inside it, so under 200 of them cover the Earth.
+    rings = distances.groupBy("station_id", F.expr("floor(8 * log2(1 + metres)) AS ring")).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"count_if(metres > {far_m}) AS far"),
+        F.expr("sum(metres) AS total"),
+        F.expr("min(metres) AS nearest"),
+        F.expr("max(metres) AS farthest"),
     )
-    return summary.selectExpr(
-        "station_id", "n AS observations", "far_observations", "mean_m", "p95_m", "max_m"
+    station = Window.partitionBy("station_id")
+    through = F.sum("n").over(station.orderBy("ring"))
+    rank = fraction * (F.sum("n").over(station) - 1)
+    return (
+        rings.withColumns({"through": through, "rank": rank})
+        .groupBy("station_id")
+        .agg(
+            F.expr("sum(n) AS observations"),
+            F.expr("sum(far) AS far_observations"),
+            F.expr("sum(total) / sum(n) AS mean_m"),
+            F.expr("max(farthest) AS max_m"),
+            F.expr("min(nearest) FILTER (WHERE through > floor(rank)) AS band_from"),
+            F.expr("min(farthest) FILTER (WHERE through > ceil(rank)) AS band_to"),
+        )
     )

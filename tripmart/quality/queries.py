@@ -6,10 +6,11 @@ from tripmart.dataset import Dataset
 from tripmart.models.calendar import dim_date
 from tripmart.models.daily import agg_daily_station
 from tripmart.models.staging import stg_trips
-from tripmart.models.star import MODELS, SOURCE
 from tripmart.models.trips import STATION_KEYS, fct_trips
 from tripmart.operators.checkpoints import measure
+from tripmart.operators.joins import split_repeats
 from tripmart.operators.rows import union_all
+from tripmart.plans.build import materialize
 from tripmart.quality import checks, deliveries, monitoring, repair, suite
 from tripmart.schemas import UNKNOWN
 from tripmart.sources.tables import Warehouse, distinct_months
@@ -18,13 +19,7 @@ from tripmart.sources.tables import Warehouse, distinct_months
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, whatever their faults, and report the verdicts of the 39 data tests."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, data.output("marts"))
-    tables = {SOURCE: data.landed}
-    for name, model in MODELS.items():
-        tables[name] = model.build(tables)
-        if model.is_mart:
-            _, tables[name] = warehouse.stage(tables[name])
-    return suite.run_checks(tables)
+    return suite.run_checks(materialize(data.landed, Warehouse(spark, data.output("marts"))))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +74,10 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips recorded twice with the same stations and times, even under different ride ids."""
-    return checks.check_unique_combination(
-        Dataset(spark, data_dir).fact,
-        [*STATION_KEYS, "started_at", "ended_at"],
-        distinct_ride_ids="count(DISTINCT ride_id)",
-    )
+    columns = [*STATION_KEYS, "started_at", "ended_at"]
+    _, suspects = split_repeats(Dataset(spark, data_dir).fact, columns)
+    ride_ids = "count(DISTINCT ride_id)"
+    return checks.check_unique_combination(suspects, columns, distinct_ride_ids=ride_ids)
 
 
 def check_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +138,7 @@ def station_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far reported bike positions scatter around each station."""
     data = Dataset(spark, data_dir)
-    return monitoring.station_coordinate_drift(data.observations, data.stations)
+    return monitoring.station_coordinate_drift(data.observations, data.station_positions)
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,4 +156,4 @@ def dedupe_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def snap_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest station for each trip end that has a position but no station id."""
     data = Dataset(spark, data_dir)
-    return repair.snap_missing_stations(data.staged, data.stations)
+    return repair.snap_missing_stations(data.staged, data.station_positions)

@@ -8,9 +8,14 @@ from tripmart.functions.geo import is_position
 from tripmart.functions.sql import first_match
 from tripmart.models.stations import stack_endpoints, station_places
 from tripmart.operators.checkpoints import checkpoint, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import lookup, split_repeats
 from tripmart.operators.nearest import nearest_places
-from tripmart.quality.checks import ReconciliationError, check_unique, outside
+from tripmart.quality.checks import (
+    ReconciliationError,
+    check_row_reconciliation,
+    check_unique,
+    outside,
+)
 from tripmart.schemas import BIKE_TYPES, RIDER_TYPES, UNKNOWN
 from tripmart.sources.tables import Warehouse
 
@@ -46,24 +51,23 @@ def with_quarantine_reason(staged: DataFrame) -> DataFrame:
 
 def quarantine_trips(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish `accepted_trips` and `quarantined_trips` together, and return the latter."""
-    judged = with_quarantine_reason(staged)
-    accepted_folders, accepted = warehouse.stage(judged.where("reason IS NULL").drop("reason"))
-    rejected_folders, rejected = warehouse.stage(judged.where("reason IS NOT NULL"))
-    written, landed = accepted.count() + rejected.count(), staged.count()
-    if written != landed:
-        raise ReconciliationError(f"split {landed} landed trips into {written}")
-    warehouse.publish({"accepted_trips": accepted_folders, "quarantined_trips": rejected_folders})
-    return rejected
+    accepted, quarantined = "accepted_trips", "quarantined_trips"
+    table = F.when(F.isnull("reason"), accepted).otherwise(quarantined)
+    tables = warehouse.stage_split(with_quarantine_reason(staged), table, [accepted, quarantined])
+    written = tables[accepted].rows.unionByName(tables[quarantined].rows)
+    if drift := check_row_reconciliation(staged, written).first():
+        raise ReconciliationError(f"the two tables do not add up to the landed trips: {drift}")
+    warehouse.publish_tables(tables)
+    return tables[quarantined].rows
 
 
 def dedupe_rides(landed: DataFrame) -> DataFrame:
     """One whole row per ride id, with the number of its `copies`.
 
     The latest start wins, then the latest end, then the lowest of the other columns in table
-    order; nulls lose. Only the rows of repeated ids are shuffled to be compared.
+    order; nulls lose.
     """
-    identified = landed.where("ride_id IS NOT NULL")
-    marked = lookup(identified, check_unique(identified, "ride_id"), "ride_id")
+    alone, suspects = split_repeats(landed.where("ride_id IS NOT NULL"), ["ride_id"])
     times = ["started_at", "ended_at"]
     others = [column for column in landed.columns if column not in ("ride_id", *times)]
     preference = [
@@ -71,14 +75,13 @@ def dedupe_rides(landed: DataFrame) -> DataFrame:
         for column in times + others
         for part in (F.isnull(column), latest_first(column) if column in times else column)
     ]
-    survivors = (
-        marked.where("n_records > 1")
-        .groupBy("ride_id", "n_records")
-        .agg(F.min_by(F.struct(*landed.columns), F.struct(*preference)).alias("survivor"))
-        .selectExpr("survivor.*", "n_records AS copies")
+    survivor = F.min_by(F.struct(*landed.columns), F.struct(*preference)).alias("survivor")
+    return (
+        suspects.groupBy("ride_id")
+        .agg(survivor, F.expr("count(*) AS copies"))
+        .select("survivor.*", "copies")
+        .unionByName(alone.withColumn("copies", F.expr("1L")))
     )
-    singles = marked.where("n_records IS NULL").selectExpr(*landed.columns, "1L AS copies")
-    return singles.unionByName(survivors)
 
 
 def snap_missing_stations(

@@ -1,8 +1,10 @@
 """The Spark session and the size limits that the library reads from it."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -10,8 +12,8 @@ from pyspark.sql.types import StructType
 # Each limit chooses between two exact plans and can be overridden in the session's settings.
 BROADCAST_BYTES = "spark.tripmart.broadcastBytes"
 GROUP_ROWS = "spark.tripmart.groupRows"
-UNZIP_BYTES = "spark.tripmart.unzipBytes"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 1_000_000, UNZIP_BYTES: 64 << 20}
+ARCHIVE_BYTES = "spark.tripmart.archiveBytes"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 1_000_000, ARCHIVE_BYTES: 512 << 20}
 
 _RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +40,13 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """The result of `job` for each item. They run together, so that no core waits for a small one."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A DataFrame of run metadata, such as months or verdicts, that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -1,8 +1,8 @@
 """Zip archives of trip CSVs.
 
-Python only inflates. Members, not archives, are spread over the tasks, and each is streamed
-in small blocks, so neither a huge archive nor a huge member has to fit in memory. Splitting
-and typing the lines happens in the JVM.
+Archives are dealt out to the tasks by size, and each member is streamed in small blocks of whole
+lines, so nothing has to fit in memory. The blocks of an outsize archive are shuffled, because a
+deflate stream cannot be split but the much slower work that follows it can.
 """
 
 import codecs
@@ -11,63 +11,68 @@ import lzma
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tripmart.functions.sql import first_match
-from tripmart.operators.checkpoints import checkpoint_observing
+from tripmart.functions.sql import first_match, named
+from tripmart.functions.text import without_carriage_return
 from tripmart.schemas import BYTES, FLAG, LONG, TEXT, TRIP_COLUMNS, schema
-from tripmart.session import UNZIP_BYTES, limit
-from tripmart.sources.csv_records import describe_headers, parse_records, without_carriage_return
-from tripmart.sources.files import file_frame, list_files, open_file
+from tripmart.session import ARCHIVE_BYTES, limit, task_count
+from tripmart.sources.csv_records import describe_headers, parse_records
+from tripmart.sources.files import StoredFile, list_files, open_file, spread_files
 
 _BLOCK_BYTES = 1 << 20
+# The fewest zipped bytes that are worth a task, and the most that are dealt to one.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 256 << 10, 64 << 20
 # What `zipfile` raises for cut-off, corrupt or encrypted data. Storage errors are not among
 # them: those fail the task, which Spark retries.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
-# One row per CSV member, or a single row without a member if the archive offers none.
-_MEMBER_TYPES = dict(uri=TEXT, damaged=FLAG, ignored=LONG, position=LONG, member=TEXT, size=LONG)
-_MEMBERS = schema(**_MEMBER_TYPES)
-# The same rows, repeated for each block of whole lines after the member's header.
-_BLOCKS = schema(**_MEMBER_TYPES, header=BYTES, first_line=LONG, text=BYTES)
-
-
-def list_archives(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The URI of each zip file under `folder`, by relative path."""
+# One row per block of a CSV member, or a row without a member if an archive offers none.
+_BLOCKS = schema(
+    path=TEXT,
+    damaged=FLAG,
+    ignored_members=LONG,
+    member=TEXT,
+    member_bytes=LONG,
+    header=BYTES,
+    first_line=LONG,
+    text=BYTES,
+)
+
+
+def list_archives(spark: SparkSession, folder: str) -> list[StoredFile]:
+    """The zip files under `folder`."""
     return list_files(spark, folder, ".zip")
 
 
-def archive_month(path: str) -> str:
+def archive_month(archive: StoredFile) -> str:
     """The month of an archive: the first six characters of its file name."""
-    return posixpath.basename(path)[:6]
+    return posixpath.basename(archive.path)[:6]
 
 
-def zip_csv_scan(archives: DataFrame) -> DataFrame:
-    """The records of the archives named by `uri`, with their `archive_name` and `file_month`.
+def zip_csv_scan(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFrame:
+    """The records of the archives, with their `archive_name` and `file_month`.
 
     Nothing raises. An archive, member or line that cannot be read gives a row that names the
     `problem` and its `place`; both are null for a sound record.
     """
-    blocks = describe_headers(_read_blocks(archives)).withColumn(
-        "problem",
-        first_match(
-            {
-                "unreadable": "damaged",
-                "no_csv": "member IS NULL",
-                "bad_header": "NOT is_readable",
-                "bad_encoding": "NOT is_valid_utf8(text)",
-            }
-        ),
+    problem = first_match(
+        {
+            "unreadable": "damaged",
+            "no_csv": "member IS NULL",
+            "bad_header": "NOT is_readable",
+            "bad_encoding": "NOT is_valid_utf8(text)",
+        }
     )
     lines = (
-        blocks.selectExpr(
+        describe_headers(_read_blocks(spark, archives))
+        .withColumn("problem", problem)
+        .selectExpr(
             "archive_name",
             "member",
             "first_line",
@@ -75,99 +80,102 @@ def zip_csv_scan(archives: DataFrame) -> DataFrame:
             "problem",
             r"posexplode_outer(IF(problem IS NULL, split(text, '\n'), NULL)) AS (offset, line)",
         )
-        .withColumn("line", without_carriage_return("line"))
+        .withColumns(
+            {
+                "line": without_carriage_return("line"),
+                "line_number": F.expr("first_line + offset"),
+                "layout": F.expr("IF(problem IS NULL, layout, NULL)"),
+            }
+        )
         .where("problem IS NOT NULL OR line != ''")
     )
-    return parse_records(lines).selectExpr(
+    return parse_records(lines, ["archive_name", "member", "line_number", "problem"]).selectExpr(
         *TRIP_COLUMNS,
         "archive_name",
         "left(archive_name, 6) AS file_month",
         "coalesce(problem, reason) AS problem",
         "CASE WHEN problem IS NOT NULL THEN member"
-        " WHEN reason IS NOT NULL THEN member || ':' || (first_line + offset) END AS place",
+        " WHEN reason IS NOT NULL THEN member || ':' || line_number END AS place",
     )
 
 
-def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per archive in the folder: whether it opens, its CSV and other members, bytes and records."""
+def archive_audit(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFrame:
+    """Per archive: whether it opens, its CSV and other members, its bytes and its records."""
     opens_member = "first_line = 2"
     figures = {
         "csv_members": f"count_if({opens_member})",
-        "ignored_members": "max(ignored)",
-        "csv_bytes": f"sum(IF({opens_member}, size, 0))",
+        "ignored_members": "max(ignored_members)",
+        "csv_bytes": f"sum(IF({opens_member}, member_bytes, 0))",
         "records": r"sum(coalesce(regexp_count(text, r'(?dm)^(?!\r$).'), 0))",
     }
-    status = first_match({"unreadable": "any(damaged)", "no_csv": "count(member) = 0", "ok": "true"})
+    statuses = {"unreadable": "any(damaged)", "no_csv": "count(member) = 0", "ok": "true"}
     return (
-        _read_blocks(file_frame(spark, list_archives(spark, folder)))
-        .groupBy("uri", "archive_name")
+        _read_blocks(spark, archives)
+        .groupBy("path", "archive_name")
         .agg(
-            status.alias("status"),
-            *[F.expr(f"IF(any(damaged), NULL, {sql}) AS {name}") for name, sql in figures.items()],
+            first_match(statuses).alias("status"),
+            *named({name: f"IF(any(damaged), NULL, {sql})" for name, sql in figures.items()}),
         )
-        .drop("uri")
+        .drop("path")
     )
 
 
-def _read_blocks(archives: DataFrame) -> DataFrame:
-    spark = archives.sparkSession
-    task_bytes = limit(spark, UNZIP_BYTES)
-    is_huge = f"coalesce(size, 0) > {task_bytes}"
-    members, seen = checkpoint_observing(
-        archives.select("uri").mapInArrow(_list_members, _MEMBERS),
-        huge_members=f"count_if({is_huge})",
-        huge_bytes=f"sum(IF({is_huge}, size, 0))",
-        usual_bytes=f"coalesce(sum(IF({is_huge}, 0, size)), 0)",
-    )
-
-    def tasks_for(size: int) -> int:
-        busy_cores = min(spark.sparkContext.defaultParallelism, size // _BLOCK_BYTES)
-        return max(size // task_bytes + 1, busy_cores)
+def _read_blocks(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFrame:
+    fair_share = max(_size(archives) // task_count(spark), _MIN_TASK_BYTES)
+    task_bytes = min(fair_share, _MAX_TASK_BYTES)
+    most_bytes = min(fair_share, limit(spark, ARCHIVE_BYTES))
+    usual = [archive for archive in archives if archive.size <= most_bytes]
+    outsize = [archive for archive in archives if archive.size > most_bytes]
 
-    # Neighbouring names share a month, so range partitioning keeps the output files few.
     blocks = (
-        members.df.where(f"NOT {is_huge}")
-        .repartitionByRange(tasks_for(seen["usual_bytes"]), "uri", "position")
-        .sortWithinPartitions("uri", "position")
-        .mapInArrow(_inflate_members, _BLOCKS)
+        spread_files(spark, usual, max(_size(usual) // task_bytes, 1))
+        .selectExpr("path", "uri", "1 AS readers", "0 AS reader")
+        .mapInArrow(_inflate, _BLOCKS)
     )
-    if seen["huge_members"]:
-        # A deflate stream cannot be split, but the much slower parsing of its blocks can.
+    if outsize:
         blocks = blocks.unionByName(
-            members.df.where(is_huge)
-            .repartitionByRange(seen["huge_members"], "uri", "position")
-            .mapInArrow(_inflate_members, _BLOCKS)
-            .repartition(tasks_for(seen["huge_bytes"]), "uri", "position", "first_line")
+            spread_files(spark, outsize, 1)
+            .selectExpr("path", "uri", f"size DIV {_MAX_TASK_BYTES} + 1 AS readers")
+            .selectExpr("*", "explode(sequence(0, readers - 1)) AS reader")
+            .repartition(_size(outsize) // _MAX_TASK_BYTES + len(outsize))
+            .mapInArrow(_inflate, _BLOCKS)
+            .repartition(max(_size(outsize) // task_bytes, 2), "path", "member", "first_line")
         )
     return blocks.withColumns(
         {
-            "archive_name": F.expr("substring_index(uri, '/', -1)"),
+            "archive_name": F.expr("substring_index(path, '/', -1)"),
             "header": without_carriage_return("string(header)"),
             "text": F.expr("string(text)"),
         }
     )
 
 
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = to_arrow_schema(_MEMBERS)
-    for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            yield pa.RecordBatch.from_pylist(_members_of(uri), layout)
+def _size(archives: Sequence[StoredFile]) -> int:
+    return sum(archive.size for archive in archives)
+
 
+def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = to_arrow_schema(_BLOCKS)
+    for job in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(job["uri"]) as file:
+            for block in _blocks_of(file, job["reader"], job["readers"]):
+                yield pa.RecordBatch.from_pylist([{"path": job["path"], **block}], columns)
 
-def _members_of(uri: str) -> list[dict]:
-    with open_file(uri) as file:
-        try:
-            entries = zipfile.ZipFile(file).infolist()
-        except _DAMAGE:
-            return [{"uri": uri, "damaged": True}]
-    members = [
-        {"position": position, "member": entry.filename, "size": entry.file_size}
-        for position, entry in enumerate(entries)
-        if _is_trip_csv(entry.filename)
-    ]
-    ignored = sum(not entry.is_dir() for entry in entries) - len(members)
-    return [{"uri": uri, "damaged": False, "ignored": ignored, **m} for m in members or [{}]]
+
+def _blocks_of(file: pa.NativeFile, reader: int, readers: int) -> Iterator[dict]:
+    """The blocks of those members that fall to one of an archive's `readers`."""
+    try:
+        archive = zipfile.ZipFile(file)
+        members = [entry for entry in archive.infolist() if _is_trip_csv(entry.filename)]
+        ignored = sum(not entry.is_dir() for entry in archive.infolist()) - len(members)
+        if not members:
+            yield {"ignored_members": ignored}
+        for entry in members[reader::readers]:
+            about = dict(ignored_members=ignored, member=entry.filename, member_bytes=entry.file_size)
+            with archive.open(entry) as stream:
+                yield from (about | block for block in _cut_at_lines(stream))
+    except _DAMAGE:
+        yield {"damaged": True}
 
 
 def _is_trip_csv(name: str) -> bool:
@@ -176,29 +184,6 @@ def _is_trip_csv(name: str) -> bool:
     return base_name.endswith(".csv") and not base_name.startswith("._")
 
 
-def _inflate_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = to_arrow_schema(_BLOCKS)
-    members = (member for batch in batches for member in batch.to_pylist())
-    for uri, group in groupby(members, itemgetter("uri")):
-        with open_file(uri) as file:
-            for block in _blocks_of(file, group):
-                yield pa.RecordBatch.from_pylist([block], layout)
-
-
-def _blocks_of(file: pa.NativeFile, members: Iterator[dict]) -> Iterator[dict]:
-    archive = None
-    for member in members:
-        if member["member"] is None:
-            yield member
-            continue
-        archive = archive or zipfile.ZipFile(file)
-        try:
-            with archive.open(archive.infolist()[member["position"]]) as stream:
-                yield from ({**member, **block} for block in _cut_at_lines(stream))
-        except _DAMAGE:
-            yield {**member, "damaged": True}
-
-
 def _cut_at_lines(stream: io.BufferedIOBase) -> Iterator[dict]:
     """At least one block per member, so that the header of an empty one is still checked."""
     header = stream.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n")

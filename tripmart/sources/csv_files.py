@@ -11,16 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.text import plain_path, without_carriage_return
 from tripmart.operators.checkpoints import Measured, checkpoint, measure
 from tripmart.operators.joins import lookup
-from tripmart.schemas import TRIP_COLUMNS
-from tripmart.sources.csv_records import (
-    DECLARED_LAYOUT,
-    describe_headers,
-    parse_records,
-    without_carriage_return,
-)
-from tripmart.sources.files import file_frame, list_files, open_file
+from tripmart.schemas import TEXT, TRIP_COLUMNS, schema
+from tripmart.session import local_frame
+from tripmart.sources.csv_records import DECLARED_LAYOUT, describe_headers, parse_records
+from tripmart.sources.files import list_files, open_file
 from tripmart.sources.folders import Folder
 
 
@@ -30,11 +27,11 @@ class RejectedLine(ValueError):
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` and `header` of each CSV file, reading nothing past its first line."""
-    files = file_frame(spark, list_files(spark, folder, ".csv"))
+    files = [(file.path, file.uri) for file in list_files(spark, folder, ".csv")]
     return (
-        files.mapInArrow(_first_lines, "file_path string, line binary")
-        .withColumn("line", F.expr("string(line)"))
-        .select("file_path", without_carriage_return("line").alias("header"))
+        local_frame(spark, files, schema(file_path=TEXT, uri=TEXT))
+        .mapInArrow(_first_lines, "file_path string, line binary")
+        .select("file_path", without_carriage_return("string(line)").alias("header"))
     )
 
 
@@ -48,24 +45,30 @@ def typed_scan(spark: SparkSession, folder: str, strict: bool = False) -> DataFr
 
     Rejected lines and files are left out, or raise `RejectedLine` if the scan is strict.
     """
-    if strict and (bad := rejected_lines(spark, folder).orderBy("file_path", "line_number").first()):
-        raise RejectedLine(f"{bad.reason} in {bad.file_path}, line {bad.line_number}")
-    lines = _parse_lines(spark, folder, _unusual_headers(spark, folder))
-    return lines.where("layout IS NOT NULL AND reason IS NULL").select("file_path", *TRIP_COLUMNS)
+    if strict:
+        bad = rejected_lines(spark, folder).orderBy("file_path", "line_number").first()
+        if bad:
+            raise RejectedLine(f"{bad.reason} in {bad.file_path}, line {bad.line_number}")
+    lines = _read_lines(spark, folder, _unusual_headers(spark, folder))
+    # A header is no sound record, so it drops out with the rejected lines.
+    records = parse_records(lines.where("layout IS NOT NULL"), ["file_path"])
+    return records.where("reason IS NULL").select("file_path", *TRIP_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path`, `line_number`, `reason` and `raw_line` of all that `typed_scan` leaves out."""
+    """The `file_path`, `line_number`, `reason` and `raw_line` of what `typed_scan` leaves out."""
     unusual = _unusual_headers(spark, folder)
     bad_headers = unusual.df.where("layout IS NULL").selectExpr(
-        "file_path", "1L AS line_number", "'bad_header' AS reason", "header AS raw_line"
+        "file_path",
+        "1L AS line_number",
+        "'bad_header' AS reason",
+        "make_valid_utf8(header) AS raw_line",
     )
 
     # Before the shuffle, each file split shrinks to its rejects and one row counting the rest.
-    is_rejected = "layout IS NOT NULL AND line != '' AND reason IS NOT NULL"
-    reject = F.expr(f"IF({is_rejected}, struct(serial, reason, line), NULL) AS reject")
+    reject = F.expr("IF(reason IS NULL, NULL, struct(serial, reason, raw_line)) AS reject")
     tallies = checkpoint(
-        _parse_lines(spark, folder, unusual)
+        parse_records(_read_lines(spark, folder, unusual), ["file_path", "split", "serial"])
         .groupBy("file_path", "split", reject)
         .agg(F.expr("count(*) AS lines"), F.expr("min(serial) AS first_serial"))
     )
@@ -82,36 +85,37 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
             "file_path",
             "lines_before + reject.serial - split_serial + 1 AS line_number",
             "reject.reason",
-            "reject.line AS raw_line",
+            "reject.raw_line",
         )
         .where("line_number > 1")
     )
-    rejected = bad_headers.unionByName(bad_records)
-    return rejected.withColumn("raw_line", F.make_valid_utf8("raw_line"))
+    return bad_headers.unionByName(bad_records)
 
 
 def _unusual_headers(spark: SparkSession, folder: str) -> Measured:
     """The files whose columns are not just the declared ones; usually few or none."""
     described = describe_headers(read_headers(spark, folder))
-    unusual = described.where(f"layout IS DISTINCT FROM {DECLARED_LAYOUT}")
+    unusual = described.where(f"layout IS DISTINCT FROM '{DECLARED_LAYOUT}'")
     return measure(unusual.select("file_path", "header", "layout"))
 
 
-def _parse_lines(spark: SparkSession, folder: str, unusual: Measured) -> DataFrame:
-    """Every line, parsed. `serial` counts up by one along each `split` of a file."""
+def _read_lines(spark: SparkSession, folder: str, unusual: Measured) -> DataFrame:
+    """Every `line`, with a `layout` unless it is empty or its file's header is unreadable.
+
+    `serial` counts up by one along each `split` of a file.
+    """
     root = Folder(spark, folder).uri
     text = spark.read.text(
         root, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
     )
-    full_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     lines = text.select(
-        F.substr(full_path, F.lit(len(root) + 2)).alias("file_path"),
+        F.substr(plain_path("_metadata.file_path"), F.lit(len(root) + 2)).alias("file_path"),
         F.expr("_metadata.file_block_start AS split"),
         F.monotonically_increasing_id().alias("serial"),
         without_carriage_return("value").alias("line"),
     )
-    layout = F.expr(f"IF(header IS NULL, {DECLARED_LAYOUT}, layout)")
-    return parse_records(lookup(lines, unusual, "file_path").withColumn("layout", layout))
+    layout = F.expr(f"IF(line = '', NULL, IF(header IS NULL, '{DECLARED_LAYOUT}', layout))")
+    return lookup(lines, unusual, "file_path").withColumn("layout", layout)
 
 
 def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,4 +124,4 @@ def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in batch["uri"].to_pylist():
             with io.BufferedReader(open_file(uri)) as file:
                 lines.append(file.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n"))
-        yield pa.record_batch({"file_path": batch["file_path"], "line": pa.array(lines, pa.binary())})
+        yield batch.select(["file_path"]).append_column("line", pa.array(lines, pa.binary()))

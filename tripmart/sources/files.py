@@ -1,19 +1,28 @@
 """Whole files on shared storage, opened or written from inside tasks."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.schemas import TEXT, schema
+from tripmart.schemas import INT, LONG, TEXT, schema
 from tripmart.session import local_frame
 from tripmart.sources.folders import Folder
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_FILES_PER_TASK = 64
+
+
+class StoredFile(NamedTuple):
+    """A file's `path` under the folder that was listed, its full `uri` and its `size` in bytes."""
+
+    path: str
+    uri: str
+    size: int
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -22,27 +31,29 @@ def open_file(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
-    """The URI of each file under `folder` that ends in `suffix` in any case, by relative path.
+def list_files(spark: SparkSession, folder: str, suffix: str) -> list[StoredFile]:
+    """The files under `folder` that end in `suffix` in any case, sorted by path.
 
     Like Spark's own listing this skips names starting with `.` or `_`. Unlike it, it keeps
     empty files, which have to be reported as faulty deliveries.
     """
     uri = Folder(spark, folder).uri
     filesystem, root = _resolve(uri)
-    entries = filesystem.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    names = (posixpath.relpath(entry.path, root) for entry in entries if entry.is_file)
-    return {
-        name: f"{uri}/{name}"
-        for name in sorted(names)
-        if name.lower().endswith(suffix) and not any(part[0] in "._" for part in name.split("/"))
-    }
-
-
-def file_frame(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """A listing as rows of `file_path` and `uri`, spread so that each task opens a few files."""
-    listing = local_frame(spark, files.items(), schema(file_path=TEXT, uri=TEXT))
-    return listing.repartition(len(files) // _FILES_PER_TASK + 1, "uri")
+    files = []
+    for entry in filesystem.get_file_info(arrow_fs.FileSelector(root, recursive=True)):
+        path = posixpath.relpath(entry.path, root)
+        is_hidden = any(part.startswith((".", "_")) for part in path.split("/"))
+        if entry.is_file and path.lower().endswith(suffix) and not is_hidden:
+            files.append(StoredFile(path, f"{uri}/{path}", entry.size))
+    return sorted(files)
+
+
+def spread_files(spark: SparkSession, files: Sequence[StoredFile], tasks: int) -> DataFrame:
+    """A listing as rows, dealt out by size. Neighbours share a month, so they stay together."""
+    *offsets, total = accumulate((file.size + 1 for file in files), initial=0)
+    rows = [(*file, tasks * offset // total) for file, offset in zip(files, offsets)]
+    listing = local_frame(spark, rows, schema(path=TEXT, uri=TEXT, size=LONG, task=INT))
+    return listing.repartitionById(tasks, "task").drop("task")
 
 
 def export_files(df: DataFrame, name: str, content: str, folder: str) -> None:

@@ -1,9 +1,13 @@
 """The landing zone: published trips, trimmed to their month and stored by month."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.dates import month_key, month_label, parse_month
+from tripmart.functions.dates import month_label, month_number, parse_month
+from tripmart.functions.sql import named
+from tripmart.functions.text import plain_path
 from tripmart.schemas import LANDED_TRIPS
 from tripmart.sources.tables import MonthlyTable, distinct_months
 
@@ -15,7 +19,8 @@ def landing_zone(spark: SparkSession, root: str) -> MonthlyTable:
 
 def starts_in_month(month: str = "file_month") -> Column:
     """True if the trip starts in the month that the column names; false without a start."""
-    return month_key("started_at").eqNullSafe(F.col(month))
+    named_month = F.expr(f"IF(octet_length({month}) = 6, try_cast({month} AS INT), NULL)")
+    return F.ifnull(month_number("started_at") == named_month, F.lit(False))
 
 
 def month_trim(published: DataFrame) -> DataFrame:
@@ -53,22 +58,21 @@ def partition_scan(landing: MonthlyTable, month: str) -> DataFrame:
     return landing.read([parse_month(month)])
 
 
-def stored_files(landing: MonthlyTable, months: list[str] | None, *by: Column) -> DataFrame:
+def stored_files(stored: DataFrame, *by: Column) -> DataFrame:
     """Count stored rows per data file and `by`, with the file's `bytes`, `folder` and `month`."""
+    file = named({"file": "_metadata.file_path", "bytes": "_metadata.file_size"})
     return (
-        landing.read(months)
-        .groupBy(F.expr("_metadata.file_path AS file"), F.expr("_metadata.file_size AS bytes"), *by)
+        stored.groupBy(*file, *by)
         .agg(F.expr("count(*) AS row_count"))
-        .withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
-        .withColumn("folder", F.expr("url_decode(replace(folder, '+', '%2B'))"))
+        .withColumn("folder", F.regexp_replace(plain_path("file"), "/[^/]*$", ""))
         .withColumn("month", F.expr("substring_index(folder, '/month=', -1)"))
     )
 
 
-def partition_manifest(landing: MonthlyTable, months: list[str] | None = None) -> DataFrame:
+def partition_manifest(landing: MonthlyTable, months: Iterable[str] | None = None) -> DataFrame:
     """The `month`, `path`, `size_mb` and `row_count` of each landed folder that holds rows."""
     return (
-        stored_files(landing, months)
+        stored_files(landing.read(months))
         .groupBy(month_label(F.col("month")).alias("month"), F.expr("folder AS path"))
         .agg(
             F.expr("round(sum(bytes) / 1048576, 1) AS size_mb"),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.dataset import Dataset
+from tripmart.functions.text import without_carriage_return
 from tripmart.sources import archives, csv_files, landing
-from tripmart.sources.csv_records import without_carriage_return
-from tripmart.sources.files import file_frame
 from tripmart.sources.tables import MonthlyTable, Warehouse
 
 
@@ -32,13 +31,14 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which downloaded archives open, and how many CSV members, bytes and records they hold."""
-    return archives.archive_audit(spark, Dataset(spark, data_dir).archive_folder)
+    files = archives.list_archives(spark, Dataset(spark, data_dir).archive_folder)
+    return archives.archive_audit(spark, files)
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record inside the archives, strays included, and a row for each reading problem."""
     files = archives.list_archives(spark, Dataset(spark, data_dir).archive_folder)
-    return archives.zip_csv_scan(file_frame(spark, files))
+    return archives.zip_csv_scan(spark, files)
 
 
 def month_trim(spark: SparkSession, data_dir: str) -> DataFrame:

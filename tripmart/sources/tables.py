@@ -6,15 +6,15 @@ small numbered file naming the live folders is added:
     root/load-3f9c.../month=202401/part-00000.zstd.parquet
     root/_versions/0000000002.json      {"folders": {"202401": ["load-3f9c.../month=202401"]}}
 
-So a job may stop at any point without readers seeing half a month or a mix of two builds,
-no data file is ever renamed or deleted, and object stores need no special care. A root takes
-one writer at a time.
+So a job may stop at any point without readers seeing half a month or a mix of two builds, and
+no published file is ever moved or deleted. A root takes one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,11 @@ class Version:
     folders: Folders = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
+    def replacing(self, folders: Folders, notes: Mapping | None = None) -> "Version":
+        """The version that would follow. It can be read and checked before it is published."""
+        all_notes = {**self.notes, **(notes or {})}
+        return Version(self.number + 1, {**self.folders, **folders}, all_notes)
+
 
 class PublishedFolders:
     """Named parts, such as months or tables, of which any number change in one step."""
@@ -43,6 +48,7 @@ class PublishedFolders:
         self.root = self._versions.uri.removesuffix("/_versions")
 
     def current(self) -> Version:
+        """What readers see now."""
         names = [name for name in self._versions.names() if name.endswith(".json")]
         return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
 
@@ -52,14 +58,26 @@ class PublishedFolders:
         df.write.partitionBy(*partition_by).parquet(f"{self.root}/{load}", compression="zstd")
         return load
 
-    def publish(self, folders: Folders, notes: Mapping | None = None, append=False) -> Version:
+    def partitions(self, load: str, column: str) -> dict[str, list[str]]:
+        """The folders that a write partitioned by `column` left in `load`, by value."""
+        return {
+            unquote(name.removeprefix(f"{column}=")): [f"{load}/{name}"]
+            for name in Folder(self.spark, f"{self.root}/{load}").names()
+            if name.startswith(f"{column}=")
+        }
+
+    def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in some folders under the root, published or not."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def publish(self, folders: Folders, notes: Mapping | None = None, append: bool = False) -> None:
         """Replace the named parts, or add to them, all at once. Other parts stay as they are."""
         old = self.current()
         if append:
             folders = {part: old.folders.get(part, []) + new for part, new in folders.items()}
-        version = Version(old.number + 1, {**old.folders, **folders}, {**old.notes, **(notes or {})})
+        version = old.replacing(folders, notes)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        return version
 
     def unused_folders(self) -> list[str]:
         """Loads that are superseded or were never published, for a retention policy to expire."""
@@ -68,29 +86,48 @@ class PublishedFolders:
         return [f"{self.root}/{n}" for n in names if n.startswith("load-") and n not in live]
 
 
+class StagedTable(NamedTuple):
+    """A table that is written but not yet published."""
+
+    folders: list[str]
+    rows: DataFrame
+
+
 class Warehouse(PublishedFolders):
     """Tables that are replaced whole. Pin one `current()` version to read several of a build."""
 
-    def read(
-        self, name: str, version: Version | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """A published table. Given its schema, one that is not published yet reads as empty."""
-        folders = (version or self.current()).folders.get(name, [])
-        if not folders and schema is None:
+    def read(self, name: str, version: Version | None = None) -> DataFrame:
+        """A published table, with the schema that it was published with."""
+        version = version or self.current()
+        if name not in version.folders:
             raise LookupError(f"{name} has not been published in {self.root}")
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, "parquet", schema)
-
-    def stage(self, df: DataFrame) -> tuple[list[str], DataFrame]:
-        """Write a table without publishing it; return its folders and the rows as written."""
-        load = self.write(df)
-        return [load], self.spark.read.schema(df.schema).parquet(f"{self.root}/{load}")
+        schema = StructType.fromJson(version.notes[f"schema of {name}"])
+        return self.scan(version.folders[name], schema)
+
+    def stage(self, df: DataFrame) -> StagedTable:
+        """Write a table without publishing it."""
+        folders = [self.write(df)]
+        return StagedTable(folders, self.scan(folders, df.schema))
+
+    def stage_split(
+        self, df: DataFrame, table: Column, names: Iterable[str]
+    ) -> dict[str, StagedTable]:
+        """Stage several tables in one pass. `table` tells to which of `names` a row belongs."""
+        written = self.partitions(self.write(df.withColumn("part", table), "part"), "part")
+        folders = {name: written.get(name, []) for name in names}
+        return {name: StagedTable(own, self.scan(own, df.schema)) for name, own in folders.items()}
+
+    def publish_tables(self, tables: Mapping[str, StagedTable], **notes: object) -> None:
+        """Make all the staged tables visible in one step."""
+        for name, table in tables.items():
+            notes[f"schema of {name}"] = table.rows.schema.jsonValue()
+        self.publish({name: table.folders for name, table in tables.items()}, notes)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write and publish one table, and return it as stored."""
-        folders, stored = self.stage(df)
-        self.publish({name: folders})
-        return stored
+        table = self.stage(df)
+        self.publish_tables({name: table})
+        return table.rows
 
 
 class MonthlyTable(PublishedFolders):
@@ -106,39 +143,43 @@ class MonthlyTable(PublishedFolders):
         """Open a table that has the columns of `df`."""
         return cls(df.sparkSession, root, df.schema, month)
 
-    def read(self, months: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
+    def current(self) -> Version:
+        """What readers see now: at first, any `month=` folders that other tools left in the root."""
+        version = super().current()
+        return version if version.number else Version(folders=self.partitions(".", "month"))
+
+    def read(
+        self, months: Iterable[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
         """All months, or the given ones without listing or opening any other."""
         folders = (version or self.current()).folders
         wanted = folders if months is None else dict.fromkeys(months)
-        paths = [f"{self.root}/{folder}" for month in wanted for folder in folders.get(month, [])]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.scan([f for month in wanted for f in folders.get(month, [])], self.schema)
 
     def months_of(self, df: DataFrame) -> list[str]:
         """The months that the rows belong to."""
         return distinct_months(df, self.month)
 
     def clustered(self, df: DataFrame) -> DataFrame:
-        """Regroup shuffled rows by month, or each task would write a small file to every month."""
-        return df.withColumn("month", self.month).hint("rebalance", "month").drop("month")
+        """Regroup shuffled rows by month, or each task would write a small file to every month.
 
-    def stage(self, df: DataFrame, months: Iterable[str] = ()) -> Folders:
-        """Write the rows without publishing them; return the folders of their months and `months`."""
-        rows = df.selectExpr(*self.schema.names).withColumn("month", self.month)
-        return {**{month: [] for month in months}, **self.month_folders(self.write(rows, "month"))}
+        Unlike a repartition, a rebalance splits a large month over as many tasks as it needs.
+        """
+        return df.withColumn("month", self.month).hint("rebalance", "month").drop("month")
 
-    def month_folders(self, load: str) -> Folders:
-        names = Folder(self.spark, f"{self.root}/{load}").names()
-        return {
-            unquote(name.removeprefix("month=")): [f"{load}/{name}"]
-            for name in names
-            if name.startswith("month=")
-        }
+    def stage(self, df: DataFrame, months: Iterable[str] = ()) -> dict[str, list[str]]:
+        """Write the rows unpublished, and return the folders of their months and of `months`."""
+        load = self.write(df.selectExpr(*self.schema.names).withColumn("month", self.month), "month")
+        return {month: [] for month in months} | self.partitions(load, "month")
 
-    def replace(self, df: DataFrame, months: Iterable[str] = (), notes: Mapping | None = None):
+    def replace(
+        self, df: DataFrame, months: Iterable[str] = (), notes: Mapping | None = None
+    ) -> None:
         """Replace the months that `df` has rows for, and empty any other of `months`."""
         self.publish(self.stage(df, months), notes)
 
     def append(self, df: DataFrame, notes: Mapping | None = None) -> None:
+        """Add the rows to their months."""
         self.publish(self.stage(df), notes, append=True)
 
 
@@ -150,4 +191,4 @@ def distinct_months(df: DataFrame, month: Column | str) -> list[str]:
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Offer a model to SQL users under `name` without storing it."""
     df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    return df

@@ -10,7 +10,9 @@ from tripmart.operators.joins import lookup
 from tripmart.plans.ingest import FIRST_PROBLEM, unpack
 from tripmart.quality.gate import check_partition
 from tripmart.schemas import FLAG, LONG, TEXT, schema
-from tripmart.sources.tables import MonthlyTable, distinct_months
+from tripmart.sources.archives import archive_month
+from tripmart.sources.files import StoredFile
+from tripmart.sources.tables import MonthlyTable
 from tripmart.streaming.jobs import ANY_FILE_AGE, Batch, StreamJob, for_each_batch
 
 log = logging.getLogger(__name__)
@@ -46,22 +48,27 @@ def ingest_new_months(source: str, landing: MonthlyTable, root: str, **options)
         .schema(_BINARY_FILES)
         .options(pathGlobFilter="*.[zZ][iI][pP]", **ANY_FILE_AGE, **options)
         .load(source)
-        .selectExpr("path AS uri", "left(substring_index(path, '/', -1), 6) AS month")
+        .select("path", "length")
     )
 
     def land(batch: Batch) -> None:
+        # Only the listing is fetched, which the file source holds here in any case.
+        archives = sorted(StoredFile(uri, uri, size) for uri, size in batch.rows.collect())
         if not batch.is_in(landing):
-            _land_sound_archives(batch, landing, set_aside)
-        months = distinct_months(batch.rows, "month")
-        verdicts.replace(check_partition(landing, months).withColumnRenamed("month", "partition_month"))
+            _land_sound_archives(archives, batch, landing, set_aside)
+        months = sorted(set(map(archive_month, archives)))
+        gate = check_partition(landing, months)
+        verdicts.replace(gate.withColumnRenamed("month", "partition_month"))
         for failed in verdicts.read(months).where("NOT passed").collect():
             log.warning("month %s fails the gate: %s", failed.partition_month, failed.reason)
 
     return StreamJob(for_each_batch(arrivals, land), root, landing.read)
 
 
-def _land_sound_archives(batch: Batch, landing: MonthlyTable, set_aside: MonthlyTable) -> None:
-    folders, records = unpack(batch.rows, landing)
+def _land_sound_archives(
+    archives: list[StoredFile], batch: Batch, landing: MonthlyTable, set_aside: MonthlyTable
+) -> None:
+    folders, records = unpack(archives, landing)
     faulty = measure(_faulty_archives(records))
     if faulty.rows:
         if not batch.is_in(set_aside):
@@ -74,5 +81,5 @@ def _land_sound_archives(batch: Batch, landing: MonthlyTable, set_aside: Monthly
 
 
 def _faulty_archives(records: DataFrame) -> DataFrame:
-    rejected = records.where("fate = 'rejected'")
-    return rejected.groupBy("archive_name", "partition_month").agg(F.expr(f"{FIRST_PROBLEM} AS reason"))
+    by_archive = records.where("fate = 'rejected'").groupBy("archive_name", "partition_month")
+    return by_archive.agg(F.expr(f"{FIRST_PROBLEM} AS reason"))

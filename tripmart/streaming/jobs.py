@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmart.operators.checkpoints import checkpoint
+from tripmart.operators.checkpoints import checkpoint_observing
 from tripmart.operators.rows import union_all
 from tripmart.schemas import PUBLISHED_TRIPS
 from tripmart.sources.tables import MonthlyTable, PublishedFolders
@@ -45,6 +45,7 @@ class Batch(NamedTuple):
         return {self.stream_id: self.number}
 
     def is_in(self, table: PublishedFolders) -> bool:
+        """Whether the table already holds this batch."""
         return table.current().notes.get(self.stream_id, -1) >= self.number
 
 
@@ -53,10 +54,13 @@ def trip_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
 
     `options` are those of Spark's file source, such as `maxBytesPerTrigger`.
     """
-    return spark.readStream.schema(PUBLISHED_TRIPS).options(**ANY_FILE_AGE, **options).parquet(folder)
+    reader = spark.readStream.schema(PUBLISHED_TRIPS).options(**ANY_FILE_AGE, **options)
+    return reader.parquet(folder)
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[Batch], None]) -> DataStreamWriter:
+    """Hand each micro-batch to `apply`. Select its columns first: a batch is not pruned later."""
+
     def handle(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(Batch(rows, stream_id, number))
@@ -64,11 +68,15 @@ def for_each_batch(stream: DataFrame, apply: Callable[[Batch], None]) -> DataStr
     return stream.writeStream.foreachBatch(handle)
 
 
-def add_counters(table: MonthlyTable, keys: Sequence[str], additions: DataFrame, batch: Batch) -> None:
+def add_counters(
+    table: MonthlyTable, keys: Sequence[str], additions: DataFrame, batch: Batch
+) -> None:
     """Add a batch's counters to the stored ones, once, rewriting only the months it touches."""
     if batch.is_in(table):
         return
-    additions = checkpoint(additions)
+    added, seen = checkpoint_observing(
+        additions.withColumn("month", table.month), months="collect_set(month)"
+    )
     sums = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in table.schema.names if c not in keys]
-    merged = union_all([table.read(table.months_of(additions)), additions]).groupBy(*keys).agg(*sums)
-    table.replace(table.clustered(merged), notes=batch.receipt)
+    merged = union_all([table.read(seen["months"]), added.df]).groupBy(*keys).agg(*sums)
+    table.replace(merged, notes=batch.receipt)

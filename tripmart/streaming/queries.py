@@ -1,7 +1,6 @@
 """Named streaming queries. Each takes a session and a folder of tables.
 
-The stored input is replayed into an inbox in two deliveries, in the order of publication. The
-job is stopped after the first and resumes from its saved progress for the second.
+Each job works through the files that are there, stops, and returns its stored table.
 """
 
 from collections.abc import Callable
@@ -13,13 +12,18 @@ from tripmart.dataset import Dataset
 from tripmart.sources.files import export_files
 from tripmart.sources.folders import work_folder
 from tripmart.sources.landing import landing_zone
-from tripmart.sources.tables import distinct_months
 from tripmart.streaming import archives, trips
 from tripmart.streaming.jobs import StreamJob, trip_stream
 
+# The most input that a stop can cost.
+_BATCH_BYTES = 512 << 30
+
 
 def ingest_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each archive as it is published, setting faulty ones aside; return the landing zone."""
+    """Land each archive as it is published, setting faulty ones aside; return the landing zone.
+
+    The archives reach the inbox in two deliveries, between which the job stops and is restarted.
+    """
     data, inbox = Dataset(spark, data_dir), work_folder(spark, "inbox")
     landing = landing_zone(spark, data.output("landing"))
     job = archives.ingest_new_months(inbox, landing, data.output("stream"))
@@ -33,42 +37,40 @@ def ingest_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact, appended to as trips arrive."""
-    return _replay(spark, data_dir, trips.stream_fct_trips)
+    return _run(spark, data_dir, trips.stream_fct_trips)
 
 
 def stream_daily_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily station flows, updated as trips arrive."""
-    return _replay(spark, data_dir, trips.stream_daily_station)
+    return _run(spark, data_dir, trips.stream_daily_station)
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed trips without redelivered records."""
-    return _replay(spark, data_dir, trips.stream_distinct_trips)
+    return _run(spark, data_dir, trips.stream_distinct_trips)
 
 
 def stream_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's departures over a sliding hour."""
-    return _replay(spark, data_dir, trips.stream_station_demand)
+    return _run(spark, data_dir, trips.stream_station_demand)
 
 
 def stream_defect_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of strays, defects and reused ride ids per monthly file."""
-    return _replay(spark, data_dir, trips.stream_defect_monitor)
+    return _run(spark, data_dir, trips.stream_defect_monitor)
 
 
 def stream_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live register of stations: first seen, last seen and latest name."""
-    return _replay(spark, data_dir, trips.stream_station_registry)
+    return _run(spark, data_dir, trips.stream_station_registry)
 
 
-def _replay(
+def _run(
     spark: SparkSession, data_dir: str, define: Callable[[DataFrame, str], StreamJob]
 ) -> DataFrame:
-    data, inbox = Dataset(spark, data_dir), work_folder(spark, "inbox")
-    job = define(trip_stream(spark, inbox), data.output("stream"))
-    months = distinct_months(data.published, "file_month")
-    is_early = F.col("file_month").isin(months[: len(months) // 2])
-    for delivery in (is_early, ~is_early):
-        data.published.where(delivery).write.mode("append").parquet(inbox)
-        job.catch_up()
+    # As a pattern, the path is streamed whether the table is one file or a folder of them.
+    files = f"{data_dir}/{{raw_trips}}.parquet"
+    published = trip_stream(spark, files, maxBytesPerTrigger=_BATCH_BYTES)
+    job = define(published, work_folder(spark, "stream"))
+    job.catch_up()
     return job.read()

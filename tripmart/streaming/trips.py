@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import latest_first, month_key
-from tripmart.models.daily import STATION_DAY, daily_counters, flows_from_counters
+from tripmart.models.daily import COUNTED_COLUMNS, STATION_DAY, daily_counters, flows_from_counters
 from tripmart.models.staging import stg_trips
 from tripmart.models.stations import int_station_observations
 from tripmart.models.trips import fct_trips
-from tripmart.operators.checkpoints import checkpoint, checkpoint_observing, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.checkpoints import checkpoint
 from tripmart.operators.rows import union_all
-from tripmart.schemas import LANDED_TRIPS, LONG, TEXT, schema
+from tripmart.schemas import LONG, TEXT, schema
 from tripmart.sources.landing import landed_rows, landing_zone, partition_tag, starts_in_month
-from tripmart.sources.tables import MonthlyTable, Warehouse
+from tripmart.sources.tables import MonthlyTable, Version, Warehouse
 from tripmart.streaming.jobs import Batch, StreamJob, add_counters, for_each_batch
 
 _MONITORED_FLAGS = (
@@ -44,142 +43,145 @@ def stream_fct_trips(published: DataFrame, root: str) -> StreamJob:
 
 def stream_daily_station(published: DataFrame, root: str) -> StreamJob:
     """Keep each station's daily flows current; a late trip updates its own day."""
-
-    def summarise(trips: DataFrame) -> DataFrame:
-        return daily_counters(_fact(trips))
-
-    table = MonthlyTable.like(summarise(published), f"{root}/daily_station", month_key("trip_date"))
+    trips = _fact(published).select(*COUNTED_COLUMNS)
+    table = MonthlyTable.like(daily_counters(trips), f"{root}/flows", month_key("trip_date"))
     writer = for_each_batch(
-        published, lambda batch: add_counters(table, STATION_DAY, summarise(batch.rows), batch)
+        trips, lambda batch: add_counters(table, STATION_DAY, daily_counters(batch.rows), batch)
     )
     return StreamJob(writer, root, lambda: flows_from_counters(table.read()))
 
 
 def stream_station_demand(published: DataFrame, root: str) -> StreamJob:
     """Count each station's departures in hour-long windows that start every half hour."""
-
-    def summarise(trips: DataFrame) -> DataFrame:
-        return (
-            _fact(trips)
-            .withColumn("window", F.window("started_at", "60 minutes", "30 minutes"))
-            .groupBy(
-                F.expr("start_station_key AS station_key"),
-                F.expr("window.start AS window_start"),
-                F.expr("window.end AS window_end"),
-            )
-            .agg(
-                F.expr("count(*) AS departures"),
-                F.expr("count_if(bike_type = 'electric_bike') AS electric_departures"),
-            )
-        )
-
+    trips = _fact(published).select("start_station_key", "started_at", "bike_type")
     keys = ["station_key", "window_start", "window_end"]
-    table = MonthlyTable.like(summarise(published), f"{root}/demand", month_key("window_start"))
+    table = MonthlyTable.like(_sliding_demand(trips), f"{root}/demand", month_key("window_start"))
     writer = for_each_batch(
-        published, lambda batch: add_counters(table, keys, summarise(batch.rows), batch)
+        trips, lambda batch: add_counters(table, keys, _sliding_demand(batch.rows), batch)
     )
     return StreamJob(writer, root, table.read)
 
 
 def stream_distinct_trips(published: DataFrame, root: str) -> StreamJob:
-    """Land the first copy of each record, however long after it a repeat comes.
-
-    A repeat has the start time of its original, so a batch is compared only with the stored
-    rows in its own span of time.
-    """
+    """Land the first copy of each record, however long after it a repeat comes."""
     landing = landing_zone(published.sparkSession, f"{root}/landing")
 
     def land_unseen(batch: Batch) -> None:
         if batch.is_in(landing):
             return
-        arrivals, span = checkpoint_observing(
-            landed_rows(batch.rows).distinct(),
-            months="collect_set(partition_month)",
-            earliest="string(min(started_at))",
-            latest="string(max(started_at))",
-        )
-        bounds = [F.lit(span[edge]).cast("timestamp_ntz") for edge in ("earliest", "latest")]
-        stored = landing.read(span["months"]).where(F.col("started_at").between(*bounds))
-        same = [arrivals.df[column].eqNullSafe(stored[column]) for column in LANDED_TRIPS.names]
-        landing.append(landing.clustered(arrivals.df.join(stored, same, "anti")), batch.receipt)
+        folders, stored = landing.stage(batch.rows.distinct()), landing.current()
+        if begun := [month for month in folders if stored.folders.get(month)]:
+            arrivals = landing.read(begun, Version(folders=folders))
+            folders |= landing.stage(_unseen(arrivals, landing.read(begun, stored)), begun)
+        landing.publish(folders, batch.receipt, append=True)
 
-    return StreamJob(for_each_batch(published, land_unseen), root, landing.read)
+    return StreamJob(for_each_batch(landed_rows(published), land_unseen), root, landing.read)
 
 
 def stream_defect_monitor(published: DataFrame, root: str) -> StreamJob:
     """Keep running counts of strays, defects and reused ride ids per monthly file."""
-    spark = published.sparkSession
+    spark, month = published.sparkSession, F.col("file_month")
+    trips = stg_trips(partition_tag(published)).select(
+        F.expr("partition_month AS file_month"),
+        "ride_id",
+        starts_in_month("partition_month").alias("is_landed"),
+        *[f"is_{flag}" for flag in _MONITORED_FLAGS],
+    )
     names = ("rows_read", "rows_landed", *_MONITORED_FLAGS, "repeated_ride_ids")
     columns = schema(file_month=TEXT, **dict.fromkeys(names, LONG))
-    counters = MonthlyTable(spark, f"{root}/counters", columns, F.col("file_month"))
-    ledger = MonthlyTable.like(_ride_id_counts(published), f"{root}/ride_ids", F.col("file_month"))
+    counters = MonthlyTable(spark, f"{root}/counters", columns, month)
+    ledger = MonthlyTable.like(_ride_id_counts(trips), f"{root}/ride_ids", month)
 
     def count_batch(batch: Batch) -> None:
-        # The ledger comes last, so a replayed batch never finds its own ids there.
+        # The ledger is published last, so a replayed batch never finds its own ids there.
         if batch.is_in(ledger):
             return
-        ids = measure(_ride_id_counts(batch.rows))
-        earlier = lookup(ledger.read(ledger.months_of(ids.df)), ids, ["file_month", "ride_id"], "semi")
-        additions = union_all([_defect_counts(batch.rows), _newly_repeated(earlier, ids.df)])
+        folders = ledger.stage(_ride_id_counts(batch.rows))
+        repeats = _newly_repeated(ledger.read(folders), ledger.read(version=Version(folders=folders)))
+        additions = union_all([_defect_counts(batch.rows), repeats])
         add_counters(counters, ["file_month"], additions, batch)
-        ledger.append(ledger.clustered(ids.df), batch.receipt)
+        ledger.publish(folders, batch.receipt, append=True)
 
-    return StreamJob(for_each_batch(published, count_batch), root, counters.read)
+    return StreamJob(for_each_batch(trips, count_batch), root, counters.read)
 
 
 def stream_station_registry(published: DataFrame, root: str) -> StreamJob:
     """Keep a register of stations: latest name, first and last sighting, and how many."""
     warehouse, name = Warehouse(published.sparkSession, f"{root}/registry"), "station_registry"
-    recency = F.when(F.isnotnull("station_name"), F.struct(latest_first("started_at"), "station_name"))
+    recency = F.struct(latest_first("started_at"), "station_name")
+    latest_name = F.min_by("station_name", F.when(F.isnotnull("station_name"), recency))
     register = (
         int_station_observations(stg_trips(landed_rows(published)), keep=["started_at"])
         .groupBy("station_id")
         .agg(
-            F.min_by("station_name", recency).alias("latest_name"),
+            latest_name.alias("latest_name"),
             F.expr("min(started_at) AS first_seen"),
             F.expr("max(started_at) AS last_seen"),
             F.expr("count(*) AS sightings"),
         )
     )
 
-    def stored() -> DataFrame:
-        return warehouse.read(name, schema=register.schema)
-
     def upsert(batch: Batch) -> None:
-        changed = checkpoint(batch.rows)
-        warehouse.replace(name, stored().join(changed, "station_id", "anti").unionByName(changed))
+        # The rows are totals, not additions, so applying a batch twice does no harm.
+        stations = batch.rows
+        if warehouse.current().folders:
+            changed = checkpoint(stations)
+            stations = changed.unionByName(warehouse.read(name).join(changed, "station_id", "anti"))
+        warehouse.replace(name, stations)
 
-    return StreamJob(for_each_batch(register, upsert).outputMode("update"), root, stored)
+    writer = for_each_batch(register, upsert).outputMode("update")
+    return StreamJob(writer, root, lambda: warehouse.read(name))
 
 
 def _fact(published: DataFrame) -> DataFrame:
     return fct_trips(stg_trips(landed_rows(published)))
 
 
-def _defect_counts(published: DataFrame) -> DataFrame:
+def _sliding_demand(trips: DataFrame) -> DataFrame:
     return (
-        stg_trips(partition_tag(published))
-        .withColumn("is_landed", starts_in_month("partition_month"))
-        .groupBy(F.expr("partition_month AS file_month"))
+        trips.withColumn("window", F.window("started_at", "60 minutes", "30 minutes"))
+        .groupBy(
+            F.expr("start_station_key AS station_key"),
+            F.expr("window.start AS window_start"),
+            F.expr("window.end AS window_end"),
+        )
         .agg(
-            F.expr("count(*) AS rows_read"),
-            F.expr("count_if(is_landed) AS rows_landed"),
-            *[F.expr(f"count_if(is_landed AND is_{flag}) AS {flag}") for flag in _MONITORED_FLAGS],
+            F.expr("count(*) AS departures"),
+            F.expr("count_if(bike_type = 'electric_bike') AS electric_departures"),
         )
     )
 
 
-def _ride_id_counts(published: DataFrame) -> DataFrame:
-    identified = published.where(starts_in_month() & F.isnotnull("ride_id"))
+def _unseen(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """A repeat starts when its original does, so only the arrivals' own span of time is read."""
+    span = arrivals.selectExpr("string(min(started_at))", "string(max(started_at))").first()
+    earliest, latest = (F.lit(edge).cast("timestamp_ntz") for edge in span)
+    return arrivals.exceptAll(stored.where(F.col("started_at").between(earliest, latest)))
+
+
+def _defect_counts(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("file_month").agg(
+        F.expr("count(*) AS rows_read"),
+        F.expr("count_if(is_landed) AS rows_landed"),
+        *[F.expr(f"count_if(is_landed AND is_{flag}) AS {flag}") for flag in _MONITORED_FLAGS],
+    )
+
+
+def _ride_id_counts(trips: DataFrame) -> DataFrame:
+    identified = trips.where("is_landed AND ride_id IS NOT NULL")
     return identified.groupBy("file_month", "ride_id").agg(F.expr("count(*) AS copies"))
 
 
-def _newly_repeated(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per month, how many ids get their second copy with the arrived ones."""
+def _newly_repeated(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per month, how many ids get their second copy with the arrived ones.
+
+    Both tables hold an id at most once per batch, so neither join has a hot key.
+    """
+    keys = ["file_month", "ride_id"]
+    known = ledger.join(arrived, keys, "semi").groupBy(*keys).agg(F.expr("sum(copies) AS earlier"))
     return (
-        union_all([earlier.withColumn("earlier_copies", F.col("copies")), arrived])
-        .groupBy("file_month", "ride_id")
-        .agg(F.expr("sum(copies) > 1 AND coalesce(sum(earlier_copies), 0) <= 1 AS is_new_repeat"))
+        arrived.join(known, keys, "left")
+        .where("IF(earlier IS NULL, copies > 1, earlier = 1)")
         .groupBy("file_month")
-        .agg(F.expr("count_if(is_new_repeat) AS repeated_ride_ids"))
+        .agg(F.expr("count(*) AS repeated_ride_ids"))
     )
