@@ -45,7 +45,8 @@ def refresh(
     spark: SparkSession, archives: str, landing: str, marts: str, months: list[str] | None
 ) -> bool:
     """Land and gate months, then build, test and publish."""
-    report = monthly_refresh(archives, landing_zone(spark, landing), Warehouse(spark, marts), months)
+    zone, warehouse = landing_zone(spark, landing), Warehouse(spark, marts)
+    report = monthly_refresh(archives, zone, warehouse, months)
     print(*report.ingested, *report.partitions, *report.gate, sep="\n")
     for attempt in report.builds.values():
         _print_build(attempt)
@@ -64,19 +65,29 @@ def watch(spark: SparkSession, archives: str, landing: str, state: str, every: s
     return all(verdict.passed for verdict in verdicts)
 
 
+def sql(spark: SparkSession, landing: str, marts: str, query: str, rows: int) -> bool:
+    """Show the first rows of a SQL query over the published models."""
+    published_models(landing_zone(spark, landing).read(), Warehouse(spark, marts))
+    spark.sql(query).show(rows, truncate=False)
+    return True
+
+
 _COMMANDS = {
     ingest: ("archives", "landing", "months"),
     build: ("landing", "marts"),
     test: ("landing", "marts"),
     refresh: ("archives", "landing", "marts", "months"),
     watch: ("archives", "landing", "state", "every"),
+    sql: ("landing", "marts", "query", "rows"),
 }
 _OPTIONS = {
     "archives": dict(required=True, help="folder of zip files whose names start with YYYYMM"),
     "landing": dict(required=True, help="root folder of the landing zone"),
     "marts": dict(required=True, help="root folder of the published marts"),
     "state": dict(required=True, help="folder for progress, set-aside archives and gate verdicts"),
-    "months": dict(nargs="+", type=parse_month, help="YYYY-MM or YYYYMM; default: all with archives"),
+    "months": dict(nargs="+", type=parse_month, help="YYYY-MM or YYYYMM; default: all"),
+    "query": dict(required=True, help="Spark SQL in which each model is a table of its own name"),
+    "rows": dict(type=int, default=50, help="how many rows to show"),
     "every": dict(help="keep running and look again at this interval, such as '10 minutes'"),
 }
 

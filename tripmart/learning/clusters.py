@@ -45,7 +45,8 @@ def station_usage_clusters(
         .sortWithinPartitions("station_key")
         .withColumn("features", array_to_vector("profile"))
     )
-    seeded = [KMeans(k=k, seed=seed) for seed in range(starts)]
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    seeded = [KMeans(k=k, seed=seed, solver="row") for seed in range(starts)]
     models = side_by_side(fact.sparkSession, lambda means: means.fit(stations), seeded)
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     assigned = best.transform(stations)

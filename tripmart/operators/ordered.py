@@ -109,4 +109,5 @@ def _sliced_totals(
         .withColumns({f"{w}_before": F.expr(f"{w}_before + _{w}_before") for w in weights})
         .withColumns({f"{w}_total": F.col(f"_{w}_total") for w in weights})
         .select(*within.columns)
+        .drop("_slice")
     )

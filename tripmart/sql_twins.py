@@ -38,6 +38,11 @@ def standalone(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM result"
 
 
+def statement_names() -> set[str]:
+    """The names that `twin` knows."""
+    return set(_statements())
+
+
 @cache
 def _statements() -> dict[str, str]:
     files = Path(__file__).parent.glob("*/sql/*.sql")
