@@ -75,7 +75,8 @@ def edge_trips():
     """Ten rows of January's file that sit on the boundaries of the rules. Seven of them land."""
     alpha, bravo = dock("5329.10", "Alpha", 40.0), dock("JC009", "Bravo", 41.0)
     depot, pillar = dock("SYS033", "Depot", 40.75), dock("6173.08_Pillar", "Pillar", 40.5)
-    padded_alpha, old_alpha = dock(" 5329.10 ", " Alpha ", 40.25), dock("5329.10", "Alpha Old", 40.5)
+    padded_alpha = dock(" 5329.10 ", " Alpha ", 40.25)
+    old_alpha = dock("5329.10", "Alpha Old", 40.5)
     unplaced_alpha = dock("5329.10", "Alpha", None, None)
     electric, casual = {"rideable_type": "electric_bike"}, {"member_casual": "casual"}
     return [

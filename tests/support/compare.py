@@ -31,7 +31,7 @@ def assert_same_rows(df, expected: pa.Table):
     found = df.toArrow()
     assert sorted(found.column_names) == sorted(expected.column_names)
     assert found.num_rows == expected.num_rows
-    expected = pa.table({field.name: expected[field.name].cast(field.type) for field in found.schema})
+    expected = pa.table({f.name: expected[f.name].cast(f.type) for f in found.schema})
     found, expected = _sorted(found), _sorted(expected)
     for name in found.column_names:
         if pa.types.is_floating(found[name].type):

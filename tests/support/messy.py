@@ -32,7 +32,13 @@ DOCKS = [
     NOWHERE,
 ]
 # The clock changes, a leap day, a year's end and a month's first instant.
-MOMENTS = ["2024-03-10 01:30", "2024-11-03 00:30", "2024-02-29 23:00", "2024-12-31 22:30", "2024-06-01"]
+MOMENTS = [
+    "2024-03-10 01:30",
+    "2024-11-03 00:30",
+    "2024-02-29 23:00",
+    "2024-12-31 22:30",
+    "2024-06-01 00:00",
+]
 
 
 def odd_trips(count=400):
@@ -82,7 +88,7 @@ def odd_csv_files():
 
 def tables_based_on(data_dir):
     """The folder's tables as lists of rows, with the odd rows added."""
-    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+    tables = {t: pq.read_table(f"{data_dir}/{t}.parquet").to_pylist() for t in INPUT_TABLES}
     tables["raw_trips"] += odd_trips()
     tables["reissued_trips"] += [row for row in odd_trips(300) if row["file_month"] == "202403"]
     tables["trip_csv_files"] += odd_csv_files()

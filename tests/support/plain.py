@@ -88,7 +88,7 @@ def _read_record(names, line):
     kinds = ((("_at",), _time, "bad_timestamp"), (("_lat", "_lng"), _number, "bad_number"))
     for endings, convert, reason in kinds:
         try:
-            record |= {c: convert(text) for c, text in record.items() if c.endswith(endings) and text}
+            record |= {c: convert(record[c]) for c in record if c.endswith(endings) and record[c]}
         except ValueError:
             return reason
     return record

@@ -60,8 +60,9 @@ def test_each_kind_of_fault_is_reported_with_its_place(spark, tmp_path):
         ("line.zip", "bad_fields", "a.csv:53"),
         ("notes.zip", "no_csv", None),
     ]
-    outcomes = [row[1:] for row in rows(audit(spark, tmp_path), "archive_name", "status", "records")]
-    assert outcomes == [("unreadable", None)] * 3 + [("ok", 0), ("ok", 50), ("ok", 51), ("no_csv", 0)]
+    _, statuses, records = zip(*rows(audit(spark, tmp_path), "archive_name", "status", "records"))
+    assert statuses == ("unreadable", "unreadable", "unreadable", "ok", "ok", "ok", "no_csv")
+    assert records == (None, None, None, 0, 50, 51, 0)
 
 
 def test_one_outsize_member_is_shared_between_tasks(spark, configure, tmp_path):

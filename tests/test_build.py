@@ -34,7 +34,7 @@ def rows_after_reissues(small_dir):
         (dock("UNKNOWN"), "dim_station", "unique:station_id", []),
     ],
 )
-def test_only_the_dependants_of_a_failure_are_skipped(spark, warehouse, place, failed, check, skipped):
+def test_a_failure_skips_only_its_dependants(spark, warehouse, place, failed, check, skipped):
     report = gated_build(landed(spark, [trip("1", destination=place)]), warehouse)
     assert {t.table_name: t.failed_checks for t in report.tables if t.status != "passed"} == {
         failed: (check,),
@@ -69,7 +69,8 @@ def test_the_refresh_of_the_stored_archives(spark, small_dir, tmp_path):
         if None not in archives
         for record in plain.starting_in(month, archives)
     ]
-    expected = run_sql(messy.write_tables(tmp_path, {"raw_trips": trips}), twin("agg_daily_station"))
+    messy.write_tables(tmp_path, {"raw_trips": trips})
+    expected = run_sql(tmp_path, twin("agg_daily_station"))
     assert_same_rows(queries.monthly_refresh(spark, small_dir), expected)
 
 

@@ -42,7 +42,8 @@ def test_all_39_tests_can_fail_and_none_stops_another(tables):
     corrupted = {name: with_bad_rows(df, **wrong.get(name, {})) for name, df in tables.items()}
     corrupted["landing"] = corrupted["landing"].union(tables["landing"])
     stored = {name: df.coalesce(1).checkpoint() for name, df in corrupted.items()}
-    verdicts = {(table, check): n for table, check, n, passed in rows(run_checks(stored)) if not passed}
+    failed = rows(run_checks(stored).where("NOT passed"))
+    verdicts = {(table, check): failures for table, check, failures, _ in failed}
     assert len(verdicts) == 39
     assert verdicts["landing", "unique:ride_id"] == 7
     assert verdicts["fct_trips", "not_null:ride_id"] == 2
@@ -64,7 +65,10 @@ def test_an_empty_aggregate_does_not_pass_for_want_of_a_sum(tables):
 def test_a_calendar_that_lacks_a_trip_date(tables):
     calendar = tables["dim_date"].where("day_of_month != 6")
     found = rows(checks.check_date_coverage(tables["fct_trips"], calendar))
-    assert [(day.day, why) for day, why in found] == [(5, "gap in spine"), (6, "missing from dim_date")]
+    assert [(day.day, reason) for day, reason in found] == [
+        (5, "gap in spine"),
+        (6, "missing from dim_date"),
+    ]
 
 
 def test_inverted_flags(tables):

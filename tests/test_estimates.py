@@ -83,7 +83,8 @@ def test_frequent_routes(spark, data_dir, trips):
 
 
 def test_frequent_routes_stand_out_among_more_routes_than_a_sketch_holds(spark):
-    keys = ["'1:A' AS start_station_key", "string(IF(id % 997 < 3, id % 997, id)) AS end_station_key"]
+    destination = "string(IF(id % 997 < 3, id % 997, id))"
+    keys = ["'1:A' AS start_station_key", f"{destination} AS end_station_key"]
     found = rows(estimates.approx_frequent_routes(spark.range(598_200).selectExpr(*keys)))
     assert [row[:2] for row in found] == [("1:A", "0"), ("1:A", "1"), ("1:A", "2")]
     assert all(abs(estimate - 600) <= 0.0005 * total for _, _, estimate, total in found)

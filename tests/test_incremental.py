@@ -24,7 +24,8 @@ def stored(df, tmp_path):
 
 
 def rewritten(mart, before):
-    return [month for month, new in mart.current().folders.items() if new != before.folders.get(month)]
+    now = mart.current().folders
+    return [month for month in now if now[month] != before.folders.get(month)]
 
 
 def sightings(spark, trips):

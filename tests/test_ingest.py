@@ -97,7 +97,12 @@ def test_the_stored_archives_land_as_in_plain_python(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.ingest_month, queries.backfill_months, queries.ingest_requests, queries.monthly_refresh],
+    [
+        queries.ingest_month,
+        queries.backfill_months,
+        queries.ingest_requests,
+        queries.monthly_refresh,
+    ],
 )
 def test_no_archives_give_no_rows(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []

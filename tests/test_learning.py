@@ -63,8 +63,8 @@ def test_station_forecast(spark, large_dir):
     assert len(found) == 28 * len(departures) and found.date_day.max() == fact.trip_date.max()
     assert found.trips_started.sum() == later.isin(departures.index).sum()
     naive = found.station_key.map(departures) / (horizon - fact.trip_date.min()).days
-    error, naive_error = (np.linalg.norm(found.trips_started - p) for p in (found.predicted_trips, naive))
-    assert error <= 0.9 * naive_error
+    naive_error = np.linalg.norm(found.trips_started - naive)
+    assert np.linalg.norm(found.trips_started - found.predicted_trips) <= 0.9 * naive_error
 
 
 def test_trip_durations(spark, medium_dir, fact):
@@ -139,10 +139,13 @@ def test_trips_that_no_fixed_flag_catches_score_as_anomalies(spark, medium_dir):
         (trip_models.destination_model, "fact", "end_station_key", "'elsewhere'"),
     ],
 )
-def test_trip_models_ignore_held_out_answers_and_row_order(spark, small_dir, model, table, answer, decoy):
+def test_trip_models_ignore_held_out_answers_and_row_order(
+    spark, small_dir, model, table, answer, decoy
+):
     honest = getattr(Dataset(spark, small_dir), table).where("duration_seconds BETWEEN 1 AND 86400")
-    hidden = honest.withColumn(answer, F.expr(f"IF(date(started_at) < '{CUTOFF}', {answer}, {decoy})"))
-    first, second = (model(df, queries.CUTOFF).drop(answer) for df in (honest, hidden.repartition(3)))
+    masked = F.expr(f"IF(date(started_at) < '{CUTOFF}', {answer}, {decoy})")
+    hidden = honest.withColumn(answer, masked).repartition(3)
+    first, second = (model(df, queries.CUTOFF).drop(answer) for df in (honest, hidden))
     assert rows(first) == rows(second)
 
 

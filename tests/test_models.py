@@ -28,7 +28,8 @@ def stations(staged):
 
 
 def test_a_month_includes_its_first_instant_but_not_the_next_month_s(spark):
-    assert rows(ingest_audit(build.published(spark, edge_trips()))) == [("202401", 10, 7, 3, 1, 1, 1)]
+    audit = ingest_audit(build.published(spark, edge_trips()))
+    assert rows(audit) == [("202401", 10, 7, 3, 1, 1, 1)]
 
 
 def test_fct_trips(staged):

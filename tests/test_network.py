@@ -19,10 +19,9 @@ from tripmart.sql_twins import twin
 @pytest.fixture(scope="module")
 def rides(messy_dir):
     """Each trip's two station keys and, if it is valid, its duration."""
-    return [
-        (t["start_station_key"], t["end_station_key"], t["is_valid_duration"] and t["duration_seconds"])
-        for t in run_sql(messy_dir, twin("fct_trips")).to_pylist()
-    ]
+    fact = run_sql(messy_dir, twin("fct_trips")).to_pydict()
+    seconds = [valid and s for valid, s in zip(fact["is_valid_duration"], fact["duration_seconds"])]
+    return list(zip(fact["start_station_key"], fact["end_station_key"], seconds))
 
 
 def flow_matrix(rides):

@@ -41,7 +41,7 @@ def test_a_checkpoint_measures_what_it_writes(skewed, in_loop):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup(spark, either_plan, skewed, how):
-    table = [("hot", "a"), ("hot", "b"), (None, "c"), ("pair", "d"), ("single", "no"), ("idle", "e")]
+    table = [("hot", "a"), ("hot", "b"), (None, "c"), ("pair", "d"), ("single", "no"), ("", "e")]
     expected = []
     for number, key in enumerate(KEYS):
         matches = [(number, key, label) for k, label in table if k == key and label != "no"]
@@ -121,7 +121,8 @@ def test_nearest_places_in_crowds_at_the_pole_and_across_the_date_line(spark, k)
         moved = [(lat - rng.random() * spread, lng + rng.gauss(0, spread)) for _ in range(count)]
         return [(north, (east + 180) % 360 - 180) for north, east in moved]
 
-    spots = around(40.7, -74, 0.02, 150) + around(40.7, -74, 0.0004, 300) + around(0, 180, 0.002, 20)
+    spots = around(40.7, -74, 0.02, 150) + around(40.7, -74, 0.0004, 300)
+    spots += around(0, 180, 0.002, 20)
     spots += [(40.7, -74.0)] * 100 + [(89.999, lng) for lng in (-170.0, 10.0, 100.0)]
     places = [(f"p{number:03}", *spot) for number, spot in enumerate(spots)]
     points = set(spots[::5] + around(40.7, -74, 0.03, 80) + [(90.0, 0.0), (-45.0, 0.0)])

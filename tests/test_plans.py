@@ -6,6 +6,7 @@ import pytest
 
 from tripmart.analytics import queries as analytics
 from tripmart.dataset import Dataset
+from tripmart.learning import queries as learning
 from tripmart.models import queries as models
 from tripmart.models.daily import net_flow
 from tripmart.quality import queries as quality
@@ -27,7 +28,8 @@ def explain(configure, capsys):
 
 
 def scanned_columns(plan):
-    return [set(re.findall(r"(\w+):", read)) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
 def test_the_fact_needs_no_shuffle_and_no_python(spark, small_dir, explain):
@@ -66,6 +68,9 @@ def test_the_star_join_does_not_shuffle_the_trips(spark, small_dir, explain):
         analytics.station_rebalancing_need,
         analytics.ridership_cube,
         analytics.trip_distance_speed,
+        learning.trip_duration_model,
+        learning.rider_type_model,
+        learning.trip_anomaly_scores,
     ],
 )
 def test_per_trip_code_is_compiled_and_pairs_nothing_up(spark, small_dir, explain, query):

@@ -57,7 +57,8 @@ def assert_sound_and_short(moves, rides, places, slack):
         length += bikes * distance
     assert moved == surplus
     for day in {ride[0] for ride in rides}:
-        spare, wanted = ([places[s] for d, s in c.elements() if d == day] for c in (+surplus, -surplus))
+        spare = [places[station] for when, station in (+surplus).elements() if when == day]
+        wanted = [places[station] for when, station in (-surplus).elements() if when == day]
         least += least_cost(np.array([[metres(*a, *b) for b in wanted] for a in spare]))
     assert least - 1e-3 <= length <= slack * least
 

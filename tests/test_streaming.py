@@ -58,7 +58,8 @@ def test_each_archive_lands_once_and_a_faulty_one_not_at_all(spark, tmp_path):
         archives.ingest_new_months(str(inbox), landing, root).catch_up()
 
     write_zip(inbox / "202401-late.zip", [trip("late")])
-    assert main(["watch", f"--archives={inbox}", f"--landing={landing.root}", f"--state={root}"]) == 1
+    restart = ["watch", f"--archives={inbox}", f"--landing={landing.root}", f"--state={root}"]
+    assert main(restart) == 1
     assert rows(landing.read(), "ride_id") == [("first",), ("late",)]
     assert rows(archives.set_aside_archives(spark, root).read(), "archive_name", "reason") == [
         ("202401-bad.zip", "bad_fields in 202401-bad.zip/a.csv:3"),

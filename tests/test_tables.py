@@ -60,6 +60,16 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, landing):
     assert rows(opened, "ride_id") == [("feb",), ("jan",)]
 
 
+def test_compaction_joins_a_month_s_folders_and_keeps_its_rows_and_notes(spark, landing):
+    landing.append(landed(spark, [trip("late")]), notes={"batch": 4})
+    before = landing.current()
+    landing.compact()
+    after = landing.current()
+    assert [len(version.folders["202401"]) for version in (before, after)] == [2, 1]
+    assert (after.folders["202402"], after.notes) == (before.folders["202402"], {"batch": 4})
+    assert rows(landing.read(), "ride_id") == [("feb",), ("jan",), ("late",)]
+
+
 def test_a_plain_folder_of_months_is_taken_over_as_it_is(spark, tmp_path):
     landed(spark, [JANUARY]).write.parquet(str(tmp_path / "month=202401"))
     zone = landing_zone(spark, str(tmp_path))
@@ -81,7 +91,7 @@ def test_the_gate_tells_sound_empty_mixed_and_missing_months_apart(spark, landin
 
 def test_the_manifest_describes_the_stored_files(spark, medium_dir):
     audit = run_sql(medium_dir, twin("ingest_audit")).to_pylist()
-    expected = {month["file_month"]: month["rows_landed"] for month in audit if month["rows_landed"]}
+    expected = {row["file_month"]: row["rows_landed"] for row in audit if row["rows_landed"]}
     manifest = rows(queries.partition_manifest(spark, medium_dir))
     assert {month.replace("-", ""): count for month, _, _, count in manifest} == expected
     for month, path, size_mb, _ in manifest:

@@ -93,6 +93,7 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
     for job, options in _COMMANDS.items():

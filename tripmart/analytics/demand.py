@@ -24,7 +24,7 @@ def hourly_demand_profile(fact: DataFrame) -> DataFrame:
     hours = checkpoint(
         fact.withColumnRenamed("start_station_key", "station_key")
         .groupBy(*keys)
-        .agg(F.expr("count(*) AS departures"), F.expr("array(min(trip_date), max(trip_date)) AS span"))
+        .agg(*named({"departures": "count(*)", "span": "array(min(trip_date), max(trip_date))"}))
     )
     calendar = dim_date(hours.selectExpr("explode(span) AS trip_date"))
     days_of_both_kinds = calendar.groupBy("is_weekend").agg(F.expr("count(*) AS days"))
@@ -93,8 +93,9 @@ def top_stations_monthly(fact: DataFrame, stations: DataFrame, top: int = 10) ->
         "station_rank AS previous_rank",
         "activity AS previous_activity",
     )
-    leaders = ranks.where(f"station_rank <= {top}").join(month_before, ["month", "station_key"], "left")
-    return enrich_station(leaders, stations).select(
+    leaders = ranks.where(f"station_rank <= {top}")
+    compared = leaders.join(month_before, ["month", "station_key"], "left")
+    return enrich_station(compared, stations).select(
         year_month("month").alias("year_month"),
         "station_rank",
         "station_key",
@@ -108,7 +109,8 @@ def top_stations_monthly(fact: DataFrame, stations: DataFrame, top: int = 10) ->
 def station_rolling_demand(fact: DataFrame) -> DataFrame:
     """Gapless daily series per station, with 7 and 28 day means and the cumulative net flow."""
     active_days = net_flow(fact).where(f"station_key != '{UNKNOWN}'")
-    series = fill_idle_days(active_days, "trip_date", ["trips_started", "net_flow"], ["station_key"])
+    counters = ["trips_started", "net_flow"]
+    series = fill_idle_days(active_days, "trip_date", counters, by=["station_key"])
     by_day = Window.partitionBy("station_key").orderBy("date_day")
     return series.withColumnRenamed("trip_date", "date_day").withColumns(
         {

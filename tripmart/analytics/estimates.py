@@ -1,63 +1,83 @@
-"""Estimates with bounded error from Spark's mergeable sketches: one scan, fixed memory per group."""
+"""Estimates with bounded error from Spark's mergeable sketches.
 
-from pyspark.sql import DataFrame, Window
+Each takes one scan and fixed memory per group. Sketches are merged in two steps, so that the
+busiest group does not gather one from every task in a single place.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.analytics.demand import DURATION_PERCENTILES
 from tripmart.functions.dates import first_of_month, year_month
-from tripmart.functions.sql import named
+from tripmart.functions.sql import named, sums
 from tripmart.models.trips import KNOWN_END, KNOWN_START
 from tripmart.operators.rows import require_present
 
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2000
+# A quantile sketch of this size misses a rank by under 0.2% with 99% confidence.
+_KLL_SIZE = 1600
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _HLL_BITS = 14
-# Frequent-item sketches are merged in this many groups first, so no task takes them all.
-_MERGE_GROUPS = 512
+_TASKS_PER_MERGE = 1000
 
 
 def approx_station_positions(observations: DataFrame) -> DataFrame:
     """Each station's estimated median position and its exact number of placed sightings."""
-
-    def median(axis: str) -> str:
-        # The sketch cannot order NaN, so infinity stands in for it as the highest value.
-        estimate = f"percentile_approx(nanvl({axis}, double('inf')), 0.5, {_RANK_ACCURACY})"
-        is_nan = f"count_if(isnan({axis})) * 2 > count(*) OR NOT any({axis} = double('inf'))"
-        return f"IF({estimate} = double('inf') AND ({is_nan}), double('nan'), {estimate})"
-
-    figures = {"latitude": median("lat"), "longitude": median("lng"), "observation_count": "count(*)"}
-    return require_present(observations, ["lat", "lng"]).groupBy("station_id").agg(*named(figures))
+    # The sketch would skip NaN, so infinity stands in for it as the highest value.
+    infinity, axes = "double('inf')", {"lat": "latitude", "lng": "longitude"}
+    partial = _partial_summaries(
+        require_present(observations, list(axes)),
+        "station_id",
+        observation_count="count(*)",
+        **{a: f"kll_sketch_agg_double(nanvl({a}, {infinity}), {_KLL_SIZE})" for a in axes},
+        **{f"{a}_nans": f"count_if(isnan({a}))" for a in axes},
+    )
+    medians = {}
+    for axis, name in axes.items():
+        estimate = f"kll_sketch_get_quantile_double(kll_merge_agg_double({axis}), 0.5D)"
+        is_mostly_nan = f"2 * sum({axis}_nans) > sum(observation_count)"
+        medians[name] = f"IF({is_mostly_nan}, double('nan'), {estimate})"
+    return partial.groupBy("station_id").agg(*named(medians), *sums(["observation_count"]))
 
 
 def approx_duration_quantiles(fact: DataFrame) -> DataFrame:
     """Estimated percentiles of the valid durations per start station and for the whole system."""
-    fractions = list(DURATION_PERCENTILES.values())
+    partial = _partial_summaries(
+        fact.where("is_valid_duration"),
+        "start_station_key",
+        trips="count(*)",
+        sketch=f"kll_sketch_agg_bigint(duration_seconds, {_KLL_SIZE})",
+    )
+    percentiles = [
+        f"double(kll_sketch_get_quantile_bigint(sketch, {fraction}D)) AS {name}"
+        for name, fraction in DURATION_PERCENTILES.items()
+    ]
     return (
-        fact.where("is_valid_duration")
-        .rollup("start_station_key")
-        .agg(
-            F.expr("count(*) AS trips"),
-            F.percentile_approx("duration_seconds", fractions, _RANK_ACCURACY).alias("quantiles"),
-        )
+        partial.rollup("start_station_key")
+        .agg(*sums(["trips"]), F.expr("kll_merge_agg_bigint(sketch) AS sketch"))
         .selectExpr(
             "IF(start_station_key IS NULL, 'system', 'station') AS scope",
             "coalesce(start_station_key, 'ALL') AS station_key",
             "trips",
-            *[f"double(quantiles[{i}]) AS {name}" for i, name in enumerate(DURATION_PERCENTILES)],
+            *percentiles,
         )
     )
 
 
 def monthly_sketches(fact: DataFrame) -> DataFrame:
     """Per month (`first_day`): its trips, and sketches of a few kB of its rides and routes."""
-    ride = "IF(ride_id IS NULL, NULL, xxhash64(ride_id))"
-    route = f"IF({KNOWN_START} AND {KNOWN_END}, xxhash64(start_station_key, end_station_key), NULL)"
-    return fact.groupBy(first_of_month("trip_date").alias("first_day")).agg(
-        F.expr("count(*) AS trips"),
-        F.expr(f"hll_sketch_agg({ride}, {_HLL_BITS}) AS rides"),
-        F.expr(f"hll_sketch_agg({route}, {_HLL_BITS}) AS routes"),
+    is_route = f"{KNOWN_START} AND {KNOWN_END}"
+    values = {
+        "rides": "IF(ride_id IS NULL, NULL, xxhash64(ride_id))",
+        "routes": f"IF({is_route}, xxhash64(start_station_key, end_station_key), NULL)",
+    }
+    partial = _partial_summaries(
+        fact,
+        first_of_month("trip_date").alias("first_day"),
+        trips="count(*)",
+        **{kind: f"hll_sketch_agg({value}, {_HLL_BITS})" for kind, value in values.items()},
     )
+    unions = named({kind: f"hll_union_agg({kind})" for kind in values})
+    return partial.groupBy("first_day").agg(*sums(["trips"]), *unions)
 
 
 def approx_distinct_counts(sketches: DataFrame) -> DataFrame:
@@ -83,15 +103,14 @@ def approx_frequent_routes(fact: DataFrame, min_share: float = 0.001) -> DataFra
     tracked, reported = round(16 / min_share), round(2 / min_share)
     # The length of the first key makes the joined text safe to take apart again.
     route = "length(start_station_key) || ':' || start_station_key || end_station_key"
-    partial = (
-        fact.where(f"{KNOWN_START} AND {KNOWN_END}")
-        .selectExpr(f"{route} AS route", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
-        .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    partial = _partial_summaries(
+        fact.where(f"{KNOWN_START} AND {KNOWN_END}").selectExpr(f"{route} AS route"),
+        total_trips="count(*)",
+        sketch=f"approx_top_k_accumulate(route, {tracked})",
     )
     # Unlike a global aggregate, a constant key never asks Spark to combine no sketches at all.
     whole = partial.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS total_trips")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), *sums(["total_trips"])
     )
     return (
         whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_trips")
@@ -104,3 +123,9 @@ def approx_frequent_routes(fact: DataFrame, min_share: float = 0.001) -> DataFra
             "total_trips",
         )
     )
+
+
+def _partial_summaries(df: DataFrame, *by: Column | str, **aggregates: str) -> DataFrame:
+    """The SQL aggregates per group and per run of neighbouring tasks."""
+    run = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
+    return df.withColumn("_run", run).groupBy(*by, "_run").agg(*named(aggregates))

@@ -22,7 +22,10 @@ def station_rebalancing_need(fact: DataFrame) -> DataFrame:
     keys, counters = ["station_key", "event_date"], ["departures", "arrivals"]
     at_stations = events.where(f"station_key != '{UNKNOWN}'")
     return balance_extremes(at_stations, keys, "instant", "change", counters).selectExpr(
-        *keys, *counters, "greatest(-lowest, 0) AS bikes_needed", "greatest(highest, 0) AS docks_needed"
+        *keys,
+        *counters,
+        "greatest(-lowest, 0) AS bikes_needed",
+        "greatest(highest, 0) AS docks_needed",
     )
 
 
@@ -44,10 +47,11 @@ def concurrent_rides(fact: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "first_hour + make_dt_interval(0, nth) AS hour_start")
     )
+    hour_end = "hour_start + INTERVAL 1 HOUR"
     events = stack(
         pieces,
         ["hour_start"],
-        instant=["greatest(started_at, hour_start)", "least(ended_at, hour_start + INTERVAL 1 HOUR)"],
+        instant=["greatest(started_at, hour_start)", f"least(ended_at, {hour_end})"],
         change=["1", "-1"],
         rides_started=["int(nth = 0)", "0"],
         rides_active=["1", "0"],

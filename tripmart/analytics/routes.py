@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import haversine_m, is_position
+from tripmart.functions.sql import named
 from tripmart.models.staging import COORDINATES
 from tripmart.models.stations import station_places
 from tripmart.models.trips import STATION_KEYS, valid_duration_flag
@@ -17,16 +18,16 @@ def route_matrix(fact: DataFrame) -> DataFrame:
     """Per origin and destination: trips, mean duration, share and rank at the origin, returns."""
     either_way = Window.partitionBy(F.least(*STATION_KEYS), F.greatest(*STATION_KEYS))
     outward = F.expr("IF(start_station_key = end_station_key, 0, trips)")
+    mean_seconds = "avg(duration_seconds) FILTER (WHERE is_valid_duration)"
     routes = (
         fact.groupBy(*STATION_KEYS)
-        .agg(
-            F.expr("count(*) AS trips"),
-            F.expr("avg(duration_seconds) FILTER (WHERE is_valid_duration) AS avg_duration_seconds"),
-        )
-        .withColumns({"reverse_trips": F.sum("trips").over(either_way) - outward, "routes": F.lit(1)})
+        .agg(*named({"trips": "count(*)", "avg_duration_seconds": mean_seconds}))
+        .withColumn("reverse_trips", F.sum("trips").over(either_way) - outward)
+        .withColumn("routes", F.lit(1))
     )
     busiest_first = [F.desc("trips"), "end_station_key"]
-    return running_totals(routes, ["start_station_key"], busiest_first, ["trips", "routes"]).selectExpr(
+    by_origin = running_totals(routes, ["start_station_key"], busiest_first, ["trips", "routes"])
+    return by_origin.selectExpr(
         *STATION_KEYS,
         "trips",
         "avg_duration_seconds",
@@ -54,7 +55,7 @@ def trip_distance_speed(staged: DataFrame, top_speed_kmh: float = 50.0) -> DataF
 def station_neighbours(stations: DataFrame, k: int = 5, radius_m: float = 500.0) -> DataFrame:
     """Each station's `k` nearest others within the radius, and whether they share its name."""
     placed = measure(stations.where(is_position("latitude", "longitude")))
-    origins = placed.df.selectExpr("station_id", "station_name", "latitude AS lat", "longitude AS lng")
+    origins = placed.df.withColumnsRenamed({"latitude": "lat", "longitude": "lng"})
     names = placed.df.selectExpr("station_id AS place_id", "station_name AS place_name")
     millimetres = "round(distance_m * 1000)"
     # A station finds itself too, hence one place more.

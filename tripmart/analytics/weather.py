@@ -53,7 +53,8 @@ def station_daily_weather(
     A day's handful of reports travel as one list, so station-days are not multiplied by sites.
     """
     places = station_places(stations).withColumnRenamed("place_id", "station_key")
-    station_days = lookup(net_flow(fact).where(f"station_key != '{UNKNOWN}'"), places, "station_key")
+    flows = net_flow(fact).where(f"station_key != '{UNKNOWN}'")
+    station_days = lookup(flows, places, "station_key")
     rainfall = (
         site_weather(readings)
         .where("prcp_mm IS NOT NULL")

@@ -35,7 +35,7 @@ def cartesian(lat: str, lng: str) -> dict[str, Column]:
 
 
 def z_order(lat: str, lng: str) -> Column:
-    """The place along a space-filling curve of about 1 m cells; near places mostly sort together."""
+    """The place along a space-filling curve of 1 m cells; near places mostly sort together."""
 
     def spread_bits(degrees: str) -> str:
         # Reading binary digits in base 4 puts a zero bit between each two.

@@ -25,5 +25,5 @@ def sums(columns: Iterable[str]) -> list[Column]:
 
 def first_match(rules: Mapping[str, str]) -> Column:
     """The label of the first SQL condition that holds, or null if none does."""
-    cases = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in rules.items())
+    cases = " ".join(f"WHEN {rule} THEN {literal(label)}" for label, rule in rules.items())
     return F.expr(f"CASE {cases} END")

@@ -13,12 +13,13 @@ from tripmart.operators.ordered import exact_quantiles
 from tripmart.operators.rows import stack
 
 _LOG_SECONDS = "sign(duration_seconds) * log1p(abs(duration_seconds))"
+_DISTANCE_CLASS = "int(floor(2 * log2(1 + distance_m / 100)))"
 # Each factor's value, and the peers with which it is compared. Pace is the duration among trips
 # of a like distance, so it catches a ride that is ordinary in each but not in both.
 _FACTORS = {
-    "duration": (_LOG_SECONDS, "0L"),
-    "distance": ("IF(distance_m >= 100, ln(distance_m), NULL)", "0L"),
-    "pace": (f"IF(distance_m IS NULL, NULL, {_LOG_SECONDS})", "floor(2 * log2(1 + distance_m / 100))"),
+    "duration": (_LOG_SECONDS, "int(is_round_trip)"),
+    "distance": ("IF(distance_m >= 100, ln(distance_m), NULL)", "int(is_weekend)"),
+    "pace": (f"IF(distance_m IS NULL, NULL, {_LOG_SECONDS})", _DISTANCE_CLASS),
 }
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
@@ -46,6 +47,7 @@ def trip_anomaly_scores(staged: DataFrame, threshold: float = 5.0) -> DataFrame:
     scores = {factor: f"{factor}_score" for factor in (*_FACTORS, "timing")}
     total = " + ".join(f"pow(coalesce({score}, 0), 2)" for score in scores.values())
     highest = f"greatest({', '.join(scores.values())})"
+    main_factor = first_match({factor: f"{score} = {highest}" for factor, score in scores.items()})
     return scored.select(
         "ride_id",
         "started_at",
@@ -53,7 +55,7 @@ def trip_anomaly_scores(staged: DataFrame, threshold: float = 5.0) -> DataFrame:
         "distance_m",
         *scores.values(),
         F.expr(f"sqrt({total}) AS anomaly_score"),
-        first_match({f: f"{score} = {highest}" for f, score in scores.items()}).alias("main_factor"),
+        main_factor.alias("main_factor"),
         F.expr(f"sqrt({total}) > {threshold} AS is_anomaly"),
         F.expr("is_valid_duration IS NOT TRUE AS is_flagged"),
     )
@@ -81,4 +83,5 @@ def _timing_scores(trips: DataFrame) -> DataFrame:
     """Per hour: how far out on a bell curve its traffic lies, the busiest hour being the peak."""
     busiest = F.max("count").over(Window.partitionBy("is_weekend"))
     score = F.sqrt(2 * F.ln(busiest / F.col("count"))).alias("timing_score")
-    return trips.groupBy("is_weekend", "start_hour").count().select("is_weekend", "start_hour", score)
+    hours = trips.groupBy("is_weekend", "start_hour").count()
+    return hours.select("is_weekend", "start_hour", score)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tripmart.analytics.weather import city_weather
 from tripmart.functions.dates import first_of_month, is_weekend
+from tripmart.functions.sql import named
 from tripmart.learning.linear import fit_predictor, no_prediction
 from tripmart.operators.checkpoints import checkpoint, checkpoint_observing
 from tripmart.operators.joins import lookup
-from tripmart.operators.rows import stack
 from tripmart.operators.series import fill_idle_days
 from tripmart.schemas import UNKNOWN
 
@@ -45,17 +45,17 @@ def expected_trips(training_days: DataFrame) -> Column:
     return F.exp(fit_predictor(poisson, labelled, _DAY_FEATURES))
 
 
-def station_demand_forecast(fact: DataFrame, readings: DataFrame, horizon_days: int = 28) -> DataFrame:
+def station_demand_forecast(
+    fact: DataFrame, readings: DataFrame, horizon_days: int = 28
+) -> DataFrame:
     """Forecast each station's departures on the last days of the fact from the days before.
 
     Single stations are too noisy to learn the weather's effect from. So the whole system's trips
     are forecast first, and each station gets its recent share of them.
     """
+    station_day = named({"station_key": "start_station_key", "date_day": "trip_date"})
     departures, seen = checkpoint_observing(
-        fact.groupBy(F.expr("start_station_key AS station_key"), F.expr("trip_date AS date_day")).agg(
-            F.expr("count(*) AS trips")
-        ),
-        last_day="max(date_day)",
+        fact.groupBy(*station_day).agg(F.expr("count(*) AS trips")), last_day="max(date_day)"
     )
     last_day = F.lit(seen["last_day"]).cast("date")
     age = F.datediff(last_day, "date_day") - horizon_days
@@ -66,7 +66,8 @@ def station_demand_forecast(fact: DataFrame, readings: DataFrame, horizon_days:
     outlook = days.where(~in_history).select("date_day", system_trips)
     shares = _recent_shares(departures.df.where(in_history), F.pow(0.5, age / _HALF_LIFE_DAYS))
     horizon = F.explode(F.sequence(F.date_sub(last_day, horizon_days - 1), last_day))
-    grid = shares.withColumn("date_day", horizon).where(F.col("is_weekend") == is_weekend("date_day"))
+    share = F.when(is_weekend("date_day"), F.col("weekend_share")).otherwise(F.col("weekday_share"))
+    grid = shares.withColumn("date_day", horizon).withColumn("share", share)
     return (
         lookup(grid, outlook, "date_day")
         .join(departures.df.where(~in_history), ["station_key", "date_day"], "left")
@@ -91,24 +92,25 @@ def _days_with_weather(departures: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _recent_shares(history: DataFrame, weight: Column) -> DataFrame:
-    """Each station's weighted `share` of the system's departures, on weekdays and at weekends."""
+    """Each station's weighted share of the system's departures, on weekdays and at weekends."""
     weighted = F.col("trips") * weight
     stations, system = checkpoint_observing(
         history.groupBy("station_key").agg(
             F.sum(weighted).alias("any_day"),
             F.sum(weighted * is_weekend("date_day").cast("int")).alias("weekend"),
         ),
-        any_day="coalesce(sum(any_day), 0)",
-        weekend="coalesce(sum(weekend), 0)",
+        any_day="sum(any_day)",
+        weekend_habit="try_divide(sum(weekend), sum(any_day))",
     )
-    weekend, any_day = f"{system['weekend']}D", f"{system['any_day']}D"
-    habit = f"(weekend + {_WEEKEND_PRIOR} * try_divide({weekend}, {any_day})) / (any_day + {_WEEKEND_PRIOR})"
-    return stack(
-        stations.df.where(f"station_key != '{UNKNOWN}'"),
-        ["station_key"],
-        is_weekend=["true", "false"],
-        share=[
-            f"coalesce(try_divide(any_day * {part}, {total}), try_divide(any_day, {any_day}), 0)"
-            for part, total in ((habit, weekend), (f"(1 - {habit})", f"{any_day} - {weekend}"))
-        ],
+    overall_share = F.try_divide("any_day", F.lit(system["any_day"]))
+    usual_habit = F.lit(system["weekend_habit"])
+    habit = (F.col("weekend") + _WEEKEND_PRIOR * usual_habit) / (F.col("any_day") + _WEEKEND_PRIOR)
+
+    def share(own: Column, usual: Column) -> Column:
+        return F.ifnull(overall_share, F.lit(0)) * F.ifnull(F.try_divide(own, usual), F.lit(1))
+
+    return stations.df.where(f"station_key != '{UNKNOWN}'").select(
+        "station_key",
+        share(habit, usual_habit).alias("weekend_share"),
+        share(1 - habit, 1 - usual_habit).alias("weekday_share"),
     )

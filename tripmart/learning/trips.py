@@ -1,8 +1,12 @@
 """Models of single trips: how long, by whom and where to.
 
-Each learns from the trips before a date and predicts the others, as it would in service.
+Each learns from the trips before a date and predicts the others, as it would in service. For
+the regressions, features are binned and equal trips merged into one weighted row, so Spark ML
+works on a table that stops growing with the number of trips.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -13,7 +17,7 @@ from tripmart.functions.sql import named
 from tripmart.learning.linear import fit_predictor, no_prediction
 from tripmart.models.staging import COORDINATES
 from tripmart.models.trips import KNOWN_END, KNOWN_START, STATION_KEYS, trip_details
-from tripmart.operators.checkpoints import checkpoint, checkpoint_observing
+from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import lookup
 from tripmart.operators.rows import stack
 from tripmart.schemas import MAX_TRIP_SECONDS
@@ -27,21 +31,26 @@ _TRIP_FEATURES = {
     "is_electric": "bike_type = 'electric_bike'",
     "is_weekend": "is_weekend",
 }
-_DURATION_FEATURES = (
-    *_TRIP_FEATURES.values(),
-    _LOG_KM,
-    f"pow({_LOG_KM}, 2)",
-    "is_round_trip",
-    "rider_type = 'casual'",
-    "NOT is_weekend AND start_hour IN (7, 8, 9, 16, 17, 18)",
-)
-# Smooth curves over the hours of a weekday and of a weekend day.
-_DAILY_RHYTHM = [
-    f"IF({kind}, {wave}(2 * pi() * {cycles} * start_hour / 24), 0)"
-    for kind in ("is_weekend", "NOT is_weekend")
-    for wave in ("sin", "cos")
-    for cycles in (1, 2, 3)
-]
+_DURATION_FEATURES = {
+    **_TRIP_FEATURES,
+    "log_km": f"rint({_LOG_KM} * 50) / 50",
+    "is_round_trip": "is_round_trip",
+    "is_casual": "rider_type = 'casual'",
+    "is_rush_hour": "NOT is_weekend AND start_hour IN (7, 8, 9, 16, 17, 18)",
+}
+# The settings of a trip in which the odds of a casual rider are looked up.
+_SETTINGS = {
+    "origin": "start_station_key",
+    "destination": "end_station_key",
+    "hour": "concat_ws(' ', is_weekend, start_hour)",
+}
+_RIDER_FEATURES = {
+    **_TRIP_FEATURES,
+    "log_km": f"rint({_LOG_KM} * 4) / 4",
+    "log_minutes": "rint(ln(duration_seconds / 60) * 4) / 4",
+    "station_odds": "rint((ifnull(origin_odds, 0) + ifnull(destination_odds, 0)) * 2) / 2",
+    "hour_odds": "rint(hour_odds * 4) / 4",
+}
 _OCCASIONS = {
     "morning": "NOT is_weekend AND start_hour < 12",
     "afternoon": "NOT is_weekend AND start_hour >= 12",
@@ -53,56 +62,44 @@ _PRIOR_TRIPS = 30
 
 def trip_duration_model(staged: DataFrame, train_before: str) -> DataFrame:
     """The `predicted_seconds` of later rides between known stations, from a log-linear model."""
-    rides = _measured(staged).where(f"is_valid_duration AND {KNOWN_START} AND {KNOWN_END}")
+    known = _measured(staged).where(f"is_valid_duration AND {KNOWN_START} AND {KNOWN_END}")
+    rides = _with_features(known, _DURATION_FEATURES)
     is_training = F.col("trip_date") < train_before
-    training = rides.where(is_training).withColumn("label", F.ln("duration_seconds"))
+    cells = measure(
+        rides.where(is_training)
+        .groupBy(*_DURATION_FEATURES)
+        .agg(*named({"label": "avg(ln(duration_seconds))", "weight": "count(*)"}))
+    )
     seconds = no_prediction()
-    if not training.isEmpty():
-        least_squares = LinearRegression(solver="normal", regParam=1e-4)
-        log_seconds = fit_predictor(least_squares, training, _DURATION_FEATURES)
-        seconds = F.least(F.greatest(F.exp(log_seconds), F.lit(1)), F.lit(MAX_TRIP_SECONDS))
+    if cells.rows:
+        least_squares = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
+        terms = [*_DURATION_FEATURES, "log_km * log_km"]
+        estimate = F.exp(fit_predictor(least_squares, cells.df, terms))
+        seconds = F.least(F.greatest(estimate, F.lit(1)), F.lit(MAX_TRIP_SECONDS))
     return rides.where(~is_training).select(
         "ride_id", "started_at", "duration_seconds", seconds.alias("predicted_seconds")
     )
 
 
 def rider_type_model(staged: DataFrame, train_before: str) -> DataFrame:
-    """The `casual_probability` of later trips and of those with an unusable rider type.
-
-    Features are binned and equal trips merged into one weighted row, so the iterations of the
-    logistic regression run over a table that stops growing with the number of trips.
-    """
+    """The `casual_probability` of later trips and of those with an unusable rider type."""
     trips = _measured(staged).where("is_valid_duration")
     is_labelled = F.expr("coalesce(rider_type IN ('member', 'casual'), false)")
     is_training = is_labelled & (F.col("trip_date") < train_before)
-    stations, seen = checkpoint_observing(
-        stack(trips.where(is_training), ["rider_type"], station=list(STATION_KEYS))
-        .groupBy("station")
-        .agg(*named({kind: f"count_if(rider_type = '{kind}')" for kind in ("casual", "member")})),
-        casual="sum(casual)",
-        member="sum(member)",
-    )
     probability = no_prediction()
-    if seen["casual"] and seen["member"]:
-        prior = _PRIOR_TRIPS * seen["casual"] / (seen["casual"] + seen["member"])
-        log_odds = f"ln((casual + {prior}D) / (member + {_PRIOR_TRIPS - prior}D))"
-        for key in STATION_KEYS:
-            odds = stations.df.selectExpr(f"station AS {key}", f"{log_odds} AS {key}_odds")
-            trips = lookup(trips, stations.bounding(odds), key)
-        binned = {
-            **_TRIP_FEATURES,
-            "log_km": f"rint({_LOG_KM} * 4) / 4",
-            "log_minutes": "rint(ln(duration_seconds / 60) * 4) / 4",
-            "station_odds": "rint((start_station_key_odds + end_station_key_odds) * 2) / 2",
-        }
-        trips = trips.withColumns({name: F.expr(sql) for name, sql in binned.items()})
+    if odds := _casual_odds(trips.where(is_training)):
+        for setting, value in _SETTINGS.items():
+            own = odds.df.where(f"setting = '{setting}'").select("value", "odds")
+            table = odds.bounding(own).renamed("value", f"{setting}_odds")
+            trips = lookup(trips.withColumn("value", F.expr(value)), table, "value")
+        trips = _with_features(trips, _RIDER_FEATURES)
         cells = checkpoint(
             trips.where(is_training)
-            .groupBy(*binned, "start_hour", F.expr("double(rider_type = 'casual') AS label"))
-            .agg(F.expr("double(count(*)) AS weight"))
+            .groupBy(*_RIDER_FEATURES, F.expr("double(rider_type = 'casual') AS label"))
+            .agg(F.expr("count(*) AS weight"))
         )
         logistic = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-        probability = 1 / (1 + F.exp(-fit_predictor(logistic, cells, [*binned, *_DAILY_RHYTHM])))
+        probability = 1 / (1 + F.exp(-fit_predictor(logistic, cells, list(_RIDER_FEATURES))))
     return trips.where(~is_training).select(
         "ride_id", "started_at", "rider_type", probability.alias("casual_probability")
     )
@@ -116,7 +113,7 @@ def destination_model(fact: DataFrame, train_before: str) -> DataFrame:
     """
     trips = fact.where(KNOWN_START)
     is_training = (F.col("trip_date") < train_before) & F.expr(KNOWN_END)
-    counts = {"trips": "count(*)", **{name: f"count_if({when})" for name, when in _OCCASIONS.items()}}
+    counts = {name: f"count_if({when})" for name, when in {"trips": "true", **_OCCASIONS}.items()}
     routes = checkpoint(trips.where(is_training).groupBy(*STATION_KEYS).agg(*named(counts)))
     origins = routes.groupBy("start_station_key").agg(F.expr("sum(trips) AS departures"))
 
@@ -140,3 +137,24 @@ def destination_model(fact: DataFrame, train_before: str) -> DataFrame:
 
 def _measured(staged: DataFrame) -> DataFrame:
     return trip_details(staged).withColumn("distance_m", haversine_m(*COORDINATES))
+
+
+def _with_features(trips: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    return trips.withColumns({name: F.expr(sql) for name, sql in features.items()})
+
+
+def _casual_odds(training: DataFrame) -> Measured | None:
+    """How far each `value` of a `setting` raises the log `odds`; None without both rider types."""
+    kinds = ("casual", "member")
+    settings = dict(setting=list(map(repr, _SETTINGS)), value=list(_SETTINGS.values()))
+    tallies, seen = checkpoint_observing(
+        stack(training, ["rider_type"], **settings)
+        .groupBy("setting", "value")
+        .agg(*named({kind: f"count_if(rider_type = '{kind}')" for kind in kinds})),
+        **{kind: f"sum({kind})" for kind in kinds},
+    )
+    if not all(seen.values()):
+        return None
+    prior = _PRIOR_TRIPS / sum(seen.values())
+    casual, member = (f"ln({kind} / {seen[kind]} + {prior}D)" for kind in kinds)
+    return tallies.bounding(tallies.df.withColumn("odds", F.expr(f"{casual} - {member}")))

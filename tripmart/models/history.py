@@ -24,12 +24,12 @@ def station_history(staged: DataFrame, moved_m: float = 50.0) -> DataFrame:
     )
     by_month = Window.partitionBy("station_id").orderBy("valid_from")
     details = ("station_name", "latitude", "longitude")
-    is_new_or_renamed = F.expr("before IS NULL OR station_name IS DISTINCT FROM before.station_name")
-    has_moved = haversine_m("before.latitude", "before.longitude", "latitude", "longitude") > moved_m
+    is_renamed = F.expr("station_name IS DISTINCT FROM before.station_name")
+    distance = haversine_m("before.latitude", "before.longitude", "latitude", "longitude")
     return (
         station_profile(sightings, by=["station_id", "valid_from"])
         .withColumn("before", F.lag(F.struct(*details)).over(by_month))
-        .where(is_new_or_renamed | has_moved)
+        .where(F.isnull("before") | is_renamed | (distance > moved_m))
         .select(
             "station_id",
             F.row_number().over(by_month).cast("bigint").alias("version"),

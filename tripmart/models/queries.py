@@ -38,7 +38,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_daily_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily aggregate: which stations gain or lose bikes each day."""
     data = Dataset(spark, data_dir)
-    return _store(data, "agg_daily_station", daily.agg_daily_station(data.fact, data.station_labels))
+    flows = daily.agg_daily_station(data.fact, data.station_labels)
+    return _store(data, "agg_daily_station", flows)
 
 
 def trip_star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,12 +112,10 @@ def _median_positions(tallies: Measured, by: Sequence[str]) -> DataFrame:
     coordinates = tallies.df.where("lat IS NOT NULL OR lng IS NOT NULL").selectExpr(
         *by, "lat IS NOT NULL AS is_lat", "coalesce(lat, lng) AS degrees", "n"
     )
-    return (
-        quantiles_of_tallies(tallies.bounding(coordinates), [*by, "is_lat"], "degrees", {"mid": 0.5})
-        .groupBy(*by)
-        .agg(
-            F.expr("max(mid) FILTER (WHERE is_lat) AS latitude"),
-            F.expr("max(mid) FILTER (WHERE NOT is_lat) AS longitude"),
-            F.expr("max(n) AS observation_count"),
-        )
+    axes = [*by, "is_lat"]
+    medians = quantiles_of_tallies(tallies.bounding(coordinates), axes, "degrees", {"median": 0.5})
+    return medians.groupBy(*by).agg(
+        F.expr("max(median) FILTER (WHERE is_lat) AS latitude"),
+        F.expr("max(median) FILTER (WHERE NOT is_lat) AS longitude"),
+        F.expr("max(n) AS observation_count"),
     )

@@ -17,7 +17,8 @@ def station_components(edges: DataFrame) -> DataFrame:
     graph = checkpoint(undirected(edges))
     links, merges = graph.where("src != dst"), []
     while True:
-        own, other = (f"struct(xxhash64({len(merges)}, {n}) AS draw, {n} AS id)" for n in ("src", "dst"))
+        seed = len(merges)
+        own, other = (f"struct(xxhash64({seed}, {n}) AS draw, {n} AS id)" for n in ("src", "dst"))
         lowest = F.expr(f"min(least({own}, {other})).id AS part")
         parts = measure(links.groupBy(F.expr("src AS node")).agg(lowest))
         if not parts.rows:

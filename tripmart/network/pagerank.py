@@ -21,7 +21,9 @@ _STEPS = 8
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
 
 
-def station_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def station_pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+) -> DataFrame:
     """The `score` of each station of `flow_edges`. The errors add up to at most `tolerance`."""
     edges = checkpoint(edges)
     stations = measure(edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing")))

@@ -29,14 +29,14 @@ def quickest_paths(legs: DataFrame, origins: DataFrame) -> DataFrame:
     # Staying put is a free leg, which brings a station's best so far into the comparison.
     moves = legs.unionByName(stations.df.selectExpr("src", "src AS dst", "0D AS cost"))
     best = origins.selectExpr("src", "0D AS seconds", "0L AS legs", "true AS improved")
-    offer = "struct(seconds + cost AS seconds, legs + int(src != dst) AS legs, src != dst AS improved)"
+    offer = "seconds + cost AS seconds, legs + int(src != dst) AS legs, src != dst AS improved"
     while True:
         for _ in range(_LEGS_PER_CHECKPOINT):
             best = (
                 lookup(moves, stations.bounding(best), "src", "inner")
                 .where("improved OR src = dst")
                 .groupBy("dst")
-                .agg(F.expr(f"min({offer}) AS offer"))
+                .agg(F.expr(f"min(struct({offer})) AS offer"))
                 .selectExpr("dst AS src", "offer.*")
             )
         reached, seen = checkpoint_observing(best, improved="count_if(improved)")

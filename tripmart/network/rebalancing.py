@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import cartesian, haversine_m, z_order
+from tripmart.functions.sql import sums
 from tripmart.models.stations import station_places
 from tripmart.models.trips import STATION_KEYS
 from tripmart.network.transport import short_transport
@@ -20,10 +21,14 @@ from tripmart.operators.checkpoints import Measured, checkpoint_observing, measu
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordered import running_totals
 from tripmart.operators.rows import stack, union_all
+from tripmart.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
 from tripmart.session import task_count
 
-_MOVE_KEYS = ("trip_date", "from_station", "to_station")
-_MOVES = "trip_date date, is_whole_day boolean, from_station string, to_station string, bikes bigint"
+_BLOCK = ("trip_date", "block", "is_whole_day")
+_PLACE = ("place_id", "place_lat", "place_lng")
+_FROM = {"from_station": TEXT, "from_lat": DOUBLE, "from_lng": DOUBLE}
+_TO = {"to_station": TEXT, "to_lat": DOUBLE, "to_lng": DOUBLE}
+_MOVES = schema(trip_date=DATE, block=LONG, is_whole_day=FLAG, **_FROM, **_TO, bikes=LONG)
 # Another pass follows while the last one saved at least this share of the distance.
 _WORTH_A_PASS = 0.03
 # In degrees. Multiples of an irrational number move the borders of cells of every size.
@@ -35,109 +40,98 @@ def rebalancing_moves(fact: DataFrame, stations: DataFrame, block_size: int = 51
 
     No block holds more than twice `block_size` stations. A day with no more needs one pass.
     """
-    places = measure(station_places(stations))
-    blocks = _first_blocks(_surpluses(fact, places), places, block_size)
+    blocks = _first_blocks(_surpluses(fact, measure(station_places(stations))), block_size)
+    open_effort = "sum(IF(is_whole_day, 0, bikes * distance_m))"
     settled, last_effort = [], float("inf")
     for attempt in count(1):
-        moves, seen = checkpoint_observing(
-            _solve(blocks, places), in_loop=True, effort="sum(IF(is_whole_day, 0, bikes * distance_m))"
-        )
+        moves, seen = checkpoint_observing(_solve(blocks), in_loop=True, effort=open_effort)
         if not seen["effort"] or seen["effort"] > (1 - _WORTH_A_PASS) * last_effort:
             break
-        last_effort = seen["effort"]
+        last_effort, shift = seen["effort"], attempt * _BORDER_SHIFT % 90
         settled.append(moves.df.where("is_whole_day"))
-        blocks = _regroup(moves.df.where("NOT is_whole_day"), attempt * _BORDER_SHIFT % 90, block_size)
-    plan = union_all([*settled, moves.df]).groupBy(*_MOVE_KEYS)
-    return plan.agg(F.expr("sum(bikes) AS bikes"), F.expr("max(distance_m) AS distance_m"))
+        blocks = _regroup(moves.df.where("NOT is_whole_day"), shift, block_size)
+    return (
+        union_all([*settled, moves.df])
+        .groupBy("trip_date", "from_station", "to_station")
+        .agg(*sums(["bikes"]), F.expr("max(distance_m) AS distance_m"))
+    )
 
 
 def _surpluses(fact: DataFrame, places: Measured) -> DataFrame:
-    """Arrivals minus departures per day and `place_id`, among trips between placed stations."""
+    """Arrivals minus departures per day and place, among the trips between placed stations."""
+    ids = places.bounding(places.df.select("place_id"))
     for key in STATION_KEYS:
-        fact = lookup(fact, places.bounding(places.df.selectExpr(f"place_id AS {key}")), key, "semi")
-    return (
+        fact = lookup(fact, ids.renamed(key), key, "semi")
+    surpluses = (
         stack(fact, ["trip_date"], place_id=list(STATION_KEYS), surplus=["-1", "1"])
         .groupBy("trip_date", "place_id")
-        .agg(F.expr("sum(surplus) AS surplus"))
+        .agg(*sums(["surplus"]))
         .where("surplus != 0")
     )
+    return lookup(surpluses, places, "place_id")
 
 
-def _first_blocks(surpluses: DataFrame, places: Measured, block_size: int) -> DataFrame:
+def _first_blocks(surpluses: DataFrame, block_size: int) -> DataFrame:
     """Line up spare and wanted bikes along a space-filling curve, and cut both lines alike."""
-    sides = lookup(surpluses, places, "place_id").select(
-        "trip_date",
-        "place_id",
-        z_order("place_lat", "place_lng").alias("position"),
-        F.expr("greatest(surplus, 0) AS spare"),
-        F.expr("greatest(-surplus, 0) AS wanted"),
-        F.expr("1 AS stations"),
+    sides = surpluses.withColumns(
+        {
+            "position": z_order("place_lat", "place_lng"),
+            "spare": F.expr("greatest(surplus, 0)"),
+            "wanted": F.expr("greatest(-surplus, 0)"),
+            "stations": F.lit(1),
+        }
     )
-    lined_up = running_totals(
-        sides, ["trip_date"], ["position", "place_id"], ["spare", "wanted", "stations"]
+    counters = ["spare", "wanted", "stations"]
+    # A station's bikes run from `first` to `last` in their line, and may span several blocks.
+    spans = running_totals(sides, ["trip_date"], ["position", "place_id"], counters).selectExpr(
+        "*",
+        f"stations_total <= {2 * block_size} AS is_whole_day",
+        f"IF(is_whole_day, spare_total, {block_size}) AS width",
+        "IF(spare > 0, spare_before, wanted_before) AS first",
+        "first + abs(surplus) - 1 AS last",
     )
-    in_block = "least(first + bikes, (block + 1) * width) - greatest(first, block * width)"
+    in_block = "least(last + 1, (block + 1) * width) - greatest(first, block * width)"
     return (
-        lined_up.selectExpr(
-            "*",
-            f"stations_total <= {2 * block_size} AS is_whole_day",
-            "IF(spare > 0, spare_before, wanted_before) AS first",
-            "spare + wanted AS bikes",
-        )
-        .withColumn("width", F.expr(f"IF(is_whole_day, spare_total, {block_size})"))
-        .withColumn("block", F.expr("explode(sequence(first DIV width, (first + bikes - 1) DIV width))"))
-        .selectExpr(
-            "trip_date", "block", "is_whole_day", "place_id", f"IF(spare > 0, 1, -1) * ({in_block}) AS surplus"
-        )
+        spans.withColumn("block", F.expr("explode(sequence(first DIV width, last DIV width))"))
+        .withColumn("surplus", F.expr(f"IF(spare > 0, 1, -1) * ({in_block})"))
+        .select(*_BLOCK, *_PLACE, "surplus")
     )
 
 
 def _regroup(moves: DataFrame, shift: float, block_size: int) -> DataFrame:
     """Blocks of transfers whose midpoints lie close together. Any set of transfers is balanced."""
-    midpoint = z_order(f"(from_lat + to_lat) / 2 + {shift}D", f"(from_lng + to_lng) / 2 + {shift}D")
-    located = moves.select(*_MOVE_KEYS, "bikes", midpoint.alias("position"), F.expr("1 AS moves"))
-    lined_up = running_totals(located, ["trip_date"], ["position", *_MOVE_KEYS[1:], "bikes"], ["moves"])
-    numbered = lined_up.selectExpr(
-        "*", f"moves_before DIV {block_size} AS block", f"moves_total <= {block_size} AS is_whole_day"
+    midpoint = [f"(from_{axis} + to_{axis}) / 2 + {shift}D" for axis in ("lat", "lng")]
+    located = moves.withColumns({"position": z_order(*midpoint), "moves": F.lit(1)})
+    order = ["position", "from_station", "to_station", "block"]
+    numbered = running_totals(located, ["trip_date"], order, ["moves"]).withColumns(
+        {
+            "block": F.expr(f"moves_before DIV {block_size}"),
+            "is_whole_day": F.expr(f"moves_total <= {block_size}"),
+        }
     )
-    keep = ["trip_date", "block", "is_whole_day"]
-    return stack(numbered, keep, place_id=_MOVE_KEYS[1:], surplus=["bikes", "-bikes"])
+    ends = dict(zip(_PLACE, zip(_FROM, _TO)))
+    return stack(numbered, _BLOCK, **ends, surplus=["bikes", "-bikes"])
 
 
-def _solve(blocks: DataFrame, places: Measured) -> DataFrame:
-    keys = ["trip_date", "block"]
-    moves = (
-        lookup(blocks, places, "place_id")
+def _solve(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.repartition(task_count(blocks.sparkSession), *_BLOCK)
+        .groupBy(*_BLOCK, *_PLACE)
+        .agg(*sums(["surplus"]))
         .withColumns(cartesian("place_lat", "place_lng"))
-        .drop("place_lat", "place_lng")
-        .repartition(task_count(blocks.sparkSession), *keys)
-        .groupBy(*keys)
+        .groupBy(*_BLOCK)
         .applyInArrow(_solve_block, _MOVES)
+        .withColumn("distance_m", haversine_m("from_lat", "from_lng", "to_lat", "to_lng"))
     )
-    for end in ("from", "to"):
-        station = f"{end}_station"
-        moves = lookup(moves, places.renamed(station, f"{end}_lat", f"{end}_lng"), station)
-    return moves.withColumn("distance_m", haversine_m("from_lat", "from_lng", "to_lat", "to_lng"))
 
 
 def _solve_block(block: pa.Table) -> pa.Table:
-    stations = (
-        block.group_by(["trip_date", "is_whole_day", "place_id", *"xyz"], use_threads=False)
-        .aggregate([("surplus", "sum")])
-        .sort_by("place_id")
-    )
-    surplus = stations["surplus_sum"].to_numpy()
+    stations = block.sort_by("place_id")
+    surplus = stations["surplus"].to_numpy()
     givers, takers = stations.filter(surplus > 0), stations.filter(surplus < 0)
     gaps = [np.subtract.outer(givers[axis].to_numpy(), takers[axis].to_numpy()) for axis in "xyz"]
     metres = np.sqrt(sum(gap * gap for gap in gaps))
     bikes = short_transport(metres, surplus[surplus > 0], -surplus[surplus < 0])
     giver, taker = bikes.nonzero()
-    return pa.table(
-        {
-            "trip_date": givers["trip_date"].take(giver),
-            "is_whole_day": givers["is_whole_day"].take(giver),
-            "from_station": givers["place_id"].take(giver),
-            "to_station": takers["place_id"].take(taker),
-            "bikes": bikes[giver, taker],
-        }
-    )
+    sources, targets = givers.select(_BLOCK + _PLACE).take(giver), takers.select(_PLACE).take(taker)
+    return pa.table([*sources.columns, *targets.columns, bikes[giver, taker]], _MOVES.names)

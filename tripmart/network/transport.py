@@ -9,23 +9,26 @@ import numpy as np
 _SCALINGS_PER_STEP = 30
 # Sharpening ends when the plan tells apart distances this share of a mean move, or a millimetre.
 _FINEST_SHARE, _FINEST_M = 0.01, 0.001
-# A pair is worth rounding up to a whole bike from this fraction of one.
-_WORTH_A_BIKE = 0.2
 
 
 def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """How many bikes each giver (row) sends to each taker (column). The totals must balance."""
+    """How many bikes each giver (row) sends to each taker (column). The totals must balance.
+
+    The pairs of which the fractional plan is surest are served in full, so every transfer
+    settles a station. The rest are then planned again.
+    """
     sent, spare, wanted = np.zeros(metres.shape, np.int64), supply.copy(), demand.copy()
     while spare.any():
         givers, takers = spare.nonzero()[0], wanted.nonzero()[0]
         plan = _fractional_plan(metres[np.ix_(givers, takers)], spare[givers], wanted[takers])
-        rows, columns = (plan >= _WORTH_A_BIKE * min(plan.max(), 1)).nonzero()
-        pairs = zip(plan[rows, columns].tolist(), givers[rows].tolist(), takers[columns].tolist())
-        for amount, giver, taker in sorted(pairs, reverse=True):
-            bikes = min(max(round(amount), 1), spare[giver], wanted[taker])
-            sent[giver, taker] += bikes
-            spare[giver] -= bikes
-            wanted[taker] -= bikes
+        certainty = plan / np.minimum.outer(spare[givers], wanted[takers])
+        rows, columns = (certainty >= certainty.max() / 2).nonzero()
+        surest_first = np.argsort(-certainty[rows, columns], kind="stable")
+        for giver, taker in zip(givers[rows[surest_first]], takers[columns[surest_first]]):
+            if bikes := min(spare[giver], wanted[taker]):
+                sent[giver, taker] = bikes
+                spare[giver] -= bikes
+                wanted[taker] -= bikes
     return sent
 
 

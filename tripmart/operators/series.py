@@ -59,7 +59,7 @@ def balance_extremes(
     """
     totals = sums([change, *counters])
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    within_quarter = Window.partitionBy(*by, "_quarter").orderBy(instant).rowsBetween(*so_far)
+    within_quarter = Window.partitionBy("_quarter", *by).orderBy(instant).rowsBetween(*so_far)
     across_quarters = Window.partitionBy(*by).orderBy("_quarter").rowsBetween(*so_far)
     return (
         events.groupBy(*by, instant)

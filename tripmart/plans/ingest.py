@@ -117,7 +117,7 @@ def ingest_month(source: str, landing: MonthlyTable, month: str) -> MonthReport:
 
 
 def requested_months(requests: DataFrame) -> DataFrame:
-    """Add the `month` that each request asks for, or null. The schedule names a month's first day."""
+    """Add the `month` that each request asks for, or null. The schedule names its first day."""
     text = F.expr("IF(origin = 'schedule', left(month_text, 7), month_text)")
     return requests.withColumn("month", try_parse_month(text))
 

@@ -60,7 +60,8 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     build.materialize(data.landed, warehouse).publish()
     tables = build.published_models(data.landed, warehouse)
     kind = F.when(F.col("table_name").isin(*MARTS), "table").otherwise("view").alias("kind")
-    return row_counts({name: tables[name] for name in MODELS}).select("table_name", kind, "row_count")
+    counts = row_counts({name: tables[name] for name in MODELS})
+    return counts.select("table_name", kind, "row_count")
 
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,22 @@ from tripmart.schemas import MAX_TRIP_SECONDS
 # Each flag with the condition that it must equal, by the reason reported if it does not. They
 # are written out here, not imported from the models, so that a change there cannot go unseen.
 _STAGING_FLAGS = {
-    "start flag disagrees with station id": ("is_missing_start_station", "isnull(start_station_id)"),
-    "end flag disagrees with station id": ("is_missing_end_station", "isnull(end_station_id)"),
+    "start flag disagrees with station id": (
+        "is_missing_start_station",
+        "start_station_id IS NULL",
+    ),
+    "end flag disagrees with station id": (
+        "is_missing_end_station",
+        "end_station_id IS NULL",
+    ),
     "implausible flag disagrees with 24h rule": (
         "is_implausible_duration",
         f"duration_seconds > {MAX_TRIP_SECONDS}",
     ),
-    "nonpositive flag disagrees with duration": ("is_nonpositive_duration", "duration_seconds <= 0"),
+    "nonpositive flag disagrees with duration": (
+        "is_nonpositive_duration",
+        "duration_seconds <= 0",
+    ),
 }
 _FACT_FLAGS = {
     "fct is_valid_duration disagrees with stg flags": (
@@ -35,7 +44,9 @@ class ReconciliationError(RuntimeError):
     """Written rows do not add up to their source, so they were not published."""
 
 
-def breaches(df: DataFrame, rules: Mapping[str, str], keep: Sequence[str] = (), **details) -> DataFrame:
+def breaches(
+    df: DataFrame, rules: Mapping[str, str], keep: Sequence[str] = (), **details: Sequence[str]
+) -> DataFrame:
     """One row per row and `rule` whose SQL condition holds for it, from a single scan.
 
     Each of `details` lists one SQL expression per rule to report with its breaches.
@@ -90,7 +101,8 @@ def check_relationships(
 ) -> DataFrame:
     """The `column_name` and `orphan` value of every non-null key that the parent lacks."""
     keys = stack(child, keep, column_name=[literal(c) for c in columns], orphan=columns)
-    orphans = lookup(keys.where("orphan IS NOT NULL"), parent_keys.renamed("orphan"), "orphan", "anti")
+    present = keys.where("orphan IS NOT NULL")
+    orphans = lookup(present, parent_keys.renamed("orphan"), "orphan", "anti")
     return orphans.select("column_name", "orphan", *keep)
 
 

@@ -78,26 +78,31 @@ def source_column_profile(published: DataFrame) -> DataFrame:
 def reissue_diff(first: DataFrame, reissued: DataFrame, months: list[str]) -> DataFrame:
     """The rides that the reissue of `months` adds, removes or changes. Repeats count.
 
-    Rows travel as 64-bit fingerprints, summed per ride and side. Only a ride's own two sums are
-    ever compared, so the chance of missing its change is 2^-64 however many rides there are.
+    Rows are shuffled as 64-bit fingerprints. Only those of one ride are ever compared, so the
+    chance of missing a changed row is 2^-64 however many rides there are.
     """
-    values = [part for column in TRIP_COLUMNS for part in (f"isnull({column})", column)]
-    fingerprint = f"CAST(xxhash64({', '.join(values)}) AS DECIMAL(20))"
+    values = [part for column in TRIP_COLUMNS for part in (F.isnull(column), column)]
 
-    def side(published: DataFrame, sign: int) -> DataFrame:
+    def side(published: DataFrame, is_new: bool) -> DataFrame:
         rows = month_trim(published.where(F.col("file_month").isin(months)))
-        return rows.selectExpr("file_month", "ride_id", f"{fingerprint} AS print", f"{sign} AS sign")
+        return rows.withColumns({"fingerprint": F.xxhash64(*values), "is_new": F.lit(is_new)})
 
+    # A ride's fingerprints are summed 16 bits at a time, so that no number of rows overflows.
+    balances = [
+        f"sum(IF(is_new, 1, -1) * (shiftright(fingerprint, {bits}) & 65535)) = 0"
+        for bits in range(0, 64, 16)
+    ]
+    figures = {
+        "old_rows": "count_if(NOT is_new)",
+        "new_rows": "count_if(is_new)",
+        "is_balanced": " AND ".join(balances),
+    }
     change = first_match({"added": "old_rows = 0", "removed": "new_rows = 0", "changed": "true"})
     return (
-        side(first, -1)
-        .unionByName(side(reissued, 1))
+        side(first, is_new=False)
+        .unionByName(side(reissued, is_new=True))
         .groupBy("file_month", "ride_id")
-        .agg(
-            F.expr("count_if(sign < 0) AS old_rows"),
-            F.expr("count_if(sign > 0) AS new_rows"),
-            F.expr("sum(IF(sign < 0, -print, print)) AS imbalance"),
-        )
-        .where("old_rows != new_rows OR imbalance != 0")
+        .agg(*named(figures))
+        .where("old_rows != new_rows OR NOT is_balanced")
         .select("file_month", "ride_id", change.alias("change"), "old_rows", "new_rows")
     )

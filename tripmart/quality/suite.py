@@ -34,14 +34,17 @@ class TableTest(NamedTuple):
 
 
 def not_null(*columns: str, where: str = "true") -> list[RowTest]:
+    """Require each column in the rows that meet a SQL condition."""
     return [RowTest(f"not_null:{c}", f"{c} IS NULL AND {where}") for c in columns]
 
 
 def accepted_values(lists: Mapping[str, Sequence[str | int]]) -> list[RowTest]:
+    """Allow only null and the listed values in each column."""
     return [RowTest(f"accepted_values:{c}", checks.outside(c, lists[c]), c) for c in lists]
 
 
 def unique(column: str) -> TableTest:
+    """Allow no value of the column twice, nulls aside."""
     return TableTest(f"unique:{column}", lambda df, _: checks.check_unique(df, column))
 
 

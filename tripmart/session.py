@@ -42,7 +42,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """The result of `job` for each item. They run together, so that no core waits for a small one."""
+    """The result of `job` for each item. They run together, so a small one leaves no core idle."""
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]

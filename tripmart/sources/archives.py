@@ -168,10 +168,11 @@ def _blocks_of(file: pa.NativeFile, reader: int, readers: int) -> Iterator[dict]
         archive = zipfile.ZipFile(file)
         members = [entry for entry in archive.infolist() if _is_trip_csv(entry.filename)]
         ignored = sum(not entry.is_dir() for entry in archive.infolist()) - len(members)
+        about = {"ignored_members": ignored}
         if not members:
-            yield {"ignored_members": ignored}
+            yield about
         for entry in members[reader::readers]:
-            about = dict(ignored_members=ignored, member=entry.filename, member_bytes=entry.file_size)
+            about |= {"member": entry.filename, "member_bytes": entry.file_size}
             with archive.open(entry) as stream:
                 yield from (about | block for block in _cut_at_lines(stream))
     except _DAMAGE:

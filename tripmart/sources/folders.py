@@ -23,7 +23,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name that matches a glob pattern, without fetching all the others."""
+        matches = self._fs.globStatus(self._path_class(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path_class(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

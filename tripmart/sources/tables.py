@@ -49,8 +49,8 @@ class PublishedFolders:
 
     def current(self) -> Version:
         """What readers see now."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        latest = self._versions.last_name("*.json")
+        return Version(**json.loads(self._versions.read_text(latest))) if latest else Version()
 
     def write(self, df: DataFrame, *partition_by: str) -> str:
         """Write zstd Parquet out of readers' sight and return its folder under the root."""
@@ -144,7 +144,7 @@ class MonthlyTable(PublishedFolders):
         return cls(df.sparkSession, root, df.schema, month)
 
     def current(self) -> Version:
-        """What readers see now: at first, any `month=` folders that other tools left in the root."""
+        """What readers see now: at first, any `month=` folders that lie in the root itself."""
         version = super().current()
         return version if version.number else Version(folders=self.partitions(".", "month"))
 
@@ -169,7 +169,8 @@ class MonthlyTable(PublishedFolders):
 
     def stage(self, df: DataFrame, months: Iterable[str] = ()) -> dict[str, list[str]]:
         """Write the rows unpublished, and return the folders of their months and of `months`."""
-        load = self.write(df.selectExpr(*self.schema.names).withColumn("month", self.month), "month")
+        rows = df.selectExpr(*self.schema.names).withColumn("month", self.month)
+        load = self.write(rows, "month")
         return {month: [] for month in months} | self.partitions(load, "month")
 
     def replace(
@@ -182,6 +183,11 @@ class MonthlyTable(PublishedFolders):
         """Add the rows to their months."""
         self.publish(self.stage(df), notes, append=True)
 
+    def compact(self) -> None:
+        """Rewrite each month that appends have spread over several folders into a single one."""
+        if scattered := [month for month, own in self.current().folders.items() if len(own) > 1]:
+            self.replace(self.clustered(self.read(scattered)))
+
 
 def distinct_months(df: DataFrame, month: Column | str) -> list[str]:
     """The sorted values of a month column; the calendar bounds their number."""

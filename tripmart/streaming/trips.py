@@ -97,7 +97,8 @@ def stream_defect_monitor(published: DataFrame, root: str) -> StreamJob:
         if batch.is_in(ledger):
             return
         folders = ledger.stage(_ride_id_counts(batch.rows))
-        repeats = _newly_repeated(ledger.read(folders), ledger.read(version=Version(folders=folders)))
+        arrived = ledger.read(version=Version(folders=folders))
+        repeats = _newly_repeated(ledger.read(folders), arrived)
         additions = union_all([_defect_counts(batch.rows), repeats])
         add_counters(counters, ["file_month"], additions, batch)
         ledger.publish(folders, batch.receipt, append=True)
