@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import messy
 from tripmart.schemas import INPUT_TABLES
-from tripmart.session import build_session
+from tripmart.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +31,10 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    changed = set()
 
     def set_for_test(name, value):
-        changed.append(name)
+        changed.add(name)
         spark.conf.set(name, str(value))
 
     yield set_for_test
@@ -42,6 +42,14 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_plan(request, configure):
+    """Run a test twice, the second time with limits that force the plans for large tables."""
+    if request.param == "large":
+        configure(BROADCAST_BYTES, 0)
+        configure(GROUP_ROWS, 50)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

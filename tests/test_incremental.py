@@ -17,12 +17,6 @@ FEBRUARY = trip("feb", "2024-02-10", origin="C", destination="D")
 MARCH = trip("mar", "2024-03-10", origin="E", destination="E")
 
 
-def stored(df, tmp_path):
-    mart = incremental.monthly_mart(df, str(tmp_path))
-    mart.replace(df)
-    return mart
-
-
 def rewritten(mart, before):
     now = mart.current().folders
     return [month for month in now if now[month] != before.folders.get(month)]
@@ -38,7 +32,10 @@ def daily(spark, trips):
 
 @pytest.fixture
 def fact(spark, tmp_path):
-    return stored(build.fact(spark, [JANUARY, FEBRUARY, MARCH]), tmp_path)
+    first = build.fact(spark, [JANUARY, FEBRUARY, MARCH])
+    mart = incremental.monthly_mart(first, str(tmp_path))
+    mart.replace(first)
+    return mart
 
 
 def test_a_fact_refresh_empties_adds_and_leaves_months(spark, fact):
@@ -84,7 +81,8 @@ def test_a_station_merge_reports_its_changes_and_makes_them_once(spark, tmp_path
 
 
 def test_a_new_station_name_reaches_the_months_that_are_not_recounted(spark, tmp_path):
-    mart = stored(daily(spark, [JANUARY, FEBRUARY, MARCH]), tmp_path)
+    first = build.landed(spark, [JANUARY, FEBRUARY, MARCH])
+    mart = incremental.store_daily_station(first, str(tmp_path))
     before = mart.current()
     trips = [JANUARY, FEBRUARY, *[trip("mar", "2024-03-11", origin=dock("A", "Renamed"))] * 2]
     assert incremental.refresh_daily_station(mart, build.landed(spark, trips), ["202403"]) == 0

@@ -90,7 +90,7 @@ def test_travel_times_are_those_of_dijkstra_s_search(spark, messy_dir, rides):
     assert rows(queries.travel_time_from_hub(spark, messy_dir)) == sorted(best.values())
 
 
-def test_the_quickest_way_may_be_long_and_ties_go_to_fewer_legs(spark):
+def test_the_quickest_way_may_be_long_and_ties_go_to_fewer_legs(spark, either_plan):
     chain = [trip("1", seconds=10, origin=a, destination=b) for a, b in zip("ABCDEF", "BCDEFG")]
     shortcuts = [trip("2", seconds=20, destination="C"), trip("3", seconds=61, destination="G")]
     fact = build.fact(spark, [*chain, *shortcuts, trip("4", origin="Z", destination="A")])

@@ -19,13 +19,6 @@ from tripmart.session import BROADCAST_BYTES, GROUP_ROWS, local_frame
 KEYS = ["hot"] * 400 + [None] * 200 + ["pair", "pair", "single", "absent"]
 
 
-@pytest.fixture(params=["small", "large"])
-def either_plan(request, configure):
-    if request.param == "large":
-        configure(BROADCAST_BYTES, 0)
-        configure(GROUP_ROWS, 50)
-
-
 @pytest.fixture
 def skewed(spark):
     return local_frame(spark, enumerate(KEYS), schema(number=LONG, key=TEXT))

@@ -9,7 +9,10 @@ from tripmart.dataset import Dataset
 from tripmart.learning import queries as learning
 from tripmart.models import queries as models
 from tripmart.models.daily import net_flow
+from tripmart.operators.checkpoints import checkpoint, measure
+from tripmart.operators.joins import KeyedRows
 from tripmart.quality import queries as quality
+from tripmart.session import BROADCAST_BYTES
 
 # The JVM interprets longer methods instead of compiling them, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -54,6 +57,20 @@ def test_the_star_join_does_not_shuffle_the_trips(spark, small_dir, explain):
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
+def test_a_loop_of_lookups_shuffles_its_large_side_once(spark, configure, explain):
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", True)
+    links = spark.range(9).selectExpr("id % 5 AS node", "id DIV 2 AS to").distinct()
+    edges, nodes = KeyedRows(checkpoint(links), "node"), measure(spark.range(5).toDF("node"))
+    reached = nodes.df
+    for _ in range(3):
+        reached = edges.lookup(nodes.bounding(reached), "inner").selectExpr("to AS node").distinct()
+    assert reached.collect()
+    final_plan, _ = explain(reached).split("== Initial Plan ==")
+    assert len(re.findall(r"Scan ExistingRDD\[node#\w+,to#", final_plan)) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -72,10 +72,12 @@ def ridership_cube(fact: DataFrame, stations: DataFrame) -> DataFrame:
 
 def duration_percentiles(fact: DataFrame) -> DataFrame:
     """Exact percentiles of the valid durations per month, rider type and bike type."""
-    timed = fact.where("is_valid_duration").withColumn("year_month", year_month("trip_date"))
-    groups = ["year_month", "rider_type", "bike_type"]
-    percentiles = exact_quantiles(timed, groups, "duration_seconds", DURATION_PERCENTILES)
-    return percentiles.withColumnRenamed("n", "trips")
+    timed = fact.where("is_valid_duration").withColumn("month", first_of_month("trip_date"))
+    types = ["rider_type", "bike_type"]
+    groups = exact_quantiles(timed, ["month", *types], "duration_seconds", DURATION_PERCENTILES)
+    return groups.select(
+        year_month("month").alias("year_month"), *types, F.expr("n AS trips"), *DURATION_PERCENTILES
+    )
 
 
 def top_stations_monthly(fact: DataFrame, stations: DataFrame, top: int = 10) -> DataFrame:

@@ -37,6 +37,11 @@ def month_number(moment: str) -> Column:
     return F.expr(f"year({moment}) * 100 + month({moment})")
 
 
+def key_number(key: str) -> Column:
+    """A month key as a number that compares with `month_number`, or null if it is none."""
+    return F.expr(f"IF(octet_length({key}) = 6, try_cast({key} AS INT), NULL)")
+
+
 def month_key(moment: str) -> Column:
     """`YYYYMM` of a date or time."""
     return F.lpad(month_number(moment).cast("string"), 6, "0")

@@ -70,9 +70,17 @@ def dim_station(observations: DataFrame) -> DataFrame:
 
 def station_labels(observations: DataFrame) -> DataFrame:
     """The id, name and group columns of `dim_station`, without the cost of its medians."""
-    by = ["station_id"]
-    names = _usual_names(_tallies(observations, by, "station_name"), by)
-    return add_unknown_member(station_group(names))
+    return labels_from_tallies(name_tallies(observations))
+
+
+def name_tallies(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How often (`n`) each station is seen with a position under each name."""
+    return _tallies(observations, [*by, "station_id"], "station_name")
+
+
+def labels_from_tallies(tallies: DataFrame) -> DataFrame:
+    """`station_labels` from one tally per station and name."""
+    return add_unknown_member(station_group(_usual_names(tallies, ["station_id"])))
 
 
 def station_positions(observations: DataFrame) -> DataFrame:

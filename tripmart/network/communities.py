@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tripmart.network.graph import contract, name_parts, undirected
 from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import KeyedRows, lookup
+from tripmart.operators.ordered import running_totals
 
 # A level ends when the moves still on offer promise less than this share of its modularity.
 _WORTH_A_SWEEP = 0.02
@@ -42,13 +43,16 @@ def station_communities(edges: DataFrame) -> DataFrame:
 
 def _improved_zones(graph: DataFrame, volume: int) -> Measured | None:
     """A `part` for each `node` that beats leaving every node alone, if one is found."""
-    degrees = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
-    alone = best = _assess(graph, measure(degrees.withColumn("zone", F.col("node"))), volume)
+    degrees = measure(graph.groupBy("src").agg(F.expr("sum(weight) AS degree")))
+    links = KeyedRows(checkpoint(lookup(graph, degrees, "src")), "dst")
+    # Each node's id now stands twice in its row, hence twice the size.
+    nodes = degrees.df.selectExpr("src AS node", "degree", "src AS zone")
+    alone = best = _assess(links, Measured(nodes, degrees.rows, 2 * degrees.size_bytes), volume)
     setbacks = 0
     for sweep in count():
         if setbacks > _PATIENCE or best.promise <= max(_WORTH_A_SWEEP * best.modularity, _NOISE):
             break
-        trial = _assess(graph, _move(best.nodes, sweep, share=0.7**setbacks), volume)
+        trial = _assess(links, _move(best.nodes, sweep, share=0.7**setbacks), volume)
         if trial.modularity > best.modularity + _NOISE:
             best, setbacks = trial, 0
         else:
@@ -66,33 +70,35 @@ def _move(nodes: Measured, sweep: int, share: float) -> Measured:
     return nodes.bounding(nodes.df.selectExpr("node", "degree", zone))
 
 
-def _assess(graph: DataFrame, nodes: Measured, volume: int) -> _Zoning:
+def _assess(links: KeyedRows, nodes: Measured, volume: int) -> _Zoning:
     """Find a zoning's modularity and, in the same pass, each node's best move."""
-    zone_degrees = nodes.df.groupBy("zone").agg(F.expr("sum(degree) AS zone_degree"))
+    neighbours = running_totals(nodes, ["zone"], ["node"], ["degree"]).selectExpr(
+        "node AS dst", "zone", "degree_total AS zone_degree"
+    )
     ties = (
-        lookup(graph, nodes.renamed("dst", "dst_degree", "zone"), "dst", "inner")
-        .groupBy(F.expr("src AS node"), "zone")
+        links.lookup(nodes.bounding(neighbours), "inner")
+        .groupBy(F.expr("src AS node"), "degree", "zone", "zone_degree")
         .agg(
+            F.expr("any(src = dst) AS is_home"),
             F.expr("sum(IF(src = dst, 0, weight)) AS to_others"),
             F.expr("sum(IF(src = dst, weight, 0)) AS to_itself"),
         )
     )
-    ties = lookup(ties, nodes.bounding(zone_degrees), "zone", "inner")
-    ties = lookup(ties, nodes.renamed("node", "degree", "home"), "node", "inner")
     # The weight between a node and the rest of a zone, beyond what chance would put there.
-    fit = f"to_others - degree / {volume} * (zone_degree - IF(zone = home, degree, 0))"
+    fit = f"to_others - degree / {volume} * (zone_degree - IF(is_home, degree, 0))"
     choices = (
         ties.withColumn("fit", F.expr(fit))
-        .groupBy("node", "degree", "home")
+        .groupBy("node", "degree")
         .agg(
-            F.expr("max(struct(fit, zone = home, zone)) AS best"),
-            F.expr("max(fit) FILTER (WHERE zone = home) AS fit"),
+            F.expr("max(struct(fit, is_home, zone)) AS best"),
+            F.expr("max(zone) FILTER (WHERE is_home) AS zone"),
+            F.expr("max(fit) FILTER (WHERE is_home) AS fit"),
             F.expr("sum(to_itself) AS to_itself"),
         )
         .selectExpr(
             "node",
             "degree",
-            "home AS zone",
+            "zone",
             "best.zone AS best_zone",
             f"(fit + to_itself - degree / {volume} * degree) / {volume} AS modularity",
             f"2 * (best.fit - fit) / {volume} AS promise",

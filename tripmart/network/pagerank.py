@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.sql import named
 from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import KeyedRows, lookup
 
 _STEPS = 8
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
@@ -27,11 +27,9 @@ def station_pagerank(
     """The `score` of each station of `flow_edges`. The errors add up to at most `tolerance`."""
     edges = checkpoint(edges)
     stations = measure(edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing")))
-    shares = checkpoint(
-        lookup(edges, stations, "src").selectExpr(
-            "src", "dst", f"{damping}D * weight / greatest(outgoing, 1) AS share"
-        )
-    )
+    share = f"{damping}D * weight / greatest(outgoing, 1) AS share"
+    weighted = checkpoint(lookup(edges, stations, "src").selectExpr("src", "dst", share))
+    shares = KeyedRows(weighted, "src")
     state = stations.df.selectExpr("src", "0D AS score", "1D AS step0")
     total, residual, may_mix = 0.0, float(stations.rows), True
     while 2 * residual > tolerance * (1 - damping) * total:
@@ -46,12 +44,12 @@ def station_pagerank(
     return state.selectExpr("src AS station_id", f"try_divide(score, {total!r}D) AS score")
 
 
-def _push(shares: DataFrame, stations: Measured, state: DataFrame) -> tuple[Measured, dict]:
+def _push(shares: KeyedRows, stations: Measured, state: DataFrame) -> tuple[Measured, dict]:
     """Add `step1` to `stepN`, each A times the one before, and observe their inner products."""
     for step in range(_STEPS):
         own = {column: f"max({column}) FILTER (WHERE src = dst)" for column in state.columns[1:]}
         state = (
-            lookup(shares, stations.bounding(state), "src", "inner")
+            shares.lookup(stations.bounding(state), "inner")
             .groupBy("dst")
             .agg(*named({**own, f"step{step + 1}": f"sum(share * step{step})"}))
             .withColumnRenamed("dst", "src")

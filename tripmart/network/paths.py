@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.models.trips import KNOWN_END, KNOWN_START, STATION_KEYS
 from tripmart.operators.checkpoints import checkpoint, checkpoint_observing, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import KeyedRows
 from tripmart.operators.ordered import exact_quantiles
 
 _LEGS_PER_CHECKPOINT = 4
@@ -27,13 +27,14 @@ def quickest_paths(legs: DataFrame, origins: DataFrame) -> DataFrame:
     legs = checkpoint(legs)
     stations = measure(legs.selectExpr("dst AS src").unionByName(origins).distinct())
     # Staying put is a free leg, which brings a station's best so far into the comparison.
-    moves = legs.unionByName(stations.df.selectExpr("src", "src AS dst", "0D AS cost"))
+    stays = stations.df.selectExpr("src", "src AS dst", "0D AS cost")
+    moves = KeyedRows(legs.unionByName(stays), "src")
     best = origins.selectExpr("src", "0D AS seconds", "0L AS legs", "true AS improved")
     offer = "seconds + cost AS seconds, legs + int(src != dst) AS legs, src != dst AS improved"
     while True:
         for _ in range(_LEGS_PER_CHECKPOINT):
             best = (
-                lookup(moves, stations.bounding(best), "src", "inner")
+                moves.lookup(stations.bounding(best), "inner")
                 .where("improved OR src = dst")
                 .groupBy("dst")
                 .agg(F.expr(f"min(struct({offer})) AS offer"))

@@ -5,6 +5,7 @@ enough for one task. If a day needs several blocks, its transfers are regrouped
 borders and solved again until that stops paying. The plan is feasible after every pass.
 """
 
+import math
 from itertools import count
 
 import numpy as np
@@ -29,8 +30,8 @@ _PLACE = ("place_id", "place_lat", "place_lng")
 _FROM = {"from_station": TEXT, "from_lat": DOUBLE, "from_lng": DOUBLE}
 _TO = {"to_station": TEXT, "to_lat": DOUBLE, "to_lng": DOUBLE}
 _MOVES = schema(trip_date=DATE, block=LONG, is_whole_day=FLAG, **_FROM, **_TO, bikes=LONG)
-# Another pass follows while the last one saved at least this share of the distance.
-_WORTH_A_PASS = 0.03
+# Passes go on while the last two saved this share of the distance. One alone may be unlucky.
+_WORTH_A_PASS = 0.05
 # In degrees. Multiples of an irrational number move the borders of cells of every size.
 _BORDER_SHIFT = 0.6180339887
 
@@ -42,13 +43,14 @@ def rebalancing_moves(fact: DataFrame, stations: DataFrame, block_size: int = 51
     """
     blocks = _first_blocks(_surpluses(fact, measure(station_places(stations))), block_size)
     open_effort = "sum(IF(is_whole_day, 0, bikes * distance_m))"
-    settled, last_effort = [], float("inf")
+    settled, efforts = [], [math.inf, math.inf]
     for attempt in count(1):
         moves, seen = checkpoint_observing(_solve(blocks), in_loop=True, effort=open_effort)
-        if not seen["effort"] or seen["effort"] > (1 - _WORTH_A_PASS) * last_effort:
+        if not seen["effort"] or seen["effort"] > (1 - _WORTH_A_PASS) * efforts[-2]:
             break
-        last_effort, shift = seen["effort"], attempt * _BORDER_SHIFT % 90
+        efforts.append(seen["effort"])
         settled.append(moves.df.where("is_whole_day"))
+        shift = attempt * _BORDER_SHIFT % 90
         blocks = _regroup(moves.df.where("NOT is_whole_day"), shift, block_size)
     return (
         union_all([*settled, moves.df])

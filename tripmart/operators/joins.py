@@ -1,6 +1,7 @@
 """Joins from a large, possibly skewed table to a keyed table of unknown size."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +29,54 @@ def lookup(
     tasks as it needs. A null key matches a null key. `how` is `left`, `inner`, `semi` or
     `anti`, and `where` is a further SQL condition that a match must meet.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    table = measure(table)
-    if table.fits_broadcast:
-        return _join(rows, F.broadcast(table.df), keys, how, where)
-
-    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
-    # Salting by input partition also spreads identical rows, and is the same on a retry.
-    salted = _join(rows, hot, keys, "left").withColumn(
-        "_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)")
-    )
-    copies = _join(table.df, hot, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    joined = _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, where)
-    return joined.drop("_salt")
+    return KeyedRows(rows, on).lookup(table, how, where)
+
+
+class KeyedRows:
+    """The large side of `lookup`, for loops that join the same rows to one table after another.
+
+    Hot keys are found once, so adaptive execution lets the joins of one query share a single
+    shuffle of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+        self._rows = rows
+        self._keys = [on] if isinstance(on, str) else list(on)
+
+    def lookup(self, table: DataFrame | Measured, how: str, where: str = "true") -> DataFrame:
+        """Join the rows to one table, as the function `lookup` does."""
+        table, keys = measure(table), self._keys
+        if table.fits_broadcast:
+            return _join(self._rows, F.broadcast(table.df), keys, how, where)
+        # Salting by input partition also spreads identical rows, and is the same on a retry.
+        salted = self._salt(self._rows, "spark_partition_id() % coalesce(_salts, 1)")
+        copies = self._salt(table.df, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+
+    def _salt(self, df: DataFrame, salt: str) -> DataFrame:
+        marked = _join(df, F.broadcast(self._hot_keys), self._keys, "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        """The keys with more rows than one task should take, and the `_salts` each one needs.
+
+        The estimate decides only where a row is joined, never whether it is.
+        """
+        spark = self._rows.sparkSession
+        most_rows = limit(spark, GROUP_ROWS)
+        draws = min(_DRAWS_PER_HOT_KEY, most_rows)
+        salts = F.expr(f"int(least(ceil(_draws / {draws}), {task_count(spark)})) AS _salts")
+        return checkpoint(
+            self._rows.select(*self._keys)
+            .sample(draws / most_rows, seed=0)
+            .groupBy(*self._keys)
+            .agg(F.expr("count(*) AS _draws"))
+            .where(f"_draws > {draws}")
+            .orderBy(F.desc("_draws"))
+            .limit(_SALTED_KEYS)
+            .select(*self._keys, salts)
+        )
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,27 +103,6 @@ def split_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     return alone.drop("_hash"), suspects.drop("_hash")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the `_salts` each one needs.
-
-    The estimate decides only where a row is joined, never whether it is.
-    """
-    spark = rows.sparkSession
-    most_rows = limit(spark, GROUP_ROWS)
-    draws = min(_DRAWS_PER_HOT_KEY, most_rows)
-    return (
-        rows.select(*keys)
-        .sample(draws / most_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS _draws"))
-        .where(f"_draws > {draws}")
-        .orderBy(F.desc("_draws"))
-        .limit(_SALTED_KEYS)
-        .withColumn("_salts", F.expr(f"int(least(ceil(_draws / {draws}), {task_count(spark)}))"))
-        .drop("_draws")
-    )
-
-
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, where: str = "true"
 ) -> DataFrame:

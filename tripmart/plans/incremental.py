@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import month_key, parse_month
-from tripmart.functions.sql import first_match
+from tripmart.functions.sql import first_match, sums
 from tripmart.models.daily import agg_daily_station, enrich_station, label_flows
 from tripmart.models.staging import stg_trips
-from tripmart.models.stations import int_station_observations, one_row_per_key, station_labels
+from tripmart.models.stations import (
+    int_station_observations,
+    labels_from_tallies,
+    name_tallies,
+    one_row_per_key,
+)
 from tripmart.models.trips import fct_trips
 from tripmart.operators.checkpoints import checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import distinct_keys, lookup
@@ -35,7 +40,7 @@ def monthly_mart(like: DataFrame, root: str) -> MonthlyTable:
 def refresh_fact(fact: MonthlyTable, landed: DataFrame, months: Iterable[str]) -> None:
     """Rebuild the given months of the fact, publishing them only if it then matches `landed`."""
     months = [parse_month(month) for month in months]
-    changes = fact.stage(_fact_of(landed, months), months)
+    changes = fact.stage(fct_trips(_staged_months(landed, months)), months)
     draft = fact.current().replacing(changes)
     if drift := check_row_reconciliation(landed, fact.read(version=draft)).first():
         raise ReconciliationError(f"other months than {months} are out of date: {drift}")
@@ -80,6 +85,15 @@ def merge_dim_station(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
     return changes.df
 
 
+def store_daily_station(landed: DataFrame, root: str) -> MonthlyTable:
+    """Build the daily aggregate under a new `root`, ready for `refresh_daily_station`."""
+    staged = stg_trips(landed)
+    flows = agg_daily_station(fct_trips(staged), _updated_labels(root, staged, months=[]))
+    daily = monthly_mart(flows, root)
+    daily.replace(daily.clustered(flows))
+    return daily
+
+
 def refresh_daily_station(daily: MonthlyTable, landed: DataFrame, months: Iterable[str]) -> int:
     """Recount the given months of the daily aggregate and bring all station labels up to date.
 
@@ -87,10 +101,11 @@ def refresh_daily_station(daily: MonthlyTable, landed: DataFrame, months: Iterab
     Returns the stored departures minus the landed trips, which is 0 if all is well.
     """
     months = [parse_month(month) for month in months]
-    labels = checkpoint(station_labels(int_station_observations(stg_trips(landed))))
+    staged = _staged_months(landed, months)
+    labels = checkpoint(_updated_labels(daily.root, staged, months))
     others = [month for month in daily.current().folders if month not in months]
     mislabelled = _mislabelled_months(daily.read(others), labels)
-    recounted = agg_daily_station(_fact_of(landed, months), labels)
+    recounted = agg_daily_station(fct_trips(staged), labels)
     relabelled = label_flows(one_row_per_key(daily.read(mislabelled), "station_key"), labels)
     daily.replace(daily.clustered(recounted.unionByName(relabelled)), months)
 
@@ -100,8 +115,21 @@ def refresh_daily_station(daily: MonthlyTable, landed: DataFrame, months: Iterab
     return drift.difference if drift else 0
 
 
-def _fact_of(landed: DataFrame, months: list[str]) -> DataFrame:
-    return fct_trips(stg_trips(landed.where(F.col("partition_month").isin(months))))
+def _staged_months(landed: DataFrame, months: list[str]) -> DataFrame:
+    return stg_trips(landed.where(F.col("partition_month").isin(months)))
+
+
+def _updated_labels(root: str, staged: DataFrame, months: list[str]) -> DataFrame:
+    """The station labels once the staged trips have replaced their months and `months`.
+
+    A usual name depends on all of history. Each month's name tallies are therefore kept beside
+    the aggregate, and the trips of other months need not be read again.
+    """
+    month = "partition_month"
+    tallies = name_tallies(int_station_observations(staged, keep=[month]), by=[month])
+    names = MonthlyTable.like(tallies, f"{root}/names", F.col(month))
+    names.replace(tallies, months)
+    return labels_from_tallies(names.read().groupBy("station_id", "station_name").agg(*sums(["n"])))
 
 
 def _mislabelled_months(stored: DataFrame, labels: DataFrame) -> list[str]:

@@ -135,9 +135,7 @@ def merge_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily aggregate, recount only its reissued months, and read it back."""
     data = Dataset(spark, data_dir)
-    first = agg_daily_station(data.fact, data.station_labels)
-    daily = incremental.monthly_mart(first, data.output("agg_daily_station"))
-    daily.replace(daily.clustered(first))
+    daily = incremental.store_daily_station(data.landed, data.output("agg_daily_station"))
     months = distinct_months(data.reissued, "file_month")
     incremental.refresh_daily_station(daily, data.refreshed, months)
     return daily.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.dates import month_key
+from tripmart.functions.dates import key_number, month_key, month_number
 from tripmart.functions.sql import first_match, named
 from tripmart.functions.text import trim_spaces
 from tripmart.operators.checkpoints import checkpoint
@@ -17,14 +17,14 @@ def ingest_audit(published: DataFrame) -> DataFrame:
     """Account for every row of each file: landed, too early, too late or without a start."""
     fates = {
         "rows_read": "true",
-        "rows_landed": "started_in = file_month",
-        "rows_outside_month": "started_in IS DISTINCT FROM file_month",
-        "rows_before": "started_in < file_month",
-        "rows_after": "started_in > file_month",
-        "rows_null_start": "started_in IS NULL",
+        "rows_landed": "lateness = 0",
+        "rows_outside_month": "lateness IS DISTINCT FROM 0",
+        "rows_before": "lateness < 0",
+        "rows_after": "lateness > 0",
+        "rows_null_start": "started_at IS NULL",
     }
     return (
-        published.withColumn("started_in", month_key("started_at"))
+        published.withColumn("lateness", month_number("started_at") - key_number("file_month"))
         .groupBy("file_month")
         .agg(*named({fate: f"count_if({condition})" for fate, condition in fates.items()}))
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.dates import month_label, month_number, parse_month
+from tripmart.functions.dates import key_number, month_label, month_number, parse_month
 from tripmart.functions.sql import named
 from tripmart.functions.text import plain_path
 from tripmart.schemas import LANDED_TRIPS
@@ -19,8 +19,7 @@ def landing_zone(spark: SparkSession, root: str) -> MonthlyTable:
 
 def starts_in_month(month: str = "file_month") -> Column:
     """True if the trip starts in the month that the column names; false without a start."""
-    named_month = F.expr(f"IF(octet_length({month}) = 6, try_cast({month} AS INT), NULL)")
-    return F.ifnull(month_number("started_at") == named_month, F.lit(False))
+    return F.ifnull(month_number("started_at") == key_number(month), F.lit(False))
 
 
 def month_trim(published: DataFrame) -> DataFrame:

@@ -34,19 +34,22 @@ def gate_verdicts(spark: SparkSession, root: str) -> MonthlyTable:
     return MonthlyTable(spark, f"{root}/gate", columns, F.col("partition_month"))
 
 
-def ingest_new_months(source: str, landing: MonthlyTable, root: str, **options) -> StreamJob:
+def ingest_new_months(
+    source: str, landing: MonthlyTable, root: str, archives_per_batch: int = 100_000
+) -> StreamJob:
     """Watch the folder `source` and add each new archive to its month exactly once.
 
     A faulty archive is set aside whole while the others of its month land. Archives must
     appear in the folder complete, and are known by name: one that is published again under the
-    same name needs `ingest_month`. `options` are those of Spark's file source.
+    same name needs `ingest_month`.
     """
     spark = landing.spark
     set_aside, verdicts = set_aside_archives(spark, root), gate_verdicts(spark, root)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
-        .options(pathGlobFilter="*.[zZ][iI][pP]", **ANY_FILE_AGE, **options)
+        .options(pathGlobFilter="*.[zZ][iI][pP]", maxFilesPerTrigger=archives_per_batch)
+        .options(**ANY_FILE_AGE)
         .load(source)
         .select("path", "length")
     )

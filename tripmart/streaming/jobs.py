@@ -4,11 +4,9 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmart.operators.checkpoints import checkpoint_observing
-from tripmart.operators.rows import union_all
+from tripmart.functions.sql import sums
 from tripmart.schemas import PUBLISHED_TRIPS
 from tripmart.sources.tables import MonthlyTable, PublishedFolders
 
@@ -68,15 +66,34 @@ def for_each_batch(stream: DataFrame, apply: Callable[[Batch], None]) -> DataStr
     return stream.writeStream.foreachBatch(handle)
 
 
-def add_counters(
-    table: MonthlyTable, keys: Sequence[str], additions: DataFrame, batch: Batch
+def store_batch(
+    table: MonthlyTable,
+    rows: DataFrame,
+    batch: Batch,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    append: bool = False,
 ) -> None:
-    """Add a batch's counters to the stored ones, once, rewriting only the months it touches."""
+    """Publish the rows made from a batch, once, without reading any month that they do not touch.
+
+    In months that already hold rows, `merge(arrived, stored)` is published in their place. It
+    replaces the month or, with `append`, is added to it.
+    """
     if batch.is_in(table):
         return
-    added, seen = checkpoint_observing(
-        additions.withColumn("month", table.month), months="collect_set(month)"
-    )
-    sums = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in table.schema.names if c not in keys]
-    merged = union_all([table.read(seen["months"]), added.df]).groupBy(*keys).agg(*sums)
-    table.replace(merged, notes=batch.receipt)
+    folders, stored = table.stage(rows), table.current()
+    if begun := [month for month in folders if stored.folders.get(month)]:
+        arrived = table.read(begun, stored.replacing(folders))
+        folders |= table.stage(merge(arrived, table.read(begun, stored)), begun)
+    table.publish(folders, batch.receipt, append)
+
+
+def add_counters(
+    table: MonthlyTable, keys: Sequence[str], additions: DataFrame, batch: Batch
+) -> None:
+    """Add a batch's counters, which have one row per key, to the stored ones."""
+    totals = sums(column for column in table.schema.names if column not in keys)
+
+    def add(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        return arrived.unionByName(stored).groupBy(*keys).agg(*totals)
+
+    store_batch(table, additions, batch, add)

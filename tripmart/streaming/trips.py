@@ -14,11 +14,10 @@ from tripmart.models.staging import stg_trips
 from tripmart.models.stations import int_station_observations
 from tripmart.models.trips import fct_trips
 from tripmart.operators.checkpoints import checkpoint
-from tripmart.operators.rows import union_all
 from tripmart.schemas import LONG, TEXT, schema
 from tripmart.sources.landing import landed_rows, landing_zone, partition_tag, starts_in_month
 from tripmart.sources.tables import MonthlyTable, Version, Warehouse
-from tripmart.streaming.jobs import Batch, StreamJob, add_counters, for_each_batch
+from tripmart.streaming.jobs import Batch, StreamJob, add_counters, for_each_batch, store_batch
 
 _MONITORED_FLAGS = (
     "missing_start_station",
@@ -65,17 +64,11 @@ def stream_station_demand(published: DataFrame, root: str) -> StreamJob:
 def stream_distinct_trips(published: DataFrame, root: str) -> StreamJob:
     """Land the first copy of each record, however long after it a repeat comes."""
     landing = landing_zone(published.sparkSession, f"{root}/landing")
-
-    def land_unseen(batch: Batch) -> None:
-        if batch.is_in(landing):
-            return
-        folders, stored = landing.stage(batch.rows.distinct()), landing.current()
-        if begun := [month for month in folders if stored.folders.get(month)]:
-            arrivals = landing.read(begun, Version(folders=folders))
-            folders |= landing.stage(_unseen(arrivals, landing.read(begun, stored)), begun)
-        landing.publish(folders, batch.receipt, append=True)
-
-    return StreamJob(for_each_batch(landed_rows(published), land_unseen), root, landing.read)
+    writer = for_each_batch(
+        landed_rows(published),
+        lambda batch: store_batch(landing, batch.rows.distinct(), batch, _unseen, append=True),
+    )
+    return StreamJob(writer, root, landing.read)
 
 
 def stream_defect_monitor(published: DataFrame, root: str) -> StreamJob:
@@ -99,7 +92,7 @@ def stream_defect_monitor(published: DataFrame, root: str) -> StreamJob:
         folders = ledger.stage(_ride_id_counts(batch.rows))
         arrived = ledger.read(version=Version(folders=folders))
         repeats = _newly_repeated(ledger.read(folders), arrived)
-        additions = union_all([_defect_counts(batch.rows), repeats])
+        additions = _defect_counts(batch.rows).join(repeats, "file_month", "left").fillna(0)
         add_counters(counters, ["file_month"], additions, batch)
         ledger.publish(folders, batch.receipt, append=True)
 
