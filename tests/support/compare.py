@@ -44,5 +44,6 @@ def assert_same_rows(df, expected: pa.Table):
 def _sorted(table):
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in floats}
-    keys |= {name: pc.round(table[name], 5) for name in floats}
+    keys |= {f"rounded {name}": pc.round(table[name], 5) for name in floats}
+    keys |= {name: table[name] for name in floats}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))

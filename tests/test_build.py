@@ -1,5 +1,7 @@
 """Gated builds, the monthly refresh and the command line."""
 
+import re
+
 import pytest
 
 from tests.support import messy, plain
@@ -104,7 +106,9 @@ def test_the_command_line(spark, tmp_path, capsys):
     assert main(["ingest", archives, landing, "--months", "2024-03"]) == 1
     assert main(["build", landing, marts]) == 1
     assert main(["test", landing, marts]) == 1
-    assert "FAIL 1 fct_trips row_reconciliation" in capsys.readouterr().out
+    assert re.search(r"fct_trips +row_reconciliation +1 +False", capsys.readouterr().out)
+    assert main(["build", f"{landing}-mistyped", marts]) == 1
+    assert "no month has been landed" in capsys.readouterr().err
 
     statement = "SELECT max(station_name) FROM fct_trips JOIN dim_station ON station_id = 'JC009'"
     assert main(["sql", landing, marts, "--query", statement]) == 0

@@ -47,6 +47,13 @@ def test_shuffled_deliveries_with_a_stop_in_the_middle(spark, messy_dir, tmp_pat
     assert_same_rows(job.read(), run_sql(messy_dir, twin(STATEMENTS[define])))
 
 
+def test_a_table_stored_as_a_partitioned_folder_is_streamed_too(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/raw_trips.parquet")
+    pq.write_to_dataset(table, tmp_path / "raw_trips.parquet", ["file_month"])
+    expected = run_sql(small_dir, twin("fct_trips"))
+    assert_same_rows(queries.stream_fct_trips(spark, str(tmp_path)), expected)
+
+
 def test_each_archive_lands_once_and_a_faulty_one_not_at_all(spark, tmp_path):
     inbox, root = tmp_path / "inbox", str(tmp_path / "job")
     landing = landing_zone(spark, str(tmp_path / "landing"))

@@ -14,7 +14,7 @@ from tripmart.quality.gate import check_partition
 from tripmart.sources import queries
 from tripmart.sources.folders import Folder, shared_folder, work_folder
 from tripmart.sources.landing import land_months, landing_zone, partition_scan, partition_tag
-from tripmart.sources.tables import Warehouse
+from tripmart.sources.tables import NotPublished, Warehouse
 from tripmart.sql_twins import twin
 
 JANUARY, FEBRUARY = trip("jan"), trip("feb", "2024-02-10 08:00")
@@ -103,7 +103,7 @@ def test_the_manifest_describes_the_stored_files(spark, medium_dir):
 def test_split_tables_appear_together_even_if_one_is_empty(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     tables = warehouse.stage_split(spark.range(2), F.lit("full"), ["full", "empty"])
-    with pytest.raises(LookupError, match="full has not been published"):
+    with pytest.raises(NotPublished, match="full has not been published"):
         warehouse.read("full")
     warehouse.publish_tables(tables)
     assert rows(warehouse.read("full")) == [(0,), (1,)]

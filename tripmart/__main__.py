@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tripmart.functions.dates import parse_month
 from tripmart.plans.build import BuildReport, gated_build, published_models
@@ -13,31 +13,30 @@ from tripmart.plans.ingest import backfill_months
 from tripmart.plans.refresh import monthly_refresh
 from tripmart.quality.suite import run_checks
 from tripmart.session import build_session
-from tripmart.sources.landing import landing_zone
-from tripmart.sources.tables import Warehouse
+from tripmart.sources.landing import landing_scan, landing_zone
+from tripmart.sources.tables import NotPublished, Warehouse
 from tripmart.streaming.archives import gate_verdicts, ingest_new_months
 
 
 def ingest(spark: SparkSession, archives: str, landing: str, months: list[str] | None) -> bool:
     """Land months from their zip archives."""
     reports = backfill_months(archives, landing_zone(spark, landing), months)
-    print(*reports, sep="\n")
+    _print_table(reports)
     return all(report.status == "landed" for report in reports)
 
 
 def build(spark: SparkSession, landing: str, marts: str) -> bool:
     """Build and test the star schema over all landed months, and publish it if it passes."""
-    report = gated_build(landing_zone(spark, landing).read(), Warehouse(spark, marts))
+    report = gated_build(landing_scan(spark, landing), Warehouse(spark, marts))
     _print_build(report)
     return report.published
 
 
 def test(spark: SparkSession, landing: str, marts: str) -> bool:
     """Run the data tests on the published marts without changing anything."""
-    tables = published_models(landing_zone(spark, landing).read(), Warehouse(spark, marts))
+    tables = published_models(landing_scan(spark, landing), Warehouse(spark, marts))
     verdicts = sorted(run_checks(tables).collect())
-    for table, check, failures, passed in verdicts:
-        print("PASS" if passed else f"FAIL {failures}", table, check)
+    _print_table(verdicts)
     return all(verdict.passed for verdict in verdicts)
 
 
@@ -47,7 +46,8 @@ def refresh(
     """Land and gate months, then build, test and publish."""
     zone, warehouse = landing_zone(spark, landing), Warehouse(spark, marts)
     report = monthly_refresh(archives, zone, warehouse, months)
-    print(*report.ingested, *report.partitions, *report.gate, sep="\n")
+    for records in (report.ingested, report.partitions, report.gate):
+        _print_table(records)
     for attempt in report.builds.values():
         _print_build(attempt)
     return report.succeeded
@@ -61,13 +61,13 @@ def watch(spark: SparkSession, archives: str, landing: str, state: str, every: s
     else:
         job.catch_up()
     verdicts = sorted(gate_verdicts(spark, state).read().collect())
-    print(*verdicts, sep="\n")
+    _print_table(verdicts)
     return all(verdict.passed for verdict in verdicts)
 
 
 def sql(spark: SparkSession, landing: str, marts: str, query: str, rows: int) -> bool:
     """Show the first rows of a SQL query over the published models."""
-    published_models(landing_zone(spark, landing).read(), Warehouse(spark, marts))
+    published_models(landing_scan(spark, landing), Warehouse(spark, marts))
     spark.sql(query).show(rows, truncate=False)
     return True
 
@@ -86,9 +86,9 @@ _OPTIONS = {
     "marts": dict(required=True, help="root folder of the published marts"),
     "state": dict(required=True, help="folder for progress, set-aside archives and gate verdicts"),
     "months": dict(nargs="+", type=parse_month, help="YYYY-MM or YYYYMM; default: all"),
+    "every": dict(help="keep running and look again at this interval, such as '10 minutes'"),
     "query": dict(required=True, help="Spark SQL in which each model is a table of its own name"),
     "rows": dict(type=int, default=50, help="how many rows to show"),
-    "every": dict(help="keep running and look again at this interval, such as '10 minutes'"),
 }
 
 
@@ -104,11 +104,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     job = arguments.pop("job")
-    return 0 if job(build_session(), **arguments) else 1
+    try:
+        return 0 if job(build_session(), **arguments) else 1
+    except (FileNotFoundError, NotPublished) as error:
+        print(error, file=sys.stderr)
+        return 1
 
 
 def _print_build(report: BuildReport) -> None:
-    print(*report.tables, "published" if report.published else "not published", sep="\n")
+    _print_table(report.tables)
+    print("The marts were published." if report.published else "The marts were not published.")
+
+
+def _print_table(records: Sequence[tuple]) -> None:
+    """Print rows or named tuples in aligned columns."""
+    if not records:
+        return
+    names = records[0].asDict() if isinstance(records[0], Row) else records[0]._fields
+    lines = [["" if cell in (None, ()) else str(cell) for cell in row] for row in (names, *records)]
+    widths = [max(map(len, column)) for column in zip(*lines)]
+    for line in lines:
+        print("  ".join(map(str.ljust, line, widths)).rstrip())
+    print()
 
 
 if __name__ == "__main__":

@@ -19,7 +19,11 @@ _RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task rarely meets more months than this, and then writes them without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # These cut the planning time of jobs that have many small steps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

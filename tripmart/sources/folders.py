@@ -17,9 +17,13 @@ class Folder:
         self._path = self._fs.makeQualified(given)
         self.uri = self._path.toString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the path, rather than a file or nothing."""
+        return self._fs.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if the folder does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 

@@ -9,7 +9,7 @@ from tripmart.functions.dates import key_number, month_label, month_number, pars
 from tripmart.functions.sql import named
 from tripmart.functions.text import plain_path
 from tripmart.schemas import LANDED_TRIPS
-from tripmart.sources.tables import MonthlyTable, distinct_months
+from tripmart.sources.tables import MonthlyTable, NotPublished, distinct_months
 
 
 def landing_zone(spark: SparkSession, root: str) -> MonthlyTable:
@@ -52,6 +52,19 @@ def land_months(published: DataFrame, landing: MonthlyTable) -> None:
     landing.replace(landed_rows(published), distinct_months(published, "file_month"))
 
 
+def landing_scan(spark: SparkSession, root: str) -> DataFrame:
+    """All months landed under `root`.
+
+    A root without any is refused: no rows pass every data test, so a mistyped path would
+    otherwise replace good marts with empty ones.
+    """
+    landing = landing_zone(spark, root)
+    version = landing.current()
+    if not version.folders:
+        raise NotPublished(f"no month has been landed in {landing.root}")
+    return landing.read(version=version)
+
+
 def partition_scan(landing: MonthlyTable, month: str) -> DataFrame:
     """One landed month, without touching the files of any other."""
     return landing.read([parse_month(month)])

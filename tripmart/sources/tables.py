@@ -25,6 +25,10 @@ from tripmart.sources.folders import Folder
 Folders = Mapping[str, list[str]]
 
 
+class NotPublished(LookupError):
+    """A root does not hold what was asked for."""
+
+
 @dataclass(frozen=True)
 class Version:
     """What is published under a root: folders by part, and notes left by the writers."""
@@ -100,7 +104,7 @@ class Warehouse(PublishedFolders):
         """A published table, with the schema that it was published with."""
         version = version or self.current()
         if name not in version.folders:
-            raise LookupError(f"{name} has not been published in {self.root}")
+            raise NotPublished(f"{name} has not been published in {self.root}")
         schema = StructType.fromJson(version.notes[f"schema of {name}"])
         return self.scan(version.folders[name], schema)
 

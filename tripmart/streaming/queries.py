@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.dataset import Dataset
 from tripmart.sources.files import export_files
-from tripmart.sources.folders import work_folder
+from tripmart.sources.folders import Folder, work_folder
 from tripmart.sources.landing import landing_zone
 from tripmart.streaming import archives, trips
 from tripmart.streaming.jobs import StreamJob, trip_stream
@@ -68,8 +68,10 @@ def stream_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run(
     spark: SparkSession, data_dir: str, define: Callable[[DataFrame, str], StreamJob]
 ) -> DataFrame:
-    # As a pattern, the path is streamed whether the table is one file or a folder of them.
-    files = f"{data_dir}/{{raw_trips}}.parquet"
+    files = f"{data_dir}/raw_trips.parquet"
+    if not Folder(spark, files).exists():
+        # Spark streams a single file only if it is named by a pattern.
+        files = f"{data_dir}/{{raw_trips}}.parquet"
     published = trip_stream(spark, files, maxBytesPerTrigger=_BATCH_BYTES)
     job = define(published, work_folder(spark, "stream"))
     job.catch_up()
