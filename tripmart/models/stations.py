@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import is_position
-from tripmart.functions.sql import first_match
-from tripmart.operators.checkpoints import Measured, measure
+from tripmart.functions.sql import first_match, named
 from tripmart.operators.ordered import quantiles_of_tallies
 from tripmart.operators.rows import require_present, stack
 from tripmart.schemas import UNKNOWN
@@ -23,6 +22,15 @@ _UNKNOWN_MEMBER = {
     "observation_count": "0L",
     "station_group": "'unknown'",
 }
+# The name with the highest tally `n`; ties go to the lowest name.
+_USUAL_NAME = {
+    "station_name": "min_by(station_name, struct(station_name IS NULL, -n, station_name))",
+}
+_POSITION = {
+    "latitude": "max(median) FILTER (WHERE is_lat)",
+    "longitude": "max(median) FILTER (WHERE NOT is_lat)",
+    "observation_count": "max(n) FILTER (WHERE is_lat)",
+}
 
 
 def stack_endpoints(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -46,9 +54,8 @@ def station_profile(observations: DataFrame, by: Sequence[str] = ("station_id",)
     Trips report where the bike was, not the dock, hence the median. All three attributes are
     tallied in one scan and shuffled by value, so the busiest station is spread like any other.
     """
-    tallies = measure(_tallies(observations, by, "station_name", "lat", "lng"))
-    names = _usual_names(tallies.df.where("lat IS NULL AND lng IS NULL"), by)
-    return names.join(_median_positions(tallies, by), list(by))
+    tallies = _tallies(observations, by, "station_name", "lat", "lng")
+    return _medians(tallies).groupBy(*by).agg(*named(_USUAL_NAME | _POSITION))
 
 
 def station_group(stations: DataFrame) -> DataFrame:
@@ -80,13 +87,13 @@ def name_tallies(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def labels_from_tallies(tallies: DataFrame) -> DataFrame:
     """`station_labels` from one tally per station and name."""
-    return add_unknown_member(station_group(_usual_names(tallies, ["station_id"])))
+    return add_unknown_member(station_group(tallies.groupBy("station_id").agg(*named(_USUAL_NAME))))
 
 
 def station_positions(observations: DataFrame) -> DataFrame:
     """The id and position columns of `dim_station`, without the cost of reading any name."""
-    by = ["station_id"]
-    return _median_positions(measure(_tallies(observations, by, "lat", "lng")), by)
+    tallies = _tallies(observations, ["station_id"], "lat", "lng")
+    return _medians(tallies).groupBy("station_id").agg(*named(_POSITION))
 
 
 def station_places(stations: DataFrame) -> DataFrame:
@@ -110,20 +117,9 @@ def _tallies(observations: DataFrame, by: Sequence[str], *attributes: str) -> Da
     )
 
 
-def _usual_names(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The name with the highest tally; ties go to the lowest name."""
-    usual = "min_by(station_name, struct(-n, station_name)) FILTER (WHERE station_name IS NOT NULL)"
-    return tallies.groupBy(*by).agg(F.expr(f"{usual} AS station_name"))
-
-
-def _median_positions(tallies: Measured, by: Sequence[str]) -> DataFrame:
-    coordinates = tallies.df.where("lat IS NOT NULL OR lng IS NOT NULL").selectExpr(
-        *by, "lat IS NOT NULL AS is_lat", "coalesce(lat, lng) AS degrees", "n"
-    )
-    axes = [*by, "is_lat"]
-    medians = quantiles_of_tallies(tallies.bounding(coordinates), axes, "degrees", {"median": 0.5})
-    return medians.groupBy(*by).agg(
-        F.expr("max(median) FILTER (WHERE is_lat) AS latitude"),
-        F.expr("max(median) FILTER (WHERE NOT is_lat) AS longitude"),
-        F.expr("max(n) AS observation_count"),
-    )
+def _medians(tallies: DataFrame) -> DataFrame:
+    """Reduce the tallies of each axis to their `median` and sum `n`. Tallies of names stay."""
+    others = [column for column in tallies.columns if column not in ("lat", "lng", "n")]
+    is_lat = "CASE WHEN lat IS NOT NULL THEN true WHEN lng IS NOT NULL THEN false END AS is_lat"
+    axes = tallies.selectExpr(*others, is_lat, "coalesce(lat, lng) AS value", "n")
+    return quantiles_of_tallies(axes, [*others, "is_lat"], "value", {"median": 0.5})

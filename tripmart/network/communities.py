@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.sql import literal
 from tripmart.network.graph import contract, name_parts, undirected
 from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import KeyedRows, lookup
@@ -20,11 +21,15 @@ _NOISE = 1e-12
 
 
 class _Zoning(NamedTuple):
-    """Each `node` with its `degree`, its `zone`, and the `best_zone` for it alone to move to."""
+    """Each `node` with its `degree`, its `zone`, and the `best_zone` for it alone to move to.
+
+    `promise` is what those moves would add to the modularity, and `keenest` the node with most.
+    """
 
     nodes: Measured
     modularity: float
     promise: float
+    keenest: str
 
 
 def station_communities(edges: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def _improved_zones(graph: DataFrame, volume: int) -> Measured | None:
     for sweep in count():
         if setbacks > _PATIENCE or best.promise <= max(_WORTH_A_SWEEP * best.modularity, _NOISE):
             break
-        trial = _assess(links, _move(best.nodes, sweep, share=0.7**setbacks), volume)
+        trial = _assess(links, _move(best, sweep, share=0.7**setbacks), volume)
         if trial.modularity > best.modularity + _NOISE:
             best, setbacks = trial, 0
         else:
@@ -62,12 +67,16 @@ def _improved_zones(graph: DataFrame, volume: int) -> Measured | None:
     return best.nodes.bounding(best.nodes.df.selectExpr("node", "zone AS part"))
 
 
-def _move(nodes: Measured, sweep: int, share: float) -> Measured:
-    """Let a share of the nodes move, but only down a random order of zones, so none swap places."""
+def _move(zoning: _Zoning, sweep: int, share: float) -> Measured:
+    """Let a share of the nodes move, but only down a random order of zones, so none swap places.
+
+    The keenest node moves in any case, so that no sweep is idle.
+    """
     downhill = f"xxhash64({sweep}, best_zone) < xxhash64({sweep}, zone)"
-    drawn = f"pmod(hash({sweep}, node), 1000) < {share * 1000}"
-    zone = f"IF({downhill} AND {drawn}, best_zone, zone) AS zone"
-    return nodes.bounding(nodes.df.selectExpr("node", "degree", zone))
+    drawn = f"pmod(hash({sweep}, node), 1000) < {round(share * 1000)}"
+    moves = f"node = {literal(zoning.keenest)} OR ({downhill} AND {drawn})"
+    zone = f"IF({moves}, best_zone, zone) AS zone"
+    return zoning.nodes.bounding(zoning.nodes.df.selectExpr("node", "degree", zone))
 
 
 def _assess(links: KeyedRows, nodes: Measured, volume: int) -> _Zoning:
@@ -105,6 +114,10 @@ def _assess(links: KeyedRows, nodes: Measured, volume: int) -> _Zoning:
         )
     )
     assessed, seen = checkpoint_observing(
-        choices, in_loop=True, modularity="sum(modularity)", promise="sum(promise)"
+        choices,
+        in_loop=True,
+        modularity="sum(modularity)",
+        promise="sum(promise)",
+        keenest="max_by(node, struct(promise, node))",
     )
     return _Zoning(assessed, **seen)

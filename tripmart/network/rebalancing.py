@@ -39,7 +39,8 @@ _BORDER_SHIFT = 0.6180339887
 def rebalancing_moves(fact: DataFrame, stations: DataFrame, block_size: int = 512) -> DataFrame:
     """Per day, the `bikes` to take `from_station` `to_station`, and their `distance_m`.
 
-    No block holds more than twice `block_size` stations. A day with no more needs one pass.
+    A day with up to four times `block_size` stations is one block and needs one pass. The blocks
+    of a larger day hold at most `block_size` transfers each.
     """
     blocks = _first_blocks(_surpluses(fact, measure(station_places(stations))), block_size)
     open_effort = "sum(IF(is_whole_day, 0, bikes * distance_m))"
@@ -87,7 +88,7 @@ def _first_blocks(surpluses: DataFrame, block_size: int) -> DataFrame:
     # A station's bikes run from `first` to `last` in their line, and may span several blocks.
     spans = running_totals(sides, ["trip_date"], ["position", "place_id"], counters).selectExpr(
         "*",
-        f"stations_total <= {2 * block_size} AS is_whole_day",
+        f"stations_total <= {4 * block_size} AS is_whole_day",
         f"IF(is_whole_day, spare_total, {block_size}) AS width",
         "IF(spare > 0, spare_before, wanted_before) AS first",
         "first + abs(surplus) - 1 AS last",

@@ -6,7 +6,8 @@ the least possible, and the work is a few hundred matrix products whatever the l
 
 import numpy as np
 
-_SCALINGS_PER_STEP = 30
+# Scaling ends when every station's total is this close, or after this many turns.
+_CLOSE_ENOUGH, _MOST_TURNS = 0.01, 30
 # Sharpening ends when the plan tells apart distances this share of a mean move, or a millimetre.
 _FINEST_SHARE, _FINEST_M = 0.01, 0.001
 
@@ -37,11 +38,18 @@ def _fractional_plan(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray)
     blur = metres.max() + _FINEST_M
     plan = np.exp(-metres / blur)
     while True:
-        pull = np.ones(len(demand))
-        for _ in range(_SCALINGS_PER_STEP):
-            push = supply / (plan @ pull)
-            pull = demand / (push @ plan)
-        plan *= np.outer(push, pull)
+        _scale(plan, supply, demand)
         if blur <= max(_FINEST_SHARE * np.vdot(plan, metres) / supply.sum(), _FINEST_M):
             return plan
         plan, blur = np.maximum(plan * plan, 1e-100), blur / 2
+
+
+def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> None:
+    """Scale rows and columns in turn, so that they add up to the supply and the demand."""
+    pull = np.ones(len(demand))
+    for _ in range(_MOST_TURNS):
+        push = supply / (plan @ pull)
+        last_pull, pull = pull, demand / (push @ plan)
+        if np.abs(pull / last_pull - 1).max() < _CLOSE_ENOUGH:
+            break
+    plan *= np.outer(push, pull)

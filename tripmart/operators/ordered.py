@@ -50,7 +50,7 @@ def exact_quantiles(
 
 
 def quantiles_of_tallies(
-    tallies: DataFrame | Measured, by: Sequence[str], value: str, fractions: Mapping[str, float]
+    tallies: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """`exact_quantiles` from rows that say how often (`n`) a group holds each `value`.
 
