@@ -115,7 +115,6 @@ def _assess(links: KeyedRows, nodes: Measured, volume: int) -> _Zoning:
     )
     assessed, seen = checkpoint_observing(
         choices,
-        in_loop=True,
         modularity="sum(modularity)",
         promise="sum(promise)",
         keenest="max_by(node, struct(promise, node))",

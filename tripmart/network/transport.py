@@ -41,7 +41,9 @@ def _fractional_plan(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray)
         _scale(plan, supply, demand)
         if blur <= max(_FINEST_SHARE * np.vdot(plan, metres) / supply.sum(), _FINEST_M):
             return plan
-        plan, blur = np.maximum(plan * plan, 1e-100), blur / 2
+        # The floor keeps every pair possible, so that scaling never divides by zero.
+        plan *= np.maximum(plan, 1e-50, out=plan)
+        blur /= 2
 
 
 def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> None:
@@ -52,4 +54,5 @@ def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> None:
         last_pull, pull = pull, demand / (push @ plan)
         if np.abs(pull / last_pull - 1).max() < _CLOSE_ENOUGH:
             break
-    plan *= np.outer(push, pull)
+    plan *= push[:, None]
+    plan *= pull

@@ -14,6 +14,8 @@ from tripmart.session import BROADCAST_BYTES, limit
 from tripmart.sources.folders import shared_folder, work_folder
 
 _BYTES_PER_FIELD = 8
+# A row's header and its entry in a join's hash table.
+_BYTES_PER_ROW = 56
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def measure(table: DataFrame | Measured) -> Measured:
 
 
 def _row_bytes(schema: StructType) -> str:
-    parts = [f"{(len(schema) + 1) * _BYTES_PER_FIELD}L"]
+    parts = [f"{_BYTES_PER_ROW + len(schema) * _BYTES_PER_FIELD}L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
