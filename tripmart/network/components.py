@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.network.graph import contract, name_parts, undirected
-from tripmart.operators.checkpoints import checkpoint, measure
+from tripmart.network.graph import contract, follow, name_parts, undirected
+from tripmart.operators.checkpoints import checkpoint, checkpoint_observing, measure
 
 
-def station_components(edges: DataFrame) -> DataFrame:
-    """Each station of `flow_edges` with the `component_id` and `component_size` of its network.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` that is linked (`src`, `dst`) to another, and a node that stands for its `part`.
 
     In every pass each node merges into whichever of itself and its neighbours has the lowest
     hash. That removes a constant share of the nodes whatever the graph's shape, so even a long
     chain takes only logarithmically many passes, each on a smaller graph.
     """
-    graph = checkpoint(undirected(edges))
-    links, merges = graph.where("src != dst"), []
-    while True:
+    graph, merges = undirected(links.withColumn("weight", F.lit(1))), []
+    while (left := checkpoint_observing(graph.where("src != dst"), in_loop=True)[0]).rows:
         seed = len(merges)
         own, other = (f"struct(xxhash64({seed}, {n}) AS draw, {n} AS id)" for n in ("src", "dst"))
         lowest = F.expr(f"min(least({own}, {other})).id AS part")
-        parts = measure(links.groupBy(F.expr("src AS node")).agg(lowest))
-        if not parts.rows:
-            return name_parts(graph, merges, "component")
-        merges.append(parts)
-        links = checkpoint(contract(links, parts).where("src != dst"), in_loop=True)
+        merges.append(measure(left.df.groupBy(F.expr("src AS node")).agg(lowest)))
+        graph = contract(left.df, merges[-1])
+    if not merges:
+        return left.df.selectExpr("src AS node", "dst AS part")
+    return follow(merges[0].df, merges[1:])
+
+
+def station_components(edges: DataFrame) -> DataFrame:
+    """Each station of `flow_edges` with the `component_id` and `component_size` of its network."""
+    edges = checkpoint(edges)
+    return name_parts(edges, [measure(connected_components(edges))], "component")

@@ -39,18 +39,23 @@ def contract(edges: DataFrame, parts: Measured) -> DataFrame:
     return merged.agg(F.expr("sum(weight) AS weight"))
 
 
+def follow(parts: DataFrame, merges: list[Measured]) -> DataFrame:
+    """Replace the `part` of each `node` by the one that successive contractions lead it to."""
+    for merge in merges:
+        parts = lookup(parts, merge.renamed("part", "merged"), "part").selectExpr(
+            "node", "coalesce(merged, part) AS part"
+        )
+    return parts
+
+
 def name_parts(edges: DataFrame, merges: list[Measured], kind: str) -> DataFrame:
     """Follow each station through successive contractions to the part that it ends in.
 
     Returns `station_id`, the part's lowest station as `<kind>_id`, and `<kind>_size`.
     """
-    stations = edges.where("src = dst").selectExpr("src AS station_id", "src AS node")
-    for parts in merges:
-        stations = lookup(stations, parts, "node").selectExpr(
-            "station_id", "coalesce(part, node) AS node"
-        )
-    stations = checkpoint(stations)
-    names = stations.groupBy("node").agg(
+    alone = edges.where("src = dst").selectExpr("src AS node", "src AS part")
+    stations = checkpoint(follow(alone, merges).toDF("station_id", "part"))
+    names = stations.groupBy("part").agg(
         F.expr(f"min(station_id) AS {kind}_id"), F.expr(f"count(*) AS {kind}_size")
     )
-    return lookup(stations, names, "node").drop("node")
+    return lookup(stations, names, "part").drop("part")
