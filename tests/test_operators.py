@@ -102,10 +102,16 @@ def test_balance_extremes(spark):
 def test_gaps_are_found_and_filled_across_a_leap_day(spark):
     days = [date(2024, 2, 28) + timedelta(n) for n in range(4)]
     daily = local_frame(spark, [(days[0], 5), (days[2], 6), (days[3], 7)], schema(day=DATE, n=LONG))
-    assert rows(series.date_gaps(daily, "day")) == [(days[0], days[2])]
+    assert rows(series.date_gaps(daily, "day")) == [(days[0], days[2], 0)]
     assert rows(series.fill_idle_days(daily, "day", ["n"])) == list(zip(days, [5, 0, 6, 7]))
 
 
+def test_doubled_dates_are_reported_with_their_extra_copies(spark):
+    days = [(date(2024, 1, day),) for day in (1, 1, 2, 3, 3, 3, 5, 5)] + [(None,)] * 2
+    found = rows(series.date_gaps(local_frame(spark, days, schema(day=DATE)), "day"))
+    assert [(a.day, b and b.day, n) for a, b, n in found] == [(1, 2, 1), (3, 5, 2), (5, None, 1)]
+
+
 @pytest.mark.parametrize("k", [1, 4])
 def test_nearest_places_in_crowds_at_the_pole_and_across_the_date_line(spark, k):
     rng = random.Random(k)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import sums
-from tripmart.operators.joins import distinct_keys
 
 
 def date_bounds(df: DataFrame, date: str) -> DataFrame:
@@ -20,15 +19,18 @@ def date_spine(df: DataFrame, date: str) -> DataFrame:
 
 
 def date_gaps(df: DataFrame, date: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each date whose successor in its series, `next_date`, is more than one day later.
+    """Each date of a series that is not followed by the very next day.
 
-    Dates are made distinct first, so no series is longer than the calendar.
+    Either its `next_date` is more than one day later, or it has `extra_copies`, or both. Rows
+    are counted per date first, so no series is longer than the calendar.
     """
     series = Window.partitionBy(*by).orderBy(date)
     return (
-        distinct_keys(df, [*by, date])
-        .withColumn("next_date", F.lead(date).over(series))
-        .where(f"datediff(next_date, {date}) > 1")
+        df.where(f"{date} IS NOT NULL")
+        .groupBy(*by, date)
+        .agg(F.expr("count(*) - 1 AS extra_copies"))
+        .select(*by, date, F.lead(date).over(series).alias("next_date"), "extra_copies")
+        .where(f"datediff(next_date, {date}) > 1 OR extra_copies > 0")
     )
 
 

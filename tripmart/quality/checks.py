@@ -149,22 +149,22 @@ def check_date_coverage(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Trip dates that the calendar lacks, and calendar rows not followed by the very next day."""
     trip_days = fact.selectExpr("trip_date AS offending_date")
     days = calendar.selectExpr("date_day AS offending_date")
-    extra_copies = check_unique(days, "offending_date").selectExpr(
-        "explode(array_repeat(offending_date, int(n_records - 1))) AS offending_date"
-    )
-    before_gaps = date_gaps(days, "offending_date").drop("next_date")
-    return stack_violations(
-        {
-            "missing from dim_date": missing_keys(trip_days, days, ["offending_date"]),
-            "gap in spine": before_gaps.unionByName(extra_copies),
-        }
+    rows = "int(extra_copies) + IF(datediff(next_date, offending_date) > 1, 1, 0)"
+    gaps = date_gaps(days, "offending_date").selectExpr(
+        f"explode(array_repeat(offending_date, {rows})) AS offending_date"
     )
+    missing = missing_keys(trip_days, days, ["offending_date"])
+    return stack_violations({"missing from dim_date": missing, "gap in spine": gaps})
 
 
 def check_flag_consistency(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Per `reason`, the number `n` of rows whose flag contradicts the condition it stands for."""
-    contradictions = union_all(
-        breaches(df, {reason: f"{flag} != ({rule})" for reason, (flag, rule) in flags.items()})
-        for df, flags in ((staged, _STAGING_FLAGS), (fact, _FACT_FLAGS))
-    )
-    return contradictions.groupBy(F.expr("rule AS reason")).agg(F.expr("count(*) AS n"))
+    tables = {"stg_trips": staged, "fct_trips": fact}
+    found = union_all(breaches(df, flag_contradictions(name)) for name, df in tables.items())
+    return found.groupBy(F.expr("rule AS reason")).agg(F.expr("count(*) AS n"))
+
+
+def flag_contradictions(table: str) -> dict[str, str]:
+    """By reason, SQL that holds where a flag of `stg_trips` or `fct_trips` is wrong."""
+    flags = {"stg_trips": _STAGING_FLAGS, "fct_trips": _FACT_FLAGS}[table]
+    return {reason: f"{flag} != ({rule})" for reason, (flag, rule) in flags.items()}

@@ -23,7 +23,7 @@ def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last trip date before each spell without trips, and the first one after it."""
+    """The trip dates that come before a spell without trips, or that stand on several trips."""
     return series.date_gaps(Dataset(spark, data_dir).fact, "trip_date")
 
 

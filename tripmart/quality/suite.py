@@ -1,61 +1,87 @@
 """The 39 data tests that guard the star schema, and the job that runs them together."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.rows import union_all
+from tripmart.functions.sql import literal
+from tripmart.operators.rows import stack, union_all
 from tripmart.quality import checks
-from tripmart.schemas import BIKE_TYPES, LONG, RIDER_TYPES, STATION_GROUPS, TEXT, UNKNOWN, schema
+from tripmart.schemas import BIKE_TYPES, RIDER_TYPES, STATION_GROUPS, TEXT, UNKNOWN, schema
 from tripmart.session import local_frame
 
 Tables = Mapping[str, DataFrame]
 
 
-class RowTest(NamedTuple):
-    """A SQL condition that no row may meet. All row tests of a table share one scan.
+class Tally(NamedTuple):
+    """A SQL `amount` that must add up to 0 over the rows. All tallies of a table share one scan.
 
-    Failures are offending rows or, if `value` names a column, its distinct offending values.
+    The test's failures are that sum or, with a SQL `value`, the values whose sums are not 0.
+    The rows are those of the tested table, unless `over` names another.
     """
 
     name: str
-    offends: str
+    amount: str
     value: str = "NULL"
+    over: str | None = None
 
 
 class TableTest(NamedTuple):
-    """A query for violations, given the tested table and all tables. Each counts `weight`."""
+    """A query for violations, given the tested table and all tables. Each counts `weight`.
 
-    name: str
+    If it answers for several tests, `which` is SQL for the name of a violation's test.
+    """
+
+    names: Sequence[str]
     violations: Callable[[DataFrame, Tables], DataFrame]
     weight: str = "1L"
+    which: str | None = None
 
 
-def not_null(*columns: str, where: str = "true") -> list[RowTest]:
+def not_null(*columns: str, where: str = "true") -> list[Tally]:
     """Require each column in the rows that meet a SQL condition."""
-    return [RowTest(f"not_null:{c}", f"{c} IS NULL AND {where}") for c in columns]
+    return [Tally(f"not_null:{c}", f"int({c} IS NULL AND {where})") for c in columns]
 
 
-def accepted_values(lists: Mapping[str, Sequence[str | int]]) -> list[RowTest]:
+def accepted_values(lists: Mapping[str, Sequence[str | int]]) -> list[Tally]:
     """Allow only null and the listed values in each column."""
-    return [RowTest(f"accepted_values:{c}", checks.outside(c, lists[c]), c) for c in lists]
+    return [Tally(f"accepted_values:{c}", f"int({checks.outside(c, lists[c])})", c) for c in lists]
+
+
+def same_rows_as(source: str) -> list[Tally]:
+    """Require as many rows as another table has."""
+    sides = {"1": None, "-1": source}
+    return [Tally("row_reconciliation", sign, "'difference'", over) for sign, over in sides.items()]
+
+
+def consistent_flags(*tables: str) -> list[Tally]:
+    """Require each flag of these tables to equal the condition that it stands for."""
+    return [
+        Tally("flag_consistency", f"int({contradiction})", literal(reason), table)
+        for table in tables
+        for reason, contradiction in checks.flag_contradictions(table).items()
+    ]
 
 
 def unique(column: str) -> TableTest:
     """Allow no value of the column twice, nulls aside."""
-    return TableTest(f"unique:{column}", lambda df, _: checks.check_unique(df, column))
+    return TableTest([f"unique:{column}"], lambda df, _: checks.check_unique(df, column))
 
 
-def known_station(column: str) -> TableTest:
+def known_stations(*columns: str) -> TableTest:
     """Keys are counted before they meet the dimension, so a busy station is one row there."""
+    names = [f"relationships:{column}" for column in columns]
 
     def orphans(df: DataFrame, tables: Tables) -> DataFrame:
-        keys = df.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{column} AS station_id")).count()
-        return keys.join(tables["dim_station"], "station_id", "anti")
+        places = [str(place + 1) for place in range(len(columns))]
+        keys = stack(df, [], place=places, station_id=columns).where("station_id IS NOT NULL")
+        counted = keys.groupBy("place", "station_id").count()
+        return counted.join(tables["dim_station"], "station_id", "anti")
 
-    return TableTest(f"relationships:{column}", orphans, weight="count")
+    return TableTest(names, orphans, "count", f"elt(place, {', '.join(map(literal, names))})")
 
 
 REQUIRED_IN_STAGING = (
@@ -78,7 +104,7 @@ ACCEPTED = {
     "dim_date": {"iso_day_of_week": range(1, 8)},
 }
 
-SUITE: dict[str, list[RowTest | TableTest]] = {
+SUITE: dict[str, list[Tally | TableTest]] = {
     "landing": [unique("ride_id"), *not_null("ride_id")],
     "stg_trips": [
         unique("ride_id"),
@@ -96,33 +122,26 @@ SUITE: dict[str, list[RowTest | TableTest]] = {
         unique("ride_id"),
         *not_null("ride_id", "start_station_key", "end_station_key", "duration_seconds"),
         *accepted_values(ACCEPTED["fct_trips"]),
-        known_station("start_station_key"),
-        known_station("end_station_key"),
-        TableTest(
-            "row_reconciliation",
-            lambda fact, tables: checks.check_row_reconciliation(tables["landing"], fact),
-        ),
-        TableTest(
-            "flag_consistency",
-            lambda fact, tables: checks.check_flag_consistency(tables["stg_trips"], fact),
-        ),
+        known_stations("start_station_key", "end_station_key"),
+        *same_rows_as("landing"),
+        *consistent_flags("stg_trips", "fct_trips"),
     ],
     "dim_date": [
         unique("date_day"),
         *not_null("date_day"),
         *accepted_values(ACCEPTED["dim_date"]),
         TableTest(
-            "date_coverage",
+            ["date_coverage"],
             lambda calendar, tables: checks.check_date_coverage(tables["fct_trips"], calendar),
         ),
     ],
     "agg_daily_station": [
         TableTest(
-            "unique_combination",
+            ["unique_combination"],
             lambda daily, _: checks.check_unique_combination(daily, ["station_key", "trip_date"]),
         ),
         TableTest(
-            "total_reconciliation",
+            ["total_reconciliation"],
             lambda daily, tables: checks.check_total_reconciliation(daily, tables["fct_trips"]),
         ),
     ],
@@ -131,33 +150,48 @@ SUITE: dict[str, list[RowTest | TableTest]] = {
 
 def run_checks(tables: Tables, only: Iterable[str] = tuple(SUITE)) -> DataFrame:
     """One verdict per test of the tables in `only`. Nothing is changed and nothing stops early."""
-    tested = list(only)
-    spark = tables[tested[0]].sparkSession
-    every_test = local_frame(
-        spark,
-        [(table, test.name, None, 0) for table in tested for test in SUITE[table]],
-        schema(table_name=TEXT, check_name=TEXT, value=TEXT, weight=LONG),
-    )
-    offences = checks.stack_violations({t: _offences(t, tables) for t in tested}, "table_name")
+    verdicts = count_failures(tables, {table: SUITE[table] for table in only})
+    return verdicts.withColumn("passed", F.expr("failures = 0"))
+
+
+def count_failures(tables: Tables, suite: Mapping[str, Sequence[Tally | TableTest]]) -> DataFrame:
+    """The `failures` of each test in a suite, by `table_name` and `check_name`."""
+    every_test, found, scans = [], [], defaultdict(list)
+    for table, test in ((table, test) for table in suite for test in suite[table]):
+        if isinstance(test, Tally):
+            every_test.append((table, test.name))
+            scans[test.over or table].append((table, test))
+        else:
+            every_test += [(table, name) for name in test.names]
+            found.append(_violations(table, test, tables))
+    found += [_tallied(tables[scanned], tallies) for scanned, tallies in scans.items()]
+    names = local_frame(found[0].sparkSession, every_test, schema(table_name=TEXT, check_name=TEXT))
     return (
-        union_all([every_test, offences])
+        union_all([names, *found])
+        .groupBy("table_name", "check_name", "value")
+        .agg(F.expr("coalesce(sum(amount), 0) AS amount"))
         .groupBy("table_name", "check_name")
-        .agg(F.expr("sum(IF(value IS NULL, weight, 0)) + count(DISTINCT value) AS failures"))
-        .withColumn("passed", F.expr("failures = 0"))
+        .agg(F.expr("sum(IF(value IS NULL, amount, int(amount != 0))) AS failures"))
     )
 
 
-def _offences(table: str, tables: Tables) -> DataFrame:
-    df, tests = tables[table], SUITE[table]
-    found = [
-        test.violations(df, tables).selectExpr(
-            f"'{test.name}' AS check_name", f"{test.weight} AS weight"
-        )
-        for test in tests
-        if isinstance(test, TableTest)
-    ]
-    if row_tests := [test for test in tests if isinstance(test, RowTest)]:
-        rules = {test.name: test.offends for test in row_tests}
-        rows = checks.breaches(df, rules, value=[f"string({test.value})" for test in row_tests])
-        found.append(rows.selectExpr("rule AS check_name", "value", "1L AS weight"))
-    return union_all(found)
+def _violations(table: str, test: TableTest, tables: Tables) -> DataFrame:
+    return test.violations(tables[table], tables).selectExpr(
+        f"{literal(table)} AS table_name",
+        f"{test.which or literal(*test.names)} AS check_name",
+        "string(NULL) AS value",
+        f"{test.weight} AS amount",
+    )
+
+
+def _tallied(df: DataFrame, tallies: Sequence[tuple[str, Tally]]) -> DataFrame:
+    """Add up all tallies in one aggregation, and only then turn its columns into rows."""
+    values = list(dict.fromkeys(tally.value for _, tally in tallies))
+    keys = [F.expr(f"string({value}) AS value_{i}") for i, value in enumerate(values)]
+    sums = [F.expr(f"sum({tally.amount}) AS sum_{i}") for i, (_, tally) in enumerate(tallies)]
+    rows = ", ".join(
+        f"{literal(table)}, {literal(tally.name)}, value_{values.index(tally.value)}, sum_{i}"
+        for i, (table, tally) in enumerate(tallies)
+    )
+    stacked = f"stack({len(tallies)}, {rows}) AS (table_name, check_name, value, amount)"
+    return df.groupBy(*keys).agg(*sums).selectExpr(stacked)
