@@ -46,7 +46,7 @@ def test_trimming_keeps_tabs_case_and_inner_spaces(spark):
 
 def test_clock_seconds_cut_the_fraction_off_even_before_1970(spark):
     moments = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(1970, 1, 1, 0, 0, 1, 999_999)]
-    assert evaluate(spark, dates.clock_seconds("x"), WALL_CLOCK, moments) == [-1, 1]
+    assert evaluate(spark, F.expr(dates.clock_seconds_sql("x")), WALL_CLOCK, moments) == [-1, 1]
 
 
 def test_the_hour_that_the_session_zone_skips_is_an_hour_like_any_other(spark):

@@ -5,6 +5,7 @@ through the session's zone and shift them at clock changes, so none of those is
 """
 
 import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +19,25 @@ MONTH_NAMES = (
 _MONTH_KEY = "[0-9]{4}(0[1-9]|1[0-2])"
 
 
+def is_month_key(text: str) -> bool:
+    """Whether a text is a month written as `YYYYMM`."""
+    return re.fullmatch(_MONTH_KEY, text) is not None
+
+
 def parse_month(text: str) -> str:
     """Turn `YYYY-MM` or `YYYYMM` into the month key `YYYYMM`, refusing anything else."""
     key = str(text).replace("-", "")
-    if not re.fullmatch(_MONTH_KEY, key):
+    if not is_month_key(key):
         raise ValueError(f"{text!r} is not a month; write YYYY-MM or YYYYMM")
     return key
 
 
+def month_before(moment: date) -> str:
+    """The key of the calendar month before the one that a date or time lies in."""
+    year, month = divmod(moment.year * 12 + moment.month - 2, 12)
+    return f"{year:04}{month + 1:02}"
+
+
 def try_parse_month(text: Column) -> Column:
     """`parse_month` for a column, with null for what is not a month."""
     key = F.translate(text, "-", "")
@@ -77,11 +89,11 @@ def is_weekend(moment: str) -> Column:
     return F.expr(f"weekday({moment}) >= 5")
 
 
-def clock_seconds(moment: str) -> Column:
-    """Whole seconds on the wall clock since 1970, the fraction cut off."""
+def clock_seconds_sql(moment: str) -> str:
+    """SQL for the whole seconds on the wall clock since 1970, the fraction cut off."""
     # `unix_timestamp` rounds towards zero, which is upwards before 1970.
     rounded_up = f"{moment} < TIMESTAMP_NTZ '1970-01-01' AND extract(SECOND FROM {moment}) % 1 > 0"
-    return F.expr(f"unix_timestamp({moment}) - IF({rounded_up}, 1, 0)")
+    return f"(unix_timestamp({moment}) - IF({rounded_up}, 1, 0))"
 
 
 def hour_start(moment: str) -> Column:

@@ -12,16 +12,17 @@ SPACES = (
 
 def trim_spaces(column: str) -> Column:
     """The text without leading and trailing space separators."""
-    # Pure ASCII can only hold the plain space, which `trim` removes several times faster.
-    return F.expr(
-        f"IF(length({column}) = octet_length({column}),"
-        f" trim({column}), btrim({column}, '{SPACES}'))"
-    )
+    return F.expr(_trim_sql(column))
 
 
 def trimmed_or_null(column: str) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return F.nullif(trim_spaces(column), F.lit(""))
+    return F.expr(trimmed_or_null_sql(column))
+
+
+def trimmed_or_null_sql(column: str) -> str:
+    """SQL for `trimmed_or_null`."""
+    return f"nullif({_trim_sql(column)}, '')"
 
 
 def without_carriage_return(line: str) -> Column:
@@ -32,3 +33,9 @@ def without_carriage_return(line: str) -> Column:
 def plain_path(uri: str) -> Column:
     """A file's URI with its percent escapes undone. A plus sign stays a plus sign."""
     return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
+
+
+def _trim_sql(column: str) -> str:
+    # Pure ASCII can only hold the plain space, which `trim` removes several times faster.
+    is_ascii = f"length({column}) = octet_length({column})"
+    return f"IF({is_ascii}, trim({column}), btrim({column}, '{SPACES}'))"

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.dates import clock_seconds
+from tripmart.functions.dates import clock_seconds_sql
+from tripmart.functions.text import trimmed_or_null_sql
 from tripmart.operators.rows import blank_to_null, conform_columns
 from tripmart.schemas import MAX_TRIP_SECONDS
 
@@ -18,6 +19,7 @@ DEFECT_FLAGS = {
     "is_nonpositive_duration": "duration_seconds <= 0",
 }
 
+_SECONDS = f"{clock_seconds_sql('ended_at')} - {clock_seconds_sql('started_at')}"
 _KEPT_COLUMNS = (
     "ride_id",
     *RENAMES,
@@ -32,8 +34,7 @@ _KEPT_COLUMNS = (
 
 def trip_duration(trips: DataFrame) -> DataFrame:
     """Add `duration_seconds`: the second boundaries crossed, negative if the end comes first."""
-    seconds = clock_seconds("ended_at") - clock_seconds("started_at")
-    return trips.withColumn("duration_seconds", seconds)
+    return trips.withColumn("duration_seconds", F.expr(_SECONDS))
 
 
 def defect_flags(trips: DataFrame) -> DataFrame:
@@ -45,3 +46,11 @@ def stg_trips(landed: DataFrame) -> DataFrame:
     """Every landed trip, cleaned and flagged, so that later models reconcile with the source."""
     conformed = conform_columns(trip_duration(landed), _KEPT_COLUMNS, RENAMES)
     return defect_flags(blank_to_null(conformed, STATION_TEXT))
+
+
+def stg_trips_sql(landed: str) -> str:
+    """`stg_trips` as a statement over a named relation, which a catalog can keep as a view."""
+    derived = {"duration_seconds": _SECONDS} | {c: trimmed_or_null_sql(c) for c in STATION_TEXT}
+    kept = ", ".join(f"{derived.get(c, c)} AS {RENAMES.get(c, c)}" for c in _KEPT_COLUMNS)
+    flags = ", ".join(f"{rule} AS {flag}" for flag, rule in DEFECT_FLAGS.items())
+    return f"SELECT *, {flags} FROM (SELECT {kept} FROM {landed})"

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import is_position
 from tripmart.functions.sql import first_match, named
+from tripmart.operators.checkpoints import Measured, checkpoint_observing
+from tripmart.operators.joins import lookup
 from tripmart.operators.ordered import quantiles_of_tallies
-from tripmart.operators.rows import require_present, stack
+from tripmart.operators.rows import require_present, stack, union_all
 from tripmart.schemas import UNKNOWN
 
+_ENDS = ("start", "end")
+_END_COLUMNS = ("station_id", "station_name", "lat", "lng")
 # Station groups by the prefix of the id; the last one takes all other ids.
 _GROUP_PREFIXES = {"system": "SYS", "jersey_city": "JC", "nyc": ""}
 # The dimension's member for trips without a station, as SQL values.
@@ -26,21 +30,15 @@ _UNKNOWN_MEMBER = {
 _USUAL_NAME = {
     "station_name": "min_by(station_name, struct(station_name IS NULL, -n, station_name))",
 }
-_POSITION = {
-    "latitude": "max(median) FILTER (WHERE is_lat)",
-    "longitude": "max(median) FILTER (WHERE NOT is_lat)",
-    "observation_count": "max(n) FILTER (WHERE is_lat)",
-}
+_AXES = {"lat": "latitude", "lng": "longitude"}
+# A bucket is about 3 m wide. Values off the globe, and NaN, share the outermost two.
+_BUCKET = "int(floor(least(greatest({}, -181), 181) * 32768))"
 
 
 def stack_endpoints(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two rows per trip: `trip_end`, `station_id`, `station_name`, `lat` and `lng` of each end."""
-    ends = ("start", "end")
-    details = {
-        column: [f"{end}_{column}" for end in ends]
-        for column in ("station_id", "station_name", "lat", "lng")
-    }
-    return stack(staged, keep, trip_end=[repr(end) for end in ends], **details)
+    details = {column: [f"{end}_{column}" for end in _ENDS] for column in _END_COLUMNS}
+    return stack(staged, keep, trip_end=[repr(end) for end in _ENDS], **details)
 
 
 def int_station_observations(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,14 +46,21 @@ def int_station_observations(staged: DataFrame, keep: Sequence[str] = ()) -> Dat
     return require_present(stack_endpoints(staged, keep), ["station_id"]).drop("trip_end")
 
 
+def int_station_observations_sql(staged: str) -> str:
+    """The same as a statement over a named relation, which a catalog can keep as a view."""
+    values = ", ".join(f"{end}_{column}" for end in _ENDS for column in _END_COLUMNS)
+    ends = f"SELECT stack({len(_ENDS)}, {values}) AS ({', '.join(_END_COLUMNS)}) FROM {staged}"
+    return f"SELECT * FROM ({ends}) WHERE station_id IS NOT NULL"
+
+
 def station_profile(observations: DataFrame, by: Sequence[str] = ("station_id",)) -> DataFrame:
     """The usual name, exact median position and number of the sightings that have a position.
 
-    Trips report where the bike was, not the dock, hence the median. All three attributes are
-    tallied in one scan and shuffled by value, so the busiest station is spread like any other.
+    Trips report where the bike was, not the dock, hence the median. Nearly all those positions
+    differ, so a first scan only counts them in buckets, and a second ranks the values of the
+    buckets that hold the middle. The busiest station is spread like any other.
     """
-    tallies = _tallies(observations, by, "station_name", "lat", "lng")
-    return _medians(tallies).groupBy(*by).agg(*named(_USUAL_NAME | _POSITION))
+    return _profile(observations, by, ["station_name"])
 
 
 def station_group(stations: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def station_labels(observations: DataFrame) -> DataFrame:
 
 def name_tallies(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often (`n`) each station is seen with a position under each name."""
-    return _tallies(observations, [*by, "station_id"], "station_name")
+    return _tallies(require_present(observations, _AXES), [*by, "station_id"], "station_name")
 
 
 def labels_from_tallies(tallies: DataFrame) -> DataFrame:
@@ -92,8 +97,7 @@ def labels_from_tallies(tallies: DataFrame) -> DataFrame:
 
 def station_positions(observations: DataFrame) -> DataFrame:
     """The id and position columns of `dim_station`, without the cost of reading any name."""
-    tallies = _tallies(observations, ["station_id"], "lat", "lng")
-    return _medians(tallies).groupBy("station_id").agg(*named(_POSITION))
+    return _profile(observations, ["station_id"], [])
 
 
 def station_places(stations: DataFrame) -> DataFrame:
@@ -108,18 +112,48 @@ def one_row_per_key(labelled: DataFrame, key: str = "station_id") -> DataFrame:
     return labelled.where(f"{key} != '{UNKNOWN}' OR station_group = 'unknown'")
 
 
-def _tallies(observations: DataFrame, by: Sequence[str], *attributes: str) -> DataFrame:
-    """How often (`n`) the placed sightings show each value of an attribute; the others are null."""
-    return (
-        require_present(observations, ["lat", "lng"])
-        .groupingSets([[*by, attribute] for attribute in attributes], *by, *attributes)
-        .agg(F.expr("count(*) AS n"))
+def _profile(observations: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
+    placed = require_present(observations, _AXES)
+    bands, most_values = _middle_bands(placed, by, names)
+    edges = bands.bounding(bands.df.drop(*names, "observation_count"))
+    # Moving all other values to the edges of the band leaves the median exactly where it is.
+    banded = lookup(placed, edges, by, "inner").withColumns(
+        {axis: F.expr(f"least(greatest({axis}, {axis}_from), {axis}_to)") for axis in _AXES}
     )
+    axes = _tallies(banded, by, *_AXES).selectExpr(
+        *by, "IF(lat IS NULL, 'lng', 'lat') AS axis", "coalesce(lat, lng) AS value", "n"
+    )
+    medians = quantiles_of_tallies(axes, [*by, "axis"], "value", {"median": 0.5}, most_values)
+    columns = {name: f"max({name})" for name in names}
+    columns |= {name: f"max(median) FILTER (WHERE axis = '{axis}')" for axis, name in _AXES.items()}
+    columns |= {"observation_count": "max(observation_count)"}
+    return union_all([bands.df, medians]).groupBy(*by).agg(*named(columns))
+
 
+def _middle_bands(placed: DataFrame, by: Sequence[str], names: list[str]) -> tuple[Measured, int]:
+    """Per station its name, its count and, on each axis, a narrow band that holds the median.
 
-def _medians(tallies: DataFrame) -> DataFrame:
-    """Reduce the tallies of each axis to their `median` and sum `n`. Tallies of names stay."""
-    others = [column for column in tallies.columns if column not in ("lat", "lng", "n")]
-    is_lat = "CASE WHEN lat IS NOT NULL THEN true WHEN lng IS NOT NULL THEN false END AS is_lat"
-    axes = tallies.selectExpr(*others, is_lat, "coalesce(lat, lng) AS value", "n")
-    return quantiles_of_tallies(axes, [*others, "is_lat"], "value", {"median": 0.5})
+    Also returns a bound on the number of values in any one band.
+    """
+    buckets = {f"{axis}_bucket": F.expr(_BUCKET.format(axis)) for axis in _AXES}
+    extremes = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
+    tallies = _tallies(placed.withColumns(buckets), by, *names, *buckets, **extremes)
+    station, ranks, columns = Window.partitionBy(*by), {}, dict(_USUAL_NAME if names else {})
+    for axis in _AXES:
+        own = F.sum(F.when(F.isnotnull(f"{axis}_bucket"), F.col("n")))
+        through, half = own.over(station.orderBy(*buckets)), own.over(station) / 2
+        holds_middle = (through >= half) & (through - F.col("n") <= half)
+        ranks[f"{axis}_middle"] = F.isnotnull(f"{axis}_bucket") & holds_middle
+        columns[f"{axis}_from"] = f"min(min_{axis}) FILTER (WHERE {axis}_middle)"
+        columns[f"{axis}_to"] = f"max(max_{axis}) FILTER (WHERE {axis}_middle)"
+    columns["observation_count"] = "sum(n) FILTER (WHERE lat_bucket IS NOT NULL)"
+    columns["inside"] = "sum(n) FILTER (WHERE lat_middle OR lng_middle)"
+    bands = tallies.withColumns(ranks).groupBy(*by).agg(*named(columns))
+    stored, seen = checkpoint_observing(bands, most="coalesce(max(inside), 0)")
+    return stored, seen["most"]
+
+
+def _tallies(placed: DataFrame, by: Sequence[str], *attributes: str, **also: str) -> DataFrame:
+    """How often (`n`) the sightings show each value of an attribute; the others are null."""
+    sets = [[*by, attribute] for attribute in attributes]
+    return placed.groupingSets(sets, *by, *attributes).agg(*named({"n": "count(*)", **also}))

@@ -1,5 +1,6 @@
 """Running totals, ranks and exact quantiles for groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,8 @@ def running_totals(
     """
     table = measure(table)
     most_rows = limit(table.df.sparkSession, GROUP_ROWS)
+    if table.rows > most_rows and not by:
+        return _sliced_totals(table.df, by, order, weights, table.rows // most_rows + 1)
     if table.rows > most_rows:
         sizes = table.df.groupBy(*by).agg(F.expr("count(*) AS _size"))
         large, seen = checkpoint_observing(sizes.where(f"_size > {most_rows}"), rows="sum(_size)")
@@ -50,13 +53,20 @@ def exact_quantiles(
 
 
 def quantiles_of_tallies(
-    tallies: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
+    tallies: DataFrame,
+    by: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    most_values: float = math.inf,
 ) -> DataFrame:
     """`exact_quantiles` from rows that say how often (`n`) a group holds each `value`.
 
     Spark's own `percentile` keeps all of a group's distinct values in one buffer. Here the
-    wanted ranks are found by running totals instead.
+    wanted ranks are found by running totals instead. If no group has more than `most_values`, and
+    one task may take so many, the tallies need not be stored and measured first.
     """
+    fits = most_values <= limit(tallies.sparkSession, GROUP_ROWS)
+    totals = (_window_totals if fits else running_totals)(tallies, by, [value], ["n"])
     neighbours, interpolated = [], {}
     for name, fraction in fractions.items():
         for side in ("floor", "ceil"):
@@ -68,8 +78,7 @@ def quantiles_of_tallies(
             f"IF({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})"
         )
     return (
-        running_totals(tallies, by, [value], ["n"])
-        .groupBy(*by)
+        totals.groupBy(*by)
         .agg(F.expr("sum(n) AS n"), *neighbours)
         .withColumns(interpolated)
         .drop(*[f"_{side}_{name}" for name in fractions for side in ("floor", "ceil")])
