@@ -4,10 +4,11 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import build
+from tests.support import build, messy
 from tests.support.build import dock, trip
 from tests.support.compare import rows, run_sql
 from tripmart.analytics.weather import daily_weather_demand
@@ -157,6 +158,24 @@ def test_the_weather_model_ignores_held_out_counts(spark, small_dir):
     assert rows(first) == rows(second)
 
 
+def test_the_forecast_ignores_the_trips_of_its_horizon(spark, small_dir, tmp_path):
+    names = ("raw_trips", "weather_readings")
+    tables = {name: pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in names}
+    honest = queries.station_demand_forecast(spark, small_dir)
+    first, station = honest.selectExpr("min(date_day)", "min(station_key)").first()
+    tables["raw_trips"] += [trip("1", f"{first} 00:00", origin=station)] * 500
+    flooded = queries.station_demand_forecast(spark, messy.write_tables(tmp_path, tables))
+    assert rows(flooded.drop("trips_started")) == rows(honest.drop("trips_started"))
+    assert flooded.where("trips_started >= 500").count() == 1
+
+
+def test_a_trip_alone_in_its_distance_class_gets_a_pace_score(spark):
+    usual = [trip("usual", seconds=500 + n, destination=dock("B", lat=40.76)) for n in range(99)]
+    alone = trip("alone", seconds=5, destination=dock("C", lat=41.5))
+    scores = anomalies.trip_anomaly_scores(build.staged(spark, [*usual, alone]))
+    assert rows(scores.where("pace_score IS NULL OR pace_score > 5"), "ride_id") == [("alone",)]
+
+
 def test_nothing_to_learn_from_gives_null_predictions(spark):
     late = [trip("1", "2024-12-01")]
     for model, df in (

@@ -9,7 +9,7 @@ from tripmart.models.staging import COORDINATES
 from tripmart.models.trips import trip_details
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
-from tripmart.operators.ordered import exact_quantiles
+from tripmart.operators.ordered import quantiles_of_tallies
 from tripmart.operators.rows import stack
 
 _LOG_SECONDS = "sign(duration_seconds) * log1p(abs(duration_seconds))"
@@ -23,15 +23,17 @@ _FACTORS = {
 }
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
-# Fewer peers than this, or a narrower spread, would make anything look extreme.
-_MIN_PEERS, _MIN_SPREAD = 20, 0.1
+# The norm of all trips weighs as much as so many peers in the norm of each group.
+_POOLED_WEIGHT = 20
+# A narrower spread would make anything look extreme.
+_MIN_SPREAD = 0.1
 
 
 def trip_anomaly_scores(staged: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score every trip on four factors, each in robust standard deviations from the usual.
 
     `anomaly_score` is the length of the four together, `main_factor` the largest of them, and
-    `is_anomaly` marks scores above the threshold. A factor that cannot be judged is null.
+    `is_anomaly` marks scores above the threshold. A factor is null if the trip has no such value.
     `is_flagged` tells whether the fixed rules already caught the trip's duration.
     """
     trips = trip_details(staged).withColumn("distance_m", haversine_m(*COORDINATES))
@@ -62,7 +64,11 @@ def trip_anomaly_scores(staged: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 
 def _norms(trips: DataFrame) -> DataFrame:
-    """The median (`centre`) and robust `spread` per factor and peers, from finely binned values."""
+    """The median (`centre`) and robust `spread` per factor and peers, from finely binned values.
+
+    Each group's quartiles are shrunk towards those of all trips, the more the smaller it is. So
+    a trip without peers is still judged, and not against itself.
+    """
     values = stack(
         trips,
         [],
@@ -72,9 +78,22 @@ def _norms(trips: DataFrame) -> DataFrame:
     )
     quartiles = {"low": 0.25, "centre": 0.5, "high": 0.75}
     spread = f"greatest((high - low) / {_QUARTILE_SPAN}, {_MIN_SPREAD}) AS spread"
+    tallies = (
+        values.where("value IS NOT NULL")
+        .groupingSets([values.columns, ["factor", "value"]], *values.columns)
+        .agg(F.expr("grouping(peers) = 1 AS is_pooled"), F.expr("count(*) AS n"))
+    )
+    shrunk = {
+        name: F.expr(
+            f"(n * {name} + {_POOLED_WEIGHT} * max(IF(is_pooled, {name}, NULL))"
+            f" OVER (PARTITION BY factor)) / (n + {_POOLED_WEIGHT})"
+        )
+        for name in quartiles
+    }
     return (
-        exact_quantiles(values, ["factor", "peers"], "value", quartiles)
-        .where(f"n >= {_MIN_PEERS}")
+        quantiles_of_tallies(tallies, ["factor", "peers", "is_pooled"], "value", quartiles)
+        .withColumns(shrunk)
+        .where("NOT is_pooled")
         .selectExpr("factor", "peers", "centre", spread)
     )
 
