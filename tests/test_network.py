@@ -1,6 +1,7 @@
 """The network jobs against textbook algorithms."""
 
 import heapq
+import random
 from collections import Counter, defaultdict
 from statistics import median
 
@@ -13,6 +14,7 @@ from tests.support.compare import rows, run_sql
 from tripmart.network import components, paths, queries
 from tripmart.network.communities import station_communities
 from tripmart.network.graph import flow_edges
+from tripmart.network.rezoning import best_zones
 from tripmart.sql_twins import twin
 
 
@@ -62,7 +64,7 @@ def greedy_modularity(terms):
     return terms.trace()
 
 
-def test_pagerank_is_the_fixed_point(spark, messy_dir, rides):
+def test_pagerank_is_the_fixed_point(spark, messy_dir, rides, either_plan):
     stations, flows = flow_matrix(rides)
     flows[flows.sum(1) == 0] = 1
     steps = 0.85 * (flows / flows.sum(1, keepdims=True)).T
@@ -98,7 +100,7 @@ def test_the_quickest_way_may_be_long_and_ties_go_to_fewer_legs(spark, either_pl
     assert found == list(zip("ABCDEFG", range(0, 70, 10), [0, 1, 1, 2, 3, 4, 5]))
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component(spark, either_plan):
     chain = [f"s{number:03}" for number in range(200)]
     links = [*zip(chain, chain[1:]), ("alone", "alone"), ("alone", "UNKNOWN"), ("UNKNOWN", "s005")]
     found = rows(components.station_components(flow_edges(fact_of(spark, links))))
@@ -115,6 +117,34 @@ def test_zones_of_a_small_network_come_near_the_best_of_all_zonings(spark):
     assert found[-1] == ("I", "I", 1)
 
 
+def random_links(seed):
+    draw = random.Random(seed)
+    stations = "ABCDEFGH"[: draw.randint(3, 8)]
+    return [tuple(draw.sample(stations, 2)) for _ in range(draw.randint(3, 25))]
+
+
+def best_modularity(terms):
+    zonings = np.array(all_zonings(len(terms)))
+    return ((zonings[:, None] == zonings[:, :, None]) * terms).sum(axis=(1, 2)).max()
+
+
+@pytest.mark.parametrize("links", ["AB AB AE BC BF".split(), random_links(0), random_links(5)])
+def test_weakly_divided_networks_against_all_zonings(spark, either_plan, links):
+    stations, flows = flow_matrix([tuple(link) for link in links])
+    terms = modularity_terms(flows)
+    found = rows(station_communities(flow_edges(fact_of(spark, links))))
+    zones = [stations.index(zone) for _, zone, _ in found]
+    assert modularity(terms, zones) >= 0.8 * best_modularity(terms) - 1e-12
+
+
+def test_redrawing_escapes_from_a_single_zone_in_hundreds_of_networks():
+    for seed in range(300):
+        _, flows = flow_matrix(random_links(seed))
+        terms = modularity_terms(flows)
+        zones = best_zones(terms, flows + flows.T, np.zeros(len(terms), int), seed)
+        assert modularity(terms, zones) >= 0.8 * best_modularity(terms) - 1e-12
+
+
 def test_zones_of_the_stored_trips_match_greedy_merging(spark, messy_dir, rides):
     stations, flows = flow_matrix(rides)
     terms = modularity_terms(flows)

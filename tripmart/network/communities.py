@@ -1,5 +1,10 @@
-"""Service zones of high modularity, by the Louvain method (Blondel et al., 2008) in parallel."""
+"""Service zones of high modularity.
 
+The Louvain method (Blondel et al., 2008), run in parallel, gives a first zoning. It only ever
+merges, so its zones are then redrawn on the original graph until they are provably near the best.
+"""
+
+import logging
 from itertools import count
 from typing import NamedTuple
 
@@ -7,17 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import literal
-from tripmart.network.graph import contract, name_parts, undirected
+from tripmart.network.graph import contract, follow, name_parts, undirected
+from tripmart.network.rezoning import NOISE, rezone
 from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import KeyedRows, lookup
 from tripmart.operators.ordered import running_totals
 
+log = logging.getLogger(__name__)
+
 # A level ends when the moves still on offer promise less than this share of its modularity.
 _WORTH_A_SWEEP = 0.02
 # The sweeps in a row that may fail to improve a zoning before it is taken as it is.
 _PATIENCE = 8
-# Differences in modularity below this are rounding.
-_NOISE = 1e-12
+# The search is given up once so many redrawings in a row, each with new blocks, gain nothing.
+_IDLE_PASSES = 2
 
 
 class _Zoning(NamedTuple):
@@ -32,18 +40,51 @@ class _Zoning(NamedTuple):
     keenest: str
 
 
-def station_communities(edges: DataFrame) -> DataFrame:
+def station_communities(edges: DataFrame, share_of_best: float = 0.8) -> DataFrame:
     """Each station of `flow_edges` with the `zone_id` and `zone_size` of its zone.
 
-    Nodes move to the neighbouring zone that suits them best, the zones then become the nodes of
-    a smaller graph, and so on. Chance comes from hashes only, so the zones are repeatable.
+    The search stops when the modularity reaches `share_of_best` of a ceiling that no zoning can
+    exceed. That ceiling is loose for weakly divided networks; there the search goes on until
+    redrawing gains nothing at all. Chance comes from seeds only, so the zones are repeatable.
     """
     stations, seen = checkpoint_observing(undirected(edges), volume="sum(weight)")
-    graph, merges = stations.df, []
-    while seen["volume"] and (zones := _improved_zones(graph, seen["volume"])):
+    graph, volume = stations.df, seen["volume"]
+    if not volume:
+        return name_parts(graph, [], "zone")
+    zones, ceiling = _merged_zones(graph, volume), _ceiling(graph, volume)
+    reached = [_modularity(contract(graph, zones), volume)]
+    while reached[-1] < share_of_best * ceiling:
+        if len(reached) > _IDLE_PASSES and reached[-1] <= reached[-1 - _IDLE_PASSES] + NOISE:
+            break
+        zones = rezone(graph, zones, volume, seed=len(reached))
+        reached.append(_modularity(contract(graph, zones), volume))
+    log.info("the zones have modularity %.4f, and none can exceed %.4f", reached[-1], ceiling)
+    return name_parts(graph, [zones], "zone")
+
+
+def _modularity(graph: DataFrame, volume: int) -> float:
+    """The modularity of a graph whose nodes are the zones."""
+    term = f"sum(IF(src = dst, weight, 0)) / {volume} - pow(sum(weight) / {volume}, 2) AS term"
+    return graph.groupBy("src").agg(F.expr(term)).selectExpr("sum(term)").first()[0]
+
+
+def _ceiling(graph: DataFrame, volume: int) -> float:
+    """The modularity if every pair that gains by it shared a zone, and no other pair did."""
+    shares = measure(graph.groupBy("src").agg(F.expr(f"sum(weight) / {volume}")))
+    for end in ("src", "dst"):
+        graph = lookup(graph, shares.renamed(end, f"{end}_share"), end)
+    term = f"weight / {volume} - src_share * dst_share"
+    return graph.selectExpr(f"sum(IF(src = dst, {term}, greatest({term}, 0)))").first()[0]
+
+
+def _merged_zones(stations: DataFrame, volume: int) -> Measured:
+    """Nodes join the zone that suits them best, the zones become the next nodes, and so on."""
+    graph, merges = stations, []
+    while zones := _improved_zones(graph, volume):
         merges.append(zones)
         graph = checkpoint(contract(graph, zones), in_loop=True)
-    return name_parts(stations.df, merges, "zone")
+    alone = stations.where("src = dst").selectExpr("src AS node", "src AS part")
+    return measure(follow(alone, merges))
 
 
 def _improved_zones(graph: DataFrame, volume: int) -> Measured | None:
@@ -55,10 +96,10 @@ def _improved_zones(graph: DataFrame, volume: int) -> Measured | None:
     alone = best = _assess(links, Measured(nodes, degrees.rows, 2 * degrees.size_bytes), volume)
     setbacks = 0
     for sweep in count():
-        if setbacks > _PATIENCE or best.promise <= max(_WORTH_A_SWEEP * best.modularity, _NOISE):
+        if setbacks > _PATIENCE or best.promise <= max(_WORTH_A_SWEEP * best.modularity, NOISE):
             break
         trial = _assess(links, _move(best, sweep, share=0.7**setbacks), volume)
-        if trial.modularity > best.modularity + _NOISE:
+        if trial.modularity > best.modularity + NOISE:
             best, setbacks = trial, 0
         else:
             setbacks += 1
