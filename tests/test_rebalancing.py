@@ -1,5 +1,6 @@
 """Transfer plans move exactly the surplus bikes, over nearly the least distance."""
 
+import logging
 import random
 from collections import Counter
 
@@ -61,6 +62,7 @@ def assert_sound_and_short(moves, rides, places, slack):
         wanted = [places[station] for when, station in (-surplus).elements() if when == day]
         least += least_cost(np.array([[metres(*a, *b) for b in wanted] for a in spare]))
     assert least - 1e-3 <= length <= slack * least
+    return least
 
 
 @settings(deadline=None, derandomize=True, database=None)
@@ -85,7 +87,8 @@ def test_the_stored_trips(spark, messy_dir):
     assert_sound_and_short(rows(queries.rebalancing_moves(spark, messy_dir)), placed, places, 1.05)
 
 
-def test_a_day_that_needs_many_blocks(spark):
+def test_a_day_that_needs_many_blocks(spark, either_plan, caplog):
+    caplog.set_level(logging.INFO, "tripmart.network.rebalancing")
     rng = random.Random(5)
     places = {f"s{n}": (40.7 + rng.random() / 10, -74 + rng.random() / 10) for n in range(500)}
     docks = [dock(name, name, *place) for name, place in places.items()]
@@ -93,7 +96,25 @@ def test_a_day_that_needs_many_blocks(spark):
     stations = station_positions(int_station_observations(build.staged(spark, trips)))
     moves = rebalancing_moves(build.fact(spark, trips), stations, block_size=48)
     rides = [(t["started_at"].date(), t["start_station_id"], t["end_station_id"]) for t in trips]
-    assert_sound_and_short(rows(moves), rides, places, 1.3)
+    least = assert_sound_and_short(rows(moves), rides, places, 1.3)
+    assert 0.6 * least < caplog.records[-1].args[1] <= least
+
+
+def test_thousands_of_stations_against_a_known_optimum(spark, caplog):
+    # Every bike is ridden due north. No plan undoes that in less than the same ways back.
+    caplog.set_level(logging.INFO, "tripmart.network.rebalancing")
+    rng, trips, least = random.Random(1), [], 0
+    for number in range(2500):
+        lat, lng, north = 40.5 + rng.random() / 4, -74 + rng.random() / 4, rng.random() / 50
+        ends = dock(f"a{number}", "a", lat, lng), dock(f"b{number}", "b", lat + north, lng)
+        trips.append(trip("1", origin=ends[0], destination=ends[1]))
+        least += metres(lat, lng, lat + north, lng)
+    stations = station_positions(int_station_observations(build.staged(spark, trips)))
+    moves = rows(rebalancing_moves(build.fact(spark, trips), stations))
+    assert len({station for move in moves for station in move[1:3]}) == 2 * len(moves) == 5000
+    length, bound = caplog.records[-1].args
+    assert length == pytest.approx(sum(bikes * distance for *_, bikes, distance in moves))
+    assert bound <= least <= length <= 1.5 * bound
 
 
 def test_no_trips_give_no_rows(spark, empty_dir):

@@ -1,14 +1,13 @@
 """Bike transfers that undo each day's net flows over a short total distance.
 
 A day is a transportation problem. It is cut into balanced blocks of nearby stations, each small
-enough for one task. If a day needs several blocks, its transfers are regrouped along shifted
-borders and solved again until that stops paying. The plan is feasible after every pass.
+enough for one task. Its transfers are then regrouped along shifted borders and solved again, until
+a lower bound on all plans shows this one to be short enough. It is feasible after every pass.
 """
 
-import math
+import logging
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,46 +16,57 @@ from tripmart.functions.geo import cartesian, haversine_m, z_order
 from tripmart.functions.sql import sums
 from tripmart.models.stations import station_places
 from tripmart.models.trips import STATION_KEYS
-from tripmart.network.transport import short_transport
-from tripmart.operators.checkpoints import Measured, checkpoint_observing, measure
+from tripmart.network.bounds import least_lengths
+from tripmart.network.transport import distances, short_transport
+from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordered import running_totals
 from tripmart.operators.rows import stack, union_all
-from tripmart.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
+from tripmart.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from tripmart.session import task_count
 
-_BLOCK = ("trip_date", "block", "is_whole_day")
+log = logging.getLogger(__name__)
+
+_BLOCK = ("trip_date", "block")
 _PLACE = ("place_id", "place_lat", "place_lng")
 _FROM = {"from_station": TEXT, "from_lat": DOUBLE, "from_lng": DOUBLE}
 _TO = {"to_station": TEXT, "to_lat": DOUBLE, "to_lng": DOUBLE}
-_MOVES = schema(trip_date=DATE, block=LONG, is_whole_day=FLAG, **_FROM, **_TO, bikes=LONG)
-# Passes go on while the last two saved this share of the distance. One alone may be unlucky.
-_WORTH_A_PASS = 0.05
+_MOVES = schema(trip_date=DATE, block=LONG, **_FROM, **_TO, bikes=LONG)
+# A plan that so many passes in a row shorten by less than this share has come to rest.
+_IDLE_PASSES, _AT_REST = 3, 1e-3
 # In degrees. Multiples of an irrational number move the borders of cells of every size.
 _BORDER_SHIFT = 0.6180339887
 
 
-def rebalancing_moves(fact: DataFrame, stations: DataFrame, block_size: int = 512) -> DataFrame:
+def rebalancing_moves(
+    fact: DataFrame, stations: DataFrame, slack: float = 1.5, block_size: int = 1024
+) -> DataFrame:
     """Per day, the `bikes` to take `from_station` `to_station`, and their `distance_m`.
 
-    A day with up to four times `block_size` stations is one block and needs one pass. The blocks
-    of a larger day hold at most `block_size` transfers each.
+    Passes end once the bike-metres of all days are proven to be at most `slack` times the least
+    possible. Should the plan and the bound both come to rest short of that, a warning gives them.
+    A block has at most `block_size` stations that give and as many that take.
     """
-    blocks = _first_blocks(_surpluses(fact, measure(station_places(stations))), block_size)
-    open_effort = "sum(IF(is_whole_day, 0, bikes * distance_m))"
-    settled, efforts = [], [math.inf, math.inf]
-    for attempt in count(1):
-        moves, seen = checkpoint_observing(_solve(blocks), in_loop=True, effort=open_effort)
-        if not seen["effort"] or seen["effort"] > (1 - _WORTH_A_PASS) * efforts[-2]:
+    surpluses = checkpoint(_surpluses(fact, measure(station_places(stations))))
+    blocks, bounds, lengths, can_refine = _first_blocks(surpluses, block_size), [], [], True
+    for attempt in count():
+        length = "coalesce(sum(bikes * distance_m), 0)"
+        moves, seen = checkpoint_observing(_solve(blocks), in_loop=True, length=length)
+        lengths.append(seen["length"])
+        if can_refine:
+            bound, can_refine = least_lengths(surpluses, attempt, 2 * block_size)
+            bounds.append(bound)
+            best = union_all(bounds).groupBy("trip_date").agg(F.expr("max(length) AS length"))
+            least = best.selectExpr("coalesce(sum(greatest(length, 0)), 0)").first()[0]
+        log.info("the plan has %.0f bike-metres, and none has under %.0f", lengths[-1], least)
+        if lengths[-1] <= slack * least:
             break
-        efforts.append(seen["effort"])
-        settled.append(moves.df.where("is_whole_day"))
-        shift = attempt * _BORDER_SHIFT % 90
-        blocks = _regroup(moves.df.where("NOT is_whole_day"), shift, block_size)
-    return (
-        union_all([*settled, moves.df])
-        .groupBy("trip_date", "from_station", "to_station")
-        .agg(*sums(["bikes"]), F.expr("max(distance_m) AS distance_m"))
+        if attempt >= _IDLE_PASSES and lengths[-1] > (1 - _AT_REST) * lengths[-1 - _IDLE_PASSES]:
+            log.warning("the plan rests at %.0f bike-metres, its bound at %.0f", lengths[-1], least)
+            break
+        blocks = _regroup(moves.df, (attempt + 1) * _BORDER_SHIFT % 90, block_size)
+    return moves.df.groupBy("trip_date", "from_station", "to_station").agg(
+        *sums(["bikes"]), F.expr("max(distance_m) AS distance_m")
     )
 
 
@@ -71,32 +81,31 @@ def _surpluses(fact: DataFrame, places: Measured) -> DataFrame:
         .agg(*sums(["surplus"]))
         .where("surplus != 0")
     )
-    return lookup(surpluses, places, "place_id")
+    position = z_order("place_lat", "place_lng")
+    return lookup(surpluses, places, "place_id").withColumn("position", position)
 
 
 def _first_blocks(surpluses: DataFrame, block_size: int) -> DataFrame:
-    """Line up spare and wanted bikes along a space-filling curve, and cut both lines alike."""
-    sides = surpluses.withColumns(
-        {
-            "position": z_order("place_lat", "place_lng"),
-            "spare": F.expr("greatest(surplus, 0)"),
-            "wanted": F.expr("greatest(-surplus, 0)"),
-            "stations": F.lit(1),
-        }
-    )
-    counters = ["spare", "wanted", "stations"]
-    # A station's bikes run from `first` to `last` in their line, and may span several blocks.
-    spans = running_totals(sides, ["trip_date"], ["position", "place_id"], counters).selectExpr(
-        "*",
-        f"stations_total <= {4 * block_size} AS is_whole_day",
-        f"IF(is_whole_day, spare_total, {block_size}) AS width",
-        "IF(spare > 0, spare_before, wanted_before) AS first",
-        "first + abs(surplus) - 1 AS last",
+    """Line up spare and wanted bikes along a space-filling curve, and cut both lines alike.
+
+    The cuts lie at every `block_size`-th station of either line.
+    """
+    sides = surpluses.selectExpr("*", "surplus > 0 AS gives", "abs(surplus) AS bikes", "1 AS docks")
+    order, counters = ["position", "place_id"], ["bikes", "docks"]
+    lines = checkpoint(running_totals(sides, ["trip_date", "gives"], order, counters))
+    cuts = (
+        lines.where(f"docks_before % {block_size} = 0")
+        .groupBy("trip_date")
+        .agg(F.expr("sort_array(collect_set(bikes_before)) || array(max(bikes_total)) AS cuts"))
     )
-    in_block = "least(last + 1, (block + 1) * width) - greatest(first, block * width)"
+    # A station's bikes may span several blocks.
+    first = "size(filter(cuts, cut -> cut <= bikes_before)) - 1L"
+    last = "size(filter(cuts, cut -> cut < bikes_before + bikes)) - 1L"
+    in_block = "least(bikes_before + bikes, cuts[block + 1]) - greatest(bikes_before, cuts[block])"
     return (
-        spans.withColumn("block", F.expr("explode(sequence(first DIV width, last DIV width))"))
-        .withColumn("surplus", F.expr(f"IF(spare > 0, 1, -1) * ({in_block})"))
+        lookup(lines, cuts, "trip_date")
+        .withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumn("surplus", F.expr(f"IF(gives, 1, -1) * ({in_block})"))
         .select(*_BLOCK, *_PLACE, "surplus")
     )
 
@@ -106,12 +115,8 @@ def _regroup(moves: DataFrame, shift: float, block_size: int) -> DataFrame:
     midpoint = [f"(from_{axis} + to_{axis}) / 2 + {shift}D" for axis in ("lat", "lng")]
     located = moves.withColumns({"position": z_order(*midpoint), "moves": F.lit(1)})
     order = ["position", "from_station", "to_station", "block"]
-    numbered = running_totals(located, ["trip_date"], order, ["moves"]).withColumns(
-        {
-            "block": F.expr(f"moves_before DIV {block_size}"),
-            "is_whole_day": F.expr(f"moves_total <= {block_size}"),
-        }
-    )
+    block = F.expr(f"moves_before DIV {block_size}")
+    numbered = running_totals(located, ["trip_date"], order, ["moves"]).withColumn("block", block)
     ends = dict(zip(_PLACE, zip(_FROM, _TO)))
     return stack(numbered, _BLOCK, **ends, surplus=["bikes", "-bikes"])
 
@@ -132,9 +137,7 @@ def _solve_block(block: pa.Table) -> pa.Table:
     stations = block.sort_by("place_id")
     surplus = stations["surplus"].to_numpy()
     givers, takers = stations.filter(surplus > 0), stations.filter(surplus < 0)
-    gaps = [np.subtract.outer(givers[axis].to_numpy(), takers[axis].to_numpy()) for axis in "xyz"]
-    metres = np.sqrt(sum(gap * gap for gap in gaps))
-    bikes = short_transport(metres, surplus[surplus > 0], -surplus[surplus < 0])
+    bikes = short_transport(distances(givers, takers), surplus[surplus > 0], -surplus[surplus < 0])
     giver, taker = bikes.nonzero()
     sources, targets = givers.select(_BLOCK + _PLACE).take(giver), takers.select(_PLACE).take(taker)
     return pa.table([*sources.columns, *targets.columns, bikes[giver, taker]], _MOVES.names)

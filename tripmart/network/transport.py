@@ -5,6 +5,7 @@ the least possible, and the work is a few hundred matrix products whatever the l
 """
 
 import numpy as np
+import pyarrow as pa
 
 # Scaling ends when every station's total is this close, or after this many turns.
 _CLOSE_ENOUGH, _MOST_TURNS = 0.01, 30
@@ -12,6 +13,17 @@ _CLOSE_ENOUGH, _MOST_TURNS = 0.01, 30
 _FINEST_SHARE, _FINEST_M = 0.01, 0.001
 
 
+def distances(givers: pa.Table, takers: pa.Table) -> np.ndarray:
+    """The straight lines in metres between two tables of places with `x`, `y` and `z`."""
+    gaps = (np.subtract.outer(givers[axis].to_numpy(), takers[axis].to_numpy()) for axis in "xyz")
+    return np.sqrt(sum(gap * gap for gap in gaps))
+
+
+def taker_prices(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Prices in metres at which givers serve the takers with the least distance plus price."""
+    return _fractional_plan(metres, supply, demand)[1]
+
+
 def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     """How many bikes each giver (row) sends to each taker (column). The totals must balance.
 
@@ -21,7 +33,7 @@ def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray)
     sent, spare, wanted = np.zeros(metres.shape, np.int64), supply.copy(), demand.copy()
     while spare.any():
         givers, takers = spare.nonzero()[0], wanted.nonzero()[0]
-        plan = _fractional_plan(metres[np.ix_(givers, takers)], spare[givers], wanted[takers])
+        plan, _ = _fractional_plan(metres[np.ix_(givers, takers)], spare[givers], wanted[takers])
         certainty = plan / np.minimum.outer(spare[givers], wanted[takers])
         rows, columns = (certainty >= certainty.max() / 2).nonzero()
         surest_first = np.argsort(-certainty[rows, columns], kind="stable")
@@ -33,21 +45,23 @@ def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray)
     return sent
 
 
-def _fractional_plan(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+def _fractional_plan(
+    metres: np.ndarray, supply: np.ndarray, demand: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Start from a plan that hardly minds distance. Squaring it halves its `blur` each time."""
     blur = metres.max() + _FINEST_M
-    plan = np.exp(-metres / blur)
+    plan, prices = np.exp(-metres / blur), np.zeros(len(demand))
     while True:
-        _scale(plan, supply, demand)
+        prices -= blur * np.log(_scale(plan, supply, demand))
         if blur <= max(_FINEST_SHARE * np.vdot(plan, metres) / supply.sum(), _FINEST_M):
-            return plan
+            return plan, prices
         # The floor keeps every pair possible, so that scaling never divides by zero.
         plan *= np.maximum(plan, 1e-50, out=plan)
         blur /= 2
 
 
-def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> None:
-    """Scale rows and columns in turn, so that they add up to the supply and the demand."""
+def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Scale rows and columns in turn to the supply and the demand; return the columns' factors."""
     pull = np.ones(len(demand))
     for _ in range(_MOST_TURNS):
         push = supply / (plan @ pull)
@@ -56,3 +70,4 @@ def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> None:
             break
     plan *= push[:, None]
     plan *= pull
+    return pull
