@@ -62,15 +62,22 @@ def csv_text(trips, columns=TRIP_COLUMNS, **dialect):
     return text.getvalue()
 
 
-def write_zip(path: Path, members):
+def write_zip(path: Path, members, method=zipfile.ZIP_DEFLATED):
     """Write an archive from member names and contents, or from a list of trips."""
     path.parent.mkdir(parents=True, exist_ok=True)
     members = members if isinstance(members, dict) else {"trips.csv": csv_text(members)}
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(path, "w", method) as archive:
         for name, content in members.items():
             archive.writestr(name, content)
 
 
+def write_corrupt_zip(path: Path, method):
+    """Write an archive that opens, but whose packed member is corrupted on purpose."""
+    write_zip(path, [trip(str(number)) for number in range(50)], method)
+    whole = path.read_bytes()
+    path.write_bytes(whole[:60] + bytes(20) + whole[80:])
+
+
 def edge_trips():
     """Ten rows of January's file that sit on the boundaries of the rules. Seven of them land."""
     alpha, bravo = dock("5329.10", "Alpha", 40.0), dock("JC009", "Bravo", 41.0)

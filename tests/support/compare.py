@@ -27,11 +27,10 @@ def run_sql(data_dir, statement) -> pa.Table:
 
 
 def assert_same_rows(df, expected: pa.Table):
-    """Both hold the same rows equally often. Only floats may differ, in their last digits."""
+    """Both have the same columns and rows. Only floats may differ, in their last digits."""
     found = df.toArrow()
-    assert sorted(found.column_names) == sorted(expected.column_names)
+    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
-    expected = pa.table({f.name: expected[f.name].cast(f.type) for f in found.schema})
     found, expected = _sorted(found), _sorted(expected)
     for name in found.column_names:
         if pa.types.is_floating(found[name].type):

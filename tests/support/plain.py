@@ -4,6 +4,7 @@ import io
 import math
 import re
 import zipfile
+import zlib
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -55,22 +56,29 @@ def csv_members(content):
     """The bytes of an archive's CSV members and the number of other files; None if it is broken."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:
+        files = [entry for entry in archive.infolist() if not entry.is_dir()]
+        wanted = [f for f in files if re.search(r"(?i)(^|/)(?!\._)[^/]*\.csv$", f.filename)]
+        return [archive.read(entry) for entry in wanted], len(files) - len(wanted)
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError):
         return None
-    files = [entry for entry in archive.infolist() if not entry.is_dir()]
-    wanted = [f for f in files if re.search(r"(?i)(^|/)(?!\._)[^/]*\.csv$", f.filename)]
-    return [archive.read(entry) for entry in wanted], len(files) - len(wanted)
 
 
-def archive_records(data_dir):
-    """By month, the records of each archive in `trip_archives`, or None for a faulty archive."""
-    months = {}
-    for archive in pq.read_table(f"{data_dir}/trip_archives.parquet").to_pylist():
-        members, _ = csv_members(archive["content"]) or ([], 0)
+def records_in(content):
+    """The records of an archive, or None if it is faulty."""
+    members, _ = csv_members(content) or ([], 0)
+    try:
         parsed = [read_csv(member.decode()) for member in members]
-        is_sound = parsed and not any(rejects for _, rejects in parsed)
-        records = [record for found, _ in parsed for record in found] if is_sound else None
-        months.setdefault(archive["archive_name"][:6], []).append(records)
+    except UnicodeDecodeError:
+        return None
+    is_sound = parsed and not any(rejects for _, rejects in parsed)
+    return [record for found, _ in parsed for record in found] if is_sound else None
+
+
+def archive_records(data_dir, table="trip_archives"):
+    """By month, the records of each archive in a table, or None for a faulty archive."""
+    months = {}
+    for archive in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
+        months.setdefault(archive["archive_name"][:6], []).append(records_in(archive["content"]))
     return months
 
 

@@ -1,26 +1,30 @@
 """Reading zip archives. The archives built here are made up, and some are corrupted on purpose."""
 
+import zipfile
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.build import csv_text, trip, write_zip
+from tests.support.build import csv_text, trip, write_corrupt_zip, write_zip
 from tests.support.compare import rows
-from tripmart.schemas import TRIP_COLUMNS
-from tripmart.session import ARCHIVE_BYTES
+from tripmart.schemas import LONG, TEXT, TRIP_COLUMNS, schema
+from tripmart.session import ARCHIVE_BYTES, local_frame
+from tripmart.sources import archives as zip_files
 from tripmart.sources import queries
 from tripmart.sources.archives import archive_audit, list_archives, zip_csv_scan
-from tripmart.sources.files import StoredFile, spread_files
+from tripmart.sources.files import Listing
 
 
 def scan(spark, folder: Path):
-    return zip_csv_scan(spark, list_archives(spark, str(folder)))
+    return zip_csv_scan(list_archives(spark, str(folder)))
 
 
 def audit(spark, folder: Path):
-    return archive_audit(spark, list_archives(spark, str(folder)))
+    return archive_audit(list_archives(spark, str(folder)))
 
 
 def test_every_csv_member_counts_at_any_depth_and_in_any_case(spark, tmp_path):
@@ -77,9 +81,42 @@ def test_one_outsize_member_is_shared_between_tasks(spark, configure, tmp_path):
     assert len({task for _, _, task in found[:-1]}) > 1
 
 
+@pytest.mark.parametrize("method", ["STORED", "DEFLATED", "BZIP2", "LZMA"])
+def test_a_corrupt_member_is_damage_however_it_is_packed(spark, tmp_path, method):
+    write_corrupt_zip(tmp_path / "corrupt.zip", getattr(zipfile, f"ZIP_{method}"))
+    write_zip(tmp_path / "sound.zip", [trip("1")], getattr(zipfile, f"ZIP_{method}"))
+    found = rows(audit(spark, tmp_path), "archive_name", "status")
+    assert found == [("corrupt.zip", "unreadable"), ("sound.zip", "ok")]
+
+
+def test_a_failing_disk_is_not_taken_for_damage():
+    file = mock.Mock(**{"read.side_effect": OSError, "size.return_value": 99, "tell": lambda: 77})
+    with pytest.raises(zip_files.StorageError):
+        list(zip_files._blocks_of(zip_files._Stored(file), 0, 1))
+
+
+def test_every_file_is_an_archive_whatever_its_name(spark, tmp_path):
+    names = [".hidden.zip", "202401-a.zip.1", "202402 08:15.zip.part", "_late"]
+    for name in names:
+        write_zip(tmp_path / "_incoming" / name, [trip("1")])
+    assert rows(audit(spark, tmp_path), "archive_name", "records") == [(n, 1) for n in names]
+
+
+def test_one_month_is_listed_without_entering_the_folders_of_others(spark, tmp_path):
+    for path in ("202401/a.zip", "202401-b.zip", "more/202401-c.zip", "202402-a.zip"):
+        write_zip(tmp_path / path, [])
+    # Listing this folder fails, as its link leads to a name that is too long.
+    (tmp_path / "202402").mkdir()
+    (tmp_path / "202402/trap").symlink_to(tmp_path / "202402" / ("x" * 300))
+    listed = list_archives(spark, str(tmp_path), ["202401"]).files.df
+    assert rows(listed, "archive_name") == [("202401-b.zip",), ("202401-c.zip",), ("a.zip",)]
+    with pytest.raises(Exception, match="trap"):
+        list_archives(spark, str(tmp_path))
+
+
 def test_files_are_dealt_out_by_size_in_the_order_of_their_names(spark):
-    files = [StoredFile(name, name, size) for name, size in zip("abcd", [300, 100, 100, 90])]
-    dealt = rows(spread_files(spark, files, 2), "path", F.spark_partition_id())
+    files = local_frame(spark, zip("abcd", [300, 100, 100, 90]), schema(path=TEXT, size=LONG))
+    dealt = rows(Listing.of(files).spread(task_bytes=290), "path", F.spark_partition_id())
     assert dealt == [("a", 0), ("b", 1), ("c", 1), ("d", 1)]
 
 

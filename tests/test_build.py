@@ -1,6 +1,7 @@
 """Gated builds, the monthly refresh and the command line."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -96,6 +97,24 @@ def test_a_restarted_refresh_publishes_the_last_month_that_passes(spark, warehou
     assert landing.read().count() == 3
 
 
+@pytest.mark.parametrize(
+    "month, fault, attempts",
+    [
+        (1, {"ride_id": "1"}, {"202405": False}),
+        (2, {"member_casual": "Member"}, {"202405": False, "202401": True}),
+        (3, {"end_station_id": "unplaced", "end_lat": None}, {"202405": False, "202402": True}),
+    ],
+)
+def test_an_early_fault_costs_one_more_build(spark, warehouse, tmp_path, month, fault, attempts):
+    for number in range(1, 6):
+        start = f"2024-0{number}-10"
+        faulty = [trip("faulty", start) | fault] * (number == month)
+        write_zip(tmp_path / f"in/20240{number}.zip", [trip(str(number), start), *faulty])
+    landing = landing_zone(spark, str(tmp_path / "landing"))
+    report = monthly_refresh(str(tmp_path / "in"), landing, warehouse)
+    assert {last: build.published for last, build in report.builds.items()} == attempts
+
+
 def test_the_command_line(spark, tmp_path, capsys):
     write_zip(tmp_path / "archives/202401.zip", edge_trips())
     write_zip(tmp_path / "archives/202402.zip", [trip("1", "2024-02-10")])
@@ -113,5 +132,14 @@ def test_the_command_line(spark, tmp_path, capsys):
     statement = "SELECT max(station_name) FROM fct_trips JOIN dim_station ON station_id = 'JC009'"
     assert main(["sql", landing, marts, "--query", statement]) == 0
     assert "Bravo" in capsys.readouterr().out
+
+    assert main(["schedule", archives, landing, marts, "--at", "2024-02-05 06:00"]) == 1
+    assert re.search(r"202401 +1 +tests_failed +7 +7", capsys.readouterr().out)
+    assert main(["folders", landing, marts]) == 0
+    _, *printed = map(str.split, capsys.readouterr().out.strip().splitlines())
+    counts = {use: spark.read.parquet(path).count() for use, path in printed if use != "unused"}
+    assert (counts["landing"], counts["fct_trips"], counts["dim_date"]) == (8, 7, 31)
+    unused = [Path(path.removeprefix("file:")) for use, path in printed if use == "unused"]
+    assert unused and all(path.is_dir() for path in unused)
     with pytest.raises(SystemExit):
         main(["ingest", archives, landing, "--months", "2024-13"])

@@ -54,6 +54,20 @@ def test_line_numbers_run_on_across_the_splits_of_a_large_file(spark, configure,
     assert_read_as_in_plain_python(spark, tmp_path, files)
 
 
+def test_every_file_is_read_or_reported_whatever_its_name(spark, tmp_path):
+    names = ["_late.csv", ".b.csv", "export 08:15.csv", "a.csv.1", "[1]*%41.csv"]
+    files = dict.fromkeys(names, f"{HEADER}\n{RECORD}\nshort") | {"notes.txt": "read me"}
+    assert_read_as_in_plain_python(spark, tmp_path, files)
+
+
+def test_a_split_may_end_on_any_byte(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    lines = [HEADER, *[RECORD] * 4]
+    sizes = range(694 - len("\r\n".join(lines)), 702 - len("\r\n".join(lines)))
+    files = {f"{n}.csv": "\r\n".join([*lines, "x" * n, RECORD, "short"]) for n in sizes}
+    assert_read_as_in_plain_python(spark, tmp_path, files)
+
+
 def test_station_ids_stay_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([trip("007", origin=dock("9104.10"))]))
     scanned = csv_files.typed_scan(spark, str(tmp_path), strict=True)

@@ -1,17 +1,20 @@
 """From archives to landed months. The archives built here are made up."""
 
+import zipfile
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import plain
-from tests.support.build import csv_text, edge_trips, trip, write_zip
+from tests.support.build import csv_text, edge_trips, trip, write_corrupt_zip, write_zip
 from tests.support.compare import in_order, rows
 from tests.support.faults import stopped_at_publish
 from tripmart.plans import ingest, queries
-from tripmart.schemas import INPUT_TABLES
+from tripmart.schemas import INPUT_TABLES, LANDED_TRIPS, TRIP_COLUMNS
 from tripmart.session import local_frame
-from tripmart.sources.landing import landing_zone
+from tripmart.sources.archives import export_archives
+from tripmart.sources.landing import landing_zone, with_extra_columns
 
 
 @pytest.fixture
@@ -52,6 +55,55 @@ def test_a_failed_month_stays_as_it_was_and_an_empty_one_is_cleared(source, land
     assert rows(landing.read(), "ride_id") == [("feb",)]
 
 
+def test_odd_names_land_and_each_damaged_archive_fails_only_its_month(source, landing):
+    write_zip(source / "202401-a.zip.1", [trip("again")])
+    write_corrupt_zip(source / "202403-a.zip", zipfile.ZIP_BZIP2)
+    (source / "202404-a.zip.part").touch()
+    reports = ingest.backfill_months(str(source), landing)
+    assert [(report.archives, report.rows_landed, report.problem) for report in reports] == [
+        (2, 8, None),
+        (1, 1, None),
+        (1, None, "unreadable in 202403-a.zip"),
+        (1, None, "unreadable in 202404-a.zip.part"),
+    ]
+
+
+def test_the_later_archives_land_as_in_plain_python(spark, small_dir, landing, tmp_path):
+    export_archives(spark.read.parquet(f"{small_dir}/later_archives.parquet"), str(tmp_path / "in"))
+    expected = {
+        month: None if None in archives else len(plain.starting_in(month, archives))
+        for month, archives in plain.archive_records(small_dir, "later_archives").items()
+    }
+    reports = ingest.backfill_months(str(tmp_path / "in"), landing)
+    assert {report.month: report.rows_landed for report in reports} == expected
+
+
+def test_a_new_column_is_kept_and_rewrites_no_other_month(source, landing):
+    ingest.backfill_months(str(source), landing, ["202402"])
+    february, columns = landing.read().inputFiles(), ["Fare", *TRIP_COLUMNS, "fare ", "", "tip"]
+    march = trip("mar", "2024-03-01") | {"Fare": ' 1,"5" ', "fare ": "2", "": "nameless"}
+    write_zip(source / "202403.zip", {"a.csv": csv_text([march], columns)})
+    ingest.backfill_months(str(source), landing, ["202403"])
+    extras = rows(with_extra_columns(landing).read(), "ride_id", "extra_columns")
+    assert extras == [("feb", None), ("mar", {"Fare": ' 1,"5" ', "fare ": "2"})]
+    assert landing.read(["202402"]).inputFiles() == february
+    assert landing.read().schema == LANDED_TRIPS
+
+
+def test_loose_files_land_with_their_extra_values_as_in_plain_python(spark, messy_dir):
+    expected = []
+    for file in pq.read_table(f"{messy_dir}/trip_csv_files.parquet").to_pylist():
+        header, *lines = file["content"].removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
+        month, names = file["file_month"], plain.split_fields(header)
+        for line in lines:
+            for record in plain.starting_in(month, plain.read_csv(f"{header}\n{line}")[:1]):
+                values = dict(reversed(list(zip(names, plain.split_fields(line)))))
+                extras = [(n, v) for n, v in values.items() if n and v and n not in TRIP_COLUMNS]
+                expected += [(*record.values(), month, *e) for e in extras or [(None, None)]]
+    assert any(row[-1] for row in expected)
+    assert rows(queries.evolve_landing_schema(spark, messy_dir)) == in_order(expected)
+
+
 def test_a_stopped_backfill_shows_nothing_until_it_is_run_again(source, landing):
     with stopped_at_publish():
         ingest.backfill_months(str(source), landing)
@@ -102,6 +154,8 @@ def test_the_stored_archives_land_as_in_plain_python(spark, small_dir):
         queries.backfill_months,
         queries.ingest_requests,
         queries.monthly_refresh,
+        queries.scheduled_refresh,
+        queries.evolve_landing_schema,
     ],
 )
 def test_no_archives_give_no_rows(spark, empty_dir, query):

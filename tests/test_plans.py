@@ -11,8 +11,12 @@ from tripmart.models import queries as models
 from tripmart.models.daily import net_flow
 from tripmart.operators.checkpoints import checkpoint, measure
 from tripmart.operators.joins import KeyedRows
+from tripmart.plans.build import materialize
 from tripmart.quality import queries as quality
+from tripmart.quality.suite import run_checks
 from tripmart.session import BROADCAST_BYTES
+from tripmart.sources import queries as sources
+from tripmart.sources.tables import Warehouse
 
 # The JVM interprets longer methods instead of compiling them, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -94,3 +98,15 @@ def test_per_trip_code_is_compiled_and_pairs_nothing_up(spark, small_dir, explai
     code = explain(query(spark, small_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
     assert not re.search("CartesianProduct|NestedLoopJoin", code)
+
+
+@pytest.mark.parametrize("query", [sources.zip_csv_scan, sources.csv_typed_scan])
+def test_records_pass_through_python_once_and_are_not_shuffled(spark, small_dir, explain, query):
+    above, _ = explain(query(spark, small_dir)).split("MapInArrow")
+    assert not re.search("Exchange|Python", above)
+
+
+def test_the_data_tests_scan_the_fact_four_times(spark, small_dir, tmp_path, explain):
+    tables = materialize(Dataset(spark, small_dir).landed, Warehouse(spark, str(tmp_path)))
+    plan = explain(run_checks(tables, ["fct_trips", "dim_date"]))
+    assert sum("-fct_trips" in line for line in plan.splitlines() if "FileScan" in line) == 4

@@ -1,16 +1,18 @@
 """Streams end in the batch result whatever the order, the batches and the stops."""
 
 import random
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import plain
-from tests.support.build import csv_text, trip, write_zip
+from tests.support import messy, plain
+from tests.support.build import csv_text, trip, write_corrupt_zip, write_zip
 from tests.support.compare import assert_same_rows, in_order, rows, run_sql
 from tests.support.faults import stopped_at_publish
 from tripmart.__main__ import main
 from tripmart.sources.landing import landing_zone
+from tripmart.sources.tables import MOST_FOLDERS
 from tripmart.sql_twins import twin
 from tripmart.streaming import archives, queries, trips
 from tripmart.streaming.jobs import trip_stream
@@ -47,6 +49,32 @@ def test_shuffled_deliveries_with_a_stop_in_the_middle(spark, messy_dir, tmp_pat
     assert_same_rows(job.read(), run_sql(messy_dir, twin(STATEMENTS[define])))
 
 
+def deliver(inbox, number, arrivals):
+    (inbox / str(number)).mkdir(parents=True)
+    messy.write_tables(inbox / str(number), {"raw_trips": arrivals})
+
+
+@pytest.mark.parametrize("define", [trips.stream_daily_station, trips.stream_station_demand])
+def test_a_late_trip_rewrites_only_its_own_day(spark, tmp_path, define):
+    deliver(tmp_path / "in", 0, [trip("1", f"2024-01-{day} 08:00") for day in (10, 11, 12)])
+    job = define(trip_stream(spark, f"{tmp_path}/in/*"), str(tmp_path / "job"))
+    job.catch_up()
+    before = set(job.read().inputFiles())
+    deliver(tmp_path / "in", 1, [trip("late", "2024-01-11 08:00")])
+    job.catch_up()
+    changed = before ^ set(job.read().inputFiles())
+    assert {file.split("/")[-2] for file in changed} == {"day=2024-01-11"}
+
+
+def test_an_appending_stream_keeps_its_folders_few(spark, tmp_path):
+    for number in range(MOST_FOLDERS + 2):
+        deliver(tmp_path / "in", number, [trip(str(number)), trip("redelivered")])
+    arrivals = trip_stream(spark, f"{tmp_path}/in/*", maxFilesPerTrigger=1)
+    job = trips.stream_distinct_trips(arrivals, str(tmp_path / "job"))
+    job.catch_up()
+    assert len(job.read().inputFiles()) <= MOST_FOLDERS and job.read().count() == MOST_FOLDERS + 3
+
+
 def test_a_table_stored_as_a_partitioned_folder_is_streamed_too(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/raw_trips.parquet")
     pq.write_to_dataset(table, tmp_path / "raw_trips.parquet", ["file_month"])
@@ -78,6 +106,27 @@ def test_each_archive_lands_once_and_a_faulty_one_not_at_all(spark, tmp_path):
     ]
 
 
+def test_the_watcher_lands_or_records_every_file(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    landing = landing_zone(spark, str(tmp_path / "landing"))
+    watch = ["watch", f"--archives={inbox}", f"--landing={landing.root}", f"--state={root}"]
+    write_zip(inbox / "202401 08:15.zip.1", [trip("odd name")])
+    write_zip(inbox / "202401/_hidden.zip", [trip("hidden")])
+    write_corrupt_zip(inbox / "202401-bz.zip", zipfile.ZIP_BZIP2)
+    assert (main(watch), main(watch)) == (1, 0)
+
+    (inbox / "202402-empty.zip").touch()
+    assert main(watch) == 1
+    assert rows(landing.read(), "ride_id") == [("odd name",)]
+    assert rows(archives.set_aside_archives(spark, root).read(), "reason") == [
+        ("hidden_name in 202401/_hidden.zip",),
+        ("unreadable in 202401-bz.zip",),
+        ("unreadable in 202402-empty.zip",),
+    ]
+    verdicts = rows(archives.gate_verdicts(spark, root).read(), "partition_month", "passed")
+    assert verdicts == [("202401", True), ("202402", False)]
+
+
 def test_the_stored_archives_land_as_in_plain_python(spark, small_dir):
     expected = [
         (*record.values(), month)

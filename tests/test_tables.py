@@ -14,7 +14,7 @@ from tripmart.quality.gate import check_partition
 from tripmart.sources import queries
 from tripmart.sources.folders import Folder, shared_folder, work_folder
 from tripmart.sources.landing import land_months, landing_zone, partition_scan, partition_tag
-from tripmart.sources.tables import NotPublished, Warehouse
+from tripmart.sources.tables import MOST_FOLDERS, NotPublished, Warehouse
 from tripmart.sql_twins import twin
 
 JANUARY, FEBRUARY = trip("jan"), trip("feb", "2024-02-10 08:00")
@@ -70,6 +70,29 @@ def test_compaction_joins_a_month_s_folders_and_keeps_its_rows_and_notes(spark,
     assert rows(landing.read(), "ride_id") == [("feb",), ("jan",), ("late",)]
 
 
+def test_fifty_batches_leave_few_folders_and_seldom_rewrite_the_oldest(spark, landing):
+    folders = []
+    for number in range(50):
+        landing.append(landed(spark, [trip(f"{number} {row}") for row in range(200)]).coalesce(1))
+        landing.compact(MOST_FOLDERS)
+        folders.append(landing.current().folders["202401"])
+    assert max(map(len, folders)) == MOST_FOLDERS and len({own[0] for own in folders}) <= 7
+    assert landing.read().distinct().count() == landing.read().count() == 2 + 50 * 200
+    assert landing_zone(spark, landing.root).current() == landing.current()
+
+
+def test_reclaiming_frees_only_what_this_run_wrote_and_no_reader_sees(spark, landing, tmp_path):
+    elsewhere = landing_zone(spark, landing.root).stage(landed(spark, [trip("under way")]))
+    land_months(published(spark, [FEBRUARY | {"file_month": "202401"}]), landing)
+    with stopped_at_publish():
+        land_months(published(spark, [trip("half")]), landing)
+    assert len(landing.reclaim()) == 3 and landing.reclaim() == []
+    left = [pq.read_table(file)["ride_id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sorted(left) == [["feb"], ["under way"]]
+    assert landing.current().folders["202401"] == [] and landing.read().count() == 1
+    assert landing.unused_folders() == [f"{landing.root}/{Path(*elsewhere['202401']).parent}"]
+
+
 def test_a_plain_folder_of_months_is_taken_over_as_it_is(spark, tmp_path):
     landed(spark, [JANUARY]).write.parquet(str(tmp_path / "month=202401"))
     zone = landing_zone(spark, str(tmp_path))

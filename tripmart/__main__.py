@@ -4,18 +4,21 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Row, SparkSession
 
 from tripmart.functions.dates import parse_month
-from tripmart.plans.build import BuildReport, gated_build, published_models
+from tripmart.plans.build import BuildReport, gated_build, incremental_build, published_models
+from tripmart.plans.catalog import open_warehouse
 from tripmart.plans.ingest import backfill_months
-from tripmart.plans.refresh import monthly_refresh
+from tripmart.plans.refresh import RefreshReport, monthly_refresh
+from tripmart.plans.schedule import previous_month, scheduled_refresh
 from tripmart.quality.suite import run_checks
 from tripmart.session import build_session
 from tripmart.sources.landing import landing_scan, landing_zone
 from tripmart.sources.tables import NotPublished, Warehouse
-from tripmart.streaming.archives import gate_verdicts, ingest_new_months
+from tripmart.streaming.archives import gate_verdicts, ingest_new_months, set_aside_archives
 
 
 def ingest(spark: SparkSession, archives: str, landing: str, months: list[str] | None) -> bool:
@@ -25,9 +28,14 @@ def ingest(spark: SparkSession, archives: str, landing: str, months: list[str] |
     return all(report.status == "landed" for report in reports)
 
 
-def build(spark: SparkSession, landing: str, marts: str) -> bool:
-    """Build and test the star schema over all landed months, and publish it if it passes."""
-    report = gated_build(landing_scan(spark, landing), Warehouse(spark, marts))
+def build(spark: SparkSession, landing: str, marts: str, full: bool) -> bool:
+    """Bring the star schema up to the landed months, test it, and publish it if it passes."""
+    landed, warehouse = landing_scan(spark, landing), Warehouse(spark, marts)
+    if full:
+        report = gated_build(landed, warehouse)
+    else:
+        report = incremental_build(landing_zone(spark, landing), warehouse)
+    warehouse.reclaim()
     _print_build(report)
     return report.published
 
@@ -46,38 +54,71 @@ def refresh(
     """Land and gate months, then build, test and publish."""
     zone, warehouse = landing_zone(spark, landing), Warehouse(spark, marts)
     report = monthly_refresh(archives, zone, warehouse, months)
-    for records in (report.ingested, report.partitions, report.gate):
-        _print_table(records)
-    for attempt in report.builds.values():
-        _print_build(attempt)
+    warehouse.reclaim()
+    _print_refresh(report)
     return report.succeeded
 
 
+def schedule(
+    spark: SparkSession, archives: str, landing: str, marts: str, at: datetime | None
+) -> bool:
+    """Refresh the month that just ended, and record the outcome."""
+    warehouse = Warehouse(spark, marts)
+    run = scheduled_refresh(archives, landing_zone(spark, landing), warehouse, at)
+    warehouse.reclaim()
+    _print_refresh(run.report)
+    _print_table([run.outcome])
+    return run.report.succeeded
+
+
 def watch(spark: SparkSession, archives: str, landing: str, state: str, every: str | None) -> bool:
     """Land the archives that are new since the last run."""
     job = ingest_new_months(archives, landing_zone(spark, landing), state)
+    earlier = set_aside_archives(spark, state).read()
     if every:
         job.start(processingTime=every).awaitTermination()
     else:
         job.catch_up()
     verdicts = sorted(gate_verdicts(spark, state).read().collect())
     _print_table(verdicts)
+    set_aside = set_aside_archives(spark, state).read().subtract(earlier)
+    if not set_aside.isEmpty():
+        set_aside.show(truncate=False)
+        return False
     return all(verdict.passed for verdict in verdicts)
 
 
+def folders(spark: SparkSession, landing: str, marts: str) -> bool:
+    """Print where a plain Parquet read finds each table, and the folders that nothing uses."""
+    zone, warehouse = landing_zone(spark, landing), Warehouse(spark, marts)
+    live = [(zone, "landing", zone.live_folders())]
+    live += [(warehouse, *table) for table in warehouse.current().folders.items()]
+    rows = [Row(use=name, path=store.location(own)) for store, name, own in live if own]
+    unused = zone.unused_folders() + warehouse.unused_folders()
+    _print_table(rows + [Row(use="unused", path=path) for path in unused])
+    return True
+
+
 def sql(spark: SparkSession, landing: str, marts: str, query: str, rows: int) -> bool:
     """Show the first rows of a SQL query over the published models."""
     published_models(landing_scan(spark, landing), Warehouse(spark, marts))
+    open_warehouse(landing_zone(spark, landing), Warehouse(spark, marts))
     spark.sql(query).show(rows, truncate=False)
     return True
 
 
+def _month(text: str) -> str:
+    return previous_month() if text == "previous" else parse_month(text)
+
+
 _COMMANDS = {
     ingest: ("archives", "landing", "months"),
-    build: ("landing", "marts"),
+    build: ("landing", "marts", "full"),
     test: ("landing", "marts"),
     refresh: ("archives", "landing", "marts", "months"),
+    schedule: ("archives", "landing", "marts", "at"),
     watch: ("archives", "landing", "state", "every"),
+    folders: ("landing", "marts"),
     sql: ("landing", "marts", "query", "rows"),
 }
 _OPTIONS = {
@@ -85,9 +126,11 @@ _OPTIONS = {
     "landing": dict(required=True, help="root folder of the landing zone"),
     "marts": dict(required=True, help="root folder of the published marts"),
     "state": dict(required=True, help="folder for progress, set-aside archives and gate verdicts"),
-    "months": dict(nargs="+", type=parse_month, help="YYYY-MM or YYYYMM; default: all"),
+    "months": dict(nargs="+", type=_month, help="YYYY-MM, YYYYMM or 'previous'; default: all"),
+    "full": dict(action="store_true", help="also redo the months that have not changed"),
+    "at": dict(type=datetime.fromisoformat, help="the run's time in New York; default: now"),
     "every": dict(help="keep running and look again at this interval, such as '10 minutes'"),
-    "query": dict(required=True, help="Spark SQL in which each model is a table of its own name"),
+    "query": dict(required=True, help="Spark SQL over the models, such as marts.fct_trips"),
     "rows": dict(type=int, default=50, help="how many rows to show"),
 }
 
@@ -111,6 +154,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _print_refresh(report: RefreshReport) -> None:
+    for records in (report.ingested, report.partitions, report.gate):
+        _print_table(records)
+    for attempt in report.builds.values():
+        _print_build(attempt)
+
+
 def _print_build(report: BuildReport) -> None:
     _print_table(report.tables)
     print("The marts were published." if report.published else "The marts were not published.")

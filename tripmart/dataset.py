@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models import staging, stations, trips
 from tripmart.schemas import INPUT_TABLES
+from tripmart.sources.archives import export_archives
 from tripmart.sources.files import export_files
 from tripmart.sources.folders import work_folder
 from tripmart.sources.landing import landed_rows, refreshed_rows
@@ -34,7 +35,7 @@ class Dataset:
     def archive_folder(self) -> str:
         """A folder that holds `trip_archives` as zip files."""
         folder = work_folder(self.spark, "archives")
-        export_files(self.table("trip_archives"), "archive_name", "content", folder)
+        export_archives(self.table("trip_archives"), folder)
         return folder
 
     @cached_property

@@ -6,15 +6,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tripmart.functions.dates import month_key
+from tripmart.models.daily import label_flows, net_flow
+from tripmart.models.staging import stg_trips
 from tripmart.models.star import MART_LAYERS, MARTS, MODELS, SOURCE, VIEWS
-from tripmart.operators.rows import union_all
-from tripmart.quality.checks import row_counts
-from tripmart.quality.suite import Tables, run_checks
+from tripmart.models.trips import fct_trips
+from tripmart.quality.suite import SUITE, Tables, Tally, count_failures
 from tripmart.session import side_by_side
-from tripmart.sources.tables import StagedTable, Warehouse, as_view
+from tripmart.sources.tables import MonthlyTable, StagedTable, Version, Warehouse, as_view
 
 log = logging.getLogger(__name__)
 
+_ROW_COUNT = Tally("row_count", "1")
+
 
 class TableReport(NamedTuple):
     """How one table of a build fared: `passed`, `failed` or `skipped`."""
@@ -39,6 +43,7 @@ class Draft(dict):
         super().__init__(source_and_views(landed))
         self._warehouse = warehouse
         self._marts: dict[str, StagedTable] = {}
+        self._sources: dict[str, list[str]] = {}
 
     def __missing__(self, name: str) -> DataFrame:
         """A mart that was skipped is computed on the fly if another table's test needs it."""
@@ -46,16 +51,53 @@ class Draft(dict):
 
     def store(self, layer: Sequence[str]) -> None:
         """Build and write marts that do not depend on each other."""
-
-        def stage(name: str) -> StagedTable:
-            return self._warehouse.stage(MODELS[name].build(self))
-
-        for name, mart in zip(layer, side_by_side(self._warehouse.spark, stage, layer)):
+        for name, mart in zip(layer, side_by_side(self._warehouse.spark, self._stage, layer)):
             self._marts[name], self[name] = mart, mart.rows
 
     def publish(self, label: str | int | None = None) -> None:
         """Replace the published marts with the stored ones, all in one step."""
-        self._warehouse.publish_tables(self._marts, build=label)
+        self._warehouse.publish_tables(self._marts, build=label, sources=self._sources)
+
+    def _stage(self, name: str) -> StagedTable:
+        rows = MODELS[name].build(self)
+        if name == "fct_trips":
+            return self._warehouse.stage_by_month(name, rows, month_key("trip_date"))
+        return self._warehouse.stage(name, rows)
+
+
+class IncrementalDraft(Draft):
+    """A build that takes over what the published one made of the months that have not changed.
+
+    Landed folders are never altered, so a month is unchanged if it has the folders that the last
+    publication noted. Plain month folders of other writers give no such promise and are redone.
+    """
+
+    def __init__(self, landing: MonthlyTable, version: Version, warehouse: Warehouse):
+        super().__init__(landing.read(version=version), warehouse)
+        self._published = warehouse.current()
+        self._sources = {
+            month: [f"{landing.root}/{folder}" for folder in folders]
+            for month, folders in version.folders.items()
+            if all(folder.startswith("load-") for folder in folders)
+        }
+        before = self._published.notes.get("sources", {})
+        self._kept = [month for month in self._sources if before.get(month) == self._sources[month]]
+        changed = sorted(set(version.folders) - set(self._kept))
+        log.info("months to build: %s", changed)
+        self._changed_fact = fct_trips(stg_trips(landing.read(changed, version)))
+
+    def _stage(self, name: str) -> StagedTable:
+        warehouse, month = self._warehouse, month_key("trip_date")
+        if self._kept and name == "fct_trips":
+            folders, self._changed_fact = warehouse.stage_by_month(name, self._changed_fact, month)
+            folders += [f for f in self._published.folders[name] if f.split("=")[-1] in self._kept]
+            return StagedTable(folders, warehouse.scan(folders, self._changed_fact.schema))
+        if self._kept and name == "agg_daily_station":
+            recounted = net_flow(self._changed_fact)
+            counted = warehouse.read(name, self._published).where(month.isin(self._kept))
+            flows = recounted.unionByName(counted.select(*recounted.columns))
+            return warehouse.stage(name, label_flows(flows, self["dim_station"]))
+        return super()._stage(name)
 
 
 def source_and_views(landed: DataFrame) -> dict[str, DataFrame]:
@@ -82,7 +124,32 @@ def gated_build(
     Whatever depends on a failed table is skipped. The four marts are published in one step under
     `label`, and only if all tests pass, so consumers keep the last good build until then.
     """
-    draft, reports = Draft(landed, warehouse), {}
+    return _build(Draft(landed, warehouse), label)
+
+
+def incremental_build(
+    landing: MonthlyTable,
+    warehouse: Warehouse,
+    label: str | int | None = None,
+    version: Version | None = None,
+) -> BuildReport:
+    """`gated_build` of a landing zone, redoing only the months changed since the last publication.
+
+    The fact's files of other months are taken over as they are, and their daily flows are only
+    relabelled. Stations, the calendar and all tests still cover every month.
+    """
+    return _build(IncrementalDraft(landing, version or landing.current(), warehouse), label)
+
+
+def published_models(landed: DataFrame, warehouse: Warehouse) -> Tables:
+    """The source, the views over it and the marts of one published build, all offered to SQL."""
+    version = warehouse.current()
+    marts = {name: as_view(warehouse.read(name, version), name) for name in MARTS}
+    return source_and_views(landed) | marts
+
+
+def _build(draft: Draft, label: str | int | None) -> BuildReport:
+    reports = {}
     for layer in ((SOURCE, *VIEWS), *MART_LAYERS):
         due = [name for name in layer if not _is_blocked(name, reports)]
         draft.store([name for name in due if name in MARTS])
@@ -98,26 +165,18 @@ def gated_build(
     return BuildReport(list(reports.values()), passed)
 
 
-def published_models(landed: DataFrame, warehouse: Warehouse) -> Tables:
-    """The source, the views over it and the marts of one published build, all offered to SQL."""
-    version = warehouse.current()
-    marts = {name: as_view(warehouse.read(name, version), name) for name in MARTS}
-    return source_and_views(landed) | marts
-
-
 def _is_blocked(name: str, reports: Mapping[str, TableReport]) -> bool:
     inputs = MODELS[name].inputs if name in MODELS else ()
     return any(reports[parent].status != "passed" for parent in inputs if parent in reports)
 
 
 def _audit(names: Sequence[str], tables: Tables) -> dict[str, TableReport]:
-    """Count and test the tables in a single action, in which equal shuffles are shared."""
-    failures = run_checks(tables, names).where("NOT passed").select("table_name", "check_name")
-    rows = union_all([failures, row_counts({name: tables[name] for name in names})]).collect()
-    counts = {row.table_name: row.row_count for row in rows if not row.check_name}
+    """Count and test the tables in a single action, in which scans and shuffles are shared."""
+    rows = count_failures(tables, {name: [*SUITE[name], _ROW_COUNT] for name in names}).collect()
     reports = {}
     for name in names:
-        failed = sorted(row.check_name for row in rows if row.check_name and row.table_name == name)
-        status = "failed" if failed else "passed"
-        reports[name] = TableReport(name, status, tuple(failed), counts[name])
+        counts = {check: n for table, check, n in rows if table == name and n}
+        row_count = counts.pop(_ROW_COUNT.name, 0)
+        status = "failed" if counts else "passed"
+        reports[name] = TableReport(name, status, tuple(sorted(counts)), row_count)
     return reports

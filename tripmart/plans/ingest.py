@@ -1,22 +1,22 @@
-"""From zip archives to landed months.
+"""From zip archives or loose CSV files to landed months.
 
 However many months are asked for, their archives are unpacked, typed, trimmed and written in
 one pass. Only then is it decided which months to publish, so a faulty one stops no other.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import parse_month, try_parse_month
-from tripmart.schemas import LONG, TEXT, TRIP_TYPES, schema
+from tripmart.schemas import LONG, TEXT, schema
 from tripmart.session import local_frame
-from tripmart.sources.archives import archive_month, list_archives, zip_csv_scan
-from tripmart.sources.files import StoredFile
+from tripmart.sources.archives import list_archives, zip_csv_scan
+from tripmart.sources.csv_files import IS_RECORD, rejects_among, scan_files
+from tripmart.sources.files import Listing
 from tripmart.sources.landing import partition_tag, starts_in_month
 from tripmart.sources.tables import Folders, MonthlyTable, distinct_months
 
@@ -24,10 +24,6 @@ log = logging.getLogger(__name__)
 
 FIRST_PROBLEM = "min(problem || ' in ' || concat_ws('/', archive_name, place))"
 
-_UNPACKED = schema(
-    **TRIP_TYPES, partition_month=TEXT, archive_name=TEXT, problem=TEXT, place=TEXT, fate=TEXT
-)
-
 
 class IngestError(RuntimeError):
     """A month could not be ingested; its partition is as it was."""
@@ -56,18 +52,27 @@ REPORT_SCHEMA = schema(
 )
 
 
-def unpack(archives: Sequence[StoredFile], landing: MonthlyTable) -> tuple[Folders, DataFrame]:
+def unpack(archives: Listing, landing: MonthlyTable) -> tuple[Folders, DataFrame]:
     """Write the archives' records beside the landing zone, sorted by their `fate`.
 
     Returns the folders of the `landed` rows by month, ready to be published, and all records
     as written, among them the `stray` and `rejected` ones, which stay there for diagnosis.
     """
-    fate = F.when(F.isnotnull("problem"), "rejected").when(starts_in_month(), "landed")
-    records = zip_csv_scan(landing.spark, archives).withColumns(
-        {"fate": fate.otherwise("stray"), "month": F.col("file_month")}
-    )
-    load = landing.write(partition_tag(records), "fate", "month")
-    return landing.partitions(f"{load}/fate=landed", "month"), landing.scan([load], _UNPACKED)
+    return _write_by_fate(zip_csv_scan(archives), "problem IS NULL", landing)
+
+
+def land_csv_files(source: str, landing: MonthlyTable) -> DataFrame:
+    """Replace each month that has files in a subfolder `YYYYMM` of `source`; return the rejects.
+
+    Unlike with archives, a rejected line or file does not hold up the rest of its month. Columns
+    beyond the declared ones are kept, and `landing.with_extra_columns` reads them.
+    """
+    month = F.expr("substring_index(file_path, '/', 1)")
+    scanned = scan_files(landing.spark, source).withColumn("file_month", month)
+    folders, written = _write_by_fate(scanned, IS_RECORD, landing)
+    others = written.where("fate = 'rejected'")
+    landing.publish(dict.fromkeys(distinct_months(others, "partition_month"), []) | folders)
+    return rejects_among(others)
 
 
 def stage_months(
@@ -79,19 +84,15 @@ def stage_months(
     ascending order.
     """
     wanted = None if months is None else {parse_month(month) for month in months}
-    archives = [
-        archive
-        for archive in list_archives(landing.spark, source)
-        if wanted is None or archive_month(archive) in wanted
-    ]
-    folders, figures = {}, {}
-    if archives:
+    archives = list_archives(landing.spark, source, wanted)
+    folders, figures, delivered = {}, {}, {}
+    if archives.files.rows:
         folders, records = unpack(archives, landing)
         figures = {month: rest for month, *rest in _audit(records).collect()}
+        delivered = dict(archives.files.df.groupBy("file_month").count().collect())
 
-    delivered = Counter(map(archive_month, archives))
     reports = [
-        _report(month, delivered[month], *figures.get(month, (0, 0, None)))
+        _report(month, delivered.get(month, 0), *figures.get(month, (0, 0, None)))
         for month in sorted(wanted or delivered)
     ]
     sound = [report.month for report in reports if report.status == "landed"]
@@ -132,6 +133,15 @@ def ingest_requests(requests: DataFrame, source: str, landing: MonthlyTable) ->
     )
 
 
+def _write_by_fate(
+    scanned: DataFrame, is_record: str, landing: MonthlyTable
+) -> tuple[Folders, DataFrame]:
+    fate = F.when(~F.expr(is_record), "rejected").when(starts_in_month(), "landed")
+    rows = partition_tag(scanned.withColumn("fate", fate.otherwise("stray")))
+    load = landing.write(rows.withColumn("month", F.col("partition_month")), "fate", "month")
+    return landing.partitions(f"{load}/fate=landed", "month"), landing.scan([load], rows.schema)
+
+
 def _audit(records: DataFrame) -> DataFrame:
     """Per month: the records read, those landed, and the first problem."""
     # Sound records shrink to a count per archive before the costlier minimum of text is taken.

@@ -6,17 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.dataset import Dataset
+from tripmart.functions.dates import month_before, year_month
+from tripmart.functions.sql import named
 from tripmart.models.daily import agg_daily_station
 from tripmart.models.staging import stg_trips
 from tripmart.models.star import MARTS, MODELS
 from tripmart.models.stations import dim_station, int_station_observations, station_labels
 from tripmart.models.trips import fct_trips
-from tripmart.plans import build, incremental, ingest, refresh
+from tripmart.operators.checkpoints import checkpoint
+from tripmart.operators.rows import union_all
+from tripmart.plans import build, catalog, incremental, ingest, refresh, schedule
 from tripmart.quality.checks import row_counts
 from tripmart.schemas import FLAG, INT, LONG, TEXT, schema
 from tripmart.session import local_frame
-from tripmart.sources.landing import land_months, landed_rows, landing_zone, partition_scan
+from tripmart.sources.archives import export_archives
+from tripmart.sources.files import export_files
+from tripmart.sources.folders import work_folder
+from tripmart.sources.landing import (
+    land_months,
+    landed_rows,
+    landing_zone,
+    partition_scan,
+    with_extra_columns,
+)
 from tripmart.sources.tables import Warehouse, distinct_months
+from tripmart.sources.usage import storage_usage
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +61,19 @@ def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_requests(data.table("refresh_requests"), data.archive_folder, landing)
 
 
+def evolve_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the loose CSV files with all their columns; list each record with its extra values."""
+    data, source = Dataset(spark, data_dir), work_folder(spark, "csv")
+    export_files(data.table("trip_csv_files"), "file_month || '/' || file_path", "content", source)
+    landing = landing_zone(spark, data.output("landing"))
+    quarantine = Warehouse(spark, data.output("quarantine"))
+    rejected = quarantine.replace("csv_quarantine", ingest.land_csv_files(source, landing))
+    for reason, lines in rejected.groupBy("reason").count().collect():
+        log.warning("%d lines with %s are kept in %s", lines, reason, quarantine.root)
+    extras = "explode_outer(extra_columns) AS (extra_column, extra_value)"
+    return with_extra_columns(landing).read().selectExpr(*landing.schema.names, extras)
+
+
 def rerun_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the first files, land the reissues over them, and read the landing zone back."""
     _, after_reissues = _land_then_reissue(Dataset(spark, data_dir))
@@ -105,6 +132,85 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg_daily_station(fct_trips(nothing), station_labels(int_station_observations(nothing)))
 
 
+def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the schedule's runs, each with the archives published by then, and report each."""
+    data, inbox = Dataset(spark, data_dir), work_folder(spark, "inbox")
+    landing = landing_zone(spark, data.output("landing"))
+    warehouse = Warehouse(spark, data.output("marts"))
+    archives = data.table("trip_archives").unionByName(data.table("later_archives"))
+    requests = data.table("refresh_requests").where("origin = 'schedule'")
+    rows = []
+    for run_at, request_id in sorted(requests.select("requested_at", "request_id").collect()):
+        due = f"archive_name LIKE '{month_before(run_at)}%' AND published_at <= '{run_at}'"
+        export_archives(archives.where(due), inbox)
+        run = schedule.scheduled_refresh(inbox, landing, warehouse, run_at)
+        rows.append((request_id, *run.outcome[1:]))
+    columns = schema(request_id=LONG, month=TEXT)
+    for field in schedule.run_log(warehouse).schema[2:]:
+        columns.add(field)
+    return local_frame(spark, rows, columns)
+
+
+def incremental_build(spark: SparkSession, data_dir: str, late: str = "202412") -> DataFrame:
+    """Update the marts in three runs, and sum up by month what consumers see after each.
+
+    The first run lands the months before `late` that are never reissued, the second all others,
+    and the third the reissues.
+    """
+    data = Dataset(spark, data_dir)
+    landing = landing_zone(spark, data.output("landing"))
+    warehouse = Warehouse(spark, data.output("marts"))
+    month = F.col("file_month")
+    is_early = (month < late) & ~month.isin(distinct_months(data.reissued, month))
+    deliveries = (data.published.where(is_early), data.published.where(~is_early), data.reissued)
+    totals = "days trips station_days duration_seconds stations observations".split()
+    columns = schema(run=INT, year_month=TEXT, published_run=INT, **dict.fromkeys(totals, LONG))
+    seen = [local_frame(spark, [], columns)]
+    for run, delivery in enumerate(deliveries, start=1):
+        land_months(delivery, landing)
+        build.incremental_build(landing, warehouse, run)
+        if warehouse.current().folders:
+            seen.append(_monthly_totals(warehouse).withColumn("run", F.lit(run)))
+    return union_all(seen)
+
+
+def open_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build after the reissues, name everything in the catalog, and list the columns found."""
+    data = Dataset(spark, data_dir)
+    landing = landing_zone(spark, data.output("landing"))
+    warehouse = Warehouse(spark, data.output("marts"))
+    for delivery in (data.published, data.reissued):
+        land_months(delivery, landing)
+    build.incremental_build(landing, warehouse)
+    return catalog.describe_relations(spark, catalog.open_warehouse(landing, warehouse))
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, rerun the reissues twice, free what readers no longer see, and account for it."""
+    data = Dataset(spark, data_dir)
+    landing = landing_zone(spark, data.output("landing"))
+    warehouse = Warehouse(spark, data.output("marts"))
+    for delivery in (data.published, data.reissued, data.reissued):
+        land_months(delivery, landing)
+        build.incremental_build(landing, warehouse)
+
+    def usage() -> DataFrame:
+        return checkpoint(storage_usage(landing, "landing").union(storage_usage(warehouse)))
+
+    before = usage().selectExpr("table_name", "stored_bytes AS bytes_before")
+    for store in (landing, warehouse):
+        store.reclaim()
+    after = usage().withColumnRenamed("stored_bytes", "bytes_after")
+    marts = {mart: warehouse.read(mart) for mart in warehouse.current().folders}
+    tables = local_frame(spark, [(mart,) for mart in MARTS], schema(table_name=TEXT))
+    figures = ("row_count", "stored_rows", "bytes_before", "bytes_after")
+    return (
+        union_all([tables, before, after, row_counts({"landing": landing.read(), **marts})])
+        .groupBy("table_name")
+        .agg(*named({figure: f"coalesce(sum({figure}), 0)" for figure in figures}))
+    )
+
+
 def incremental_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, rebuild only its reissued months, and read it back."""
     data = Dataset(spark, data_dir)
@@ -141,6 +247,27 @@ def incremental_daily_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read()
 
 
+def _monthly_totals(warehouse: Warehouse) -> DataFrame:
+    """The sizes of the published marts for each month of their calendar."""
+    version = warehouse.current()
+    marts = {mart: warehouse.read(mart, version) for mart in MARTS}
+    month = year_month("trip_date").alias("year_month")
+    parts = [
+        marts["dim_date"].selectExpr("year_month", "1 AS days"),
+        marts["fct_trips"].select(month, "duration_seconds", F.expr("1 AS trips")),
+        marts["agg_daily_station"].select(month, F.expr("1 AS station_days")),
+    ]
+    sums = ("days", "trips", "station_days", "duration_seconds")
+    stations, seen = marts["dim_station"].selectExpr("count(*)", "sum(observation_count)").first()
+    overall = {"published_run": version.notes["build"], "stations": stations, "observations": seen}
+    return (
+        union_all(parts)
+        .groupBy("year_month")
+        .agg(*named({name: f"coalesce(sum({name}), 0)" for name in sums}))
+        .withColumns({name: F.lit(value) for name, value in overall.items()})
+    )
+
+
 def _land_then_reissue(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """The stored landing zone as it is before and after the reissues."""
     landing = landing_zone(data.spark, data.output("landing"))

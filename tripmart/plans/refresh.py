@@ -3,11 +3,18 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tripmart.plans.build import BuildReport, gated_build
+from tripmart.models.staging import stg_trips
+from tripmart.models.stations import int_station_observations
+from tripmart.operators.joins import split_repeats
+from tripmart.operators.rows import union_all
+from tripmart.plans.build import BuildReport, incremental_build
 from tripmart.plans.ingest import MonthReport, stage_months
 from tripmart.quality.gate import check_partition
+from tripmart.quality.suite import SUITE, Tally
+from tripmart.schemas import UNKNOWN
 from tripmart.sources.landing import partition_manifest
 from tripmart.sources.tables import MonthlyTable, Warehouse
 
@@ -39,8 +46,9 @@ def monthly_refresh(
 
     The outcome is that of refreshing them one by one in ascending order: a month that fails to
     land or to pass the gate triggers no build, and the marts come from the last build that
-    passes its tests. As only that build matters, builds are tried from the last month
-    backwards, and a sound backfill costs one build however many months it covers.
+    passes its tests. Only that build matters, so the last month's is tried first. If it fails,
+    the next try ends before the month that brought the first fault. A build redoes only the
+    months that have changed.
 
     The months are published last, whatever the tests say. A run that stops before that leaves
     the landing zone as it was, so its restart tries the same builds and ends in the same marts.
@@ -50,14 +58,52 @@ def monthly_refresh(
     before = landing.current()
     gate = sorted(check_partition(landing, folders, before.replacing(folders)).collect())
 
-    builds = {}
-    for last in [verdict.month for verdict in reversed(gate) if verdict.passed]:
-        so_far = before.replacing({month: folders[month] for month in folders if month <= last})
-        builds[last] = gated_build(landing.read(version=so_far), warehouse, last)
-        if builds[last].published:
+    builds, untried = {}, [verdict.month for verdict in gate if verdict.passed]
+    while untried:
+        last = untried.pop()
+        added = [month for month in folders if month <= last]
+        so_far = before.replacing({month: folders[month] for month in added})
+        builds[last] = incremental_build(landing, warehouse, last, so_far)
+        if builds[last].published or not untried:
             break
+        replaced = [month for month in added if before.folders.get(month)]
+        fault = _first_fault(landing.read(version=so_far), added, max(replaced, default=""))
+        untried = [month for month in untried if fault is None or month < fault]
 
     if folders:
         landing.publish(folders)
     partitions = sorted(partition_manifest(landing, folders).collect())
     return RefreshReport(ingested, partitions, gate, builds)
+
+
+def _first_fault(landed: DataFrame, added: list[str], last_replaced: str) -> str | None:
+    """The added month from which on every build fails; '' if the other months alone fail it.
+
+    A faulty row, a repeated id and a station called `UNKNOWN` fail every build that holds them.
+    So does a station without a position, once no replaced month is left that might give it one.
+    """
+    month = F.col("partition_month")
+    trips = stg_trips(landed).withColumn("since", F.when(month.isin(added), month).otherwise(""))
+    rules = [f"{test.amount} > 0" for test in SUITE["stg_trips"] if isinstance(test, Tally)]
+    _, suspects = split_repeats(trips.select("ride_id", "since"), ["ride_id"])
+    copies = "flatten(collect_list(array_repeat(since, int(least(count, 2)))))"
+    repeats = (
+        suspects.groupBy("ride_id", "since")
+        .count()
+        .groupBy("ride_id")
+        .agg(F.expr(f"get(sort_array({copies}), 1) AS since"))
+    )
+    is_placed = F.expr("lat IS NOT NULL AND lng IS NOT NULL")
+    stations = (
+        int_station_observations(trips, keep=["since"])
+        .groupBy("station_id", "since")
+        .agg(F.bool_or(is_placed).alias("placed"))
+        .groupBy("station_id")
+        .agg(
+            F.when(F.col("station_id") == UNKNOWN, F.expr("min(since) FILTER (WHERE placed)"))
+            .when(~F.bool_or("placed"), F.greatest(F.min("since"), F.lit(last_replaced)))
+            .alias("since")
+        )
+    )
+    faults = [df.select("since") for df in (trips.where(" OR ".join(rules)), repeats, stations)]
+    return union_all(faults).selectExpr("min(since)").first()[0]

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -56,11 +57,16 @@ TRIP_COLUMNS = tuple(TRIP_TYPES)
 
 PUBLISHED_TRIPS = schema(**TRIP_TYPES, file_month=TEXT)
 LANDED_TRIPS = schema(**TRIP_TYPES, partition_month=TEXT)
+# Columns that the publisher adds are kept by name in one map, so no stored schema ever changes.
+EXTRA_COLUMNS = {"extra_columns": MapType(TEXT, TEXT)}
+DELIVERED_TRIPS = schema(**TRIP_TYPES, partition_month=TEXT, **EXTRA_COLUMNS)
+ARCHIVES = schema(archive_name=TEXT, published_at=WALL_CLOCK, content=BYTES)
 
 INPUT_TABLES = {
     "raw_trips": PUBLISHED_TRIPS,
     "reissued_trips": PUBLISHED_TRIPS,
-    "trip_archives": schema(archive_name=TEXT, published_at=WALL_CLOCK, content=BYTES),
+    "trip_archives": ARCHIVES,
+    "later_archives": ARCHIVES,
     "trip_csv_files": schema(file_path=TEXT, file_month=TEXT, content=TEXT),
     "refresh_requests": schema(
         request_id=LONG, requested_at=WALL_CLOCK, origin=TEXT, month_text=TEXT

@@ -45,6 +45,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task should read: `spark.sql.files.maxPartitionBytes`."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """The result of `job` for each item. They run together, so a small one leaves no core idle."""
     with ThreadPoolExecutor() as pool:

@@ -1,40 +1,44 @@
 """Zip archives of trip CSVs.
 
 Archives are dealt out to the tasks by size, and each member is streamed in small blocks of whole
-lines, so nothing has to fit in memory. The blocks of an outsize archive are shuffled, because a
-deflate stream cannot be split but the much slower work that follows it can.
+lines, so nothing has to fit in memory. The task that inflates a block also parses it. Only the
+blocks of an outsize archive are shuffled in between, because a deflate stream cannot be split but
+the much slower work that follows it can.
 """
 
-import codecs
 import io
-import lzma
 import posixpath
 import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripmart.functions.sql import first_match, named
-from tripmart.functions.text import without_carriage_return
-from tripmart.schemas import BYTES, FLAG, LONG, TEXT, TRIP_COLUMNS, schema
+from tripmart.schemas import BYTES, EXTRA_COLUMNS, FLAG, LONG, TEXT, TRIP_TYPES, schema
 from tripmart.session import ARCHIVE_BYTES, limit, task_count
-from tripmart.sources.csv_records import describe_headers, parse_records
-from tripmart.sources.files import StoredFile, list_files, open_file, spread_files
+from tripmart.sources.csv_records import (
+    as_batches,
+    column_names,
+    is_utf8,
+    line_blocks,
+    parse_block,
+    read_header,
+    split_lines,
+)
+from tripmart.sources.files import Listing, export_files, list_files, open_file
 
-_BLOCK_BYTES = 1 << 20
 # The fewest zipped bytes that are worth a task, and the most that are dealt to one.
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 256 << 10, 64 << 20
-# What `zipfile` raises for cut-off, corrupt or encrypted data. Storage errors are not among
-# them: those fail the task, which Spark retries.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_MONTH_FOLDER = "^[0-9]{6}/"
 
 # One row per block of a CSV member, or a row without a member if an archive offers none.
 _BLOCKS = schema(
     path=TEXT,
+    archive_name=TEXT,
+    file_month=TEXT,
     damaged=FLAG,
     ignored_members=LONG,
     member=TEXT,
@@ -42,75 +46,64 @@ _BLOCKS = schema(
     header=BYTES,
     first_line=LONG,
     text=BYTES,
+    records=LONG,
+)
+_RECORDS = schema(
+    **TRIP_TYPES, archive_name=TEXT, file_month=TEXT, problem=TEXT, place=TEXT, **EXTRA_COLUMNS
 )
 
 
-def list_archives(spark: SparkSession, folder: str) -> list[StoredFile]:
-    """The zip files under `folder`."""
-    return list_files(spark, folder, ".zip")
+class StorageError(Exception):
+    """The storage failed to give a file's bytes. This fails the task, which Spark retries."""
+
+
+def list_archives(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> Listing:
+    """The archives under `folder`, or those of some months, as `describe_archives` gives them.
+
+    Every file counts, whatever its name ends in; opening it decides whether it is readable.
+    The folders `YYYYMM` of other months are not listed.
+    """
+    if months is None:
+        return Listing.of(describe_archives(list_files(spark, folder)))
+    months = list(months)
+    enter = F.col("path").isin(months) | ~F.expr("path || '/'").rlike(_MONTH_FOLDER)
+    archives = describe_archives(list_files(spark, folder, enter))
+    return Listing.of(archives.where(F.col("file_month").isin(months)))
+
+
+def describe_archives(files: DataFrame) -> DataFrame:
+    """Add `archive_name` and `file_month`: a top folder `YYYYMM`, or else how the name starts."""
+    month = f"left(IF(path RLIKE '{_MONTH_FOLDER}', path, archive_name), 6) AS file_month"
+    return files.selectExpr("*", "substring_index(path, '/', -1) AS archive_name", month)
 
 
-def archive_month(archive: StoredFile) -> str:
-    """The month of an archive: the first six characters of its file name."""
-    return posixpath.basename(archive.path)[:6]
+def export_archives(archives: DataFrame, folder: str) -> None:
+    """Write rows of `archive_name` and `content` as files, into a subfolder for each month."""
+    month = f"regexp_extract(left(archive_name, 6) || '/', '{_MONTH_FOLDER}', 0)"
+    export_files(archives, f"{month} || archive_name", "content", folder)
 
 
-def zip_csv_scan(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFrame:
-    """The records of the archives, with their `archive_name` and `file_month`.
+def zip_csv_scan(archives: Listing) -> DataFrame:
+    """The records of the archives, with their `archive_name`, `file_month` and `extra_columns`.
 
-    Nothing raises. An archive, member or line that cannot be read gives a row that names the
+    No content raises. An archive, member or line that cannot be read gives a row that names the
     `problem` and its `place`; both are null for a sound record.
     """
-    problem = first_match(
-        {
-            "unreadable": "damaged",
-            "no_csv": "member IS NULL",
-            "bad_header": "NOT is_readable",
-            "bad_encoding": "NOT is_valid_utf8(text)",
-        }
-    )
-    lines = (
-        describe_headers(_read_blocks(spark, archives))
-        .withColumn("problem", problem)
-        .selectExpr(
-            "archive_name",
-            "member",
-            "first_line",
-            "layout",
-            "problem",
-            r"posexplode_outer(IF(problem IS NULL, split(text, '\n'), NULL)) AS (offset, line)",
-        )
-        .withColumns(
-            {
-                "line": without_carriage_return("line"),
-                "line_number": F.expr("first_line + offset"),
-                "layout": F.expr("IF(problem IS NULL, layout, NULL)"),
-            }
-        )
-        .where("problem IS NOT NULL OR line != ''")
-    )
-    return parse_records(lines, ["archive_name", "member", "line_number", "problem"]).selectExpr(
-        *TRIP_COLUMNS,
-        "archive_name",
-        "left(archive_name, 6) AS file_month",
-        "coalesce(problem, reason) AS problem",
-        "CASE WHEN problem IS NOT NULL THEN member"
-        " WHEN reason IS NOT NULL THEN member || ':' || line_number END AS place",
-    )
+    return _map_blocks(archives, _records_of, _RECORDS)
 
 
-def archive_audit(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFrame:
+def archive_audit(archives: Listing) -> DataFrame:
     """Per archive: whether it opens, its CSV and other members, its bytes and its records."""
     opens_member = "first_line = 2"
     figures = {
         "csv_members": f"count_if({opens_member})",
         "ignored_members": "max(ignored_members)",
         "csv_bytes": f"sum(IF({opens_member}, member_bytes, 0))",
-        "records": r"sum(coalesce(regexp_count(text, r'(?dm)^(?!\r$).'), 0))",
+        "records": "sum(records)",
     }
     statuses = {"unreadable": "any(damaged)", "no_csv": "count(member) = 0", "ok": "true"}
     return (
-        _read_blocks(spark, archives)
+        _map_blocks(archives, _counted, _BLOCKS)
         .groupBy("path", "archive_name")
         .agg(
             first_match(statuses).alias("status"),
@@ -120,49 +113,87 @@ def archive_audit(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFr
     )
 
 
-def _read_blocks(spark: SparkSession, archives: Sequence[StoredFile]) -> DataFrame:
-    fair_share = max(_size(archives) // task_count(spark), _MIN_TASK_BYTES)
+def _map_blocks(
+    archives: Listing, handle: Callable[[dict], Iterator[dict]], columns: StructType
+) -> DataFrame:
+    """The rows that `handle` makes of each block."""
+    spark = archives.files.df.sparkSession
+    fair_share = max(archives.total_bytes // task_count(spark), _MIN_TASK_BYTES)
     task_bytes = min(fair_share, _MAX_TASK_BYTES)
     most_bytes = min(fair_share, limit(spark, ARCHIVE_BYTES))
-    usual = [archive for archive in archives if archive.size <= most_bytes]
-    outsize = [archive for archive in archives if archive.size > most_bytes]
 
-    blocks = (
-        spread_files(spark, usual, max(_size(usual) // task_bytes, 1))
-        .selectExpr("path", "uri", "1 AS readers", "0 AS reader")
-        .mapInArrow(_inflate, _BLOCKS)
+    def handled(blocks: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        return as_batches((part for block in blocks for part in handle(block)), columns)
+
+    usual = (
+        archives.spread(task_bytes)
+        .where(f"size <= {most_bytes}")
+        .selectExpr("*", "1 AS readers", "0 AS reader")
+        .mapInArrow(lambda jobs: handled(_inflate(jobs)), columns)
     )
-    if outsize:
-        blocks = blocks.unionByName(
-            spread_files(spark, outsize, 1)
-            .selectExpr("path", "uri", f"size DIV {_MAX_TASK_BYTES} + 1 AS readers")
-            .selectExpr("*", "explode(sequence(0, readers - 1)) AS reader")
-            .repartition(_size(outsize) // _MAX_TASK_BYTES + len(outsize))
-            .mapInArrow(_inflate, _BLOCKS)
-            .repartition(max(_size(outsize) // task_bytes, 2), "path", "member", "first_line")
-        )
-    return blocks.withColumns(
-        {
-            "archive_name": F.expr("substring_index(path, '/', -1)"),
-            "header": without_carriage_return("string(header)"),
-            "text": F.expr("string(text)"),
-        }
+    if archives.largest_bytes <= most_bytes:
+        return usual
+    outsize = Listing.of(archives.files.df.where(f"size > {most_bytes}"))
+    return usual.unionByName(
+        outsize.files.df.selectExpr("*", f"size DIV {_MAX_TASK_BYTES} + 1 AS readers")
+        .selectExpr("*", "explode(sequence(0, readers - 1)) AS reader")
+        .repartition(outsize.total_bytes // _MAX_TASK_BYTES + outsize.files.rows)
+        .mapInArrow(lambda jobs: as_batches(_inflate(jobs), _BLOCKS), _BLOCKS)
+        .repartition(max(outsize.total_bytes // task_bytes, 2), "path", "member", "first_line")
+        .mapInArrow(lambda blocks: handled(_rows(blocks)), columns)
     )
 
 
-def _size(archives: Sequence[StoredFile]) -> int:
-    return sum(archive.size for archive in archives)
+def _records_of(block: dict) -> Iterator[dict]:
+    if block.get("damaged"):
+        yield block | {"problem": "unreadable"}
+    elif block.get("member") is None:
+        yield block | {"problem": "no_csv"}
+    elif not (names := column_names(block["header"])):
+        yield block | {"problem": "bad_header", "place": block["member"]}
+    elif not is_utf8(block["text"]):
+        yield block | {"problem": "bad_encoding", "place": block["member"]}
+    else:
+        for part in parse_block(block["text"], names, block["first_line"]):
+            if "reason" in part:
+                places = [f"{block['member']}:{line}" for line in part["line_number"].to_pylist()]
+                part = {"problem": part["reason"], "place": pa.array(places)}
+            yield block | part
+
+
+def _counted(block: dict) -> Iterator[dict]:
+    yield block | {"text": None, "records": len(split_lines(block.get("text") or b""))}
+
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
 
-def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = to_arrow_schema(_BLOCKS)
-    for job in (row for batch in batches for row in batch.to_pylist()):
+
+def _inflate(jobs: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for job in _rows(jobs):
         with open_file(job["uri"]) as file:
-            for block in _blocks_of(file, job["reader"], job["readers"]):
-                yield pa.RecordBatch.from_pylist([{"path": job["path"], **block}], columns)
+            blocks = _blocks_of(_Stored(file), job["reader"], job["readers"])
+            yield from (job | block for block in blocks)
+
+
+class _Stored:
+    """A file whose failed reads cannot be mistaken for a fault of its content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.seek, self.tell, self.seekable = file.seek, file.tell, file.seekable
+
+    def read(self, size: int | None = None) -> bytes:
+        left = max(self._file.size() - self.tell(), 0)
+        try:
+            return self._file.read(left if size is None else min(size, left))
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
-def _blocks_of(file: pa.NativeFile, reader: int, readers: int) -> Iterator[dict]:
+def _blocks_of(file: _Stored, reader: int, readers: int) -> Iterator[dict]:
     """The blocks of those members that fall to one of an archive's `readers`."""
     try:
         archive = zipfile.ZipFile(file)
@@ -175,7 +206,10 @@ def _blocks_of(file: pa.NativeFile, reader: int, readers: int) -> Iterator[dict]
             about |= {"member": entry.filename, "member_bytes": entry.file_size}
             with archive.open(entry) as stream:
                 yield from (about | block for block in _cut_at_lines(stream))
-    except _DAMAGE:
+    except (StorageError, MemoryError):
+        raise
+    except Exception:
+        # Each decompressor has errors of its own for cut-off, corrupt or encrypted data.
         yield {"damaged": True}
 
 
@@ -187,11 +221,7 @@ def _is_trip_csv(name: str) -> bool:
 
 def _cut_at_lines(stream: io.BufferedIOBase) -> Iterator[dict]:
     """At least one block per member, so that the header of an empty one is still checked."""
-    header = stream.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n")
-    first_line = 2
-    while True:
-        text = stream.read(_BLOCK_BYTES) + stream.readline()
+    header, first_line = read_header(stream), 2
+    for text in line_blocks(stream) if stream.peek(1) else [b""]:
         yield {"header": header, "first_line": first_line, "text": text}
-        if not stream.peek(1):
-            return
         first_line += text.count(b"\n")

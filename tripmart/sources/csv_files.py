@@ -1,9 +1,9 @@
 """A folder of trip CSV files as a table, and the lines that cannot go into it.
 
-Lines come from Spark's text source, so one very large file is still read by many tasks.
+Every file counts, whatever its name; one that is no trip CSV is rejected for its header. Files are
+cut into ranges of bytes, so one very large file is still read by many tasks.
 """
 
-import codecs
 import io
 from collections.abc import Iterator
 
@@ -11,14 +11,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.text import plain_path, without_carriage_return
-from tripmart.operators.checkpoints import Measured, checkpoint, measure
-from tripmart.operators.joins import lookup
-from tripmart.schemas import TEXT, TRIP_COLUMNS, schema
-from tripmart.session import local_frame
-from tripmart.sources.csv_records import DECLARED_LAYOUT, describe_headers, parse_records
-from tripmart.sources.files import list_files, open_file
-from tripmart.sources.folders import Folder
+from tripmart.operators.checkpoints import checkpoint
+from tripmart.schemas import BYTES, EXTRA_COLUMNS, LONG, TEXT, TRIP_COLUMNS, TRIP_TYPES, schema
+from tripmart.session import split_bytes, task_count
+from tripmart.sources.csv_records import (
+    as_batches,
+    column_names,
+    describe_headers,
+    line_blocks,
+    parse_block,
+    read_header,
+)
+from tripmart.sources.files import Listing, list_files, open_file
+
+IS_RECORD = "reason IS NULL AND split_lines IS NULL"
+# The fewest bytes that are worth a task.
+_MIN_TASK_BYTES = 1 << 20
+
+# Records and rejected lines, numbered within their split, and one row per split with its lines.
+_SCANNED = schema(
+    file_path=TEXT,
+    **TRIP_TYPES,
+    **EXTRA_COLUMNS,
+    split=LONG,
+    line_number=LONG,
+    reason=TEXT,
+    raw_line=TEXT,
+    split_lines=LONG,
+)
+_HEADERS = schema(file_path=TEXT, header=BYTES)
 
 
 class RejectedLine(ValueError):
@@ -26,18 +47,14 @@ class RejectedLine(ValueError):
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path` and `header` of each CSV file, reading nothing past its first line."""
-    files = [(file.path, file.uri) for file in list_files(spark, folder, ".csv")]
-    return (
-        local_frame(spark, files, schema(file_path=TEXT, uri=TEXT))
-        .mapInArrow(_first_lines, "file_path string, line binary")
-        .select("file_path", without_carriage_return("string(line)").alias("header"))
-    )
+    """The `file_path` and `header` of each file, reading nothing past its first line."""
+    headers = list_files(spark, folder).mapInArrow(_first_lines, _HEADERS)
+    return headers.selectExpr("file_path", "string(header) AS header")
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
     """How each file's header departs from the declared trip columns."""
-    return describe_headers(headers).drop("header", "layout")
+    return describe_headers(headers).drop("header")
 
 
 def typed_scan(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -45,83 +62,72 @@ def typed_scan(spark: SparkSession, folder: str, strict: bool = False) -> DataFr
 
     Rejected lines and files are left out, or raise `RejectedLine` if the scan is strict.
     """
-    if strict:
-        bad = rejected_lines(spark, folder).orderBy("file_path", "line_number").first()
-        if bad:
-            raise RejectedLine(f"{bad.reason} in {bad.file_path}, line {bad.line_number}")
-    lines = _read_lines(spark, folder, _unusual_headers(spark, folder))
-    # A header is no sound record, so it drops out with the rejected lines.
-    records = parse_records(lines.where("layout IS NOT NULL"), ["file_path"])
-    return records.where("reason IS NULL").select("file_path", *TRIP_COLUMNS)
+    scanned = scan_files(spark, folder)
+    if strict and (bad := rejects_among(scanned).orderBy("file_path", "line_number").first()):
+        raise RejectedLine(f"{bad.reason} in {bad.file_path}, line {bad.line_number}")
+    return scanned.where(IS_RECORD).select("file_path", *TRIP_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path`, `line_number`, `reason` and `raw_line` of what `typed_scan` leaves out."""
-    unusual = _unusual_headers(spark, folder)
-    bad_headers = unusual.df.where("layout IS NULL").selectExpr(
-        "file_path",
-        "1L AS line_number",
-        "'bad_header' AS reason",
-        "make_valid_utf8(header) AS raw_line",
-    )
+    return rejects_among(scan_files(spark, folder))
 
-    # Before the shuffle, each file split shrinks to its rejects and one row counting the rest.
-    reject = F.expr("IF(reason IS NULL, NULL, struct(serial, reason, raw_line)) AS reject")
-    tallies = checkpoint(
-        parse_records(_read_lines(spark, folder, unusual), ["file_path", "split", "serial"])
-        .groupBy("file_path", "split", reject)
-        .agg(F.expr("count(*) AS lines"), F.expr("min(serial) AS first_serial"))
+
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all files once: `IS_RECORD` picks the trips, and `rejects_among` explains the rest."""
+    most = split_bytes(spark)
+    splits = Listing.of(
+        list_files(spark, folder)
+        .withColumn("split", F.expr(f"explode(sequence(0, greatest(size - 1, 0), {most}))"))
+        .withColumn("size", F.expr(f"least(size - split, {most})"))
     )
-    earlier_splits = Window.partitionBy("file_path").orderBy("split")
-    splits = (
-        tallies.groupBy("file_path", "split")
-        .agg(F.expr("sum(lines) AS lines"), F.expr("min(first_serial) AS split_serial"))
-        .withColumn("lines_before", F.sum("lines").over(earlier_splits) - F.col("lines"))
+    task_bytes = min(max(splits.total_bytes // task_count(spark), _MIN_TASK_BYTES), most)
+    return splits.spread(task_bytes).mapInArrow(_scan_splits, _SCANNED)
+
+
+def rejects_among(scanned: DataFrame) -> DataFrame:
+    """The rejected lines of `scan_files`, numbered from the start of their file."""
+    details = ["file_path", "split", "line_number", "reason", "raw_line"]
+    others = checkpoint(scanned.where(f"NOT ({IS_RECORD})").select(*details, "split_lines"))
+    through = F.sum("split_lines").over(Window.partitionBy("file_path").orderBy("split"))
+    splits = others.where("reason IS NULL").select(
+        "file_path", "split", (through - F.col("split_lines")).alias("lines_before")
     )
-    bad_records = (
-        tallies.where("reject IS NOT NULL")
+    return (
+        others.where("reason IS NOT NULL")
         .join(splits, ["file_path", "split"])
-        .selectExpr(
-            "file_path",
-            "lines_before + reject.serial - split_serial + 1 AS line_number",
-            "reject.reason",
-            "reject.raw_line",
-        )
-        .where("line_number > 1")
+        .selectExpr("file_path", "lines_before + line_number AS line_number", "reason", "raw_line")
     )
-    return bad_headers.unionByName(bad_records)
-
 
-def _unusual_headers(spark: SparkSession, folder: str) -> Measured:
-    """The files whose columns are not just the declared ones; usually few or none."""
-    described = describe_headers(read_headers(spark, folder))
-    unusual = described.where(f"layout IS DISTINCT FROM '{DECLARED_LAYOUT}'")
-    return measure(unusual.select("file_path", "header", "layout"))
 
+def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for job in (row for batch in batches for row in batch.to_pylist()):
+        place = {"file_path": job["path"], "split": job["split"]}
+        with io.BufferedReader(open_file(job["uri"])) as file:
+            parts = _scan_split(file, job["split"], job["split"] + job["size"])
+            yield from as_batches((place | part for part in parts), _SCANNED)
 
-def _read_lines(spark: SparkSession, folder: str, unusual: Measured) -> DataFrame:
-    """Every `line`, with a `layout` unless it is empty or its file's header is unreadable.
 
-    `serial` counts up by one along each `split` of a file.
-    """
-    root = Folder(spark, folder).uri
-    text = spark.read.text(
-        root, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
-    )
-    lines = text.select(
-        F.substr(plain_path("_metadata.file_path"), F.lit(len(root) + 2)).alias("file_path"),
-        F.expr("_metadata.file_block_start AS split"),
-        F.monotonically_increasing_id().alias("serial"),
-        without_carriage_return("value").alias("line"),
-    )
-    layout = F.expr(f"IF(line = '', NULL, IF(header IS NULL, '{DECLARED_LAYOUT}', layout))")
-    return lookup(lines, unusual, "file_path").withColumn("layout", layout)
+def _scan_split(file: io.BufferedReader, start: int, end: int) -> Iterator[dict]:
+    """Read the lines that begin within a range of bytes."""
+    header, lines = read_header(file), int(start == 0)
+    if names := column_names(header):
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        for text in line_blocks(file, end - file.tell()):
+            yield from parse_block(text, names, lines + 1)
+            lines += text.count(b"\n")
+    elif not start:
+        raw_line = header.decode(errors="replace")
+        yield {"line_number": 1, "reason": "bad_header", "raw_line": raw_line}
+    yield {"split_lines": lines}
 
 
 def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = []
+        headers = []
         for uri in batch["uri"].to_pylist():
             with io.BufferedReader(open_file(uri)) as file:
-                lines.append(file.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n"))
-        yield batch.select(["file_path"]).append_column("line", pa.array(lines, pa.binary()))
+                headers.append(read_header(file))
+        yield pa.record_batch([batch["path"], pa.array(headers, pa.binary())], _HEADERS.names)

@@ -1,28 +1,51 @@
-"""Whole files on shared storage, opened or written from inside tasks."""
+"""Whole files on shared storage, listed, opened or written from inside tasks."""
 
 import posixpath
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
-
-from tripmart.schemas import INT, LONG, TEXT, schema
-from tripmart.session import local_frame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tripmart.functions.sql import literal
+from tripmart.operators.checkpoints import Measured, checkpoint_observing
+from tripmart.operators.ordered import running_totals
+from tripmart.schemas import LONG, TEXT, schema
+from tripmart.session import task_count
 from tripmart.sources.folders import Folder
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The entries of a folder. Subfolders have no size.
+_ENTRIES = schema(path=TEXT, size=LONG)
+
 
+class Listing(NamedTuple):
+    """A stored table of files, with the sum and the highest of their sizes."""
 
-class StoredFile(NamedTuple):
-    """A file's `path` under the folder that was listed, its full `uri` and its `size` in bytes."""
+    files: Measured
+    total_bytes: int
+    largest_bytes: int
 
-    path: str
-    uri: str
-    size: int
+    @classmethod
+    def of(cls, files: DataFrame) -> "Listing":
+        """Pin files that have a `path` and a `size`, so that all later steps see the same ones."""
+        stored, seen = checkpoint_observing(files, total="sum(size)", largest="max(size)")
+        return cls(stored, seen["total"] or 0, seen["largest"] or 0)
+
+    def spread(self, task_bytes: int) -> DataFrame:
+        """The files dealt out by size. Neighbours by path share a month, so they stay together."""
+        tasks = self.total_bytes // task_bytes
+        if tasks <= 1:
+            return self.files.df.coalesce(1)
+        columns = self.files.df.columns
+        task = F.expr(f"int(size_before / (size_total + 1) * {tasks})")
+        lined_up = running_totals(self.files, [], ["path", *columns], ["size"])
+        return lined_up.repartitionById(tasks, task).select(*columns)
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -31,29 +54,25 @@ def open_file(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> list[StoredFile]:
-    """The files under `folder` that end in `suffix` in any case, sorted by path.
+def list_files(spark: SparkSession, folder: str, enter: Column | None = None) -> DataFrame:
+    """The `path` under `folder`, the `uri` and the `size` in bytes of every file.
 
-    Like Spark's own listing this skips names starting with `.` or `_`. Unlike it, it keeps
-    empty files, which have to be reported as faulty deliveries.
+    Spark's own listing drops empty files and names that start with `.` or `_`, which would lose
+    deliveries without a word. Here no file is left out, and tasks list the subfolders side by
+    side. `enter` is a condition on the `path` of a direct subfolder; others are not listed.
     """
-    uri = Folder(spark, folder).uri
-    filesystem, root = _resolve(uri)
-    files = []
-    for entry in filesystem.get_file_info(arrow_fs.FileSelector(root, recursive=True)):
-        path = posixpath.relpath(entry.path, root)
-        is_hidden = any(part.startswith((".", "_")) for part in path.split("/"))
-        if entry.is_file and path.lower().endswith(suffix) and not is_hidden:
-            files.append(StoredFile(path, f"{uri}/{path}", entry.size))
-    return sorted(files)
-
-
-def spread_files(spark: SparkSession, files: Sequence[StoredFile], tasks: int) -> DataFrame:
-    """A listing as rows, dealt out by size. Neighbours share a month, so they stay together."""
-    *offsets, total = accumulate((file.size + 1 for file in files), initial=0)
-    rows = [(*file, tasks * offset // total) for file, offset in zip(files, offsets)]
-    listing = local_frame(spark, rows, schema(path=TEXT, uri=TEXT, size=LONG, task=INT))
-    return listing.repartitionById(tasks, "task").drop("task")
+    root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"{root.uri} is not a folder")
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    return (
+        top.mapInArrow(partial(_open_folders, uri=root.uri, recursive=False), _ENTRIES)
+        .where(F.isnotnull("size") | (F.lit(True) if enter is None else enter))
+        .repartition(task_count(spark), "path")
+        .mapInArrow(partial(_open_folders, uri=root.uri, recursive=True), _ENTRIES)
+        .where("size IS NOT NULL")
+        .selectExpr("path", f"{literal(root.uri)} || '/' || path AS uri", "size")
+    )
 
 
 def export_files(df: DataFrame, name: str, content: str, folder: str) -> None:
@@ -76,6 +95,21 @@ def export_files(df: DataFrame, name: str, content: str, folder: str) -> None:
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], uri: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pass the files on, and replace each folder by its entries."""
+    (filesystem, root), columns = _resolve(uri), to_arrow_schema(_ENTRIES)
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid()).cast(columns)
+        for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
+            selector = arrow_fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
+            entries = filesystem.get_file_info(selector)
+            paths = [posixpath.relpath(entry.path, root) for entry in entries]
+            sizes = [entry.size if entry.is_file else None for entry in entries]
+            yield pa.record_batch([paths, sizes], columns)
+
+
 def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI, whose path part is not escaped."""
     scheme, _, rest = uri.partition(":")

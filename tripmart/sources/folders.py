@@ -27,10 +27,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The highest name that matches a glob pattern, without fetching all the others."""
-        matches = self._fs.globStatus(self._path_class(self._path, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def holds(self, name: str) -> bool:
+        """Whether it has an entry of that name."""
+        return self._fs.exists(self._path_class(self._path, name))
+
+    def size_bytes(self) -> int:
+        """The total size of the files in it, at any depth."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that this run has made itself."""
+        self._fs.delete(self._path_class(self._path, name), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

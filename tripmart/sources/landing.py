@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import key_number, month_label, month_number, parse_month
 from tripmart.functions.sql import named
 from tripmart.functions.text import plain_path
-from tripmart.schemas import LANDED_TRIPS
+from tripmart.schemas import DELIVERED_TRIPS, LANDED_TRIPS
 from tripmart.sources.tables import MonthlyTable, NotPublished, distinct_months
 
 
@@ -17,6 +17,11 @@ def landing_zone(spark: SparkSession, root: str) -> MonthlyTable:
     return MonthlyTable(spark, root, LANDED_TRIPS, F.col("partition_month"))
 
 
+def with_extra_columns(landing: MonthlyTable) -> MonthlyTable:
+    """The same landing zone, read with the map of columns that the publisher has added."""
+    return MonthlyTable(landing.spark, landing.root, DELIVERED_TRIPS, landing.month)
+
+
 def starts_in_month(month: str = "file_month") -> Column:
     """True if the trip starts in the month that the column names; false without a start."""
     return F.ifnull(month_number("started_at") == key_number(month), F.lit(False))

@@ -32,13 +32,13 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which downloaded archives open, and how many CSV members, bytes and records they hold."""
     files = archives.list_archives(spark, Dataset(spark, data_dir).archive_folder)
-    return archives.archive_audit(spark, files)
+    return archives.archive_audit(files)
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record inside the archives, strays included, and a row for each reading problem."""
     files = archives.list_archives(spark, Dataset(spark, data_dir).archive_folder)
-    return archives.zip_csv_scan(spark, files)
+    return archives.zip_csv_scan(files).drop("extra_columns")
 
 
 def month_trim(spark: SparkSession, data_dir: str) -> DataFrame:

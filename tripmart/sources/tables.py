@@ -7,14 +7,16 @@ small numbered file naming the live folders is added:
     root/_versions/0000000002.json      {"folders": {"202401": ["load-3f9c.../month=202401"]}}
 
 So a job may stop at any point without readers seeing half a month or a mix of two builds, and
-no published file is ever moved or deleted. A root takes one writer at a time.
+no live file is ever moved or deleted. A root takes one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from pathlib import PurePosixPath
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from pyspark.sql.types import StructType
 from tripmart.sources.folders import Folder
 
 Folders = Mapping[str, list[str]]
+# Jobs that keep appending let a month spread over at most so many folders.
+MOST_FOLDERS = 8
 
 
 class NotPublished(LookupError):
@@ -50,16 +54,29 @@ class PublishedFolders:
         self.spark = spark
         self._versions = Folder(spark, f"{root}/_versions")
         self.root = self._versions.uri.removesuffix("/_versions")
+        self._last_seen = 0
+        self._own_loads: set[str] = set()
 
     def current(self) -> Version:
-        """What readers see now."""
-        latest = self._versions.last_name("*.json")
-        return Version(**json.loads(self._versions.read_text(latest))) if latest else Version()
-
-    def write(self, df: DataFrame, *partition_by: str) -> str:
+        """What readers see now. Versions have no gaps, so a few probes replace listing them all."""
+        number, step = self._last_seen, 1
+        while step:
+            if self._versions.holds(_version_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = number
+        if not number:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
+
+    def write(self, df: DataFrame, *partition_by: str, table: str = "") -> str:
         """Write zstd Parquet out of readers' sight and return its folder under the root."""
-        load = f"load-{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{load}", compression="zstd")
+        load = f"load-{uuid.uuid4().hex}-{table}".removesuffix("-")
+        try:
+            df.write.partitionBy(*partition_by).parquet(f"{self.root}/{load}", compression="zstd")
+        finally:
+            self._own_loads.add(load)
         return load
 
     def partitions(self, load: str, column: str) -> dict[str, list[str]]:
@@ -75,19 +92,51 @@ class PublishedFolders:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def location(self, folders: Sequence[str]) -> str:
+        """One path pattern for the same rows, which needs only a plain Parquet read."""
+        root, *names = (re.sub(r"[][{},*?\\]", r"\\\g<0>", text) for text in (self.root, *folders))
+        return f"{root}/{names[0]}" if len(names) == 1 else f"{root}/{{{','.join(names)}}}"
+
     def publish(self, folders: Folders, notes: Mapping | None = None, append: bool = False) -> None:
         """Replace the named parts, or add to them, all at once. Other parts stay as they are."""
         old = self.current()
         if append:
             folders = {part: old.folders.get(part, []) + new for part, new in folders.items()}
         version = old.replacing(folders, notes)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+
+    def live_folders(self, version: Version | None = None) -> list[str]:
+        """The folders under the root that readers see."""
+        return [f for folders in (version or self.current()).folders.values() for f in folders]
 
     def unused_folders(self) -> list[str]:
-        """Loads that are superseded or were never published, for a retention policy to expire."""
-        live = {f.split("/")[0] for folders in self.current().folders.values() for f in folders}
-        names = Folder(self.spark, self.root).names()
-        return [f"{self.root}/{n}" for n in names if n.startswith("load-") and n not in live]
+        """The paths of loads, or parts of loads, that are superseded or were never published."""
+        live = set(self.live_folders())
+        partly_live = {str(parent) for folder in live for parent in PurePosixPath(folder).parents}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            if folder in partly_live:
+                names = Folder(self.spark, f"{self.root}/{folder}").names()
+                yield from (f for n in names if "=" in n for f in unused_in(f"{folder}/{n}"))
+            elif folder not in live:
+                yield f"{self.root}/{folder}"
+
+        loads = [name for name in Folder(self.spark, self.root).names() if name.startswith("load-")]
+        return [folder for load in loads for folder in unused_in(load)]
+
+    def reclaim(self) -> list[str]:
+        """Delete those `unused_folders` that this very object wrote, and return their paths.
+
+        What other runs wrote is never deleted, as it may be a write under way; that is left to a
+        retention policy. Call this between jobs: it also frees staged data, and versions that a
+        reader still holds open. No version changes, so a stop does no harm.
+        """
+        root, unused = Folder(self.spark, self.root), self.unused_folders()
+        folders = [path.removeprefix(f"{self.root}/") for path in unused]
+        own = [folder for folder in folders if folder.split("/")[0] in self._own_loads]
+        for folder in own:
+            root.remove(folder)
+        return [f"{self.root}/{folder}" for folder in own]
 
 
 class StagedTable(NamedTuple):
@@ -98,7 +147,7 @@ class StagedTable(NamedTuple):
 
 
 class Warehouse(PublishedFolders):
-    """Tables that are replaced whole. Pin one `current()` version to read several of a build."""
+    """Tables that change together. Pin one `current()` version to read several of a build."""
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """A published table, with the schema that it was published with."""
@@ -108,9 +157,15 @@ class Warehouse(PublishedFolders):
         schema = StructType.fromJson(version.notes[f"schema of {name}"])
         return self.scan(version.folders[name], schema)
 
-    def stage(self, df: DataFrame) -> StagedTable:
+    def stage(self, name: str, df: DataFrame) -> StagedTable:
         """Write a table without publishing it."""
-        folders = [self.write(df)]
+        folders = [self.write(df, table=name)]
+        return StagedTable(folders, self.scan(folders, df.schema))
+
+    def stage_by_month(self, name: str, df: DataFrame, month: Column) -> StagedTable:
+        """Stage a table with a folder for each month, which a later version can take over."""
+        load = self.write(df.withColumn("month", month), "month", table=name)
+        folders = [folder for (folder,) in self.partitions(load, "month").values()]
         return StagedTable(folders, self.scan(folders, df.schema))
 
     def stage_split(
@@ -129,7 +184,7 @@ class Warehouse(PublishedFolders):
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write and publish one table, and return it as stored."""
-        table = self.stage(df)
+        table = self.stage(name, df)
         self.publish_tables({name: table})
         return table.rows
 
@@ -137,20 +192,22 @@ class Warehouse(PublishedFolders):
 class MonthlyTable(PublishedFolders):
     """A table stored under `month=YYYYMM` folders. A month without folders exists but is empty."""
 
+    folder_key = "month"
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, month: Column):
         super().__init__(spark, root)
         self.schema = schema
         self.month = month
 
     @classmethod
-    def like(cls, df: DataFrame, root: str, month: Column) -> "MonthlyTable":
+    def like(cls, df: DataFrame, root: str, month: Column) -> Self:
         """Open a table that has the columns of `df`."""
         return cls(df.sparkSession, root, df.schema, month)
 
     def current(self) -> Version:
         """What readers see now: at first, any `month=` folders that lie in the root itself."""
         version = super().current()
-        return version if version.number else Version(folders=self.partitions(".", "month"))
+        return version if version.number else Version(folders=self.partitions(".", self.folder_key))
 
     def read(
         self, months: Iterable[str] | None = None, version: Version | None = None
@@ -169,13 +226,14 @@ class MonthlyTable(PublishedFolders):
 
         Unlike a repartition, a rebalance splits a large month over as many tasks as it needs.
         """
-        return df.withColumn("month", self.month).hint("rebalance", "month").drop("month")
+        key = self.folder_key
+        return df.withColumn(key, self.month).hint("rebalance", key).drop(key)
 
     def stage(self, df: DataFrame, months: Iterable[str] = ()) -> dict[str, list[str]]:
         """Write the rows unpublished, and return the folders of their months and of `months`."""
-        rows = df.selectExpr(*self.schema.names).withColumn("month", self.month)
-        load = self.write(rows, "month")
-        return {month: [] for month in months} | self.partitions(load, "month")
+        rows = df.selectExpr(*self.schema.names).withColumn(self.folder_key, self.month)
+        load = self.write(rows, self.folder_key)
+        return {month: [] for month in months} | self.partitions(load, self.folder_key)
 
     def replace(
         self, df: DataFrame, months: Iterable[str] = (), notes: Mapping | None = None
@@ -187,10 +245,29 @@ class MonthlyTable(PublishedFolders):
         """Add the rows to their months."""
         self.publish(self.stage(df), notes, append=True)
 
-    def compact(self) -> None:
-        """Rewrite each month that appends have spread over several folders into a single one."""
-        if scattered := [month for month, own in self.current().folders.items() if len(own) > 1]:
-            self.replace(self.clustered(self.read(scattered)))
+    def compact(self, most_folders: int = 1) -> None:
+        """Merge the newest folders of each month that appends have spread over too many.
+
+        An older folder joins in only while it is not much larger than the newer ones together,
+        so a job that compacts after every batch does not rewrite a whole month each time.
+        """
+        kept, merged = {}, {}
+        for month, folders in self.current().folders.items():
+            if len(folders) > most_folders:
+                sizes = [Folder(self.spark, f"{self.root}/{f}").size_bytes() for f in folders]
+                first = most_folders - 1
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                kept[month], merged[month] = folders[:first], folders[first:]
+        if merged:
+            fresh = self.stage(self.clustered(self.read(version=Version(folders=merged))), merged)
+            self.publish({month: kept[month] + fresh[month] for month in merged})
+
+
+class DailyTable(MonthlyTable):
+    """A table that is updated a few days at a time: its parts are folders `day=YYYY-MM-DD`."""
+
+    folder_key = "day"
 
 
 def distinct_months(df: DataFrame, month: Column | str) -> list[str]:
@@ -202,3 +279,7 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     """Offer a model to SQL users under `name` without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

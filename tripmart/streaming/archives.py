@@ -5,14 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.dates import is_month_key
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
 from tripmart.plans.ingest import FIRST_PROBLEM, unpack
 from tripmart.quality.gate import check_partition
 from tripmart.schemas import FLAG, LONG, TEXT, schema
-from tripmart.sources.archives import archive_month
-from tripmart.sources.files import StoredFile
-from tripmart.sources.tables import MonthlyTable
+from tripmart.sources.archives import describe_archives
+from tripmart.sources.files import Listing, list_files
+from tripmart.sources.folders import Folder
+from tripmart.sources.landing import with_extra_columns
+from tripmart.sources.tables import MOST_FOLDERS, MonthlyTable, distinct_months
 from tripmart.streaming.jobs import ANY_FILE_AGE, Batch, StreamJob, for_each_batch
 
 log = logging.getLogger(__name__)
@@ -39,27 +42,30 @@ def ingest_new_months(
 ) -> StreamJob:
     """Watch the folder `source` and add each new archive to its month exactly once.
 
-    A faulty archive is set aside whole while the others of its month land. Archives must
-    appear in the folder complete, and are known by name: one that is published again under the
-    same name needs `ingest_month`.
+    Every file counts as an archive. A faulty one, even one without a byte, is set aside whole
+    while the others of its month land. Archives must appear in the folder complete, and are known
+    by name: one that is published again under the same name needs `ingest_month`.
     """
-    spark = landing.spark
+    spark, inbox = landing.spark, Folder(landing.spark, source).uri
     set_aside, verdicts = set_aside_archives(spark, root), gate_verdicts(spark, root)
+    delivered = with_extra_columns(landing)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
-        .options(pathGlobFilter="*.[zZ][iI][pP]", maxFilesPerTrigger=archives_per_batch)
-        .options(**ANY_FILE_AGE)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=archives_per_batch, **ANY_FILE_AGE)
         .load(source)
-        .select("path", "length")
+        .selectExpr(f"substr(path, {len(inbox) + 2}) AS path", "path AS uri", "length AS size")
     )
 
     def land(batch: Batch) -> None:
-        # Only the listing is fetched, which the file source holds here in any case.
-        archives = sorted(StoredFile(uri, uri, size) for uri, size in batch.rows.collect())
+        archives = Listing.of(describe_archives(batch.rows))
         if not batch.is_in(landing):
-            _land_sound_archives(archives, batch, landing, set_aside)
-        months = sorted(set(map(archive_month, archives)))
+            overlooked = _overlooked_files(inbox, set_aside)
+            _land_sound_archives(archives, overlooked, batch, delivered, set_aside)
+        for table in (delivered, set_aside):
+            table.compact(MOST_FOLDERS)
+        ungated = set(set_aside.current().folders) - set(verdicts.current().folders)
+        months = {*distinct_months(archives.files.df, "file_month"), *filter(is_month_key, ungated)}
         gate = check_partition(landing, months)
         verdicts.replace(gate.withColumnRenamed("month", "partition_month"))
         for failed in verdicts.read(months).where("NOT passed").collect():
@@ -68,18 +74,36 @@ def ingest_new_months(
     return StreamJob(for_each_batch(arrivals, land), root, landing.read)
 
 
+def _overlooked_files(inbox: str, set_aside: MonthlyTable) -> DataFrame:
+    """The files not yet set aside that Spark's file source never hands over, with the reason."""
+    return (
+        describe_archives(list_files(set_aside.spark, inbox))
+        .where("size = 0 OR path RLIKE '(^|/)[._]'")
+        .selectExpr(
+            "archive_name",
+            "file_month AS partition_month",
+            "IF(size = 0, 'unreadable in ' || archive_name, 'hidden_name in ' || path) AS reason",
+        )
+        .subtract(set_aside.read())
+    )
+
+
 def _land_sound_archives(
-    archives: list[StoredFile], batch: Batch, landing: MonthlyTable, set_aside: MonthlyTable
+    archives: Listing,
+    overlooked: DataFrame,
+    batch: Batch,
+    landing: MonthlyTable,
+    set_aside: MonthlyTable,
 ) -> None:
     folders, records = unpack(archives, landing)
     faulty = measure(_faulty_archives(records))
+    if not batch.is_in(set_aside):
+        set_aside.append(faulty.df.unionByName(overlooked), batch.receipt)
     if faulty.rows:
-        if not batch.is_in(set_aside):
-            set_aside.append(faulty.df, batch.receipt)
-        landed = records.where("fate = 'landed'")
-        if tainted := landing.months_of(lookup(landed, faulty, "archive_name", "semi")):
+        landed, key = records.where("fate = 'landed'"), ["archive_name", "partition_month"]
+        if tainted := landing.months_of(lookup(landed, faulty, key, "semi")):
             suspects = landed.where(F.col("partition_month").isin(tainted))
-            folders |= landing.stage(lookup(suspects, faulty, "archive_name", "anti"), tainted)
+            folders |= landing.stage(lookup(suspects, faulty, key, "anti"), tainted)
     landing.publish(folders, batch.receipt, append=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.functions.sql import sums
 from tripmart.schemas import PUBLISHED_TRIPS
-from tripmart.sources.tables import MonthlyTable, PublishedFolders
+from tripmart.sources.tables import MOST_FOLDERS, MonthlyTable, PublishedFolders
 
 # By default Spark's file source ignores a file that is a week older than the newest one seen,
 # which would lose late deliveries that keep their modification time.
@@ -73,18 +73,19 @@ def store_batch(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     append: bool = False,
 ) -> None:
-    """Publish the rows made from a batch, once, without reading any month that they do not touch.
+    """Publish the rows made from a batch, once, reading only the months or days that they touch.
 
-    In months that already hold rows, `merge(arrived, stored)` is published in their place. It
-    replaces the month or, with `append`, is added to it.
+    In parts that already hold rows, `merge(arrived, stored)` is published in their place. It
+    replaces the part or, with `append`, is added to it; the part's folders then stay few.
     """
     if batch.is_in(table):
         return
-    folders, stored = table.stage(rows), table.current()
-    if begun := [month for month in folders if stored.folders.get(month)]:
-        arrived = table.read(begun, stored.replacing(folders))
-        folders |= table.stage(merge(arrived, table.read(begun, stored)), begun)
+    folders, stored = table.stage(table.clustered(rows)), table.current()
+    if begun := [part for part in folders if stored.folders.get(part)]:
+        merged = merge(table.read(begun, stored.replacing(folders)), table.read(begun, stored))
+        folders |= table.stage(table.clustered(merged), begun)
     table.publish(folders, batch.receipt, append)
+    table.compact(MOST_FOLDERS)
 
 
 def add_counters(

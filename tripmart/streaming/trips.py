@@ -2,7 +2,7 @@
 
 A trip may arrive months late and must still count, so no watermark could ever release state.
 Whatever grows with history is therefore kept in the stored tables, of which a batch reads only
-the months that it touches. Spark's state store holds only the register of stations.
+the days or months that it touches. Spark's state store holds only the register of stations.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from tripmart.models.trips import fct_trips
 from tripmart.operators.checkpoints import checkpoint
 from tripmart.schemas import LONG, TEXT, schema
 from tripmart.sources.landing import landed_rows, landing_zone, partition_tag, starts_in_month
-from tripmart.sources.tables import MonthlyTable, Version, Warehouse
+from tripmart.sources.tables import MOST_FOLDERS, DailyTable, MonthlyTable, Version, Warehouse
 from tripmart.streaming.jobs import Batch, StreamJob, add_counters, for_each_batch, store_batch
 
 _MONITORED_FLAGS = (
@@ -41,9 +41,9 @@ def stream_fct_trips(published: DataFrame, root: str) -> StreamJob:
 
 
 def stream_daily_station(published: DataFrame, root: str) -> StreamJob:
-    """Keep each station's daily flows current; a late trip updates its own day."""
+    """Keep each station's daily flows current; a late trip rewrites only its own day."""
     trips = _fact(published).select(*COUNTED_COLUMNS)
-    table = MonthlyTable.like(daily_counters(trips), f"{root}/flows", month_key("trip_date"))
+    table = DailyTable.like(daily_counters(trips), f"{root}/flows", F.col("trip_date"))
     writer = for_each_batch(
         trips, lambda batch: add_counters(table, STATION_DAY, daily_counters(batch.rows), batch)
     )
@@ -54,7 +54,7 @@ def stream_station_demand(published: DataFrame, root: str) -> StreamJob:
     """Count each station's departures in hour-long windows that start every half hour."""
     trips = _fact(published).select("start_station_key", "started_at", "bike_type")
     keys = ["station_key", "window_start", "window_end"]
-    table = MonthlyTable.like(_sliding_demand(trips), f"{root}/demand", month_key("window_start"))
+    table = DailyTable.like(_sliding_demand(trips), f"{root}/demand", F.expr("date(window_start)"))
     writer = for_each_batch(
         trips, lambda batch: add_counters(table, keys, _sliding_demand(batch.rows), batch)
     )
@@ -95,6 +95,7 @@ def stream_defect_monitor(published: DataFrame, root: str) -> StreamJob:
         additions = _defect_counts(batch.rows).join(repeats, "file_month", "left").fillna(0)
         add_counters(counters, ["file_month"], additions, batch)
         ledger.publish(folders, batch.receipt, append=True)
+        ledger.compact(MOST_FOLDERS)
 
     return StreamJob(for_each_batch(trips, count_batch), root, counters.read)
 
