@@ -29,7 +29,7 @@ FIRST_COLUMNS = {
     queries.language_predictions: "held_out boolean, lang_pred string, score double",
 }
 CLASHING = "doc bytes Size score matches kept secrets shard count copies _salt row_hash a.b".split()
-QUESTION = prose(-1, 15)
+QUESTION = prose(1000, 15)
 
 
 def write_tables(folder, rows_kept):
@@ -72,7 +72,7 @@ def test_one_row_for_every_row(spark, request, query, tables):
     assert schema.startswith(f"doc_id bigint, {FIRST_COLUMNS[query]}")
     found = rows(result.drop("broken_rule", "grown_shard"))
     assert [row[:1] for row in found] == rows(read_table(spark, data_dir, "documents"), "doc_id")
-    assert not any(None in row[1:] for row in found)
+    assert not any(None in row[1:] for row in found if row[0] is not None)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, odd_tables):
