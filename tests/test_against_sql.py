@@ -30,7 +30,6 @@ STATEMENTS = {
     model_steps.require_present: twin("placed_observations"),
     model_steps.add_unknown_member: twin("station_labels"),
     model_steps.calendar_attributes: twin("dim_date"),
-    model_steps.enrich_station: twin("agg_daily_station"),
     quality_steps.distinct_keys: twin("trip_dates"),
     quality_steps.missing_keys: twin("days_without_trips"),
     plans.rerun_months: twin("refreshed_trips"),

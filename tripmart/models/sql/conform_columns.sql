@@ -1,5 +1,2 @@
-SELECT
-    * EXCLUDE (rideable_type, member_casual),
-    rideable_type AS bike_type,
-    member_casual AS rider_type
+SELECT * RENAME (rideable_type AS bike_type, member_casual AS rider_type)
 FROM landed_trips
