@@ -53,6 +53,13 @@ def test_matches_are_as_long_as_they_can_be_and_located(spark):
     assert rows(longest_matches(marked)) == [("7", 0, 3, 5, 25)]
 
 
+def test_a_very_long_item_is_one_match_in_each_copy(spark):
+    item = prose(1, 20_000)
+    docs = numbered(spark, [item, f"see {item}"]).coalesce(1)
+    marked = by_id(find_contamination(docs, table(spark, [(7, item)], ITEMS)))
+    assert [[m[:2] for m in row.matches] for row in marked] == [[(0, 20_000)], [(1, 20_000)]]
+
+
 def test_only_contaminated_rows_are_removed(spark):
     docs = numbered(spark, [prose(1, 30), prose(2, 30), None])
     docs = docs.withColumnRenamed("source", "contaminated")

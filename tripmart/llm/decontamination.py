@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.frames import pack, store, unpack
 from tripmart.llm.suffixes import suffix_array
 from tripmart.llm.tasks import Columns, annotate
-from tripmart.llm.texts import MEGABYTE, Texts, byte_class, lists_of, ranges
+from tripmart.llm.texts import MEGABYTE, Texts, byte_class, changes, lists_of, ranges
 from tripmart.operators.joins import lookup
 
 _IN_WORD = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -138,9 +138,12 @@ def _maximal_matches(text: np.ndarray, test: np.ndarray, least: np.ndarray) -> I
     """Yield arrays of matches: their places in `text` and in `test`, and their lengths.
 
     Every test suffix narrows its range of the suffix array word by word. The training suffixes
-    that drop out of the range at some depth agree with it in exactly that many words.
+    that drop out of the range at some depth agree with it in exactly that many words. A search
+    ends early once all its matches begin a word sooner too, as another search reports those.
     """
     order = suffix_array(text)
+    preceding = text[order - 1]
+    stretches = np.cumsum(changes(preceding))
     queries, depth = np.arange(len(test)), 0
     low, high = np.zeros_like(queries), np.full_like(queries, len(order))
     while len(queries):
@@ -152,8 +155,9 @@ def _maximal_matches(text: np.ndarray, test: np.ndarray, least: np.ndarray) -> I
             places, owners = order[ranges(start, stop - start)], queries[due].repeat(stop - start)
             leftmost = text[places - 1] != test[owners - 1]
             yield np.stack([places, owners, np.full_like(places, depth)])[:, leftmost]
-        going = first < end
-        queries, low, high, depth = queries[going], first[going], end[going], depth + 1
+        queries, low, high = (values[first < end] for values in (queries, first, end))
+        going = (stretches[low] != stretches[high - 1]) | (preceding[low] != test[queries - 1])
+        queries, low, high, depth = queries[going], low[going], high[going], depth + 1
 
 
 def _lower_bounds(
