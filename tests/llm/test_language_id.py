@@ -48,12 +48,12 @@ def models(spark):
 
 
 def test_odd_texts(spark, models):
-    texts = [*ODD_TEXTS, "ÜÜ Ö " * 300_000, "ABAB", "qqq"]
+    texts = [*ODD_TEXTS, "ab" * 9000 + "ü" * 999_999, "ÜÜ Ö " * 300_000, "ABAB", "qqq"]
     found = by_id(identify_languages(numbered(spark, texts), models))
     for text, row in zip(texts, found, strict=True):
         has_letter = any(character.isalpha() for character in text or "")
         assert (row.lang_pred != "und") == (0.5 <= row.score <= 1) == has_letter
-    assert [row.lang_pred for row in found[-3:-1]] == ["yy", "xx"]
+    assert [row.lang_pred for row in found[-4:-1]] == ["yy", "yy", "xx"]
 
 
 def test_a_tie_goes_to_the_lowest_name_and_is_rejected(spark):

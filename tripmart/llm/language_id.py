@@ -2,8 +2,8 @@
 
 Each language has its own probabilities for the same pieces. A text's likelihood is the sum over
 all ways to cut it into pieces, so no tokenizer's favourite cut speaks for one language. Pieces do
-not cross white space; a text's likelihood is thus the product of its words', and every distinct
-word of a batch is summed once.
+not cross white space, or every 4,096th byte of a run without any. A text's likelihood is thus the
+product of its words', and every distinct word of a batch is summed once.
 """
 
 import os
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import pack, uniform, unpack
-from tripmart.llm.segmentations import Lattice, Vocabulary
+from tripmart.llm.segmentations import Lattice, Vocabulary, bounded_stretches
 from tripmart.llm.tasks import Columns, annotate, flat_map, sum_arrays
 from tripmart.llm.texts import MEGABYTE, Texts, batches
 from tripmart.operators.checkpoints import checkpoint
@@ -127,11 +127,13 @@ def _expected_uses(
 ) -> np.ndarray:
     """How often each language is expected to use each piece in the given words."""
     uses = np.zeros(weights.size)
-    for words in (batch[part] for part in batches(batch["word"], _LATTICE_CELLS)):
-        lattice = Lattice(words["word"], vocabulary)
-        cells = lattice.pieces * weights.shape[1] + words["language"].to_numpy()[lattice.words]
+    owners, stretches = bounded_stretches(batch["word"])
+    for part in batches(stretches, _LATTICE_CELLS):
+        lattice = Lattice(stretches[part], vocabulary)
+        rows = owners[part][lattice.words]
+        cells = lattice.pieces * weights.shape[1] + batch["language"].to_numpy()[rows]
         shares = lattice.posteriors(weights.ravel()[cells])
-        np.add.at(uses, cells, shares * words["n"].to_numpy()[lattice.words])
+        np.add.at(uses, cells, shares * batch["n"].to_numpy()[rows])
     return uses
 
 
@@ -139,11 +141,12 @@ def _identify(column: pa.Array, models: LanguageModels) -> Columns:
     if not models.languages:
         return {"lang_pred": [UNDETERMINED] * len(column), "score": np.zeros(len(column))}
     rows, numbers, distinct = _words(column)
-    by_word = np.empty((len(models.languages), len(distinct)), np.float32)
-    for part in batches(distinct, _LATTICE_CELLS // len(models.languages)):
-        lattice = Lattice(distinct[part], models.vocabulary)
+    owners, stretches = bounded_stretches(distinct)
+    by_word = np.zeros((len(models.languages), len(distinct)), np.float32)
+    for part in batches(stretches, _LATTICE_CELLS // len(models.languages)):
+        lattice = Lattice(stretches[part], models.vocabulary)
         weights = models.log_probabilities.take(lattice.pieces, axis=0)
-        by_word[:, part] = lattice.log_likelihoods(weights).T
+        np.add.at(by_word.T, owners[part], lattice.log_likelihoods(weights).astype(np.float32))
     sums = [np.bincount(rows, likelihoods[numbers], len(column)) for likelihoods in by_word]
     joint = np.column_stack(sums) + models.log_priors
     posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)

@@ -53,8 +53,8 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"[0-9/_+-]+",  # numbers and dates
     r"[A-Z/_-]+",  # words and constants in capitals
-    r"(?:[a-z/_-]|[A-Z][a-z]{2})+",  # words, paths and names in camel case
-    r"[/_-]?(?:(?:[A-Z]?[a-z]+|[0-9]+)[/_-]){2,}(?:[A-Z]?[a-z]+|[0-9]+)?",  # parts of addresses
+    r"(?:[a-z/_-]|[A-Z][a-z]{2})++",  # words, paths and names in camel case
+    r"[/_-]?(?:(?:[A-Z]?[a-z]+|[0-9]+)[/_-]){2,}+(?:[A-Z]?[a-z]+|[0-9]+)?",  # parts of addresses
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # UUIDs
     r"sha(?:1|256|384|512)-.*",  # integrity checksums
     r"(?i:.*(?:example|placeholder|changeme|abcdefghij|0123456789).*)",  # stand-ins and alphabets

@@ -8,7 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tripmart.llm.texts import Texts, changes, ranges
+from tripmart.llm.texts import Texts, binary_array, changes, offsets_of, ranges
+
+_LONGEST_STRETCH = 4096
 
 
 class Vocabulary:
@@ -78,6 +80,17 @@ class Lattice:
         return np.exp(through - backward[self._firsts][self.words])
 
 
+def bounded_stretches(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Divide words of over 4 KB, which bounds a lattice. Returns each stretch's word and bytes."""
+    texts = Texts(words)
+    sizes = np.diff(texts.offsets) - 1
+    counts = -(-sizes // _LONGEST_STRETCH)
+    owners = np.repeat(np.arange(len(words)), counts)
+    left = sizes[owners] - ranges(np.zeros_like(counts), counts) * _LONGEST_STRETCH
+    data = np.delete(texts.data, texts.offsets[1:] - 1)
+    return owners, binary_array(data, offsets_of(np.minimum(left, _LONGEST_STRETCH)))
+
+
 def _sum_paths(
     sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
