@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.checkpoints import Measured, checkpoint_observing
 from tripmart.operators.joins import lookup
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_SLICES = 256
 _ROWS_PER_SLICE = 200_000
 
@@ -18,8 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store(df: DataFrame) -> Measured:
-    """Write `df` once to the cluster's shared folder as a measured Parquet table."""
-    return checkpoint_observing(df, in_loop=True)[0]
+    """Write `df` once to the cluster's shared folder as a measured Parquet table.
+
+    The write's shuffle files are never needed again, so Spark is told to free them at once.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        return checkpoint_observing(df, in_loop=True)[0]
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def uniform(*keys: Column | str) -> Column:

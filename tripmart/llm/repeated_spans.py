@@ -24,7 +24,7 @@ from tripmart.llm.frames import pack, store, unpack
 from tripmart.llm.suffixes import BlockwiseSorter, sliding
 from tripmart.llm.tasks import Columns, flat_map
 from tripmart.llm.texts import HASH_BASE, MEGABYTE, Texts, changes, offsets_of, ranges, scramble
-from tripmart.operators.checkpoints import Measured, measure
+from tripmart.operators.checkpoints import Measured
 from tripmart.operators.joins import lookup
 from tripmart.session import task_count
 
@@ -33,6 +33,7 @@ _SHORTEST_LENGTH = 8
 _SUFFIXES_AT_ONCE = 1 << 15
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _BLOCK_BYTES = 2 * MEGABYTE
+_RUNS = "digest binary, first int, last int"
 
 # The removed spans are what lies between the kept ones, and the other way round.
 _KEPT_BYTES = """CAST(array_join(zip_with(
@@ -82,10 +83,11 @@ def _shared_pieces(rows: DataFrame, length: int) -> Measured:
     """The text of each run of suffixes whose anchor occurs more than once."""
     schema = "anchor long, row_hash long, start int, suffixes int, sightings int"
     find = partial(_anchor_runs, length=length)
-    runs = store(flat_map(rows.select("bytes", "row_hash"), find, schema)).df
-    shared = runs.groupBy("anchor").agg(F.expr("sum(sightings) AS n")).where("n > 1").drop("n")
+    runs = flat_map(rows.select("bytes", "row_hash"), find, schema)
+    # Sorting by more than the anchor spreads even the commonest one over many tasks.
+    ordered = store(runs.withColumn("part", F.spark_partition_id())).df.orderBy("anchor", "part")
     wanted = (
-        lookup(runs, store(shared), "anchor", "semi")
+        ordered.mapInArrow(_without_loners, ordered.schema)
         .groupBy("row_hash")
         .agg(F.expr("collect_set(struct(anchor, start, suffixes)) AS runs"))
     )
@@ -101,28 +103,31 @@ def _named(piece: Column) -> list[Column]:
     return [piece.alias("piece"), F.substring(F.unhex(F.sha2(piece, 256)), 1, 16).alias("digest")]
 
 
-def _repeats(pieces: Measured, owner: list[str], length: int, anchor_pieces: int | None):
+def _repeats(
+    pieces: Measured, owner: list[str], length: int, anchor_pieces: int | None = None
+) -> DataFrame:
     """Per `owner`, the runs from `first` to `last` of its suffixes whose prefix occurs twice."""
-    usual, found = pieces.df, []
+    runs = _sorted_runs(pieces.df, length)
     if anchor_pieces is not None:
-        sizes = usual.select("anchor", "digest").distinct().groupBy("anchor").count()
-        crowded = measure(sizes.where(f"count > {anchor_pieces}").select("anchor"))
+        sizes = pieces.df.select("anchor", "digest").distinct().groupBy("anchor").count()
+        crowded = store(sizes.where(f"count > {anchor_pieces}").select("anchor"))
         if crowded.rows:
-            singles = _single_suffixes(lookup(usual, crowded, "anchor", "semi"), length)
-            found.append(_repeats(singles, ["parent"], length, None))
-            usual = lookup(usual, crowded, "anchor", "anti")
-    blocks = _merged(usual).repartition(task_count(usual.sparkSession), "anchor")
-    runs = blocks.sortWithinPartitions("anchor").mapInArrow(
-        partial(_sort_blocks, length=length), "digest binary, first int, last int"
-    )
-    for more in found:
-        runs = runs.union(more)
+            usual, hot = (lookup(pieces.df, crowded, "anchor", how) for how in ("anti", "semi"))
+            singly = _repeats(_single_suffixes(hot, length), ["parent"], length)
+            runs = _sorted_runs(usual, length).union(singly)
     places = pieces.df.select(*owner, "start", "digest")
     return lookup(places, store(runs), "digest", "inner").selectExpr(
         *owner, "start + first AS first", "start + last AS last"
     )
 
 
+def _sorted_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """The runs of repeated suffixes in each distinct piece, by its `digest`."""
+    dealt = _merged(pieces).repartition(task_count(pieces.sparkSession), "anchor")
+    sort = partial(_sort_blocks, length=length)
+    return dealt.sortWithinPartitions("anchor").mapInArrow(sort, _RUNS)
+
+
 def _merged(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("anchor", "digest", "piece").agg(F.expr("sum(copies) AS copies"))
 
@@ -177,6 +182,15 @@ def _anchor_runs(batch: pa.RecordBatch, length: int) -> Iterator[Columns]:
     }
 
 
+def _without_loners(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the sorted runs that are surely alone. A batch's ends stay, which can do no harm."""
+    for batch in incoming:
+        fresh = changes(batch["anchor"].to_numpy())
+        alone = np.zeros(len(batch), bool)
+        alone[1:-1] = fresh[1:-1] & fresh[2:]
+        yield batch.filter(~alone | (batch["sightings"].to_numpy() > 1))
+
+
 def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every `width` adjacent hashes, where the first with the lowest leading bits is."""
     lowest, reach = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), 1
