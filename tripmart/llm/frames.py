@@ -32,6 +32,11 @@ def store(df: DataFrame) -> Measured:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def text_bytes(text: str = "text") -> Column:
+    """The UTF-8 bytes of a text; none for null."""
+    return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the keys."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import pack, store, unpack
+from tripmart.llm.frames import pack, store, text_bytes, unpack
 from tripmart.llm.suffixes import BlockwiseSorter, sliding
 from tripmart.llm.tasks import Columns, flat_map
 from tripmart.llm.texts import HASH_BASE, MEGABYTE, Texts, changes, offsets_of, ranges, scramble
@@ -33,6 +33,7 @@ _SHORTEST_LENGTH = 8
 _SUFFIXES_AT_ONCE = 1 << 15
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _BLOCK_BYTES = 2 * MEGABYTE
+_ROW = ["doc_id", "text_hash"]
 _RUNS = "digest binary, first int, last int"
 
 # The removed spans are what lies between the kept ones, and the other way round.
@@ -61,41 +62,41 @@ def remove_repeated_spans(
     """
     if length < _SHORTEST_LENGTH:
         raise ValueError(f"length must be at least {_SHORTEST_LENGTH} bytes")
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = pack(docs, bytes=text, doc_id=F.col("doc_id"), row_hash=F.xxhash64("doc_id", text))
-    owner = ["doc_id", "row_hash"]
-    repeats = _repeats(_shared_pieces(rows, length), owner, length, anchor_pieces)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    texts = docs.select(text_bytes().alias("bytes"), "doc_id", text_hash)
+    repeats = _repeats(_shared_pieces(texts, length), _ROW, length, anchor_pieces)
     span = f"named_struct('start', first, 'end', last + {length})"
     removed = (
-        repeats.groupBy(*owner)
+        repeats.groupBy(*_ROW)
         .agg(F.expr(f"sort_array(collect_set({span})) AS spans"))
-        .select(*owner, F.expr(f"{_JOINED_SPANS} AS removed"))
+        .select(*_ROW, F.expr(f"{_JOINED_SPANS} AS removed"))
     )
     cut = (
-        lookup(rows, store(removed), owner)
+        lookup(pack(docs, doc_id=F.col("doc_id"), text_hash=text_hash), store(removed), _ROW)
+        .withColumn("bytes", text_bytes("doc.text"))
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("kept_bytes", F.expr(_KEPT_BYTES))
     )
     return unpack(cut, "removed", "kept_bytes")
 
 
-def _shared_pieces(rows: DataFrame, length: int) -> Measured:
+def _shared_pieces(texts: DataFrame, length: int) -> Measured:
     """The text of each run of suffixes whose anchor occurs more than once."""
-    schema = "anchor long, row_hash long, start int, suffixes int, sightings int"
+    columns = f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, anchor long"
     find = partial(_anchor_runs, length=length)
-    runs = flat_map(rows.select("bytes", "row_hash"), find, schema)
+    runs = flat_map(texts, find, f"{columns}, start int, suffixes int, sightings int")
     # Sorting by more than the anchor spreads even the commonest one over many tasks.
     ordered = store(runs.withColumn("part", F.spark_partition_id())).df.orderBy("anchor", "part")
     wanted = (
         ordered.mapInArrow(_without_loners, ordered.schema)
-        .groupBy("row_hash")
+        .groupBy(*_ROW)
         .agg(F.expr("collect_set(struct(anchor, start, suffixes)) AS runs"))
     )
     piece = F.expr(f"substring(bytes, start + 1, suffixes + {length - 1})")
     return store(
-        lookup(rows.drop("doc"), store(wanted), "row_hash", "inner")
-        .select("doc_id", "row_hash", "bytes", F.inline("runs"))
-        .select("doc_id", "row_hash", "start", "anchor", F.expr("1L AS copies"), *_named(piece))
+        lookup(texts, store(wanted), _ROW, "inner")
+        .select(*_ROW, "bytes", F.inline("runs"))
+        .select(*_ROW, "start", "anchor", F.expr("1L AS copies"), *_named(piece))
     )
 
 
@@ -175,7 +176,7 @@ def _anchor_runs(batch: pa.RecordBatch, length: int) -> Iterator[Columns]:
     firsts = np.flatnonzero(changes(anchors) | changes(rows) | changes(starts // choices))
     yield {
         "anchor": anchors[firsts],
-        "row_hash": batch["row_hash"].take(rows[firsts]),
+        **{key: batch[key].take(rows[firsts]) for key in _ROW},
         "start": starts[firsts],
         "suffixes": np.add.reduceat(counts, firsts),
         "sightings": np.diff(firsts, append=len(anchors)),

@@ -8,7 +8,7 @@ edge wherever they go, so they are placed last and fill every shard to the same
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import pack, slice_count, store, total_before, uniform, unpack
+from tripmart.llm.frames import pack, slice_count, store, text_bytes, total_before, uniform, unpack
 from tripmart.operators.checkpoints import Measured, checkpoint_observing
 from tripmart.operators.joins import KeyedRows, lookup
 
@@ -30,7 +30,7 @@ def shard_documents(
     counts as empty, a null group links nothing, and ids may be null or repeated; every row gets
     its own slot. The result does not depend on how the input is partitioned.
     """
-    text = _text_bytes()
+    text = text_bytes()
     group = text if group is None else group
     rows = _numbered(
         docs.select(
@@ -57,7 +57,7 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     one document, and any one of them fills all their slots.
     """
     keys = ["doc_id", "text_hash"]
-    rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64(_text_bytes()))
+    rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text_bytes()))
     slots, rows = placement.select(*keys, "shard", "slot"), rows.dropDuplicates(keys)
     filled = slots.join(rows, [slots[key].eqNullSafe(rows[key]) for key in keys])
     ordered = unpack(filled, "shard", "slot").orderBy("shard", "slot")
@@ -178,7 +178,3 @@ def _numbered(rows: DataFrame) -> Measured:
 
 def _slice(table: Measured) -> str:
     return f"floor(draw * {slice_count(table.rows)})"
-
-
-def _text_bytes() -> Column:
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
