@@ -20,7 +20,8 @@ from tripmart.operators.ordered import running_totals
 from tripmart.session import task_count
 
 _CUBE = ("trip_date", "cube")
-_ZOOM = 6
+# At the finest level, even cubes that began as wide as the Earth are under a metre.
+_ZOOM, _FINEST_LEVEL = 6, 10
 # A place's price is that of the best way to a priced site, within its distance from the faces.
 _WAY = "s.price + hypot(hypot(s.x - x, s.y - y), s.z - z)"
 _PRICE = f"greatest(-margin, least(margin, array_min(transform(sites, s -> {_WAY}))))"
@@ -51,7 +52,7 @@ def least_lengths(surpluses: DataFrame, level: int, sites: int) -> tuple[DataFra
     )
     priced = lookup(pooled.df, prices, _CUBE, "inner")
     lengths = priced.groupBy("trip_date").agg(F.expr(f"sum(surplus * {_PRICE}) AS length"))
-    return checkpoint(lengths), bool(seen["is_coarse"])
+    return checkpoint(lengths), bool(seen["is_coarse"]) and level < _FINEST_LEVEL
 
 
 def _in_cubes(surpluses: DataFrame, level: int) -> DataFrame:

@@ -61,7 +61,8 @@ def rebalancing_moves(
         log.info("the plan has %.0f bike-metres, and none has under %.0f", lengths[-1], least)
         if lengths[-1] <= slack * least:
             break
-        if attempt >= _IDLE_PASSES and lengths[-1] > (1 - _AT_REST) * lengths[-1 - _IDLE_PASSES]:
+        earlier = lengths[:-_IDLE_PASSES]
+        if earlier and lengths[-1] > (1 - _AT_REST) * earlier[-1] and not can_refine:
             log.warning("the plan rests at %.0f bike-metres, its bound at %.0f", lengths[-1], least)
             break
         blocks = _regroup(moves.df, (attempt + 1) * _BORDER_SHIFT % 90, block_size)
