@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.functions.sql import named
 from tripmart.llm.frames import pack, store, unpack
 from tripmart.llm.tasks import Columns, annotate
 from tripmart.network.components import connected_components
@@ -86,18 +87,23 @@ def near_duplicate_groups(
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = store(add_fingerprints(hashed, shingle_words).drop("text")).df
     identity = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
-    nodes = store(rows.groupBy("fingerprint").agg(F.expr(f"min({identity}) AS first"))).df
-    components = connected_components(close_pairs(nodes, max_distance))
+    tallies = named({"first": f"min({identity})", "copies": "count(*)"})
+    nodes = store(rows.groupBy("fingerprint").agg(*tallies)).df
+    components = connected_components(store(close_pairs(nodes, max_distance)).df)
+    # Most documents are alone in their group, and need no entry to be told so.
     members = store(
-        nodes.join(components.toDF("fingerprint", "part"), "fingerprint", "left").withColumn(
-            "part", F.coalesce("part", "fingerprint")
-        )
+        nodes.join(components.toDF("fingerprint", "part"), "fingerprint", "left")
+        .where("copies > 1 OR part IS NOT NULL")
+        .selectExpr("fingerprint", "coalesce(part, fingerprint) AS part", "first")
     ).df
     firsts = members.groupBy("part").agg(F.expr("min(first) AS first"))
-    firsts = firsts.selectExpr("part", "first.doc_id AS component_id", "first.text_hash AS hash")
+    firsts = firsts.selectExpr("part", "first.doc_id AS first_id", "first.text_hash AS first_hash")
     groups = lookup(members.drop("first"), firsts, "part").drop("part")
-    is_first = "doc_id <=> component_id AND text_hash = hash AS is_first"
-    return lookup(rows, groups, "fingerprint").selectExpr(*rows.columns, "component_id", is_first)
+    return lookup(rows, groups, "fingerprint").selectExpr(
+        *rows.columns,
+        "coalesce(first_id, doc_id) AS component_id",
+        "first_hash IS NULL OR doc_id <=> first_id AND text_hash = first_hash AS is_first",
+    )
 
 
 def drop_near_duplicates(
