@@ -43,7 +43,7 @@ KNOWN_FORMS = (
     KnownForm("access", r"AKIA[A-Z0-9]+", 20),
     KnownForm("hex", r"[0-9a-f]{24,}", 24),
 )
-# Each threshold lies about two standard deviations below the entropy of a random window.
+# Each threshold lies two to three standard deviations below the entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", r"[0-9A-Fa-f]", 20, 3.0),
     CharacterClass("entropy_upper", r"[0-9A-Z]", 20, 3.5),

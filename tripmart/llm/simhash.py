@@ -31,7 +31,7 @@ _SEED = 42
 _CHECK_BITS = 6
 _CODE_BITS = 2**_CHECK_BITS - 1
 _COVERING_RADIUS = 1
-# A fingerprint has 1, 32, 652 and 9,952 anchors in reach at distances 0 to 3.
+# A fingerprint has about 1, 30, 650 and 10,000 anchors in reach at distances 0 to 3.
 _MAX_DISTANCE = 3
 
 
