@@ -26,7 +26,7 @@ from tripmart.operators.joins import lookup
 _PSEUDO_COUNT = 0.5
 _ENDINGS = 509
 _LONGEST_CACHED_WORD = 32
-_BATCH_BYTES = 4 * MEGABYTE
+_BATCH_BYTES = 2 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,11 @@ class FrequentWords:
     def unit_count(self) -> int:
         return self.clustered + _ENDINGS
 
+    def only_clustered(self) -> "FrequentWords":
+        """A small copy that is enough to tell each word's unit."""
+        first = np.arange(min(self.clustered, len(self.words)))
+        return FrequentWords(self.words.take(first), self.counts[first], self.clustered)
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place here, or -1, and the unit as which it is clustered."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
@@ -93,8 +98,7 @@ def train_class_model(
         counted.groupBy("word").agg(F.expr("sum(n) AS n")), in_loop=True, tokens="sum(n)"
     )
     frequent = _frequent_words(vocabulary.df, clustered_words, max(cached_words, clustered_words))
-    singly = FrequentWords(frequent.words[:clustered_words], frequent.counts, frequent.clustered)
-    units = frequent.unit_count
+    singly, units = frequent.only_clustered(), frequent.unit_count
 
     pairs = flat_map(texts, partial(_count_pairs, words=singly), "pair long, n long", _BATCH_BYTES)
     bigrams = (
