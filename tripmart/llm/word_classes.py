@@ -54,23 +54,29 @@ def log_likelihood(counts: np.ndarray) -> float:
 
 
 def _contexts(bigrams: DataFrame, blocks: int) -> DataFrame:
-    """One row of arrays per block of units, which has at most two entries per pair of units."""
+    """One row per block of units, which has at most two entries per pair of units.
+
+    A block is kept as a compressed Arrow stream, as the JVM only ever hands it on.
+    """
 
     def as_row(block: pa.Table) -> pa.Table:
-        arrays = (block[name].combine_chunks() for name in _CONTEXT_COLUMNS)
-        lists = [pa.ListArray.from_arrays([0, len(block)], values) for values in arrays]
-        return pa.table(lists, names=list(_CONTEXT_COLUMNS))
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_table(block.combine_chunks())
+        return pa.table({"block": [sink.getvalue().to_pybytes()]})
 
     sides = f"stack(2, first, {_FOLLOWING}Y, second, second, {_PRECEDING}Y, first)"
     both_sides = bigrams.selectExpr(f"{sides} AS (unit, side, neighbour)", "n")
-    schema = "unit array<int>, side array<byte>, neighbour array<int>, n array<long>"
-    rows = both_sides.groupBy(F.col("unit") % blocks).applyInArrow(as_row, schema)
+    rows = both_sides.groupBy(F.col("unit") % blocks).applyInArrow(as_row, "block binary")
     return checkpoint(rows, in_loop=True)
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    for row in range(len(batch)):
-        yield [batch[name][row].values.to_numpy() for name in _CONTEXT_COLUMNS]
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for packed in batch["block"]:
+        block = pa.ipc.open_stream(packed.as_py(), options=options).read_all()
+        yield [block[name].to_numpy() for name in _CONTEXT_COLUMNS]
 
 
 def _class_bigrams(batch: pa.RecordBatch, assigned: np.ndarray, classes: int) -> np.ndarray:
