@@ -144,8 +144,7 @@ def _maximal_matches(text: np.ndarray, test: np.ndarray, least: np.ndarray) -> I
     order = suffix_array(text)
     preceding = text[order - 1]
     stretches = np.cumsum(changes(preceding))
-    queries, depth = np.arange(len(test)), 0
-    low, high = np.zeros_like(queries), np.full_like(queries, len(order))
+    (queries, low, high), depth = _opening_ranges(text[order], test, least), 1
     while len(queries):
         wanted = test[queries + depth]
         first = _lower_bounds(text[depth:], order, wanted, low, high)
@@ -160,6 +159,22 @@ def _maximal_matches(text: np.ndarray, test: np.ndarray, least: np.ndarray) -> I
         queries, low, high, depth = queries[going], low[going], high[going], depth + 1
 
 
+def _opening_ranges(
+    leads: np.ndarray, test: np.ndarray, least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The test suffixes that may match, and the range of the sorted `leads` with their first word.
+
+    Each distinct word is searched for once. That settles every suffix that meets a word which the
+    shard lacks, or its item's end, before it has its least length.
+    """
+    bounds = np.searchsorted(leads, np.arange(test.max(initial=0) + 2))
+    low, high = bounds[test], bounds[test + 1]
+    lacking = np.flatnonzero(low == high)
+    reach = lacking.repeat(np.diff(lacking, prepend=-1)) - np.arange(len(test))
+    queries = np.flatnonzero(reach >= least)
+    return queries, low[queries], high[queries]
+
+
 def _lower_bounds(
     text: np.ndarray, order: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> np.ndarray:
