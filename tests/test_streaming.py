@@ -127,6 +127,18 @@ def test_the_watcher_lands_or_records_every_file(spark, tmp_path):
     assert verdicts == [("202401", True), ("202402", False)]
 
 
+def test_the_watcher_records_a_hidden_file_that_arrives_alone(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    watch = ["watch", f"--archives={inbox}", f"--landing={tmp_path}/landing", f"--state={root}"]
+    write_zip(inbox / "_late/202403.zip", [trip("hidden")])
+    # The month has no rows, so it fails every run; the file is recorded only once.
+    assert (main(watch), main(watch)) == (1, 1)
+    reasons = rows(archives.set_aside_archives(spark, root).read(), "reason")
+    assert reasons == [("hidden_name in _late/202403.zip",)]
+    verdicts = rows(archives.gate_verdicts(spark, root).read(), "partition_month", "passed")
+    assert verdicts == [("202403", False)]
+
+
 def test_the_stored_archives_land_as_in_plain_python(spark, small_dir):
     expected = [
         (*record.values(), month)

@@ -1,6 +1,7 @@
 """Land zip archives as they are published."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,14 @@ def ingest_new_months(
         .selectExpr(f"substr(path, {len(inbox) + 2}) AS path", "path AS uri", "length AS size")
     )
 
+    def gate(touched: Iterable[str] = ()) -> None:
+        ungated = set(set_aside.current().folders) - set(verdicts.current().folders)
+        months = {*touched, *filter(is_month_key, ungated)}
+        judged = check_partition(landing, months)
+        verdicts.replace(judged.withColumnRenamed("month", "partition_month"))
+        for failed in verdicts.read(months).where("NOT passed").collect():
+            log.warning("month %s fails the gate: %s", failed.partition_month, failed.reason)
+
     def land(batch: Batch) -> None:
         archives = Listing.of(describe_archives(batch.rows))
         if not batch.is_in(landing):
@@ -64,14 +73,16 @@ def ingest_new_months(
             _land_sound_archives(archives, overlooked, batch, delivered, set_aside)
         for table in (delivered, set_aside):
             table.compact(MOST_FOLDERS)
-        ungated = set(set_aside.current().folders) - set(verdicts.current().folders)
-        months = {*distinct_months(archives.files.df, "file_month"), *filter(is_month_key, ungated)}
-        gate = check_partition(landing, months)
-        verdicts.replace(gate.withColumnRenamed("month", "partition_month"))
-        for failed in verdicts.read(months).where("NOT passed").collect():
-            log.warning("month %s fails the gate: %s", failed.partition_month, failed.reason)
+        gate(distinct_months(archives.files.df, "file_month"))
+
+    def settle() -> None:
+        """A file with a hidden name starts no batch, so it may still be unaccounted for."""
+        overlooked = measure(_overlooked_files(inbox, set_aside))
+        if overlooked.rows:
+            set_aside.append(overlooked.df)
+            gate()
 
-    return StreamJob(for_each_batch(arrivals, land), root, landing.read)
+    return StreamJob(for_each_batch(arrivals, land), root, landing.read, settle)
 
 
 def _overlooked_files(inbox: str, set_aside: MonthlyTable) -> DataFrame:

@@ -16,11 +16,15 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class StreamJob(NamedTuple):
-    """A stream, the folder that holds its tables and progress, and a way to read its result."""
+    """A stream, the folder that holds its tables and progress, and a way to read its result.
+
+    `settle` ends every catch-up, even one that found nothing to start a batch for.
+    """
 
     writer: DataStreamWriter
     root: str
     read: Callable[[], DataFrame]
+    settle: Callable[[], None] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Resume from the saved progress, with the arguments of `DataStreamWriter.trigger`."""
@@ -29,6 +33,8 @@ class StreamJob(NamedTuple):
     def catch_up(self) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
+        if self.settle:
+            self.settle()
 
 
 class Batch(NamedTuple):
