@@ -25,6 +25,8 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds code of its own, so all can share one class loader and what it has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
