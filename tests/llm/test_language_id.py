@@ -1,12 +1,15 @@
 """The sum over segmentations against listing them, and accuracy on held-out documents."""
 
+import base64
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, table
+from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table
 from tests.support.compare import rows
 from tripmart.llm.language_id import identify_languages, keep_identified, train_language_models
 from tripmart.llm.queries import language_predictions
@@ -68,6 +71,26 @@ def test_only_identified_rows_are_kept(spark, models):
     assert rows(keep_identified(docs, models)) == rows(docs.where("doc_id = 0"))
 
 
+def test_the_fit_is_the_bits_per_byte_saved_over_even_pieces(spark, models):
+    def likelihood(chances):
+        return chances[ord(" ")] * sum(chances[cut].prod() for cut in cuts(b"ababa"))
+
+    (row,) = identify_languages(numbered(spark, ["ababa ABABA"]), models).collect()
+    learned = np.exp(models.log_probabilities[:, models.languages.index(row.lang_pred)])
+    even = np.full(len(learned), 1 / len(learned))
+    saved = np.log2(likelihood(learned) / likelihood(even))
+    assert row.fit == pytest.approx(saved / len(" ababa"), rel=1e-4)
+
+
+def test_texts_in_no_learned_language_are_rejected_whatever_their_score(spark):
+    only = train_language_models(table(spark, [(i, prose(i, 80), "xx") for i in range(40)]))
+    encoded = base64.b64encode(random.Random(0).randbytes(300)).decode()
+    foreign = "Σήμερα ο καιρός είναι καλός"
+    docs = numbered(spark, [prose(-99, 30), f"{prose(-98, 80)} {foreign}", foreign, encoded])
+    assert rows(identify_languages(docs, only), "lang_pred", "score") == [("xx", 1.0)] * 4
+    assert rows(keep_identified(docs, only), "doc_id") == [(0,), (1,)]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = numbered(spark, ["abab", None])
     found = identify_languages(docs, train_language_models(docs, Vocabulary(PIECES)))

@@ -40,7 +40,8 @@ def write_tables(folder, rows_kept):
         *[(42, prose(42, 80), "xx", "s0")] * 2,
         (None, prose(43, 80), None, None),
         (44, prose(44, 40_000), "xx", "s1"),
-        *((50 + i, text, None, "s2") for i, text in enumerate(ODD_TEXTS)),
+        (45, "Σήμερα ο καιρός είναι καλός και πάμε βόλτα", None, "s1"),
+        *((50 + i, text, "yy" if text else None, "s2") for i, text in enumerate(ODD_TEXTS)),
     ]
     documents = dict(zip(("doc_id", "text", "lang", "source"), zip(*given)))
     tables = {
@@ -82,7 +83,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, odd_tables):
         assert docs.dtypes == columns
         docs = store(stage(spark, docs, odd_tables)).df
         ids[name] = [doc_id for (doc_id,) in rows(docs, "doc_id")]
-    assert set(ids["input"]) - set(ids["language_id"]) == {50, 51, 52, 55}
+    assert set(ids["input"]) - set(ids["language_id"]) == {45, 50, 51, 52, 55}
     assert set(ids["language_id"]) - set(ids["near_dedup"]) == {40}
     assert ids["near_dedup"].count(42) == 1
     assert set(ids["near_dedup"]) - set(ids["decontamination"]) == {41}

@@ -90,20 +90,32 @@ def train_language_models(
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add `lang_pred`, each text's likeliest language, and its posterior probability as `score`.
+    """Add `lang_pred`, each text's likeliest language, its posterior `score` and its `fit`.
+
+    The score compares only the learned languages, so it can be high for a text in none of them.
+    The fit tells such texts apart: it is the bits per byte that the language saves over giving all
+    pieces the same probability, and is negative for a foreign script or encoded data.
 
     Only the text is looked at, in lower case. A null text, a text without a letter, and any text
-    if no language was learned, is `und` with score 0. Of tied languages the lowest name wins.
+    if no language was learned, is `und` with score and fit 0. Of tied languages the lowest name
+    wins. Each row is judged alone, and the three results replace columns of the same names.
     """
     identify = partial(_identify, models=models)
-    schema = "lang_pred string, score double"
+    schema = "lang_pred string, score double, fit double"
     return annotate(docs, identify, schema, F.make_valid_utf8("text"), _BATCH_BYTES)
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.65) -> DataFrame:
-    """The rows of `docs`, unchanged, that are in some learned language with at least that score."""
+def keep_identified(
+    docs: DataFrame, models: LanguageModels, min_score: float = 0.65, min_fit: float = -1.0
+) -> DataFrame:
+    """The rows of `docs`, unchanged, to which `identify_languages` gives a learned language.
+
+    A text also goes if languages are too close to call (`min_score`) or even the best one does not
+    explain it (`min_fit`). Null and empty texts always go, and repeated rows stay or go together.
+    """
     judged = identify_languages(pack(docs, text=F.col("text")), models)
-    return unpack(judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {min_score}"))
+    is_clear = f"score >= {min_score} AND fit >= {min_fit}"
+    return unpack(judged.where(f"lang_pred != '{UNDETERMINED}' AND {is_clear}"))
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -139,21 +151,36 @@ def _expected_uses(
 
 def _identify(column: pa.Array, models: LanguageModels) -> Columns:
     if not models.languages:
-        return {"lang_pred": [UNDETERMINED] * len(column), "score": np.zeros(len(column))}
-    rows, numbers, distinct = _words(column)
-    owners, stretches = bounded_stretches(distinct)
-    by_word = np.zeros((len(models.languages), len(distinct)), np.float32)
-    for part in batches(stretches, _LATTICE_CELLS // len(models.languages)):
-        lattice = Lattice(stretches[part], models.vocabulary)
-        weights = models.log_probabilities.take(lattice.pieces, axis=0)
-        np.add.at(by_word.T, owners[part], lattice.log_likelihoods(weights).astype(np.float32))
-    sums = [np.bincount(rows, likelihoods[numbers], len(column)) for likelihoods in by_word]
-    joint = np.column_stack(sums) + models.log_priors
+        zeros = np.zeros(len(column))
+        return {"lang_pred": [UNDETERMINED] * len(column), "score": zeros, "fit": zeros}
+    gains, sizes = _gains(column, models)
+    joint = gains + models.log_priors
+    best = joint.argmax(axis=1)
     posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    fits = gains[np.arange(len(column)), best] / np.log(2) / np.maximum(sizes, 1)
 
     lettered = pc.match_substring_regex(column.cast(pa.string()), r"\p{L}").fill_null(False)
-    names = pa.array(models.languages).take(joint.argmax(axis=1))
     return {
-        "lang_pred": pc.if_else(lettered, names, UNDETERMINED),
+        "lang_pred": pc.if_else(lettered, pa.array(models.languages).take(best), UNDETERMINED),
         "score": pc.if_else(lettered, posteriors, 0.0),
+        "fit": pc.if_else(lettered, fits, 0.0),
     }
+
+
+def _gains(column: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, each language's log likelihood less that of even pieces, and the bytes scored."""
+    rows, numbers, distinct = _words(column)
+    owners, stretches = bounded_stretches(distinct)
+    even = -np.log(models.vocabulary.size)
+    table = np.pad(models.log_probabilities, ((0, 0), (0, 1)), constant_values=even)
+    by_word = np.zeros((len(models.languages), len(distinct)), np.float32)
+    for part in batches(stretches, _LATTICE_CELLS // table.shape[1]):
+        lattice = Lattice(stretches[part], models.vocabulary)
+        found = lattice.log_likelihoods(table.take(lattice.pieces, axis=0))
+        np.add.at(by_word.T, owners[part], (found[:, :-1] - found[:, -1:]).astype(np.float32))
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values[numbers], len(column))
+
+    gains = np.column_stack([per_text(values) for values in by_word])
+    return gains, per_text(pc.binary_length(distinct).to_numpy())
