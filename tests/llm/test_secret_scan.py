@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, given_texts, numbered, prose
 from tripmart.llm.queries import secret_spans
-from tripmart.llm.secret_scan import find_secrets, peak_entropy
+from tripmart.llm.secret_scan import find_secrets, window_entropies
 
 NAMES = "(?i:password|passwd|secret|token|api_?key)"
 FORMS = {
@@ -54,8 +54,8 @@ def test_known_forms_match_plain_patterns(spark, small_dir):
 @given(st.text("abcdef0", min_size=8, max_size=40), st.integers(1, 8))
 def test_incremental_entropy_equals_counting_each_window(text, window):
     windows = (Counter(text[i : i + window]).values() for i in range(len(text) - window + 1))
-    expected = max(-sum(c / window * math.log2(c / window) for c in counts) for counts in windows)
-    assert peak_entropy(text.encode(), window) == pytest.approx(expected, abs=1e-9)
+    expected = [-sum(c / window * math.log2(c / window) for c in counts) for counts in windows]
+    assert list(window_entropies(text.encode(), window)) == pytest.approx(expected, abs=1e-9)
 
 
 def test_random_strings_are_found_by_their_class(spark):

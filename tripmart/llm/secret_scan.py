@@ -79,23 +79,22 @@ def find_secrets(
     return annotate(docs, scan, "secrets array<struct<kind: string, start: long, end: long>>")
 
 
-def peak_entropy(candidate: bytes, window: int) -> float:
-    """The highest Shannon entropy, in bits per character, of any `window` adjacent characters.
+def window_entropies(candidate: bytes, window: int) -> Iterator[float]:
+    """The Shannon entropy, in bits per character, of each `window` adjacent characters in turn.
 
     The entropy is log2(window) - sum(c * log2(c)) / window over the characters' counts c. A step
     of the window changes two counts, so the sum is updated rather than taken anew.
     """
     terms = [count * math.log2(count or 1) for count in range(window + 1)]
-    counts, total, lowest = [0] * 256, 0.0, math.inf
+    counts, total, most_bits = [0] * 256, 0.0, math.log2(window)
     for place, entering in enumerate(candidate):
         counts[entering] += 1
         total += terms[counts[entering]] - terms[counts[entering] - 1]
         if place >= window - 1:
-            lowest = min(lowest, total)
+            yield most_bits - total / window
             leaving = candidate[place - window + 1]
             total -= terms[counts[leaving]] - terms[counts[leaving] - 1]
             counts[leaving] -= 1
-    return math.log2(window) - lowest / window
 
 
 def _scan(
@@ -144,7 +143,6 @@ def _random_runs(
     fits = runs.ends - runs.starts >= characters.window
     for start, end in zip(runs.starts[fits].tolist(), runs.ends[fits].tolist()):
         candidate = texts.raw[start:end]
-        if allowed.fullmatch(candidate):
-            continue
-        if peak_entropy(candidate, characters.window) >= characters.min_bits:
+        entropies = window_entropies(candidate, characters.window)
+        if not allowed.fullmatch(candidate) and any(e >= characters.min_bits for e in entropies):
             yield start, end
