@@ -9,7 +9,12 @@ import xxhash
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table
 from tests.support.compare import in_order, rows
 from tripmart.llm.queries import simhash_groups
-from tripmart.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from tripmart.llm.simhash import (
+    add_fingerprints,
+    close_pairs,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 
 
 def plain_fingerprint(text):
@@ -29,6 +34,12 @@ def plain_groups(texts):
     return list(zip(prints, groups))
 
 
+def test_every_shingle_of_a_long_text_votes(spark):
+    texts = [prose(words, words) for words in (2**14 + 2, 2**14 + 3, 50_000)]
+    found = by_id(add_fingerprints(numbered(spark, texts)))
+    assert [row.fingerprint % 2**64 for row in found] == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_anchors_find_every_close_pair_once(spark, distance):
     draw, prints = random.Random(distance), set()

@@ -9,7 +9,7 @@ equal fingerprints are merged, no key of the join can be hot.
 
 from collections import defaultdict
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 from operator import xor
 
 import numpy as np
@@ -33,6 +33,8 @@ _CODE_BITS = 2**_CHECK_BITS - 1
 _COVERING_RADIUS = 1
 # A fingerprint has about 1, 30, 650 and 10,000 anchors in reach at distances 0 to 3.
 _MAX_DISTANCE = 3
+# Unpacked hashes take 64 bytes each, so a long text's are tallied in parts.
+_SHINGLES_AT_ONCE = 1 << 14
 
 
 def add_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -124,14 +126,15 @@ def drop_near_duplicates(
 
 
 def _fingerprints(column: pa.Array, size: int) -> Columns:
-    found = np.zeros((len(column), 8), np.uint8)
+    margins = np.zeros((len(column), 64), np.int32)
     for row, text in enumerate(column.fill_null(b"").to_pylist()):
         words = text.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(size, len(words)))))
+        shingles = zip(*(islice(words, skip, None) for skip in range(min(size, len(words)))))
         digests = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(_SEED))
-        bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
-        found[row] = np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2)
-    return {"fingerprint": found.view(">i8").ravel().astype(np.int64)}
+        while part := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+            bits = np.unpackbits(np.frombuffer(part, np.uint8)).reshape(-1, 64)
+            margins[row] += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return {"fingerprint": np.packbits(margins > 0).view(">i8").astype(np.int64)}
 
 
 def _syndrome(value: str) -> str:
