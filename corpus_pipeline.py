@@ -1,7 +1,8 @@
 """From raw documents to training shards, with the operators of `tripmart.llm`.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of `documents`.
+input tables. All but the last return the columns of `documents`, and any further ones unchanged,
+whatever their names. Texts of any length are taken whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,45 @@ from tripmart.llm.simhash import drop_near_duplicates
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that are not clearly in one of the corpus's labelled languages.
+
+    Null texts, texts without a letter and ties between languages go. A row without a `lang` teaches
+    nothing but is judged like any other, and repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_models(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies."""
+    """Keep the document with the lowest id of each group of near copies.
+
+    All texts without words, null ones included, are one group. A null id counts as the highest,
+    and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Texts without words are left out. Null is a source of its own, and each of several equal rows
+    gets the same number of copies.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SCALE, MAX_COPIES)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every copy in the mix a shard and a slot in it."""
+    """Give every copy in the mix a shard and a slot in it.
+
+    Each row gets its own slot, even with a null or repeated id. A null text counts as empty.
+    """
     return shard_report(docs)
 
 

@@ -1,5 +1,7 @@
 """Every ready-made run and the pipeline, on odd tables and on empty ones."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -92,5 +94,27 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, odd_tables):
     assert docs.select("shard", "slot").distinct().count() == len(ids["mixing"])
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.near_dedup, [40, 42, 51, 52]),
+        (corpus_pipeline.decontamination, [41]),
+        (corpus_pipeline.sharding, []),
+    ],
+)
+def test_a_stage_copes_with_the_rows_that_earlier_ones_drop(spark, odd_tables, stage, dropped):
+    docs = read_table(spark, odd_tables, "documents")
+    kept = [row.doc_id for row in stage(spark, docs, odd_tables).collect()]
+    assert Counter(kept + dropped) == Counter(row.doc_id for row in docs.collect())
+
+
+def test_mixing_leaves_out_wordless_texts_and_treats_equal_rows_alike(spark, odd_tables):
+    docs = read_table(spark, odd_tables, "documents")
+    mixed = corpus_pipeline.mixing(spark, docs, odd_tables)
+    copies = Counter(row.doc_id for row in mixed.collect())
+    assert mixed.dtypes == docs.dtypes
+    assert not {50, 51, 52} & set(copies) and copies[42] in (2, 4) and copies[None] in (1, 2)
+
+
 def test_the_pipeline_on_empty_tables(spark, empty_tables):
     assert corpus_pipeline.run(spark, empty_tables).count() == 0
