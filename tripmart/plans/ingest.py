@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import parse_month, try_parse_month
 from tripmart.schemas import LONG, TEXT, schema
-from tripmart.session import local_frame
+from tripmart.session import collect_all, local_frame
 from tripmart.sources.archives import list_archives, zip_csv_scan
 from tripmart.sources.csv_files import IS_RECORD, rejects_among, scan_files
 from tripmart.sources.files import Listing
@@ -88,8 +88,9 @@ def stage_months(
     folders, figures, delivered = {}, {}, {}
     if archives.files.rows:
         folders, records = unpack(archives, landing)
-        figures = {month: rest for month, *rest in _audit(records).collect()}
-        delivered = dict(archives.files.df.groupBy("file_month").count().collect())
+        deliveries = archives.files.df.groupBy("file_month").count()
+        audits, counts = collect_all(_audit(records), deliveries)
+        figures, delivered = {month: rest for month, *rest in audits}, dict(counts)
 
     reports = [
         _report(month, delivered.get(month, 0), *figures.get(month, (0, 0, None)))

@@ -15,6 +15,7 @@ from tripmart.plans.ingest import MonthReport, stage_months
 from tripmart.quality.gate import check_partition
 from tripmart.quality.suite import SUITE, Tally
 from tripmart.schemas import UNKNOWN
+from tripmart.session import collect_all
 from tripmart.sources.landing import partition_manifest
 from tripmart.sources.tables import MonthlyTable, Warehouse
 
@@ -56,7 +57,9 @@ def monthly_refresh(
     wanted = [months] if isinstance(months, str) else months
     folders, ingested = stage_months(source, landing, wanted)
     before = landing.current()
-    gate = sorted(check_partition(landing, folders, before.replacing(folders)).collect())
+    staged = (landing, folders, before.replacing(folders))
+    judged = collect_all(check_partition(*staged), partition_manifest(*staged))
+    gate, partitions = map(sorted, judged)
 
     builds, untried = {}, [verdict.month for verdict in gate if verdict.passed]
     while untried:
@@ -72,7 +75,6 @@ def monthly_refresh(
 
     if folders:
         landing.publish(folders)
-    partitions = sorted(partition_manifest(landing, folders).collect())
     return RefreshReport(ingested, partitions, gate, builds)
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,11 @@ def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     return [run.result() for run in runs]
 
 
+def collect_all(*reports: DataFrame) -> list[list[Row]]:
+    """The rows of several small results that do not depend on each other, computed together."""
+    return side_by_side(reports[0].sparkSession, lambda report: report.collect(), reports)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A DataFrame of run metadata, such as months or verdicts, that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -9,7 +9,7 @@ from tripmart.functions.dates import key_number, month_label, month_number, pars
 from tripmart.functions.sql import named
 from tripmart.functions.text import plain_path
 from tripmart.schemas import DELIVERED_TRIPS, LANDED_TRIPS
-from tripmart.sources.tables import MonthlyTable, NotPublished, distinct_months
+from tripmart.sources.tables import MonthlyTable, NotPublished, Version, distinct_months
 
 
 def landing_zone(spark: SparkSession, root: str) -> MonthlyTable:
@@ -86,10 +86,12 @@ def stored_files(stored: DataFrame, *by: Column) -> DataFrame:
     )
 
 
-def partition_manifest(landing: MonthlyTable, months: Iterable[str] | None = None) -> DataFrame:
+def partition_manifest(
+    landing: MonthlyTable, months: Iterable[str] | None = None, version: Version | None = None
+) -> DataFrame:
     """The `month`, `path`, `size_mb` and `row_count` of each landed folder that holds rows."""
     return (
-        stored_files(landing.read(months))
+        stored_files(landing.read(months, version))
         .groupBy(month_label(F.col("month")).alias("month"), F.expr("folder AS path"))
         .agg(
             F.expr("round(sum(bytes) / 1048576, 1) AS size_mb"),
