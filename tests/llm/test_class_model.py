@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table
+from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
 from tripmart.llm.class_model import score_texts, train_class_model
 from tripmart.llm.queries import class_model_scores
-from tripmart.llm.word_classes import exchange_clustering, log_likelihood
+from tripmart.llm.word_classes import class_gains, log_likelihood
 
 
 def tokens_of(text):
@@ -19,13 +19,22 @@ def tokens_of(text):
 
 
 def classes_of(model, words):
-    return model.unit_classes[model.frequent.look_up(pa.array(words, pa.binary()))[1]].tolist()
+    known = {bytes(row.word): row.word_class for row in model.vocabulary.df.collect()}
+    guesses = model.unseen_classes(pa.array(words, pa.binary())).tolist()
+    return [known.get(word, guess) for word, guess in zip(words, guesses)]
+
+
+def bigram_counts(path, size):
+    counts = np.zeros((size, size))
+    np.add.at(counts, (np.roll(path, 1), path), 1)
+    return counts
 
 
 def test_scores_match_plain_counting(spark, either_plan):
     training = [*ODD_TEXTS, *(prose(seed, 60, 150) for seed in range(40))]
     texts = [*training, prose(-1, 50_000), "never seen words"]
-    model = train_class_model(numbered(spark, training), 6, 20, passes=2, cached_words=30)
+    docs = numbered(spark, training)
+    model = train_class_model(docs, 6, passes=2, cached_words=30, block_bytes=4000)
 
     stream = [token for text in training for token in tokens_of(text)]
     counts, classes = Counter(stream), classes_of(model, stream)
@@ -62,9 +71,13 @@ def test_exchange_finds_the_parts_of_speech(spark):
 
 def test_no_single_move_improves_a_settled_clustering(spark):
     stream = np.random.default_rng(0).integers(10, size=300)
-    pairs = Counter(zip(np.roll(stream, 1).tolist(), stream.tolist()))
-    bigrams = table(spark, [(*p, n) for p, n in pairs.items()], "first int, second int, n long")
-    assigned, counts = exchange_clustering(bigrams, units=10, classes=4, passes=10)
+    # Word 0 is the end token, so the stream is turned to end with one.
+    turned = np.roll(stream, -1 - np.flatnonzero(stream == 0)[-1])
+    texts = " ".join(map(str, turned)).split("0")[:-1]
+    model = train_class_model(numbered(spark, texts), classes=4, passes=10)
+    assigned = np.array(classes_of(model, [b"", *(b"%d" % word for word in range(1, 10))]))
+    counts = model.class_bigrams
+    assert (counts == bigram_counts(assigned[stream], 4)).all()
     for unit, target in np.ndindex(9, 3):
         moved, other = assigned.copy(), np.zeros((4, 4))
         moved[unit + 1] = target + 1
@@ -72,6 +85,27 @@ def test_no_single_move_improves_a_settled_clustering(spark):
         assert log_likelihood(other) <= log_likelihood(counts) + 1e-9
 
 
+def test_rare_words_with_one_ending_are_classed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"{kind}{i}ing" for i in range(6000)] for kind in ("noun", "verb"))
+    texts = [f"the {noun} is {verb}" for noun, verb in zip(nouns, verbs)]
+    model = train_class_model(numbered(spark, texts), passes=4, cached_words=30)
+    swapped = [f"the {verb} is {noun}" for noun, verb in zip(nouns, verbs)]
+    scores = [row.score for row in by_id(score_texts(numbered(spark, texts + swapped), model))]
+    assert min(scores[: len(texts)]) > max(scores[len(texts) :]) + 1
+
+
+def test_gains_equal_recounting_after_each_move():
+    draw = np.random.default_rng(1)
+    stream, homes = draw.zipf(1.3, 400) % 30, draw.integers(5, size=30)
+    pairs, counts = bigram_counts(stream, 30), bigram_counts(homes[stream], 5)
+    others, members = pairs - np.diag(pairs.diagonal()), np.eye(5)[homes]
+    gains = class_gains(counts, homes, others @ members, others.T @ members, pairs.diagonal())
+    for word, target in np.ndindex(30, 5):
+        moved = np.where(np.arange(30) == word, target, homes)
+        change = log_likelihood(bigram_counts(moved[stream], 5)) - log_likelihood(counts)
+        assert gains[word, target] - gains[word, homes[word]] == pytest.approx(change, abs=1e-9)
+
+
 def test_a_model_of_nothing_gives_finite_scores(spark):
     model = train_class_model(numbered(spark, []), passes=1)
     for row in score_texts(numbered(spark, [None, "a b"]), model).collect():

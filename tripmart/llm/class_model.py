@@ -1,12 +1,10 @@
 """A class-based bigram language model (Brown et al., 1992) and the perplexity of texts under it.
 
 A word's probability is that of its class following the previous word's class, times that of the
-class emitting the word. Emission counts are exact for the whole vocabulary, which stays a
-distributed table. Frequent words get their classes one by one. Rarer and unseen words have too few
-contexts for that, so those with the same ending are clustered as one unit.
+class emitting the word. Every word of the training texts has its exact count and a class found from
+its own contexts, in a table that stays distributed. Only unseen words are classed by their ending.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, annotate, flat_map, sum_arrays
-from tripmart.llm.texts import MEGABYTE, NOT_SPACE, Texts, binary_array, lists_of, offsets_of
+from tripmart.llm.tasks import Columns, annotate, sum_arrays
+from tripmart.llm.texts import MEGABYTE, Texts, batches, binary_array, lists_of, offsets_of
+from tripmart.llm.word_blocks import tokenize, word_blocks
 from tripmart.llm.word_classes import exchange_clustering
 from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing
 from tripmart.operators.joins import lookup
@@ -35,35 +34,17 @@ class FrequentWords:
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
-
-    @property
-    def unit_count(self) -> int:
-        return self.clustered + _ENDINGS
-
-    def only_clustered(self) -> "FrequentWords":
-        """A small copy that is enough to tell each word's unit."""
-        first = np.arange(min(self.clustered, len(self.words)))
-        return FrequentWords(self.words.take(first), self.counts[first], self.clustered)
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place here, or -1, and the unit as which it is clustered."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        texts = Texts(words)
-        last = texts.offsets[1:] - 2
-        endings = texts.data.take(last - 1, mode="wrap") * np.int32(256) + texts.data[last]
-        alone = (places >= 0) & (places < self.clustered)
-        return places, np.where(alone, places, self.clustered + endings % _ENDINGS)
+    classes: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The counts that `train_class_model` gathers. `vocabulary` has each `word` and its `n`."""
+    """What `train_class_model` learns. `vocabulary` has each `word`, its `n` and `word_class`."""
 
     vocabulary: Measured
     tokens: int
     frequent: FrequentWords
-    unit_classes: np.ndarray
+    ending_classes: np.ndarray
     class_bigrams: np.ndarray
     class_words: np.ndarray
 
@@ -78,41 +59,40 @@ class ClassModel:
         """Per class, what the smoothed count of a word is divided by."""
         return self.class_bigrams.sum(axis=1) + _PSEUDO_COUNT * (self.class_words + 1)
 
+    def unseen_classes(self, words: pa.Array) -> np.ndarray:
+        """The class that each word gets if it is not in the vocabulary."""
+        return _unseen_classes(words, self.ending_classes)
+
 
 def train_class_model(
     docs: DataFrame,
     classes: int = 48,
-    clustered_words: int = 8192,
     passes: int = 8,
     cached_words: int = 200_000,
+    block_bytes: int = 10 * MEGABYTE,
 ) -> ClassModel:
     """Count all tokens and bigrams of `docs`, and sort the words into `classes` by exchange.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token
-    per text; a null or empty text has just that. The `clustered_words` most frequent are moved
-    singly. `cached_words` bounds the words sent to every task and does not affect any score.
+    per text; a null or empty text has just that. The words are dealt into one block for every
+    `block_bytes` of text. `cached_words` bounds the words sent to every task and does not affect
+    any score.
     """
     texts = docs.select(F.col("text").cast("binary"))
-    counted = flat_map(texts, _count_words, "word binary, n long", _BATCH_BYTES)
-    vocabulary, seen = checkpoint_observing(
-        counted.groupBy("word").agg(F.expr("sum(n) AS n")), in_loop=True, tokens="sum(n)"
-    )
-    frequent = _frequent_words(vocabulary.df, clustered_words, max(cached_words, clustered_words))
-    singly, units = frequent.only_clustered(), frequent.unit_count
-
-    pairs = flat_map(texts, partial(_count_pairs, words=singly), "pair long, n long", _BATCH_BYTES)
-    bigrams = (
-        pairs.groupBy("pair")
-        .agg(F.expr("sum(n) AS n"))
-        .selectExpr(f"int(pair DIV {units}) AS first", f"int(pair % {units}) AS second", "n")
-    )
-    assigned, class_bigrams = exchange_clustering(bigrams, units, classes, passes)
+    size = texts.selectExpr("sum(length(text))").first()[0] or 0
+    blocks = word_blocks(texts, size // block_bytes + 1)
+    words, class_bigrams = exchange_clustering(blocks, classes, passes)
+    vocabulary, seen = checkpoint_observing(words, in_loop=True, tokens="sum(n)")
 
     def count_members(batch: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(assigned[singly.look_up(batch["word"])[1]], minlength=classes)
+        cells = _endings(batch["word"]) * classes + batch["word_class"].to_numpy()
+        return np.bincount(cells, minlength=_ENDINGS * classes)
 
-    members = sum_arrays(vocabulary.df.select("word"), count_members, classes)
-    return ClassModel(vocabulary, seen["tokens"] or 0, frequent, assigned, class_bigrams, members)
+    members = sum_arrays(vocabulary.df, count_members, _ENDINGS * classes).reshape(-1, classes)
+    # An unseen word joins the class that has most words with its ending.
+    by_ending = 1 + members[:, 1:].argmax(axis=1)
+    frequent, tokens = _frequent_words(vocabulary.df, cached_words), seen["tokens"] or 0
+    return ClassModel(vocabulary, tokens, frequent, by_ending, class_bigrams, members.sum(axis=0))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -122,29 +102,38 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     frequencies alone, for comparison. `n_known` of the `n_tokens` were seen in training. Ids may
     be null or repeated, and a model of no documents still gives finite scores.
 
-    Classes and frequent words are scored in the task. Only the counts of the other words need a
+    Frequent words are looked up in the task. Only the counts and classes of the other words need a
     join, which the words that would make its hottest keys never enter.
     """
     steps = np.log10(model.transitions() / model.emission_totals())
-    score = partial(_score, words=model.frequent, assigned=model.unit_classes, steps=steps)
-    schema = "n_tokens long, steps double, weight double, rare array<binary>"
+    score = partial(_score, words=model.frequent, endings=model.ending_classes, classes=len(steps))
+
+    def walk(paths: pa.Array, found: pa.Array) -> pa.Array:
+        parts = batches(paths, MEGABYTE)
+        return pa.array(np.concatenate([_walk(paths[part], found[part], steps) for part in parts]))
+
+    schema = "n_tokens long, path binary, weight double, rare array<binary>"
     scored = annotate(docs.select("doc_id", "text"), score, schema, batch_bytes=_BATCH_BYTES)
     numbered = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
     rows = checkpoint(numbered.withColumn("n_rare", F.size("rare")), in_loop=True)
 
-    rare = rows.select("row", F.explode("rare").alias("word"))
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
     known = (
         lookup(rare, model.vocabulary, "word", "inner")
         .groupBy("row")
-        .agg(F.expr("count(*) AS found"), F.expr(f"sum(log10(n / {_PSEUDO_COUNT}D + 1)) AS gain"))
+        .agg(
+            F.expr("collect_list(struct(place, word_class)) AS found"),
+            F.expr(f"sum(log10(n / {_PSEUDO_COUNT}D + 1)) AS gain"),
+        )
     )
     total = model.tokens + _PSEUDO_COUNT * (model.vocabulary.rows + 1)
     return (
         rows.join(known, "row", "left")
+        .withColumn("steps", F.arrow_udf(walk, "double")("path", "found"))
         .selectExpr(
             "doc_id",
             "n_tokens",
-            "n_tokens - n_rare + coalesce(found, 0) AS n_known",
+            "n_tokens - n_rare + coalesce(array_size(found), 0) AS n_known",
             f"weight + coalesce(gain, 0) - n_tokens * log10({total}D) AS unigram_score",
             "weight + coalesce(gain, 0) + steps AS score",
         )
@@ -152,7 +141,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _frequent_words(vocabulary: DataFrame, clustered: int, cached: int) -> FrequentWords:
+def _frequent_words(vocabulary: DataFrame, cached: int) -> FrequentWords:
     short = vocabulary.where(f"length(word) <= {_LONGEST_CACHED_WORD}")
     # The histogram of magnitudes tells which counts can be among the highest.
     magnitudes = sorted(short.groupBy(F.expr("floor(log2(n))")).count().collect(), reverse=True)
@@ -165,45 +154,48 @@ def _frequent_words(vocabulary: DataFrame, clustered: int, cached: int) -> Frequ
         .toArrow()
     )
     words, counts = found["word"].combine_chunks(), found["n"].to_numpy()
-    return FrequentWords(words, counts, max(1, min(clustered, len(words))))
-
+    return FrequentWords(words, counts, found["word_class"].to_numpy())
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The texts' numbers of tokens, and each token's place among the distinct ones."""
-    texts = Texts(column, lower=True)
-    mask = texts.mask(NOT_SPACE)
-    spans = texts.runs(mask)
-    # The end token is the empty word.
-    sizes = np.insert(spans.ends - spans.starts, spans.bounds[1:], 0)
-    encoded = binary_array(texts.data[mask], offsets_of(sizes)).dictionary_encode()
-    return spans.counts + 1, encoded.indices.to_numpy(), encoded.dictionary
 
+def _endings(words: pa.Array) -> np.ndarray:
+    """A hash of each word's last two bytes."""
+    texts = Texts(words)
+    last = texts.offsets[1:] - 2
+    return (texts.data.take(last - 1, mode="wrap").astype(int) * 256 + texts.data[last]) % _ENDINGS
 
-def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-    _, tokens, distinct = _tokens(batch["text"])
-    yield {"word": distinct, "n": np.bincount(tokens)}
 
+def _unseen_classes(words: pa.Array, endings: np.ndarray) -> np.ndarray:
+    return np.where(pc.binary_length(words).to_numpy() > 0, endings[_endings(words)], 0)
 
-def _count_pairs(batch: pa.RecordBatch, words: FrequentWords) -> Iterator[Columns]:
-    _, tokens, distinct = _tokens(batch["text"])
-    units = words.look_up(distinct)[1].astype(np.int64)[tokens]
-    # Every text follows an end token: that of the text before it, or of the batch's last.
-    pairs, counts = np.unique(np.roll(units, 1) * words.unit_count + units, return_counts=True)
-    yield {"pair": pairs, "n": counts}
 
+def _score(column: pa.Array, words: FrequentWords, endings: np.ndarray, classes: int) -> Columns:
+    """Weigh texts as if all `rare` words, those that the task does not know, were unseen.
 
-def _score(
-    column: pa.Array, words: FrequentWords, assigned: np.ndarray, steps: np.ndarray
-) -> Columns:
-    """Score texts as if all `rare` words, those that the task does not know, were unseen."""
-    sizes, tokens, distinct = _tokens(column)
-    places, units = words.look_up(distinct)
+    A `path` lists the class of each token, raised by `classes` where its word is rare.
+    """
+    sizes, tokens, distinct = tokenize(column)
+    places = pc.index_in(distinct, words.words).fill_null(-1).to_numpy()
     weights = np.log10(np.append(words.counts, 0)[places] + _PSEUDO_COUNT)
-    classes, rows = assigned[units][tokens], np.repeat(np.arange(len(column)), sizes)
-    rare = np.flatnonzero((places < 0)[tokens])
+    guesses = classes + _unseen_classes(distinct, endings)
+    assigned = np.where(places < 0, guesses, np.append(words.classes, 0)[places])
+    path = assigned.astype(np.min_scalar_type(2 * classes))[tokens]
+    rows, rare = np.repeat(np.arange(len(column)), sizes), np.flatnonzero(path >= classes)
     return {
         "n_tokens": sizes,
-        "steps": np.bincount(rows, steps[np.roll(classes, 1), classes]),
+        "path": binary_array(path, offsets_of(sizes) * path.itemsize),
         "weight": np.bincount(rows, weights[tokens]),
         "rare": lists_of(distinct.take(tokens[rare]), rows[rare], len(column)),
     }
+
+
+def _walk(paths: pa.Array, found: pa.Array, steps: np.ndarray) -> np.ndarray:
+    """The sum of the steps along each path, once the classes `found` for rare words are put in."""
+    classes, dtype = len(steps), np.min_scalar_type(2 * len(steps))
+    path = np.frombuffer(b"".join(paths.to_pylist()), dtype)
+    sizes = pc.binary_length(paths).to_numpy() // dtype.itemsize
+    rare, path = np.flatnonzero(path >= classes), path % classes
+    firsts = np.searchsorted(rare, offsets_of(sizes)[:-1])
+    firsts = np.repeat(firsts, pc.list_value_length(found).fill_null(0).to_numpy())
+    places, known = (field.to_numpy() for field in found.flatten().flatten())
+    path[rare[firsts + places]] = known
+    return np.bincount(np.repeat(np.arange(len(paths)), sizes), steps[np.roll(path, 1), path])

@@ -1,51 +1,55 @@
 """Word classes by distributed exchange clustering (Uszkoreit and Brants, 2008).
 
 The objective is that of Brown et al. (1992): the likelihood of the corpus under a class bigram
-model. What is clustered are numbered units. Unit 0 ends a text and keeps class 0 to itself.
+model. Every word is moved on its own contexts. The end token keeps class 0 to itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import sum_arrays
-from tripmart.operators.checkpoints import checkpoint
+from tripmart.llm.tasks import Columns, flat_map, sum_arrays
+from tripmart.llm.texts import offsets_of, ranges
+from tripmart.llm.word_blocks import FOLLOWING, WordBlocks, unpack
+from tripmart.operators.checkpoints import Measured, checkpoint_observing
 
-_UNITS_PER_BLOCK = 32
-_CONTEXT_COLUMNS = ("unit", "side", "neighbour", "n")
-_FOLLOWING, _PRECEDING = 0, 1
+# A block's most frequent words move one after the other. Rarer ones change the counts less, so one
+# more is weighed at the same time for every so many that have had their turn.
+_WORDS_PER_WIDENING = 32
+_WIDEST_STEP = 2048
+# Differences in log likelihood below this are rounding.
+_NOISE = 1e-9
 
 
 def exchange_clustering(
-    bigrams: DataFrame, units: int, classes: int, passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class and the counts of class bigrams, from counts `n` of `first`, `second`.
+    blocks: WordBlocks, classes: int, passes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each `word` with its count `n` and its `word_class`, and the counts of class bigrams.
 
-    Tasks hold the contexts of blocks of units. In every pass they move a random half of them,
-    each to the class where it adds most likelihood, and Spark then recounts the class bigrams.
+    In every pass the blocks are joined to the classes of their words' neighbours. They move a
+    random half of their words, and the other half in the next pass, each to the class where it adds
+    most likelihood. Spark then recounts the class bigrams, and only those are collected.
     Blocks do not see each other's moves, so a pass can do harm; the best clustering is returned.
     """
-    contexts = _contexts(bigrams, units // _UNITS_PER_BLOCK + 1)
+    dtype = np.min_scalar_type(classes)
 
-    def recount(assigned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        tally = partial(_class_bigrams, assigned=assigned, classes=classes)
-        return assigned, sum_arrays(contexts, tally, classes**2).reshape(classes, classes)
+    def assign(rows: DataFrame, choose: Callable) -> tuple[Measured, DataFrame, np.ndarray]:
+        chosen = flat_map(rows, choose, "block long, classes binary")
+        assigned = checkpoint_observing(chosen, in_loop=True)[0]
+        contexts = blocks.with_classes(assigned, dtype)
+        counts = sum_arrays(contexts, partial(_class_bigrams, classes=classes), classes**2)
+        return assigned, contexts, counts.reshape(classes, classes)
 
-    best = assigned, counts = recount(np.append(0, 1 + np.arange(units - 1) % (classes - 1)))
+    assigned, contexts, counts = assign(blocks.words, partial(_deal, classes=classes))
+    best = assigned, counts
     for turn in range(passes):
-        due = np.random.default_rng(turn // 2).integers(2, size=units) == turn % 2
-        propose = partial(_exchange, assigned=assigned, counts=counts, due=due)
-        moves = contexts.mapInArrow(propose, "unit long, target long").toArrow()
-        assigned = assigned.copy()
-        assigned[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        assigned, counts = recount(assigned)
+        assigned, contexts, counts = assign(contexts, partial(_exchange, counts=counts, turn=turn))
         if log_likelihood(counts) > log_likelihood(best[1]):
             best = assigned, counts
-    return best
+    return blocks.vocabulary(best[0], dtype), best[1]
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -53,85 +57,111 @@ def log_likelihood(counts: np.ndarray) -> float:
     return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
 
 
-def _contexts(bigrams: DataFrame, blocks: int) -> DataFrame:
-    """One row per block of units, which has at most two entries per pair of units.
+def class_gains(
+    counts: np.ndarray, homes: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """What each word, once taken out of its class in `homes`, adds to the log likelihood in each.
 
-    A block is kept as a compressed Arrow stream, as the JVM only ever hands it on.
+    `after` and `before` count each word's neighbours by class, without its `loops` to itself.
     """
-
-    def as_row(block: pa.Table) -> pa.Table:
-        sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-            writer.write_table(block.combine_chunks())
-        return pa.table({"block": [sink.getvalue().to_pybytes()]})
-
-    sides = f"stack(2, first, {_FOLLOWING}Y, second, second, {_PRECEDING}Y, first)"
-    both_sides = bigrams.selectExpr(f"{sides} AS (unit, side, neighbour)", "n")
-    rows = both_sides.groupBy(F.col("unit") % blocks).applyInArrow(as_row, "block binary")
-    return checkpoint(rows, in_loop=True)
-
-
-def _blocks(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for packed in batch["block"]:
-        block = pa.ipc.open_stream(packed.as_py(), options=options).read_all()
-        yield [block[name].to_numpy() for name in _CONTEXT_COLUMNS]
-
-
-def _class_bigrams(batch: pa.RecordBatch, assigned: np.ndarray, classes: int) -> np.ndarray:
+    sizes, inner, words = counts.sum(axis=1), counts.diagonal(), np.arange(len(homes))
+    totals = after.sum(axis=1) + loops
+    distinct, which = np.unique(totals, return_inverse=True)
+    gains = -2 * _growth(sizes, distinct[:, None])[which]
+    within = after[words, homes] + before[words, homes] + loops
+    staying = 2 * _growth(sizes[homes], -totals) - _growth(inner[homes], -within)
+
+    for table, near, far in ((counts, after, before), (counts.T, before, after)):
+        # Most counts are 1, and most others are shared by many words.
+        gains += (near == 1).astype(float) @ _growth(table.T, 1)
+        word, other = np.nonzero(near > 1)
+        cells = near[word, other].astype(np.int64) * len(counts) + other
+        cells, which = np.unique(cells, return_inverse=True)
+        terms = _growth(table.T[cells % len(counts)], cells[:, None] // len(counts))
+        having, firsts = np.unique(word, return_index=True)
+        gains[having] += np.add.reduceat(terms[which], firsts)
+
+        # These counts leave the home's cells, to which neighbours that stay at home add again.
+        word, other = np.nonzero(near)
+        cell, n, back = table[homes[word], other], near[word, other], far[word, homes[word]]
+        leaving = _growth(cell, -n)
+        gains[word, other] += _growth(cell + back, -n) - leaving
+        staying -= np.bincount(word, leaving * (other != homes[word]), len(homes))
+
+    word, other = np.nonzero(after * before + loops[:, None])
+    corner, ahead, behind = inner[other], after[word, other], before[word, other]
+    apart = _growth(corner, ahead) + _growth(corner, behind)
+    gains[word, other] += _growth(corner, ahead + behind + loops[word]) - apart
+    gains[words, homes] = staying
+    return gains
+
+
+def _deal(batch: pa.RecordBatch, classes: int) -> Iterator[Columns]:
+    for block, size in zip(batch["block"].to_pylist(), batch["size"].to_pylist()):
+        assigned = 1 + (block + np.arange(size) - 1) % (classes - 1)
+        if block == 0:
+            assigned[0] = 0
+        packed = assigned.astype(np.min_scalar_type(classes)).tobytes()
+        yield {"block": [block], "classes": [packed]}
+
+
+def _open(row: dict, classes: int) -> list[np.ndarray]:
+    assigned = np.frombuffer(row["classes"], np.min_scalar_type(classes)).copy()
+    return [assigned, *(column.to_numpy() for column in unpack(row["contexts"]).columns)]
+
+
+def _tally(first: np.ndarray, second: np.ndarray, n: np.ndarray, classes: int) -> np.ndarray:
+    return np.bincount(first.astype(np.int64) * classes + second, n, classes**2)
+
+
+def _class_bigrams(batch: pa.RecordBatch, classes: int) -> np.ndarray:
+    blocks = (_open(row, classes) for row in batch.to_pylist())
     return sum(
-        np.bincount(assigned[own] * classes + assigned[other], n * (side == _FOLLOWING), classes**2)
-        for own, side, other, n in _blocks(batch)
+        _tally(assigned[own], assigned[other], n * (side == FOLLOWING), classes)
+        for assigned, own, side, other, n in blocks
     )
 
 
-def _exchange(
-    incoming: Iterator[pa.RecordBatch], assigned: np.ndarray, counts: np.ndarray, due: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _exchange(batch: pa.RecordBatch, counts: np.ndarray, turn: int) -> Iterator[Columns]:
     """Every block starts from the same state, so the moves do not depend on the partitioning."""
-    for batch in incoming:
-        for block in _blocks(batch):
-            moved = _exchange_block(block, assigned.copy(), counts.copy(), due)
-            changed = np.flatnonzero(moved != assigned)
-            yield pa.record_batch({"unit": changed, "target": moved[changed]})
-
-
-def _exchange_block(
-    block: list[np.ndarray], assigned: np.ndarray, counts: np.ndarray, due: np.ndarray
-) -> np.ndarray:
-    """Move a block's due units one after the other, keeping its own copy of the counts exact."""
-    (units, sides, neighbours, n), classes = block, len(counts)
-    for unit in np.flatnonzero(np.bincount(units, minlength=len(due))[1:] * due[1:]) + 1:
-        own = np.flatnonzero(units == unit)
-        others = own[neighbours[own] != unit]
-        cells = assigned[neighbours[others]] + classes * sides[others].astype(np.int64)
-        after, before = np.bincount(cells, n[others], 2 * classes).reshape(2, classes)
-        loops = (n[own].sum() - n[others].sum()) / 2
-        _add_unit(counts, assigned[unit], -after, -before, -loops)
-        gains = _gains(counts, after, before, loops)
-        target = 1 + np.argmax(gains[1:])
-        if gains[target] > gains[assigned[unit]]:
-            assigned[unit] = target
-        _add_unit(counts, assigned[unit], after, before, loops)
-    return assigned
-
-
-def _add_unit(
-    counts: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float
-) -> None:
-    counts[home] += after
-    counts[:, home] += before
-    counts[home, home] += loops
-
-
-def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """What a unit with these class contexts adds to the log likelihood in each class."""
-    now, inner, sizes = _x_log_x(counts), counts.diagonal(), counts.sum(axis=1) + before
-    rows, columns = _x_log_x(counts + after) - now, _x_log_x(counts + before[:, None]) - now
-    corners = _x_log_x(inner + after + before + loops) - now.diagonal()
-    pairs = rows.sum(axis=1) + columns.sum(axis=0) - rows.diagonal() - columns.diagonal() + corners
-    return pairs - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    for row in batch.to_pylist():
+        draw = np.random.default_rng([turn // 2, row["block"]])
+        due = draw.integers(2, size=row["size"]) == turn % 2
+        assigned = _exchange_block(_open(row, len(counts)), counts.copy(), due)
+        yield {"block": [row["block"]], "classes": [assigned.tobytes()]}
+
+
+def _exchange_block(block: list[np.ndarray], counts: np.ndarray, due: np.ndarray) -> np.ndarray:
+    """Move a block's due words step by step, keeping its own copy of the counts exact."""
+    (assigned, owners, sides, neighbours, weights), classes = block, len(counts)
+    sizes = np.bincount(owners)
+    starts, waiting, done = offsets_of(sizes), np.flatnonzero(due & (assigned[: len(due)] > 0)), 0
+    while done < len(waiting):
+        words = waiting[done : done + min(1 + done // _WORDS_PER_WIDENING, _WIDEST_STEP)]
+        done += len(words)
+        entries, places = ranges(starts[words], sizes[words]), np.arange(len(words))
+        own, side, other, n = (column[entries] for column in (owners, sides, neighbours, weights))
+        rows, homes, looping = np.repeat(places, sizes[words]), assigned[words], own == other
+        cells = (side * len(words) + rows) * classes + assigned[other]
+        contexts = np.bincount(cells, n * ~looping, 2 * len(words) * classes)
+        loops = np.bincount(rows[looping], n[looping], len(words)) / 2
+        gains = class_gains(counts, homes, *contexts.reshape(2, -1, classes), loops)
+        targets = 1 + gains[:, 1:].argmax(axis=1)
+        moving = gains[places, targets] > gains[places, homes] + _NOISE
+
+        # A bigram of two moving words is listed with both, and counts where its first word has it.
+        follows = side == FOLLOWING
+        changed = moving[rows] & (follows | ~np.isin(other, words[moving]))
+        first, second = (np.where(follows, *ends)[changed] for ends in ((own, other), (other, own)))
+        old = _tally(assigned[first], assigned[second], n[changed], classes)
+        assigned[words[moving]] = targets[moving]
+        new = _tally(assigned[first], assigned[second], n[changed], classes)
+        counts += (new - old).reshape(classes, classes)
+    return assigned[: len(due)]
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
