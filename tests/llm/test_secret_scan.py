@@ -70,6 +70,15 @@ def test_random_strings_are_found_by_their_class(spark):
     assert found == [[(kind, key)] for key, kind in keys.items()]
 
 
+def test_short_mixed_keys_and_lower_case_keys_are_found(spark):
+    # These keys are made up for the test.
+    keys = {RANDOM_KEY[:length]: "entropy_mixed" for length in range(20, 24)}
+    keys |= {"q7Zp2LxV9mKd4Rbq7Zp2": "entropy_mixed", "k3x9q7m2z5w8r4k3x9q7m2z5": "entropy_lower"}
+    found = found_in(spark, [f"see {key}." for key in keys])
+    assert found == [[(kind, key)] for key, kind in keys.items()]
+    assert found_in(spark, [RANDOM_KEY[:19], "q7Zp2" * 4, "k3x9" * 8]) == [[]] * 3
+
+
 def test_the_allow_list_suppresses_only_entropy_findings(spark):
     harmless = [
         "3f2b8c1e-9a7d-4e60-b5c4-d1f0a8e7b962",

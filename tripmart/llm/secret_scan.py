@@ -26,12 +26,20 @@ class KnownForm:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An ASCII alphabet, and the bits per character from which a window over it looks random."""
+    """An ASCII alphabet, and the bits per character from which a window over it looks random.
+
+    A run that has `min_length` characters but does not fill a window is tested whole.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    min_length: int = 20
+
+    def threshold(self, length: int) -> float:
+        """`min_bits`, scaled for a short run by the most bits that its length can reach."""
+        return self.min_bits * (math.log(length, self.window) if length < self.window else 1)
 
 
 KNOWN_FORMS = (
@@ -47,6 +55,7 @@ KNOWN_FORMS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", r"[0-9A-Fa-f]", 20, 3.0),
     CharacterClass("entropy_upper", r"[0-9A-Z]", 20, 3.5),
+    CharacterClass("entropy_lower", r"[0-9a-z]", 20, 3.5),
     CharacterClass("entropy_mixed", r"[0-9A-Za-z+/_-]", 24, 4.0),
 )
 # Strings that can have high entropy but are no secrets.
@@ -140,9 +149,10 @@ def _random_runs(
     texts: Texts, characters: CharacterClass, allowed: re.Pattern
 ) -> Iterator[tuple[int, int]]:
     runs = texts.runs(texts.mask(byte_class(characters.alphabet.encode())))
-    fits = runs.ends - runs.starts >= characters.window
+    fits = runs.ends - runs.starts >= min(characters.window, characters.min_length)
     for start, end in zip(runs.starts[fits].tolist(), runs.ends[fits].tolist()):
         candidate = texts.raw[start:end]
-        entropies = window_entropies(candidate, characters.window)
-        if not allowed.fullmatch(candidate) and any(e >= characters.min_bits for e in entropies):
+        entropies = window_entropies(candidate, min(characters.window, len(candidate)))
+        threshold = characters.threshold(len(candidate))
+        if not allowed.fullmatch(candidate) and any(e >= threshold for e in entropies):
             yield start, end
