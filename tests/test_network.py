@@ -11,10 +11,11 @@ import pytest
 from tests.support import build
 from tests.support.build import trip
 from tests.support.compare import rows, run_sql
-from tripmart.network import components, paths, queries
+from tripmart.network import communities, components, paths, queries
 from tripmart.network.communities import station_communities
 from tripmart.network.graph import flow_edges
 from tripmart.network.rezoning import best_zones
+from tripmart.operators.checkpoints import measure
 from tripmart.sql_twins import twin
 
 
@@ -145,6 +146,23 @@ def test_redrawing_escapes_from_a_single_zone_in_hundreds_of_networks():
         assert modularity(terms, zones) >= 0.8 * best_modularity(terms) - 1e-12
 
 
+def test_large_zones_are_divided_and_give_up_stray_stations(spark, monkeypatch):
+    spokes = spark.range(3, 6000, numPartitions=1).selectExpr(
+        "string(id % 3) AS start_station_key", "string(id) AS end_station_key"
+    )
+
+    def poor_start(graph, volume):
+        """Two of the three stars share a zone, which also holds one station of the third."""
+        monkeypatch.undo()
+        part = "IF(int(src) % 3 = 2 AND src != '5', '2', '0') AS part"
+        return measure(graph.where("src = dst").selectExpr("src AS node", part))
+
+    monkeypatch.setattr(communities, "_merged_zones", poor_start)
+    found = rows(station_communities(flow_edges(spokes)))
+    stars = {(int(station) % 3, zone, size) for station, zone, size in found}
+    assert stars == {(0, "0", 2000), (1, "1", 2000), (2, "1001", 2000)}
+
+
 def test_zones_of_the_stored_trips_match_greedy_merging(spark, messy_dir, rides):
     stations, flows = flow_matrix(rides)
     terms = modularity_terms(flows)

@@ -2,6 +2,7 @@
 
 The Louvain method (Blondel et al., 2008), run in parallel, gives a first zoning. It only ever
 merges, so its zones are then redrawn on the original graph until they are provably near the best.
+Redrawing sees only a part of a large zone, so every station is tried before the search is given up.
 """
 
 import logging
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.sql import literal
 from tripmart.network.graph import contract, follow, name_parts, undirected
-from tripmart.network.rezoning import NOISE, rezone
+from tripmart.network.rezoning import NOISE, PIECES_PER_ZONE, rezone
 from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import KeyedRows, lookup
 from tripmart.operators.ordered import running_totals
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 _WORTH_A_SWEEP = 0.02
 # The sweeps in a row that may fail to improve a zoning before it is taken as it is.
 _PATIENCE = 8
-# The search is given up once so many redrawings in a row, each with new blocks, gain nothing.
+# All stations are swept once so many redrawings in a row, each with new blocks, gain nothing.
 _IDLE_PASSES = 2
 
 
@@ -45,7 +46,8 @@ def station_communities(edges: DataFrame, share_of_best: float = 0.8) -> DataFra
 
     The search stops when the modularity reaches `share_of_best` of a ceiling that no zoning can
     exceed. That ceiling is loose for weakly divided networks; there the search goes on until
-    redrawing gains nothing at all. Chance comes from seeds only, so the zones are repeatable.
+    nothing is gained by redrawing, by dividing large zones anew or by moving any one station.
+    Chance comes from seeds only, so the zones are repeatable.
     """
     stations, seen = checkpoint_observing(undirected(edges), volume="sum(weight)")
     graph, volume = stations.df, seen["volume"]
@@ -54,10 +56,14 @@ def station_communities(edges: DataFrame, share_of_best: float = 0.8) -> DataFra
     zones, ceiling = _merged_zones(graph, volume), _ceiling(graph, volume)
     reached = [_modularity(contract(graph, zones), volume)]
     while reached[-1] < share_of_best * ceiling:
-        if len(reached) > _IDLE_PASSES and reached[-1] <= reached[-1 - _IDLE_PASSES] + NOISE:
-            break
-        zones = rezone(graph, zones, volume, seed=len(reached))
+        idle = len(reached) > _IDLE_PASSES and reached[-1] <= reached[-1 - _IDLE_PASSES] + NOISE
+        if idle:
+            zones = _settled_zones(graph, _divided_zones(graph, zones, volume), volume)
+        else:
+            zones = rezone(graph, zones, volume, seed=len(reached))
         reached.append(_modularity(contract(graph, zones), volume))
+        if idle and reached[-1] <= reached[-2] + NOISE:
+            break
     log.info("the zones have modularity %.4f, and none can exceed %.4f", reached[-1], ceiling)
     return name_parts(graph, [zones], "zone")
 
@@ -87,10 +93,71 @@ def _merged_zones(stations: DataFrame, volume: int) -> Measured:
     return measure(follow(alone, merges))
 
 
+def _divided_zones(graph: DataFrame, zones: Measured, volume: int) -> Measured:
+    """Merge the stations of each large zone anew, and keep the outcome where it beats the zone."""
+    sizes = zones.df.groupBy("part").count()
+    large = measure(lookup(zones.df, sizes.where(f"count > {PIECES_PER_ZONE}"), "part", "semi"))
+    if not large.rows:
+        return zones
+    links = lookup(graph, large.renamed("src", "zone"), "src", "inner")
+    # A link that leaves its zone becomes a loop, so it adds to the degree but attracts no one.
+    inner = checkpoint(
+        lookup(links, large.renamed("dst", "far_zone"), "dst")
+        .selectExpr("src", "IF(zone = far_zone, dst, src) AS dst", "weight")
+        .groupBy("src", "dst")
+        .agg(F.expr("sum(weight) AS weight")),
+        in_loop=True,
+    )
+    parts = _merged_zones(inner, volume)
+    shares = (
+        contract(inner, parts)
+        .groupBy(F.expr("src AS node"))
+        .agg(
+            F.expr(f"sum(weight) / {volume} AS share"),
+            F.expr(f"sum(IF(src = dst, 0, weight)) / {volume} AS cut"),
+        )
+    )
+    # Each part is named after a station of the zone that it comes from.
+    gainful = (
+        lookup(shares, large, "node")
+        .groupBy("part")
+        .agg(F.expr("pow(sum(share), 2) - sum(share * share) - sum(cut) AS gain"))
+        .where(f"gain > {NOISE}")
+    )
+    both = lookup(lookup(zones.df, gainful, "part"), parts.renamed("node", "new_part"), "node")
+    part = "IF(gain IS NULL, concat('=', part), concat('/', new_part)) AS part"
+    return measure(both.selectExpr("node", part))
+
+
+def _settled_zones(graph: DataFrame, zones: Measured, volume: int) -> Measured:
+    """Sweep over all stations until none of them gains by moving to another zone."""
+    degrees, links = _degrees_and_links(graph)
+    nodes = lookup(zones.df, degrees.renamed("node", "degree"), "node")
+    best = _assess(links, measure(nodes.selectExpr("node", "degree", "part AS zone")), volume)
+    setbacks = 0
+    for sweep in count():
+        if best.promise <= NOISE:
+            break
+        # At last the keenest station moves alone, which gains unless no move does.
+        share = 0.7**setbacks if setbacks <= _PATIENCE else 0
+        trial = _assess(links, _move(best, sweep, share), volume)
+        if trial.modularity > best.modularity + NOISE:
+            best, setbacks = trial, 0
+        elif share:
+            setbacks += 1
+        else:
+            break
+    return checkpoint_observing(best.nodes.df.selectExpr("node", "zone AS part"), in_loop=True)[0]
+
+
+def _degrees_and_links(graph: DataFrame) -> tuple[Measured, KeyedRows]:
+    degrees = measure(graph.groupBy("src").agg(F.expr("sum(weight) AS degree")))
+    return degrees, KeyedRows(checkpoint(lookup(graph, degrees, "src")), "dst")
+
+
 def _improved_zones(graph: DataFrame, volume: int) -> Measured | None:
     """A `part` for each `node` that beats leaving every node alone, if one is found."""
-    degrees = measure(graph.groupBy("src").agg(F.expr("sum(weight) AS degree")))
-    links = KeyedRows(checkpoint(lookup(graph, degrees, "src")), "dst")
+    degrees, links = _degrees_and_links(graph)
     # Each node's id now stands twice in its row, hence twice the size.
     nodes = degrees.df.selectExpr("src AS node", "degree", "src AS zone")
     alone = best = _assess(links, Measured(nodes, degrees.rows, 2 * degrees.size_bytes), volume)

@@ -20,7 +20,7 @@ from tripmart.session import task_count
 # Differences in modularity below this are rounding.
 NOISE = 1e-12
 # So many stations of a zone move singly in one pass. Any others move together, as one piece.
-_PIECES_PER_ZONE = 200
+PIECES_PER_ZONE = 200
 _RESTARTS = 20
 
 
@@ -60,7 +60,7 @@ def best_zones(terms: np.ndarray, linked: np.ndarray, zones: np.ndarray, seed: i
 def _pieces(graph: DataFrame, zones: Measured, seed: int) -> Measured:
     """Each `node` with the `piece` that it moves with, and the `block` of its zone."""
     drawn = ranked(zones.df, ["part"], [F.xxhash64(F.lit(seed), "node"), "node"], "place")
-    numbered = checkpoint(drawn.withColumn("place", F.least("place", F.lit(_PIECES_PER_ZONE))))
+    numbered = checkpoint(drawn.withColumn("place", F.least("place", F.lit(PIECES_PER_ZONE))))
     # Zones line up by their strongest link, which chance tilts anew in every pass.
     pair = f"xxhash64({seed}, least(src, dst), greatest(src, dst))"
     strength = f"struct(IF(src = dst, 0, weight) * (1000 + pmod({pair}, 9000)), {pair})"
@@ -76,7 +76,7 @@ def _pieces(graph: DataFrame, zones: Measured, seed: int) -> Measured:
             "node",
             "part",
             "string(pieces_before + place) AS piece",
-            f"pieces_before DIV {_PIECES_PER_ZONE} AS block",
+            f"pieces_before DIV {PIECES_PER_ZONE} AS block",
         )
     )
 
