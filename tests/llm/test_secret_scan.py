@@ -24,7 +24,7 @@ RANDOM_KEY = "q7Zp2LxV9mKd4RbT8wYc1NfH6sJg"
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in FORMS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
@@ -51,6 +51,17 @@ def test_known_forms_match_plain_patterns(spark, small_dir):
         assert [tuple(s) for s in row.secrets if s.kind in FORMS] == plain_spans(text or "")
 
 
+def test_an_assignment_starts_at_its_keyword_but_is_judged_by_its_value(spark):
+    # These credentials are made up for the test.
+    digits = "3fa9" * 6
+    found = found_in(spark, [f'é🙂 my_Token" = "{digits}"', "password = abcde", "apikey:abcdef"])
+    assert found == [
+        [("assign", f'Token" = "{digits}'), ("hex", digits)],
+        [],
+        [("assign", "apikey:abcdef")],
+    ]
+
+
 @given(st.text("abcdef0", min_size=8, max_size=40), st.integers(1, 8))
 def test_incremental_entropy_equals_counting_each_window(text, window):
     windows = (Counter(text[i : i + window]).values() for i in range(len(text) - window + 1))
@@ -90,7 +101,7 @@ def test_the_allow_list_suppresses_only_entropy_findings(spark):
     assert found_in(spark, harmless) == [[]] * len(harmless)
     assert all(found_in(spark, harmless[1:], allow=[]))
     found = found_in(spark, [RANDOM_KEY, f"token={RANDOM_KEY}"], allow=["q7.*"])
-    assert found == [[], [("assign", RANDOM_KEY)]]
+    assert found == [[], [("assign", f"token={RANDOM_KEY}")]]
 
 
 def test_the_report_lists_and_digests_the_spans(spark, medium_dir):
