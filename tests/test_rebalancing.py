@@ -14,9 +14,9 @@ from tests.support.build import dock, trip
 from tests.support.compare import rows, run_sql
 from tests.support.plain import metres
 from tripmart.models.stations import int_station_observations, station_positions
-from tripmart.network import queries
+from tripmart.network import bounds, queries
 from tripmart.network.rebalancing import rebalancing_moves
-from tripmart.network.transport import short_transport
+from tripmart.network.transport import short_transport, taker_prices
 from tripmart.sql_twins import twin
 
 SPOTS = st.tuples(st.sampled_from([0, 1, 2, 500, 501, 900, 8_000_000]), st.integers(0, 3))
@@ -78,6 +78,32 @@ def test_one_block_with_twin_and_remote_stations(bikes):
     assert np.vdot(sent, distances(spare, wanted)) <= 1.25 * least_cost(distances(*zip(*bikes)))
 
 
+def test_the_prices_of_a_large_block_with_a_remote_district():
+    # On a line, pairing the bikes in their order is shortest.
+    rng = np.random.default_rng(0)
+    givers, takers = np.sort(rng.random((2, 700)) * 20_000 + 8e6 * (np.arange(700) < 50))
+    gaps, ones = np.abs(np.subtract.outer(givers, takers)), np.ones(700, np.int64)
+    prices = taker_prices(gaps, ones, ones)
+    assert gaps.trace() / 1.5 <= (gaps + prices).min(axis=1).sum() - prices.sum() <= gaps.trace()
+
+
+def test_stations_are_priced_in_batches_without_carrying_the_sites(spark, monkeypatch):
+    # Bikes pile up in the north of a line of stations and are missing in its south.
+    surpluses = spark.range(600).selectExpr(
+        "DATE '2024-07-01' AS trip_date",
+        "string(id) AS place_id",
+        "40 + id / 1e4 AS place_lat",
+        "-74D AS place_lng",
+        "id AS position",
+        "IF(id < 300, -1L, 1L) AS surplus",
+    )
+    monkeypatch.setattr(bounds, "checkpoint", lambda df: df)
+    lengths, can_refine = bounds.least_lengths(surpluses, 0, 64)
+    ((_, bound),), least = rows(lengths), 300 * metres(40, -74, 40.03, -74)
+    assert can_refine and 0.95 * least <= bound <= least
+    assert "lambdafunction" not in lengths._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_stored_trips(spark, messy_dir):
     stations = run_sql(messy_dir, twin("placed_stations")).to_pylist()
     places = {row["station_id"]: (row["latitude"], row["longitude"]) for row in stations}

@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import cartesian
-from tripmart.functions.sql import named
+from tripmart.functions.sql import named, sums
 from tripmart.network.transport import distances, taker_prices
 from tripmart.operators.checkpoints import checkpoint, checkpoint_observing
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordered import running_totals
+from tripmart.schemas import DATE, DOUBLE, schema
 from tripmart.session import task_count
 
 _CUBE = ("trip_date", "cube")
+_BATCH = (*_CUBE, "batch")
+_LENGTHS = schema(trip_date=DATE, length=DOUBLE)
 # At the finest level, even cubes that began as wide as the Earth are under a metre.
 _ZOOM, _FINEST_LEVEL = 6, 10
-# A place's price is that of the best way to a priced site, within its distance from the faces.
-_WAY = "s.price + hypot(hypot(s.x - x, s.y - y), s.z - z)"
-_PRICE = f"greatest(-margin, least(margin, array_min(transform(sites, s -> {_WAY}))))"
 
 
 def least_lengths(surpluses: DataFrame, level: int, sites: int) -> tuple[DataFrame, bool]:
@@ -32,7 +32,8 @@ def least_lengths(surpluses: DataFrame, level: int, sites: int) -> tuple[DataFra
 
     At level 0 one cube holds a day's stations with room to spare, and each level divides its
     side. A cube's stations are pooled along their `position` into at most so many `sites`, which
-    one task prices. Every station is then priced where it stands, so the bound is exact.
+    one task prices. Every station is then priced where it stands, in batches of that size, so the
+    bound is exact.
     """
     cubes = _in_cubes(surpluses, level).withColumn("stations", F.lit(1))
     pooled, seen = checkpoint_observing(
@@ -40,18 +41,28 @@ def least_lengths(surpluses: DataFrame, level: int, sites: int) -> tuple[DataFra
         is_coarse=f"max(stations_total) > {sites}",
     )
     means = {name: f"avg({name})" for name in (*"xyz", "margin")}
+    totals = {"surplus": "sum(surplus)", "last_batch": f"(max(stations_total) - 1) DIV {sites}"}
+    priced_sites = pooled.df.selectExpr(*_CUBE, *"xyz", "stations_total last_batch", "x price")
+    tasks = task_count(surpluses.sparkSession)
     prices = (
         pooled.df.groupBy(*_CUBE, F.expr(f"stations_before * {sites} DIV stations_total AS site"))
-        .agg(*named({**means, "surplus": "sum(surplus)"}))
+        .agg(*named(means | totals))
         .where("surplus != 0")
-        .repartition(task_count(surpluses.sparkSession), *_CUBE)
+        .repartition(tasks, *_CUBE)
         .groupBy(*_CUBE)
-        .applyInArrow(_price_cube, pooled.df.select(*_CUBE, *"xyz", F.expr("x AS price")).schema)
-        .groupBy(*_CUBE)
-        .agg(F.expr("collect_list(struct(x, y, z, price)) AS sites"))
+        .applyInArrow(_price_cube, priced_sites.schema)
+        .selectExpr(*_CUBE, "explode(sequence(0L, last_batch)) AS batch", *"xyz", "price")
+    )
+    stations = pooled.df.selectExpr(
+        *_CUBE, f"stations_before DIV {sites} AS batch", *"xyz", "margin", "surplus"
+    )
+    batches, offers = (df.repartition(tasks, *_BATCH).groupBy(*_BATCH) for df in (stations, prices))
+    lengths = (
+        batches.cogroup(offers)
+        .applyInArrow(_price_stations, _LENGTHS)
+        .groupBy("trip_date")
+        .agg(*sums(["length"]))
     )
-    priced = lookup(pooled.df, prices, _CUBE, "inner")
-    lengths = priced.groupBy("trip_date").agg(F.expr(f"sum(surplus * {_PRICE}) AS length"))
     return checkpoint(lengths), bool(seen["is_coarse"]) and level < _FINEST_LEVEL
 
 
@@ -81,5 +92,18 @@ def _price_cube(sites: pa.Table) -> pa.Table:
     supply, demand = surplus[gives], -surplus[takes]
     supply, demand = np.append(supply, demand.sum() + 1), np.append(demand, supply.sum() + 1)
     prices = taker_prices(metres, supply, demand)
-    takers = sites.filter(takes).select([*_CUBE, *"xyz"])
+    takers = sites.filter(takes).select([*_CUBE, *"xyz", "last_batch"])
     return takers.append_column("price", pa.array(prices[:-1] - prices[-1]))
+
+
+def _price_stations(stations: pa.Table, sites: pa.Table) -> pa.Table:
+    """What a batch's surpluses are worth. In a cube without priced sites every price is 0.
+
+    A station's price is that of the best way to a site, within its distance from the faces.
+    """
+    length = 0.0
+    if len(sites):
+        ways, margins = distances(stations, sites), stations["margin"].to_numpy()
+        ways += sites["price"].to_numpy()
+        length = stations["surplus"].to_numpy() @ ways.min(axis=1).clip(-margins, margins)
+    return pa.table([stations["trip_date"][:1], [length]], _LENGTHS.names)

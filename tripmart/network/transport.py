@@ -11,17 +11,24 @@ import pyarrow as pa
 _CLOSE_ENOUGH, _MOST_TURNS = 0.01, 30
 # Sharpening ends when the plan tells apart distances this share of a mean move, or a millimetre.
 _FINEST_SHARE, _FINEST_M = 0.01, 0.001
+# About so many cells of a matrix stay in the CPU's cache while several steps work on them.
+_CACHED_CELLS = 1 << 16
 
 
 def distances(givers: pa.Table, takers: pa.Table) -> np.ndarray:
     """The straight lines in metres between two tables of places with `x`, `y` and `z`."""
-    gaps = (np.subtract.outer(givers[axis].to_numpy(), takers[axis].to_numpy()) for axis in "xyz")
-    return np.sqrt(sum(gap * gap for gap in gaps))
+    axes = [(givers[axis].to_numpy(), takers[axis].to_numpy()) for axis in "xyz"]
+    squares = np.zeros((len(givers), len(takers)))
+    for rows in _strips(squares):
+        for here, there in axes:
+            gaps = np.subtract.outer(here[rows], there)
+            squares[rows] += np.square(gaps, out=gaps)
+    return np.sqrt(squares, out=squares)
 
 
 def taker_prices(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     """Prices in metres at which givers serve the takers with the least distance plus price."""
-    return _fractional_plan(metres, supply, demand)[1]
+    return _fractional_plan(metres, supply, demand, rough=metres.size > _CACHED_CELLS)[1]
 
 
 def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
@@ -46,28 +53,55 @@ def short_transport(metres: np.ndarray, supply: np.ndarray, demand: np.ndarray)
 
 
 def _fractional_plan(
-    metres: np.ndarray, supply: np.ndarray, demand: np.ndarray
+    metres: np.ndarray, supply: np.ndarray, demand: np.ndarray, rough: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Start from a plan that hardly minds distance. Squaring it halves its `blur` each time."""
     blur = metres.max() + _FINEST_M
-    plan, prices = np.exp(-metres / blur), np.zeros(len(demand))
+    plan, prices = np.exp(metres / -blur), np.zeros(len(demand))
     while True:
-        prices -= blur * np.log(_scale(plan, supply, demand))
+        prices -= blur * np.log(_scale(plan, supply, demand, rough))
         if blur <= max(_FINEST_SHARE * np.vdot(plan, metres) / supply.sum(), _FINEST_M):
             return plan, prices
         # The floor keeps every pair possible, so that scaling never divides by zero.
-        plan *= np.maximum(plan, 1e-50, out=plan)
+        for rows in _strips(plan):
+            np.square(plan[rows].clip(1e-50, np.inf), out=plan[rows])
         blur /= 2
 
 
-def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+def _scale(plan: np.ndarray, supply: np.ndarray, demand: np.ndarray, rough: bool) -> np.ndarray:
     """Scale rows and columns in turn to the supply and the demand; return the columns' factors."""
-    pull = np.ones(len(demand))
+    push, pull = _factors(plan, supply, demand, rough)
+    for rows in _strips(plan):
+        plan[rows] *= push[rows, None]
+        plan[rows] *= pull
+    return pull
+
+
+def _factors(
+    plan: np.ndarray, supply: np.ndarray, demand: np.ndarray, rough: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The factors of the rows and of the columns.
+
+    Reading a large plan takes longer than the arithmetic, so a `rough` turn reads it only once,
+    from a copy in single precision. That is ample for prices, but would decide ties between pairs.
+    """
+    parts = [slice(None)]
+    if rough:
+        plan, parts = plan.clip(1e-20, np.inf, out=np.empty(plan.shape, np.float32)), _strips(plan)
+    strips = [(plan[rows], supply[rows].astype(plan.dtype)) for rows in parts]
+    pull, demand = np.ones(len(demand), plan.dtype), demand.astype(plan.dtype)
     for _ in range(_MOST_TURNS):
-        push = supply / (plan @ pull)
-        last_pull, pull = pull, demand / (push @ plan)
+        push, arriving = [], 0
+        for strip, spare in strips:
+            push.append(spare / (strip @ pull))
+            arriving += push[-1] @ strip
+        last_pull, pull = pull, demand / arriving
         if np.abs(pull / last_pull - 1).max() < _CLOSE_ENOUGH:
             break
-    plan *= push[:, None]
-    plan *= pull
-    return pull
+    return np.concatenate(push, dtype=float), pull.astype(float)
+
+
+def _strips(matrix: np.ndarray) -> list[slice]:
+    """Runs of rows that each fit the cache."""
+    height = max(_CACHED_CELLS // max(matrix.shape[1], 1), 1)
+    return [slice(top, top + height) for top in range(0, len(matrix), height)]
