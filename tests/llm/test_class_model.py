@@ -11,6 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
 from tripmart.llm.class_model import score_texts, train_class_model
 from tripmart.llm.queries import class_model_scores
+from tripmart.llm.word_blocks import FOLLOWING, PRECEDING, _count_contexts, _merge, unpack
 from tripmart.llm.word_classes import class_gains, log_likelihood
 
 
@@ -94,6 +95,29 @@ def test_rare_words_with_one_ending_are_classed_by_their_own_contexts(spark):
     assert min(scores[: len(texts)]) > max(scores[len(texts) :]) + 1
 
 
+def test_a_block_gets_all_its_bigrams_with_each_word_spelled_once_a_batch():
+    texts = [*ODD_TEXTS, prose(0, 5000, 600), "again " * 70_000, prose(1, 5000, 600)]
+    shares = {}
+    for batch in (texts[:-1], texts[-1:]):
+        (counted,) = _count_contexts(pa.record_batch({"text": batch}), 3)
+        for block, share in zip(counted["block"], counted["counted"]):
+            shares.setdefault(block, []).append(share)
+            for name in ("word", "neighbour"):
+                assert set(Counter(unpack(share)[name].to_pylist()).values()) == {1}
+
+    found = {FOLLOWING: {}, PRECEDING: {}}
+    for block, parts in shares.items():
+        (row,) = _merge(pa.table({"block": [block] * len(parts), "counted": parts}), 3).to_pylist()
+        words = [w for asked in row["requests"] for w in unpack(asked["words"])["word"].to_pylist()]
+        sizes, neighbours, counts = (each.to_pylist() for each in unpack(row["contexts"]).values())
+        for slot, other, n in zip(np.repeat(range(len(sizes)), sizes), neighbours, counts):
+            side, word = divmod(slot, row["size"])
+            found[side][words[word], words[other]] = n
+    stream = [token for text in texts for token in tokens_of(text)]
+    assert found[FOLLOWING] == Counter(zip([b"", *stream], stream))
+    assert found[PRECEDING] == Counter(zip(stream, [b"", *stream]))
+
+
 def test_gains_equal_recounting_after_each_move():
     draw = np.random.default_rng(1)
     stream, homes = draw.zipf(1.3, 400) % 30, draw.integers(5, size=30)

@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ class WordBlocks:
         def send(batch: pa.RecordBatch) -> Iterator[Columns]:
             for row in batch.to_pylist():
                 routes = unpack(row["routes"])
-                places = routes["places"].combine_chunks()
+                places = routes["places"]
                 classes = np.frombuffer(row["classes"], dtype)[places.flatten().to_numpy()]
                 yield {
                     "block": routes["block"].to_numpy(),
@@ -65,7 +64,7 @@ class WordBlocks:
             for row in batch.to_pylist():
                 words = unpack(row["words"])
                 yield {
-                    "word": words["word"].combine_chunks(),
+                    "word": words["word"],
                     "n": words["n"].to_numpy(),
                     "word_class": np.frombuffer(row["classes"], dtype),
                 }
@@ -105,19 +104,27 @@ def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return spans.counts + 1, encoded.indices.to_numpy(), encoded.dictionary
 
 
-def unpack(packed: bytes, encoded: list[str] | None = None) -> pa.Table:
-    """A table that was packed into one value, with the `encoded` columns as dictionaries."""
-    return pq.ParquetFile(pa.BufferReader(packed), read_dictionary=encoded).read(use_threads=False)
+def unpack(packed: bytes | pa.Buffer) -> dict[str, pa.Array]:
+    """The arrays that were packed into one value."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    row = pa.ipc.open_stream(packed, options=options).read_next_batch()
+    return {name: column.values for name, column in zip(row.schema.names, row.columns)}
 
 
-def _pack(**columns: np.ndarray | pa.Array) -> bytes:
-    """A table as one compressed value, as the JVM only ever hands it on."""
-    sink = pa.BufferOutputStream()
-    plain = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-    pq.write_table(pa.table(columns), sink, compression="zstd", **plain)
+def _pack(**arrays: np.ndarray | pa.Array) -> bytes:
+    """Arrays of any lengths as one compressed value, as the JVM only ever hands it on."""
+    lists = [pa.ListArray.from_arrays(np.int32([0, len(each)]), each) for each in arrays.values()]
+    row, sink = pa.record_batch(lists, list(arrays)), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write_batch(row)
     return sink.getvalue().to_pybytes()
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def _homes(words: pa.Array, blocks: int) -> np.ndarray:
     """Each word's block. That of the end token is block 0."""
     sums = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
@@ -131,28 +138,50 @@ def _by_home(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _count_contexts(batch: pa.RecordBatch, blocks: int) -> Iterator[Columns]:
+    """Each block's share of a batch's bigrams, in which a `word` or `neighbour` is spelled once.
+
+    A bigram's `slot` is twice its word's number plus its side. `fresh` marks where the next
+    neighbour's bigrams begin.
+    """
     _, tokens, distinct = tokenize(batch["text"])
+    members = dict(_by_home(_homes(distinct, blocks)))
+    # Every block has a range of keys to itself, so one sort orders by block, neighbour and slot.
+    floors = offsets_of([len(words) for words in members.values()]) * 2 * len(distinct)
+    bases, widths = np.empty((2, len(distinct)), np.int64)
+    for floor, words in zip(floors, members.values()):
+        bases[words], widths[words] = floor + 2 * np.arange(len(words)), 2 * len(words)
+    base, width = bases.take(tokens), widths.take(tokens)
     # Every text follows an end token: that of the text before it, or of the batch's last.
-    pairs = np.roll(tokens, 1).astype(np.int64) * len(distinct) + tokens
-    pairs, n = np.unique(pairs, return_counts=True)
-    ends = np.stack(np.divmod(pairs, len(distinct)))
-    counted = {}
-    for block, entries in _by_home(_homes(distinct, blocks)[ends.ravel()]):
-        side, pair = np.divmod(entries, len(pairs))
-        word, neighbour = distinct.take(ends[side, pair]), distinct.take(ends[1 - side, pair])
-        counted[block] = _pack(word=word, side=side == PRECEDING, neighbour=neighbour, n=n[pair])
-    yield {"block": list(counted), "counted": list(counted.values())}
+    shifts = {FOLLOWING: -1, PRECEDING: 1}
+    keys = [base + side + width * np.roll(tokens, shift) for side, shift in shifts.items()]
+    keys, n = np.unique(np.concatenate(keys), return_counts=True)
+
+    edges, counted = np.searchsorted(keys, floors), []
+    for words, floor, start, end in zip(members.values(), floors, edges, edges[1:]):
+        within = keys[start:end] - floor
+        neighbours = within // (2 * len(words))
+        fresh = changes(neighbours)
+        packed = _pack(
+            word=distinct.take(words),
+            neighbour=distinct.take(neighbours.compress(fresh)),
+            fresh=fresh,
+            slot=_narrow(within - neighbours * (2 * len(words))),
+            n=_narrow(n[start:end]),
+        )
+        counted.append(packed)
+    yield {"block": list(members), "counted": counted}
 
 
 def _merge(parts: pa.Table, blocks: int) -> pa.Table:
-    """Add up a block's counts, and list the words whose classes it needs from each `home`."""
+    """Add up a block's counts, and list the words whose classes it needs from each `home`.
+
+    Its `contexts` are sorted by side, then by word. `sizes` counts the bigrams of each in turn.
+    """
     block = parts["block"][0].as_py()
-    counted = pa.concat_tables(unpack(p.as_py(), ["word", "neighbour"]) for p in parts["counted"])
-    own, others = counted["word"].combine_chunks(), counted["neighbour"].combine_chunks()
-    sides, n = counted["side"].to_numpy(), counted["n"].to_numpy()
-    del counted
+    own, others, slots, neighbours, n = _gather(parts["counted"])
+    owners = own.indices.to_numpy().take(slots >> 1)
 
-    totals = np.bincount(own.indices.to_numpy(), n).astype(np.int64) // 2
+    totals = np.bincount(owners, n).astype(np.int64) // 2
     words = pa.table({"word": own.dictionary, "n": totals, "end": pc.equal(own.dictionary, b"")})
     order = pc.sort_indices(
         words, [("end", "descending"), ("n", "descending"), ("word", "ascending")]
@@ -168,27 +197,52 @@ def _merge(parts: pa.Table, blocks: int) -> pa.Table:
         numbers[foreign[chosen]] = known + np.arange(len(chosen))
         known += len(chosen)
 
-    keys = (np.argsort(order)[own.indices.to_numpy()] * 2 + sides) * known
-    keys += numbers[others.indices.to_numpy()]
-    n = n[np.argsort(keys)]
-    keys.sort()
-    firsts = np.flatnonzero(changes(keys))
-    rows, neighbours = (part.astype(np.int32) for part in np.divmod(keys[firsts], known))
+    keys = ((slots & 1) * len(order) + np.argsort(order).take(owners)) * known
+    keys += numbers.take(others.indices.to_numpy()).take(neighbours)
+    del owners, slots, neighbours
+    keys, n = _add_up(keys, n)
+    rows = keys // known
     contexts = _pack(
-        word=rows // 2,
-        side=rows % 2 == PRECEDING,
-        neighbour=neighbours,
-        n=np.add.reduceat(n, firsts),
+        sizes=_narrow(np.bincount(rows)),
+        neighbour=(keys - rows * known).astype(np.int32),
+        n=_narrow(n),
     )
     row = {"block": block, "size": len(order), "words": packed, "contexts": contexts}
     return pa.Table.from_pylist([{**row, "requests": requests}])
 
 
+def _gather(counted: pa.ChunkedArray) -> tuple:
+    """All shares' words and neighbours as dictionaries, and each bigram's slot, neighbour and n."""
+    shares = [unpack(share.as_buffer()) for share in counted]
+    own, others = (
+        pa.concat_arrays([share[name] for share in shares]).dictionary_encode()
+        for name in ("word", "neighbour")
+    )
+    firsts = offsets_of([2 * len(share["word"]) for share in shares])
+    slots, n = (
+        np.concatenate([share[name].to_numpy() for share in shares], dtype=np.int64)
+        for name in ("slot", "n")
+    )
+    slots += np.repeat(firsts[:-1], [len(share["slot"]) for share in shares])
+    fresh = pa.chunked_array([share["fresh"] for share in shares]).to_numpy()
+    return own, others, slots, np.cumsum(fresh) - 1, n
+
+
+def _add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with their sums of `n`. Most `n` are 1 and need no sorting."""
+    distinct, sums = np.unique(keys, return_counts=True)
+    more = np.flatnonzero(n > 1)
+    more = more[np.argsort(keys[more])]
+    np.add.at(sums, np.searchsorted(distinct, keys[more]), n[more] - 1)
+    return distinct, sums
+
+
 def _find_places(requests: pa.Table) -> pa.Table:
     """Where the requested words stand in their home, whose request to itself lists them all."""
     requests = requests.sort_by("part")
-    wanted = [unpack(words.as_py())["word"].combine_chunks() for words in requests["words"]]
+    wanted = [unpack(words.as_buffer())["word"] for words in requests["words"]]
     places = pc.index_in(pa.concat_arrays(wanted), wanted[0])
     lists = pa.ListArray.from_arrays(offsets_of([len(words) for words in wanted]), places)
-    routes = _pack(block=requests["block"], part=requests["part"], places=lists)
+    askers = {name: requests[name].to_numpy() for name in ("block", "part")}
+    routes = _pack(**askers, places=lists)
     return pa.table({"block": requests["home"][:1], "routes": [routes]})

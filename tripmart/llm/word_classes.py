@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmart.llm.tasks import Columns, flat_map, sum_arrays
-from tripmart.llm.texts import offsets_of, ranges
-from tripmart.llm.word_blocks import FOLLOWING, WordBlocks, unpack
+from tripmart.llm.texts import changes, offsets_of, ranges
+from tripmart.llm.word_blocks import FOLLOWING, PRECEDING, WordBlocks, unpack
 from tripmart.operators.checkpoints import Measured, checkpoint_observing
 
 # A block's most frequent words move one after the other. Rarer ones change the counts less, so one
@@ -67,31 +67,45 @@ def class_gains(
     sizes, inner, words = counts.sum(axis=1), counts.diagonal(), np.arange(len(homes))
     totals = after.sum(axis=1) + loops
     distinct, which = np.unique(totals, return_inverse=True)
-    gains = -2 * _growth(sizes, distinct[:, None])[which]
+    gains = (-2 * _growth(sizes, distinct[:, None])).take(which, axis=0)
     within = after[words, homes] + before[words, homes] + loops
     staying = 2 * _growth(sizes[homes], -totals) - _growth(inner[homes], -within)
 
-    for table, near, far in ((counts, after, before), (counts.T, before, after)):
+    classes, flat_gains, terms = len(counts), gains.reshape(-1), _x_log_x(counts)
+    ones, leads, trails = _x_log_x(counts + 1) - terms, after > 0, before > 0
+    sides = (
+        (counts.T, terms.T, ones.T, leads, after, before),
+        (counts, terms, ones, trails, before, after),
+    )
+    for table, old_terms, one_more, seen, near, far in sides:
+        # A word meets few of the classes, so only those cells are visited.
+        met = np.flatnonzero(seen)
+        word, n = met // classes, near.take(met)
+        other, home = met - word * classes, homes[word]
+
         # Most counts are 1, and most others are shared by many words.
-        gains += (near == 1).astype(float) @ _growth(table.T, 1)
-        word, other = np.nonzero(near > 1)
-        cells = near[word, other].astype(np.int64) * len(counts) + other
+        gains += (near == 1).astype(float) @ one_more
+        more = np.flatnonzero(n > 1)
+        cells = n[more].astype(np.int64) * classes + other[more]
         cells, which = np.unique(cells, return_inverse=True)
-        terms = _growth(table.T[cells % len(counts)], cells[:, None] // len(counts))
-        having, firsts = np.unique(word, return_index=True)
-        gains[having] += np.add.reduceat(terms[which], firsts)
+        added, row = np.divmod(cells, classes)
+        growths = _x_log_x(table[row] + added[:, None]) - old_terms[row]
+        firsts = np.flatnonzero(changes(word[more]))
+        gains[word[more[firsts]]] += np.add.reduceat(growths.take(which, axis=0), firsts)
 
         # These counts leave the home's cells, to which neighbours that stay at home add again.
-        word, other = np.nonzero(near)
-        cell, n, back = table[homes[word], other], near[word, other], far[word, homes[word]]
-        leaving = _growth(cell, -n)
-        gains[word, other] += _growth(cell + back, -n) - leaving
-        staying -= np.bincount(word, leaving * (other != homes[word]), len(homes))
-
-    word, other = np.nonzero(after * before + loops[:, None])
-    corner, ahead, behind = inner[other], after[word, other], before[word, other]
-    apart = _growth(corner, ahead) + _growth(corner, behind)
-    gains[word, other] += _growth(corner, ahead + behind + loops[word]) - apart
+        cell, back = table[other, home], far[words, homes][word]
+        leaving, both = _x_log_x(cell - n) - old_terms[other, home], np.flatnonzero(back > 0)
+        flat_gains[met[both]] += _growth(cell[both] + back[both], -n[both]) - leaving[both]
+        staying -= np.bincount(word, leaving * (other != home), len(homes))
+
+    twice = leads & trails
+    twice[loops > 0] = True
+    met = np.flatnonzero(twice)
+    word, other = np.divmod(met, classes)
+    corner, ahead, behind = inner[other], after.take(met), before.take(met)
+    first, second, joint = _growth(corner, np.stack([ahead, behind, ahead + behind + loops[word]]))
+    flat_gains[met] += joint - (first + second)
     gains[words, homes] = staying
     return gains
 
@@ -105,9 +119,12 @@ def _deal(batch: pa.RecordBatch, classes: int) -> Iterator[Columns]:
         yield {"block": [block], "classes": [packed]}
 
 
-def _open(row: dict, classes: int) -> list[np.ndarray]:
-    assigned = np.frombuffer(row["classes"], np.min_scalar_type(classes)).copy()
-    return [assigned, *(column.to_numpy() for column in unpack(row["contexts"]).columns)]
+def _open(row: pa.StructScalar, classes: int) -> list[np.ndarray]:
+    """A block's classes, its number of bigrams per side and word, their neighbours and counts."""
+    assigned = np.frombuffer(row["classes"].as_buffer(), np.min_scalar_type(classes)).copy()
+    contexts = unpack(row["contexts"].as_buffer())
+    sizes, neighbours, n = (contexts[name].to_numpy() for name in ("sizes", "neighbour", "n"))
+    return [assigned, sizes.astype(np.int64).reshape(2, -1), neighbours, n]
 
 
 def _tally(first: np.ndarray, second: np.ndarray, n: np.ndarray, classes: int) -> np.ndarray:
@@ -115,48 +132,68 @@ def _tally(first: np.ndarray, second: np.ndarray, n: np.ndarray, classes: int) -
 
 
 def _class_bigrams(batch: pa.RecordBatch, classes: int) -> np.ndarray:
-    blocks = (_open(row, classes) for row in batch.to_pylist())
-    return sum(
-        _tally(assigned[own], assigned[other], n * (side == FOLLOWING), classes)
-        for assigned, own, side, other, n in blocks
-    )
+    counts = np.zeros(classes**2)
+    for row in batch.to_struct_array():
+        assigned, sizes, neighbours, n = _open(row, classes)
+        first = np.repeat(assigned[: sizes.shape[1]], sizes[FOLLOWING])
+        counts += _tally(first, assigned.take(neighbours[: len(first)]), n[: len(first)], classes)
+    return counts
 
 
 def _exchange(batch: pa.RecordBatch, counts: np.ndarray, turn: int) -> Iterator[Columns]:
     """Every block starts from the same state, so the moves do not depend on the partitioning."""
-    for row in batch.to_pylist():
-        draw = np.random.default_rng([turn // 2, row["block"]])
-        due = draw.integers(2, size=row["size"]) == turn % 2
+    for row in batch.to_struct_array():
+        block, size = row["block"].as_py(), row["size"].as_py()
+        due = np.random.default_rng([turn // 2, block]).integers(2, size=size) == turn % 2
         assigned = _exchange_block(_open(row, len(counts)), counts.copy(), due)
-        yield {"block": [row["block"]], "classes": [assigned.tobytes()]}
+        yield {"block": [block], "classes": [assigned.tobytes()]}
 
 
 def _exchange_block(block: list[np.ndarray], counts: np.ndarray, due: np.ndarray) -> np.ndarray:
     """Move a block's due words step by step, keeping its own copy of the counts exact."""
-    (assigned, owners, sides, neighbours, weights), classes = block, len(counts)
-    sizes = np.bincount(owners)
-    starts, waiting, done = offsets_of(sizes), np.flatnonzero(due & (assigned[: len(due)] > 0)), 0
+    (assigned, sizes, neighbours, weights), classes = block, len(counts)
+    starts = offsets_of(sizes.ravel())[:-1].reshape(sizes.shape)
+    on_the_move = np.zeros(len(assigned), bool)
+    waiting, done = np.flatnonzero(due & (assigned[: len(due)] > 0)), 0
+
+    def bigrams(words: np.ndarray, side: int) -> tuple[np.ndarray, ...]:
+        """For each bigram on one side: its word's place, its neighbour, that one's class and n."""
+        lengths = sizes[side].take(words)
+        entries = ranges(starts[side].take(words), lengths)
+        rows, other = np.repeat(np.arange(len(words)), lengths), neighbours.take(entries)
+        return rows, other, assigned.take(other), weights.take(entries).astype(float)
+
     while done < len(waiting):
         words = waiting[done : done + min(1 + done // _WORDS_PER_WIDENING, _WIDEST_STEP)]
         done += len(words)
-        entries, places = ranges(starts[words], sizes[words]), np.arange(len(words))
-        own, side, other, n = (column[entries] for column in (owners, sides, neighbours, weights))
-        rows, homes, looping = np.repeat(places, sizes[words]), assigned[words], own == other
-        cells = (side * len(words) + rows) * classes + assigned[other]
-        contexts = np.bincount(cells, n * ~looping, 2 * len(words) * classes)
-        loops = np.bincount(rows[looping], n[looping], len(words)) / 2
-        gains = class_gains(counts, homes, *contexts.reshape(2, -1, classes), loops)
-        targets = 1 + gains[:, 1:].argmax(axis=1)
+        places, homes = np.arange(len(words)), assigned[words].astype(np.int64)
+        ahead, behind = bigrams(words, FOLLOWING), bigrams(words, PRECEDING)
+        after, before = (
+            np.bincount(rows * classes + met, n, len(words) * classes).reshape(-1, classes)
+            for rows, _, met, n in (ahead, behind)
+        )
+        rows, other, _, n = ahead
+        looping = np.flatnonzero(words.take(rows) == other)
+        loops = np.bincount(rows[looping], n[looping], len(words))
+        after[places, homes] -= loops
+        before[places, homes] -= loops
+        gains = class_gains(counts, homes, after, before, loops)
+        gains[:, 0] = -np.inf
+        targets = gains.argmax(axis=1)
         moving = gains[places, targets] > gains[places, homes] + _NOISE
+        if not moving.any():
+            continue
 
         # A bigram of two moving words is listed with both, and counts where its first word has it.
-        follows = side == FOLLOWING
-        changed = moving[rows] & (follows | ~np.isin(other, words[moving]))
-        first, second = (np.where(follows, *ends)[changed] for ends in ((own, other), (other, own)))
-        old = _tally(assigned[first], assigned[second], n[changed], classes)
-        assigned[words[moving]] = targets[moving]
-        new = _tally(assigned[first], assigned[second], n[changed], classes)
-        counts += (new - old).reshape(classes, classes)
+        assigned[words[moving]], on_the_move[words] = targets[moving], moving
+        alone = ~on_the_move.take(behind[1])
+        on_the_move[words] = False
+        for table, listed, counted in ((counts, ahead, True), (counts.T, behind, alone)):
+            changed = np.flatnonzero(moving.take(listed[0]) & counted)
+            rows, other, met, n = (column.take(changed) for column in listed)
+            old = _tally(homes.take(rows), met, n, classes)
+            new = _tally(targets.take(rows), assigned.take(other), n, classes)
+            table += (new - old).reshape(classes, classes)
     return assigned[: len(due)]
 
 
